@@ -30,7 +30,9 @@ def reconcile_net_per_order(
         .agg(*[F.max_by(name, "settlement_row").alias(name) for name in kept])
     )
     difference = (F.col("expected_net") - F.col("settled_amount")).cast(TOTAL)
-    code = class_code(~F.col("is_missing"), difference, F.lit(as_money(threshold)))
+    code = class_code(
+        ~F.col("is_missing"), difference, F.col("channel_fee"), F.lit(as_money(threshold))
+    )
     return with_payments(read_orders(spark, data_dir), current).select(
         "platform", "order_row", "order_id", "expected_net", "settlement_count", "settled_amount",
         "channel_fee", difference.alias("difference"), code.alias("class_code"),
@@ -69,7 +71,9 @@ def fx_differences(
     """Class converted payments again in USD, to tell exchange effects from real differences."""
     usd_amount = divide_to_cents(F.col("settled_amount"), F.col("exchange_rate"))
     usd_difference = (F.col("expected_net") - F.col("usd_amount").cast(TOTAL)).cast(TOTAL)
-    usd_class = class_code(F.lit(True), F.col("usd_difference"), F.col("threshold"))
+    usd_class = class_code(
+        F.lit(True), F.col("usd_difference"), F.col("channel_fee"), F.col("threshold")
+    )
     return (
         read_classified(spark, data_dir, threshold)
         .where(_is_converted())

@@ -11,7 +11,7 @@ from tallyhouse.functions.cells import AMOUNT_TYPES, unreadable_reason
 from tallyhouse.functions.dates import month_of, utc_day
 from tallyhouse.functions.money import TOTAL, total_of
 from tallyhouse.operators.matching import with_payments
-from tallyhouse.sources.feeds import LEDGER, Feed, platform_rank, standard_cells
+from tallyhouse.sources.feeds import LEDGER, Feed, bound_columns, platform_rank, standard_cells
 from tallyhouse.sources.tables import (
     present_feeds,
     read_ledger,
@@ -138,7 +138,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unreadable_cells(table: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
-    rows = standard_cells(table, feed).withColumn("source", F.lit(feed.name))
+    rows = standard_cells(table, feed, fields)
     cells = [
         F.struct(
             F.lit(field).alias("standard_field"),
@@ -146,7 +146,7 @@ def _unreadable_cells(table: DataFrame, feed: Feed, fields: Sequence[str]) -> Da
             unreadable_reason(F.col(field), AMOUNT_TYPES[field]).alias("reason"),
         )
         for field in fields
-        if field in rows.columns
+        if field in bound_columns(feed, table.columns)
     ]
     return (
         rows.select("source", "row_no", "shop_id", F.inline(F.array(*cells)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT, RATE
+from tallyhouse.functions.reuse import reused
 
 # Whole cells that exports use to say "no value".
 NULL_TOKENS = (
@@ -64,8 +65,10 @@ def read_day(cell: Column) -> Column:
     return F.when(cell.rlike(_DAY), F.substring(cell, 1, 10).try_cast("date"))
 
 
-def read_field(field: str, cell: Column) -> Column:
-    """Read a cell as what its standard field is: an id, an amount or unchanged text."""
+@reused
+def read_field(field: str) -> Column:
+    """Read the text column named after a standard field as an id, an amount or unchanged text."""
+    cell = F.col(field)
     if field in AMOUNT_TYPES:
         return read_amount(cell, AMOUNT_TYPES[field])
     return read_id(cell) if field in ID_FIELDS else cell
@@ -80,4 +83,12 @@ def ascii_upper(text: Column) -> Column:
 
 
 def _amount_or_null(cell: Column, decimal_type: str) -> Column:
-    return F.when(cell.rlike(_CASTABLE_NUMBER), cell.try_cast(decimal_type))
+    # ASCII without an exponent or padding is safe to cast, which spares most cells the pattern.
+    is_plain = (
+        (F.octet_length(cell) == F.length(cell))
+        & ~cell.contains("e")
+        & ~cell.contains("E")
+        & (cell >= "!")
+        & (F.substring(cell, -1, 1) >= "!")
+    )
+    return F.when(is_plain | cell.rlike(_CASTABLE_NUMBER), cell.try_cast(decimal_type))

@@ -32,11 +32,15 @@ def is_anomaly() -> Column:
 
 
 def class_code(
-    has_settlement: Column, difference: Column, threshold: Column, rules: Rules = DEFAULT_RULES
+    has_settlement: Column,
+    difference: Column,
+    channel_fee: Column,
+    threshold: Column,
+    rules: Rules = DEFAULT_RULES,
 ) -> Column:
-    """Class an order's difference, over- and underpayment alike. Reads `channel_fee`."""
+    """Class an order's difference, over- and underpayment alike."""
     size = F.abs(difference)
-    explained = _resembles(size, F.col("channel_fee"), rules.fee_tolerance)
+    explained = resembles_fee(difference, channel_fee, rules.fee_tolerance)
     return (
         F.when(~has_settlement, MISSING)
         .when((size <= threshold) & explained, FEE)
@@ -45,17 +49,18 @@ def class_code(
     )
 
 
-def fee_fits(fee: str, rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether `difference` looks like a deduction of the named fee column."""
-    fits = _resembles(F.abs("difference"), F.col(fee), rules.subtag_tolerance)
-    return F.coalesce(fits, F.lit(False))
+def resembles_fee(difference: Column, fee: Column, tolerance: Decimal) -> Column:
+    """Whether a difference, of either sign, looks like the deduction of this fee."""
+    return F.coalesce((fee > 0) & near(F.abs(difference), fee, tolerance), F.lit(False))
 
 
-def fee_subtag(rules: Rules = DEFAULT_RULES) -> Column:
+def fee_subtag(
+    difference: Column, channel_fee: Column, platform_fee: Column, rules: Rules = DEFAULT_RULES
+) -> Column:
     """Whose deduction a difference resembles; the channel's unless the platform's fee fits."""
     return (
-        F.when(~fee_fits("platform_fee", rules), CHANNEL_FEE_TAG)
-        .when(fee_fits("channel_fee", rules), BOTH_FEES_TAG)
+        F.when(~resembles_fee(difference, platform_fee, rules.subtag_tolerance), CHANNEL_FEE_TAG)
+        .when(resembles_fee(difference, channel_fee, rules.subtag_tolerance), BOTH_FEES_TAG)
         .otherwise(PLATFORM_FEE_TAG)
     )
 
@@ -71,7 +76,3 @@ def gravest_class(where: Column | None = None) -> Column:
     gravity = by_class({code: place for place, code in enumerate(ORDER_CLASSES)})
     worst = F.max(gravity if where is None else F.when(where, gravity))
     return F.get(F.lit(list(ORDER_CLASSES)), worst)
-
-
-def _resembles(size: Column, fee: Column, tolerance: Decimal) -> Column:
-    return (fee > 0) & near(size, fee, tolerance)

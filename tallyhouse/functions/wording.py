@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount_text
+from tallyhouse.functions.reuse import reused
 
 # The fixed wording that finance staff receive. Fields in braces are columns of the summary.
 HEADLINE = "本次共对账{row_count}笔订单，来自{platforms}三个平台。其中："
@@ -70,12 +71,14 @@ def severity() -> Column:
     return _first_finding(ALERT_PRIORITY, {level: F.lit(level) for level in ALERTS})
 
 
+@reused
 def conclusion() -> Column:
     amount = amount_text("missing_amount")
     texts = {kind: fill(text, missing_amount=amount) for kind, text in CONCLUSIONS.items()}
     return _first_finding(CONCLUSION_PRIORITY, texts)
 
 
+@reused
 def narrative() -> Column:
     """The plain-language report: a headline, one line per kind of finding and a conclusion."""
     missing = fill(MISSING_LINE, missing_amount=amount_text("missing_amount"))
@@ -100,6 +103,7 @@ def narrative() -> Column:
     )
 
 
+@reused
 def alert_message() -> Column:
     values = {
         "missing_amount": amount_text("missing_amount"),

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import classes
-from tallyhouse.functions.money import NET, TOTAL, or_zero
+from tallyhouse.functions.money import AMOUNT, NET, TOTAL, or_zero
+from tallyhouse.functions.reuse import reused
 from tallyhouse.operators.orders import with_id_key, without_id_key
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.rules import DEFAULT_RULES, Rules
@@ -41,23 +42,9 @@ def classify(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Each ledger row is held against the order's full expected net, and currencies are not
     converted. A non-null `threshold` column, if there is one, overrides that of the rules.
     """
-    threshold = F.lit(rules.threshold)
-    if "threshold" in pairs.columns:
-        threshold = F.coalesce("threshold", threshold)
-    measured = pairs.withColumns(
-        {
-            "threshold": threshold.cast(NET),
-            "has_settlement": F.col("settlement_row").isNotNull(),
-            "difference": (F.col("expected_net") - or_zero("settled_amount")).cast(NET),
-        }
-    )
-    code = classes.class_code(
-        F.col("has_settlement"), F.col("difference"), F.col("threshold"), rules
-    )
-    subtag = F.when(classes.is_class(classes.FEE), classes.fee_subtag(rules)).otherwise("")
-    return measured.withColumn(
-        "class_code", F.when(F.col("order_row").isNull(), classes.ORPHAN).otherwise(code)
-    ).withColumns({"classification": classes.by_class(classes.LABELS), "subtag": subtag})
+    for step in _classing_steps(rules, "threshold" in pairs.columns):
+        pairs = pairs.withColumns(step)
+    return pairs
 
 
 def reconcile(
@@ -109,3 +96,25 @@ def with_payments(orders: DataFrame, ledger: DataFrame) -> DataFrame:
             "channel_fee": or_zero("channel_fee").cast(TOTAL),
         }
     )
+
+
+@reused
+def _classing_steps(rules: Rules, own_thresholds: bool) -> list[dict[str, Column]]:
+    threshold = F.lit(rules.threshold)
+    if own_thresholds:
+        threshold = F.coalesce("threshold", threshold)
+    difference, channel_fee = F.col("difference"), F.col("channel_fee")
+    code = classes.class_code(
+        F.col("has_settlement"), difference, channel_fee, F.col("threshold"), rules
+    )
+    fee_subtag = classes.fee_subtag(difference, channel_fee, F.col("platform_fee"), rules)
+    subtag = F.when(classes.is_class(classes.FEE), fee_subtag).otherwise("")
+    return [
+        {
+            "threshold": threshold.cast(AMOUNT),
+            "has_settlement": F.col("settlement_row").isNotNull(),
+            "difference": (F.col("expected_net") - or_zero("settled_amount")).cast(NET),
+        },
+        {"class_code": F.when(F.col("order_row").isNull(), classes.ORPHAN).otherwise(code)},
+        {"classification": classes.by_class(classes.LABELS), "subtag": subtag},
+    ]

@@ -104,8 +104,8 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
 
 
 def _group(keys: Sequence[str]) -> Column:
-    """The keys as one value, in which nulls compare equal."""
-    return F.struct(*keys) if keys else F.lit(0)
+    """The keys as one value in which nulls compare equal; without keys, the same for every row."""
+    return F.struct(*keys) if keys else F.col(_SLICE) >= 0
 
 
 def _split_groups(

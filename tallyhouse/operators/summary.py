@@ -15,6 +15,7 @@ from tallyhouse.functions.classes import (
     is_class,
 )
 from tallyhouse.functions.money import or_zero, total_of
+from tallyhouse.functions.reuse import reused
 from tallyhouse.sources.feeds import PLATFORMS, platform_rank
 
 CLASS_COUNTS = ("row_count", *(f"{code}_count" for code in ORDER_CLASSES))
@@ -44,20 +45,7 @@ def most_urgent(*codes: str) -> Column:
 
 def summarize(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row of unrounded figures per scope; without a scope, exactly one row."""
-    return results.groupBy(*scope).agg(
-        F.max(F.when(F.col("order_row").isNotNull(), F.col("threshold"))).alias("threshold"),
-        *class_counts(),
-        F.count_if(is_anomaly()).alias("anomaly_count"),
-        orphan_count(),
-        missing_amount(),
-        total_of("settled_amount", where=is_class(ORPHAN)).alias("orphan_amount"),
-        or_zero(F.max("difference")).alias("max_difference"),
-        or_zero(F.min("difference")).alias("min_difference"),
-        _platform_list(F.lit(True)).alias("platforms"),
-        _platform_list(is_class(MISSING)).alias("missing_platforms"),
-        most_urgent(MISSING).alias("top_missing"),
-        most_urgent(PENDING).alias("top_pending"),
-    )
+    return results.groupBy(*scope).agg(*_figures())
 
 
 def narratives(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -77,6 +65,24 @@ def footers(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+@reused
+def _figures() -> list[Column]:
+    return [
+        F.max(F.when(F.col("order_row").isNotNull(), F.col("threshold"))).alias("threshold"),
+        *class_counts(),
+        F.count_if(is_anomaly()).alias("anomaly_count"),
+        orphan_count(),
+        missing_amount(),
+        total_of("settled_amount", where=is_class(ORPHAN)).alias("orphan_amount"),
+        or_zero(F.max("difference")).alias("max_difference"),
+        or_zero(F.min("difference")).alias("min_difference"),
+        _platform_list(F.lit(True)).alias("platforms"),
+        _platform_list(is_class(MISSING)).alias("missing_platforms"),
+        most_urgent(MISSING).alias("top_missing"),
+        most_urgent(PENDING).alias("top_pending"),
+    ]
+
+
 def _platform_list(where: Column) -> Column:
     names = [F.when(F.bool_or(where & (F.col("platform") == name)), name) for name in PLATFORMS]
     return F.concat_ws(wording.LIST_SEPARATOR, *names)

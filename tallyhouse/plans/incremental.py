@@ -1,6 +1,7 @@
 """Tables that are kept current batch by batch, redoing only what a batch touches."""
 
 from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,30 @@ from tallyhouse.operators.changes import changes_between, touched_by
 from tallyhouse.operators.matching import classified_rows, reconcile
 from tallyhouse.operators.orders import to_orders
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.tables import read_ledger, read_lines
 from tallyhouse.storage.batches import BatchLog, KeyedTable
 from tallyhouse.storage.files import join_path
-from tallyhouse.storage.workspace import materialize
+from tallyhouse.storage.workspace import materialize, output_folder
+
+
+def backfill_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the months that `reconciliation` lacks into it; see `ReconciliationTable`."""
+    table = ReconciliationTable(spark, join_path(output_folder(spark, output_dir), "reconciliation"))
+    for batch in monthly_batches(read_lines(spark, data_dir), read_ledger(spark, data_dir)):
+        table.merge(*batch)
+    return table.read()
+
+
+def backfill_current_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert the months that `current_ledger` lacks into it; see `CurrentLedger`."""
+    table = CurrentLedger(spark, join_path(output_folder(spark, output_dir), "current_ledger"))
+    for batch in monthly_batches(read_ledger(spark, data_dir)):
+        table.upsert(*batch)
+    return table.read()
 
 
 def load_month() -> Column:
@@ -23,12 +45,16 @@ def load_month() -> Column:
 def monthly_batches(*tables: DataFrame) -> Iterator[tuple[int, *tuple[DataFrame, ...]]]:
     """Cut tables into one batch per UTC month of `loaded_at`, oldest first, for a backfill.
 
-    Yields the batch number, YYYYMM, followed by each table's rows of that month.
+    Yields the batch number, YYYYMM, followed by each table's rows of that month. A month is taken
+    in once, so it must be complete.
     """
     months = reduce(DataFrame.union, [table.select(load_month()) for table in tables]).distinct()
     for (month,) in sorted(months.collect()):
-        rows = [table.where(load_month() == F.lit(month)) for table in tables]
-        yield month.year * 100 + month.month, *rows
+        start = datetime(month.year, month.month, 1, tzinfo=UTC)
+        end = (start + timedelta(days=31)).replace(day=1)
+        # Plain bounds on the column reach the scan and let it skip the other months' files.
+        in_month = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
+        yield month.year * 100 + month.month, *[table.where(in_month) for table in tables]
 
 
 class ReconciliationTable:

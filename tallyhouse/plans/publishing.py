@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import AMOUNT
 from tallyhouse.operators import report
 from tallyhouse.operators.alerts import FEISHU, Transport, alert_events, deliver, post_json
 from tallyhouse.operators.matching import classified_rows, orphan_rows
@@ -56,7 +57,7 @@ def publish_run(
     stored = save_results(run, results)
 
     def publish_from_summary() -> None:
-        summary = run.save(SUMMARY, summarize(stored))
+        summary = save_summary(run, stored)
         steps = [partial(_save_narrative, run, summary), partial(_alert, run, summary, webhook)]
         if with_report:
             steps.append(partial(save_report, run, stored, summary))
@@ -77,6 +78,11 @@ def save_results(run: Run, results: DataFrame) -> DataFrame:
     return run.save(RESULTS, results.select(*RESULT_COLUMNS))
 
 
+def save_summary(run: Run, results: DataFrame) -> DataFrame:
+    threshold = F.lit(run.threshold).cast(AMOUNT)
+    return run.save(SUMMARY, summarize(results).withColumn("threshold", threshold))
+
+
 def save_report(run: Run, results: DataFrame, summary: DataFrame) -> None:
     """Write the three labelled parts as CSV under `rows`.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.classes import fee_fits, fee_subtag, is_anomaly
+from tallyhouse.functions import wording
+from tallyhouse.functions.classes import fee_subtag, is_anomaly, resembles_fee
 from tallyhouse.functions.money import to_cents
 from tallyhouse.operators import report
 from tallyhouse.operators.matching import classified_rows, find_orphans, reconcile
@@ -64,7 +65,7 @@ def publish_report(
     results = read_results(spark, data_dir, Rules(threshold))
     run = Run.start(spark, output_dir, run_id, threshold)
     stored = publishing.save_results(run, results)
-    publishing.save_report(run, stored, run.save(publishing.SUMMARY, summarize(stored)))
+    publishing.save_report(run, stored, publishing.save_summary(run, stored))
     shown = [name for name in report.DETAIL_SHEET.labels if name not in RESULT_KEY]
     return report.in_cents(classified_rows(stored).select(*RESULT_KEY, *shown, report.highlight()))
 
@@ -105,10 +106,26 @@ def run_summary(
     )
 
 
+def run_messages(
+    spark: SparkSession, data_dir: str, threshold: Money = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """What a run would tell people, without publishing it: narrative, alert and report footer."""
+    return summarize(read_results(spark, data_dir, Rules(threshold))).select(
+        wording.narrative().alias("narrative"),
+        wording.severity().alias("severity"),
+        wording.alert_message().alias("message"),
+        wording.fill(wording.FOOTER).alias("footer"),
+    )
+
+
 def fee_subtags(
     spark: SparkSession, data_dir: str, threshold: Money = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Whose deduction each settled result's difference resembles, whatever its class."""
+    difference, fees = F.col("difference"), (F.col("channel_fee"), F.col("platform_fee"))
+    channel_fits, platform_fits = (
+        resembles_fee(difference, fee, DEFAULT_RULES.subtag_tolerance) for fee in fees
+    )
     return (
         read_classified(spark, data_dir, threshold)
         .where("has_settlement")
@@ -116,8 +133,8 @@ def fee_subtags(
             *RESULT_KEY,
             "class_code",
             "difference",
-            fee_subtag().alias("subtag"),
-            (fee_fits("channel_fee") | fee_fits("platform_fee")).alias("explained"),
+            fee_subtag(difference, *fees).alias("subtag"),
+            (channel_fits | platform_fits).alias("explained"),
         )
     )
 

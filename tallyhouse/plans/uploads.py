@@ -24,6 +24,9 @@ UPLOAD_RESULT_COLUMNS = (
     "channel_fee", "settlement_currency", "difference", "class_code", "classification", "subtag",
 )
 
+_ORDER_FIELDS = ("total", "platform_fee")
+_PAYMENT_FIELDS = ("transaction_id", "settled_amount", "channel_fee", "settlement_currency")
+
 
 def upload_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -117,8 +120,14 @@ def reconcile_judged(judged: DataFrame) -> DataFrame:
     """The results of the uploads whose run can be done. Reads `judged` often: pass it stored."""
     done = judged.groupBy(*UPLOAD).agg(upload_status()).where(F.col("status") == DONE)
     files = skew_join(judged, done.select(*UPLOAD), UPLOAD, "left_semi", "file_id")
-    lines = uploads.uploaded_lines(files).withColumnRenamed("record_no", "row_no")
-    ledger = uploads.uploaded_ledger(files).withColumnRenamed("record_no", "settlement_row")
+    records = materialize(uploads.read_records(files, ["order_id", *_ORDER_FIELDS, *_PAYMENT_FIELDS]))
+    place = ["upload_id", "file_id", "order_id"]
+    lines = records.where(~uploads.is_ledger_file()).selectExpr(
+        *place, "feed AS platform", "record_no AS row_no", *_ORDER_FIELDS
+    )
+    ledger = records.where(uploads.is_ledger_file()).selectExpr(
+        *place, "record_no AS settlement_row", *_PAYMENT_FIELDS
+    )
     orders = to_orders(lines, UPLOAD, line_order=("row_no", "file_id"))
     return reconcile(orders, ledger, scope=UPLOAD)
 

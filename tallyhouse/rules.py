@@ -1,7 +1,8 @@
 """The settings that decide how a difference is judged."""
 
+from contextlib import suppress
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 DEFAULT_THRESHOLD = Decimal("2.00")
 
@@ -10,10 +11,11 @@ Money = Decimal | float | str
 
 def as_money(value: Money) -> Decimal:
     """Turn a setting into an exact amount, so that no comparison falls back to binary floats."""
-    amount = Decimal(str(value))
-    if not amount.is_finite() or amount < 0 or amount != round(amount, 4):
-        raise ValueError(f"expected a non-negative amount with at most four decimals, got {value}")
-    return amount
+    with suppress(InvalidOperation):
+        amount = Decimal(str(value))
+        if amount >= 0 and amount == round(amount, 4):
+            return amount
+    raise ValueError(f"expected a non-negative amount with at most four decimals, got {value!r}")
 
 
 @dataclass(frozen=True)

@@ -9,17 +9,28 @@ from pyspark.sql import SparkSession
 
 import tallyhouse
 
+# No job's result depends on these; they only make the jobs faster or tidier.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Join by hashing rather than sorting wherever every partition is measured to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Batches and passes repeat the same stages; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state never expires, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def session_builder() -> SparkSession.Builder:
-    """A builder with the recommended settings. No job's result depends on them."""
-    return (
-        SparkSession.builder.appName("tallyhouse")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    """A session builder with `RECOMMENDED_SETTINGS`."""
+    return SparkSession.builder.appName("tallyhouse").config(map=RECOMMENDED_SETTINGS)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,27 +1,44 @@
 """The spread of a run's differences, as a guide to setting the threshold."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import NET
 from tallyhouse.plans.run import read_classified
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money
+from tallyhouse.sketches.merging import merge_group
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# An estimate's rank is off by about one row in this many at most.
-ACCURACY = 10_000
+# A KLL sketch of this size misplaces a value by about 0.04% of the rows at most.
+SKETCH_SIZE = 8_192
+
+_UNIT = Decimal("0.0001")
 
 
 def approx_difference_quantiles(
     spark: SparkSession, data_dir: str, threshold: Money = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Quantiles of the size of the differences per platform and class, without sorting them."""
-    estimates = F.percentile_approx(F.abs("difference"), list(QUANTILES.values()), ACCURACY)
+    """Quantiles of the size of the differences per platform and class, without sorting them.
+
+    The sketch holds whole ten-thousandths, so every estimate is exactly a difference that occurs;
+    `percentile_approx` would pass the values through floats.
+    """
+    group = ["platform", "class_code"]
+    units = (F.abs("difference") * int(1 / _UNIT)).cast("bigint")
+    estimates = F.kll_sketch_get_quantile_bigint(
+        F.kll_merge_agg_bigint("sketch", SKETCH_SIZE), F.lit(list(QUANTILES.values()))
+    )
     return (
         read_classified(spark, data_dir, threshold)
-        .groupBy("platform", "class_code")
+        .select(*group, units.alias("units"), merge_group())
+        .groupBy(*group, "merge_group")
+        .agg(F.kll_sketch_agg_bigint("units", SKETCH_SIZE).alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(*group)
         .agg(
-            F.count("*").alias("row_count"),
-            *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)],
+            F.sum("rows").alias("row_count"),
+            *[(estimates[n] * _UNIT).cast(NET).alias(name) for n, name in enumerate(QUANTILES)],
         )
     )

@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
+from tallyhouse.sketches.merging import merge_group
 from tallyhouse.sources.tables import read_ledger
 from tallyhouse.storage.workspace import save_output
 
 # 2^14 HyperLogLog registers: 8 KB per sketch and a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# Frequent-items sketches merge in two steps, so that no task takes in one from every file.
-MERGE_GROUPS = 256
-
 
 def approx_distinct_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -64,18 +62,20 @@ def frequent_ids(ledger: DataFrame, share: float) -> DataFrame:
     """Every order id on at least `share` of the rows that have one, and none on under half of it.
 
     Takes one pass and shuffles only sketches. A sketch that tracks m ids miscounts by less than
-    3.5/m of the rows, so tracking 16/share keeps the error below a quarter of the share.
+    3.5/m of its rows, and an id that misses its top k has less than 1/k of them. With the sizes
+    below, the two add up to less than a quarter of the share.
     """
-    tracked, listed = round(16 / share), round(2 / share)
-    sketch = F.expr(f"approx_top_k_accumulate(order_id, {tracked})")
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
+    tracked, listed = round(64 / share), round(8 / share)
+    top = F.expr(f"approx_top_k(order_id, {listed}, {tracked})")
     return (
         ledger.where("order_id IS NOT NULL")
-        .select("order_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .select("order_id", merge_group())
         .groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
-        .agg(top.alias("top"), F.sum("rows").alias("ledger_count"))
-        .select(F.inline("top").alias("order_id", "row_estimate"), "ledger_count")
+        .agg(top.alias("top"), F.count("*").alias("rows"))
+        .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("rows"))
+        .select(F.inline("top").alias("order_id", "estimate"), "rows")
+        .groupBy("order_id")
+        .agg(F.sum("estimate").alias("row_estimate"), F.max("rows").alias("ledger_count"))
         .where(F.col("row_estimate") >= F.col("ledger_count") * (0.75 * share))
     )
 

@@ -19,8 +19,8 @@ from tallyhouse.sources.feeds import (
     PLATFORMS,
     Feed,
     FeedError,
+    bound_columns,
     platform_feeds,
-    require_fields,
     standard_ledger,
     standard_lines,
 )
@@ -65,7 +65,7 @@ def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataF
     """
     tables, files_before = [], 0
     for path in paths:
-        export = spark.read.csv(path, multiLine=True, enforceSchema=False, **CSV_DIALECT)
+        export = _open_export(spark, path)
         file_names = sorted(posixpath.basename(file) for file in export.inputFiles())
         tables.append(_number_records(_bind_headers(export, feed), file_names, files_before))
         files_before += len(file_names)
@@ -77,6 +77,17 @@ def _export_paths(spark: SparkSession, export_dir: str, feed: Feed) -> list[str]
     return [join_path(export_dir, name) for name in names]
 
 
+def _open_export(spark: SparkSession, path: str) -> DataFrame:
+    """Spark binds all parts by the header of one, so have it fail on a part with another header.
+
+    It cannot check a header in which it had to rename a repeated or empty name.
+    """
+    export = spark.read.csv(path, multiLine=True, **CSV_DIALECT)
+    if any(name.endswith(str(position)) for position, name in enumerate(export.columns)):
+        return export
+    return spark.read.csv(path, export.schema, multiLine=True, enforceSchema=False, **CSV_DIALECT)
+
+
 def _bind_headers(export: DataFrame, feed: Feed) -> DataFrame:
     """Pick the feed's columns by exact header, the leftmost if a header is repeated."""
     bound = {}
@@ -85,13 +96,12 @@ def _bind_headers(export: DataFrame, feed: Feed) -> DataFrame:
             # Spark tells repeated headers apart by appending their position.
             if name in (field.header, f"{field.header}{position}"):
                 bound.setdefault(field.column, F.col(f"`{name}`"))
-    require_fields(feed, bound)
     return export.select(
         F.col("_metadata.file_name").alias("_file_name"),
         F.monotonically_increasing_id().bitwiseAND(2**_RECORD_BITS - 1).alias("_record"),
         F.lit(0).cast("bigint").alias("shop_id"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
-        *[cell.alias(column) for column, cell in bound.items()],
+        *[bound[column].alias(column) for column in bound_columns(feed, bound).values()],
     )
 
 

@@ -3,7 +3,7 @@
 Supporting another sales platform takes one more `Feed` in `PLATFORM_FEEDS`.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import AMOUNT_TYPES, read_day, read_field
+from tallyhouse.functions.cells import read_day, read_field
+from tallyhouse.functions.reuse import reused
 
 LINE_FIELDS = (
     "order_id", "sku", "item_total", "shipping", "tax", "total", "platform_fee", "created_at",
@@ -144,54 +145,59 @@ def platform_rank() -> Column:
     return F.array_position(F.lit(list(PLATFORMS)), F.col("platform"))
 
 
-def require_fields(feed: Feed, columns: Iterable[str]) -> None:
-    """Refuse a feed whose table columns lack a field that reconciling needs."""
-    present = set(columns)
-    lacking = [f for f in feed.fields if f.name in feed.required and f.column not in present]
+def bound_columns(feed: Feed, columns: Collection[str]) -> dict[str, str]:
+    """The column of each standard field present. Refuses a feed that lacks a required one."""
+    lacking = [f for f in feed.fields if f.name in feed.required and f.column not in columns]
     if lacking:
         names = ", ".join(f"{field.header!r} ({field.column})" for field in lacking)
         raise FeedError(f"the {feed.name} feed lacks the required column {names}")
+    return {field.name: field.column for field in feed.fields if field.column in columns}
 
 
-def standard_cells(table: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's table as its origin columns and the unread text of the standard fields it has."""
-    columns = table.columns
-    require_fields(feed, columns)
-    cells = [f"CAST(`{f.column}` AS STRING) AS {f.name}" for f in feed.fields if f.column in columns]
-    return table.selectExpr(*ORIGIN_COLUMNS, *cells)
+def standard_cells(table: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
+    """A table as its feed's name (`source`), its origin columns and the unread text of `fields`."""
+    columns = bound_columns(feed, table.columns)
+    cells = [f"CAST({columns.get(name, 'NULL')} AS STRING) AS {name}" for name in fields]
+    return table.selectExpr(f"'{feed.name}' AS source", *ORIGIN_COLUMNS, *cells)
 
 
 def standard_lines(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """Typed order lines of several platform tables, each line with its own total and fee."""
-    readers = _readers(LINE_FIELDS)
-    feeds = [
-        _read_cells(standard_cells(table, feed), readers).withColumn("platform", F.lit(feed.name))
-        for feed, table in tables.items()
-    ]
-    return reduce(DataFrame.union, feeds).withColumns(
-        {"order_day": read_day(F.col("created_at")), "currency": F.lit(ORDER_CURRENCY)}
+    cells, values = _read_fields(tables, LINE_FIELDS)
+    return cells.select(
+        F.col("source").alias("platform"),
+        *ORIGIN_COLUMNS,
+        *values,
+        read_day(F.col("created_at")).alias("order_day"),
+        F.lit(ORDER_CURRENCY).alias("currency"),
     )
 
 
 def standard_ledger(table: DataFrame) -> DataFrame:
     """Typed ledger rows. Unreadable amounts are 0, so such a row still counts as a payment."""
-    return (
-        _read_cells(standard_cells(table, LEDGER), _readers(LEDGER_FIELDS))
-        .withColumnRenamed("row_no", "settlement_row")
-        .withColumn("trade_day", read_day(F.col("trade_date")))
+    cells, values = _read_fields({LEDGER: table}, LEDGER_FIELDS)
+    return cells.select(
+        F.col("row_no").alias("settlement_row"),
+        "shop_id",
+        "loaded_at",
+        *values,
+        read_day(F.col("trade_date")).alias("trade_day"),
     )
 
 
-def _readers(fields: Sequence[str]) -> dict[str, Column]:
-    return {name: read_field(name, F.col(name)).alias(name) for name in fields}
+def _read_fields(
+    tables: Mapping[Feed, DataFrame], fields: Sequence[str]
+) -> tuple[DataFrame, list[Column]]:
+    """The cells of all the tables, and the expressions that read `fields` from them."""
+    cells = [standard_cells(table, feed, fields) for feed, table in tables.items()]
+    bound = {feed.name: bound_columns(feed, table.columns) for feed, table in tables.items()}
+    values = [_value(name, tuple(s for s in bound if name not in bound[s])) for name in fields]
+    return reduce(DataFrame.union, cells), values
 
 
-def _read_cells(cells: DataFrame, readers: Mapping[str, Column]) -> DataFrame:
-    """A field that the feed has no column for is null, even an amount."""
-    present = cells.columns
-    values = [reader if name in present else _absent(name) for name, reader in readers.items()]
-    return cells.select(*ORIGIN_COLUMNS, *values)
-
-
-def _absent(field: str) -> Column:
-    return F.expr(f"CAST(NULL AS {AMOUNT_TYPES.get(field, 'string')}) AS {field}")
+@reused
+def _value(field: str, sources_without: tuple[str, ...]) -> Column:
+    """A field that a source has no column for is null, even an amount."""
+    if not sources_without:
+        return read_field(field).alias(field)
+    return F.when(~F.col("source").isin(*sources_without), read_field(field)).alias(field)

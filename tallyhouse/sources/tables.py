@@ -1,10 +1,12 @@
 """Reading a data folder in which every table is a Parquet file or folder, `<table>.parquet`."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.orders import to_orders
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.feeds import (
     LEDGER,
     PLATFORMS,
@@ -40,7 +42,8 @@ def read_lines(
 ) -> DataFrame:
     """The standard order lines of all platforms present."""
     feeds = present_feeds(spark, data_dir, platforms)
-    return standard_lines({feed: read_table(spark, data_dir, feed.table) for feed in feeds})
+    tables = side_by_side(spark, *[partial(read_table, spark, data_dir, f.table) for f in feeds])
+    return standard_lines(dict(zip(feeds, tables, strict=True)))
 
 
 def read_orders(spark: SparkSession, data_dir: str, scope: Sequence[str] = ()) -> DataFrame:

@@ -25,6 +25,7 @@ MALFORMED = "malformed"
 MISSING_COLUMN = "missing_column"
 
 _LINE_VALUES = ("order_id", "sku", "item_total", "shipping", "tax", "total", "platform_fee")
+_RECORDS_PER_SHARE = 4_096
 
 
 def is_ledger_file() -> Column:
@@ -81,42 +82,39 @@ def judge_files(files: DataFrame, column_maps: DataFrame) -> DataFrame:
 
 def uploaded_lines(judged: DataFrame) -> DataFrame:
     """The standard order lines of the accepted platform files."""
-    return _records(judged.where(is_accepted() & ~is_ledger_file())).select(
-        "file_id",
-        "record_no",
-        "upload_id",
-        F.col("feed").alias("platform"),
-        *_values(_LINE_VALUES),
-        F.lit(ORDER_CURRENCY).alias("currency"),
-        *_values(["created_at"]),
+    return read_records(judged.where(~is_ledger_file()), [*_LINE_VALUES, "created_at"]).select(
+        "file_id", "record_no", "upload_id", F.col("feed").alias("platform"), *_LINE_VALUES,
+        F.lit(ORDER_CURRENCY).alias("currency"), "created_at",
     )
 
 
 def uploaded_ledger(judged: DataFrame) -> DataFrame:
     """The standard ledger rows of the accepted ledger files."""
-    return _records(judged.where(is_accepted() & is_ledger_file())).select(
-        "file_id", "record_no", "upload_id", *_values(LEDGER_FIELDS)
-    )
+    return read_records(judged.where(is_ledger_file()), LEDGER_FIELDS).drop("feed")
+
 
+def read_records(judged: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per record of the accepted files, with `fields` typed.
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record. The records of a very large file are shared out before they are read."""
-    numbered = F.posexplode("records").alias("record_no", "record")
+    A field comes from the leftmost column mapped to it, and is null, even as an amount, if the
+    file has none. The records of a very large file are shared out before they are read.
+    """
+    place = ["file_id", "record_no", "upload_id", "feed"]
+    columns = F.transform(F.lit(list(fields)), lambda f: F.array_position("fields", f).cast("int"))
+    records = (
+        judged.where(is_accepted())
+        .withColumn("columns", columns)
+        .select("*", F.posexplode("records").alias("position", "record"))
+        .withColumn("record_no", F.col("position").cast("bigint"))
+        .where("record_no > 0")
+        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SHARE))
+    )
+    record = F.col("record")
+    cells = F.when(record.contains('"'), F.transform(split_cells(record), unquote))
+    texts = [f"nullif(get(cells, columns[{n}] - 1), '') AS {f}" for n, f in enumerate(fields)]
+    values = [F.when(F.col("columns")[n] > 0, read_field(f)).alias(f) for n, f in enumerate(fields)]
     return (
-        files.select("file_id", "upload_id", "feed", "fields", numbered)
-        .where(F.col("record_no") > 0)
-        .repartition("file_id", "record_no")
-        .withColumns(
-            {"record_no": F.col("record_no").cast("bigint"), "cells": split_cells(F.col("record"))}
-        )
+        records.withColumn("cells", cells.otherwise(F.split(record, ",")))
+        .selectExpr(*place, "columns", *texts)
+        .select(*place, *values)
     )
-
-
-def _values(fields: Sequence[str]) -> list[Column]:
-    """Each field from the leftmost column mapped to it; null if the file has no such column."""
-    values = []
-    for field in fields:
-        position = F.array_position("fields", field).cast("int")
-        cell = F.nullif(unquote(F.get("cells", position - 1)), F.lit(""))
-        values.append(F.when(position > 0, read_field(field, cell)).alias(field))
-    return values

@@ -11,6 +11,10 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
+def statement_names() -> list[str]:
+    return sorted(_texts())
+
+
 def statement(name: str) -> str:
     """The self-contained SQL of the library's statement `<name>.sql`."""
     return expand(_texts()[name])

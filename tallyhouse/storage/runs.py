@@ -1,7 +1,7 @@
 """An output folder that holds many runs, each under its run id.
 
     <output>/<part>/run_id=20260701_020000/    one folder per published part
-    <output>/_runs/20260701_020000/            the run's settings and, at last, `finished`
+    <output>/_runs/20260701_020000/            the run's threshold and, at last, `finished`
 
 Every part lands whole and once. Starting a run again under its id therefore writes only what is
 still lacking, and never touches another run.
@@ -10,6 +10,7 @@ still lacking, and never touches another run.
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 
 _REGISTER = "_runs"
 _FINISHED = "finished"
+_THRESHOLD = "threshold="
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class Run:
     spark: SparkSession
     output_dir: str
     run_id: str
+    threshold: Decimal
 
     @classmethod
     def start(
@@ -39,12 +42,12 @@ class Run:
     ) -> Self:
         """Begin a run, or take up an earlier attempt at `run_id` with the same threshold."""
         output_dir = output_folder(spark, output_dir)
-        run = cls(spark, output_dir, _checked(run_id) if run_id else _unused_id(spark, output_dir))
-        setting = f"threshold={as_money(threshold):.4f}"
-        others = set(files.list_names(spark, run._record())) - {setting, _FINISHED}
-        if others:
-            raise ValueError(f"run {run.run_id} was started with {others.pop()}, not {setting}")
-        files.make_folder(spark, run._record(setting))
+        run_id = _checked(run_id) if run_id else _unused_id(spark, output_dir)
+        run = cls(spark, output_dir, run_id, as_money(threshold))
+        earlier = _recorded_threshold(spark, output_dir, run_id)
+        if earlier not in (None, run.threshold):
+            raise ValueError(f"run {run_id} was started with threshold {earlier}, not {threshold}")
+        files.make_folder(spark, run._record(f"{_THRESHOLD}{run.threshold:.4f}"))
         return run
 
     @property
@@ -75,8 +78,10 @@ class Run:
 
 def finished_runs(spark: SparkSession, output_dir: str) -> list[Run]:
     """The runs of an output folder that went through to the end, oldest first."""
-    run_ids = files.list_names(spark, files.join_path(output_dir, _REGISTER))
-    runs = [Run(spark, str(output_dir), run_id) for run_id in run_ids]
+    runs = [
+        Run(spark, str(output_dir), run_id, _recorded_threshold(spark, output_dir, run_id))
+        for run_id in files.list_names(spark, files.join_path(output_dir, _REGISTER))
+    ]
     return [run for run in runs if run.is_finished]
 
 
@@ -94,6 +99,13 @@ def read_published(
     return rows.withColumn("run_id", F.col("run_id").cast("string"))
 
 
+def _recorded_threshold(spark: SparkSession, output_dir: str, run_id: str) -> Decimal | None:
+    for name in files.list_names(spark, files.join_path(output_dir, _REGISTER, run_id)):
+        if name.startswith(_THRESHOLD):
+            return Decimal(name.removeprefix(_THRESHOLD))
+    return None
+
+
 def _checked(run_id: str) -> str:
     if datetime.strptime(run_id, RUN_ID_FORMAT).strftime(RUN_ID_FORMAT) != run_id:
         raise ValueError(f"run id {run_id!r} is not of the form YYYYMMDD_HHMMSS")
