@@ -26,6 +26,7 @@ WEBHOOK_VARIABLE = "TALLYHOUSE_WEBHOOK_URL"
 
 _READERS = {"csv": (read_export_lines, read_export_ledger), "parquet": (read_lines, read_ledger)}
 _SETTING_TYPES = {
+    bool: lambda text: text.lower() == "true",
     int: int,
     int | None: int,
     float: float,

@@ -1,12 +1,11 @@
-"""Working out what a batch touches and what it changes."""
+"""Narrowing a stored table to what a batch touches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.storage.batches import DELETED
 
 
 def touched_by(batch: DataFrame, key: str, row_id: Column) -> Callable[[DataFrame], DataFrame]:
@@ -24,15 +23,3 @@ def touched_by(batch: DataFrame, key: str, row_id: Column) -> Callable[[DataFram
         return kept.drop("_key_hash", "_row_id")
 
     return keep
-
-
-def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows to insert, update or mark `DELETED` in order to get from `before` to `after`."""
-    key, row = F.struct(*keys).alias("key"), F.struct(*before.columns)
-    return (
-        before.select(key, row.alias("old"))
-        .join(after.select(key, row.alias("new")), "key", "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias(DELETED))
-        .select("row.*", DELETED)
-    )

@@ -22,14 +22,19 @@ ORPHAN_COLUMNS = (
 
 
 class Sheet(NamedTuple):
-    """One part of the report: its title and the label of each column shown."""
+    """One part of the report: its folder, its title and the label of each column shown.
 
+    Folder names are ASCII because a JVM without a UTF-8 locale cannot create any others.
+    """
+
+    folder: str
     title: str
     labels: Mapping[str, str]
 
 
 # The titles and column labels that finance staff know.
-DETAIL_SHEET = Sheet(
+DETAILS = Sheet(
+    "details",
     "对账结果",
     {
         "order_id": "订单号",
@@ -44,7 +49,8 @@ DETAIL_SHEET = Sheet(
         "subtag": "差异子标签",
     },
 )
-ANOMALY_SHEET = Sheet(
+ANOMALIES = Sheet(
+    "anomalies",
     "异常清单",
     {
         "order_id": "订单号",
@@ -55,7 +61,8 @@ ANOMALY_SHEET = Sheet(
         "classification": "差异归类",
     },
 )
-ORPHAN_SHEET = Sheet(
+ORPHANS = Sheet(
+    "orphans",
     "孤儿流水",
     {
         "transaction_id": "支付流水号",
@@ -92,7 +99,7 @@ def highlight() -> Column:
     return by_class(HIGHLIGHTS).alias("highlight")
 
 
-def anomaly_highlight() -> Column:
+def all_red() -> Column:
     return F.lit(HIGHLIGHTS[PENDING]).alias("highlight")
 
 

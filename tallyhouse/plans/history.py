@@ -93,13 +93,12 @@ def repair_narratives(report_files: DataFrame) -> DataFrame:
 def published_history(spark: SparkSession, output_dir: str) -> DataFrame:
     """The finished runs of an output folder, newest first, with their figures and narrative."""
     narratives = read_published(spark, output_dir, NARRATIVE, "text", wholetext=True)
-    text = F.regexp_replace(F.coalesce("value", F.lit("")), r"\n\z", "")
     return (
         read_published(spark, output_dir, SUMMARY)
-        .join(narratives, "run_id", "left")
+        .join(narratives, "run_id")
         .select(
             "run_id", _time_text("run_id").alias("run_time_text"), "threshold", *CLASS_COUNTS,
-            "anomaly_count", "orphan_count", "missing_amount", text.alias("report_text"),
+            "anomaly_count", "orphan_count", "missing_amount", F.col("value").alias("report_text"),
         )
         .orderBy(F.desc("run_id"))
     )

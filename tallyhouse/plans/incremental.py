@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.classes import MISSING, ORPHAN
 from tallyhouse.functions.dates import month_of, utc_day
-from tallyhouse.operators.changes import changes_between, touched_by
+from tallyhouse.operators.changes import touched_by
 from tallyhouse.operators.matching import classified_rows, reconcile
-from tallyhouse.operators.orders import to_orders
+from tallyhouse.operators.orders import to_orders, with_id_key, without_id_key
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_ledger, read_lines
-from tallyhouse.storage.batches import BatchLog, KeyedTable
+from tallyhouse.storage.batches import DELETED, BatchLog, KeyedTable
 from tallyhouse.storage.files import join_path
 from tallyhouse.storage.workspace import materialize, output_folder
 
@@ -92,17 +93,10 @@ class ReconciliationTable:
         if self.table.last_batch() is None:
             self.table.write(batch, reconcile(to_orders(lines), ledger.distinct()))
             return
-        ids = lines.select("order_id").union(ledger.select("order_id"))
-        before = materialize(
-            self.table.read(only=touched_by(ids, "order_id", F.xxhash64(*self.KEY)))
-        )
-        first_lines = classified_rows(before).withColumnRenamed("order_row", "row_no")
-        payments = before.where(F.col("settlement_row").isNotNull())
-        after = reconcile(
-            to_orders(lines.union(first_lines.select(*self._LINE))),
-            ledger.union(payments.select(*self._PAYMENT)).distinct(),
-        )
-        self.table.write(batch, changes_between(before, after, self.KEY))
+        stored = self.table.versions()
+        orders = materialize(self._touched_orders(stored, lines, ledger))
+        payments = self._payments_to_judge(stored, ledger, orders.where("is_changed"))
+        self.table.write(batch, self._changes(reconcile(orders, payments)))
 
     def read(self) -> DataFrame:
         """The current rows. `changed_month` is when the later of a row's two sides was loaded."""
@@ -111,6 +105,58 @@ class ReconciliationTable:
             "class_code", F.greatest("order_month", "ledger_month").alias("changed_month"),
         )
 
+    def _touched_orders(self, stored: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The orders whose id occurs in the batch, marked as `is_changed` and `was_missing`."""
+        ids = lines.select("order_id").union(ledger.select("order_id"))
+        known = touched_by(ids, "order_id", F.xxhash64(*self.KEY))(classified_rows(stored))
+        first_lines = known.withColumnRenamed("order_row", "row_no").selectExpr(
+            *self._LINE, "row_no AS known_row", "settlement_row IS NULL AS unpaid"
+        )
+        marks = [
+            F.expr("min(row_no) IS DISTINCT FROM min(known_row) AS is_changed"),
+            F.bool_and("unpaid").alias("was_missing"),
+        ]
+        orders = to_orders(lines.unionByName(first_lines, allowMissingColumns=True), extras=marks)
+        first_payments = with_id_key(ledger).groupBy("order_id").agg(
+            F.min("settlement_row").alias("first_new_payment")
+        )
+        return without_id_key(with_id_key(orders).join(first_payments, "order_id", "left"))
+
+    def _payments_to_judge(
+        self, stored: DataFrame, ledger: DataFrame, changed_orders: DataFrame
+    ) -> DataFrame:
+        """The batch's payments, and earlier ones only where their order is new or restated."""
+        payments = stored.where("settlement_row IS NOT NULL").selectExpr(
+            *self._PAYMENT, "order_row IS NULL AS unclaimed"
+        )
+        earlier = touched_by(changed_orders, "order_id", F.col("settlement_row"))(payments)
+        return (
+            ledger.unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*self._PAYMENT)
+            .agg(F.bool_and("unclaimed").alias("was_orphan"))
+        )
+
+    def _changes(self, results: DataFrame) -> DataFrame:
+        """The new results, each with the deletion of the missing or orphan row that it ends."""
+        ends_missing = F.expr("was_missing AND settlement_row = first_new_payment")
+        ends_orphan = F.expr("was_orphan AND order_row IS NOT NULL")
+        change = F.explode(
+            F.array_compact(
+                F.array(F.lit("result"), F.when(ends_missing, MISSING), F.when(ends_orphan, ORPHAN))
+            )
+        )
+        return (
+            results.where("is_changed OR has_settlement")
+            .withColumn("change", change)
+            .withColumns(
+                {
+                    "settlement_row": F.when(F.col("change") != MISSING, F.col("settlement_row")),
+                    "platform": F.when(F.col("change") != ORPHAN, F.col("platform")),
+                    DELETED: F.col("change") != "result",
+                }
+            )
+        )
+
 
 class CurrentLedger:
     """One current row per payment transaction, stored under `path`.

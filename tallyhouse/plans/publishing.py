@@ -4,12 +4,11 @@ The parts therefore agree with each other even if the input changes before a sto
 up again, and the large join is never repeated.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT
@@ -19,7 +18,7 @@ from tallyhouse.operators.matching import classified_rows, orphan_rows
 from tallyhouse.operators.summary import footers, narratives, summarize
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_exports import CSV_DIALECT
-from tallyhouse.storage.files import join_path
+from tallyhouse.storage.files import join_path, write_text
 from tallyhouse.storage.runs import Run
 
 RESULTS = "results"
@@ -29,6 +28,7 @@ SUMMARY = "summary"
 NARRATIVE = "narrative"
 ALERTS = "alerts"
 DELIVERIES = "deliveries"
+REPORT = "report"
 
 CLASSIFIED_COLUMNS = (
     "platform", "order_row", "settlement_row", "order_id", "total", "platform_fee",
@@ -53,7 +53,7 @@ NO_WEBHOOK = Webhook()
 def publish_run(
     run: Run, results: DataFrame, webhook: Webhook = NO_WEBHOOK, with_report: bool = False
 ) -> DataFrame:
-    """Publish whatever the run still lacks, mark it finished and return its stored results."""
+    """Publish whatever the run still lacks, release it all and return its stored results."""
     stored = save_results(run, results)
 
     def publish_from_summary() -> None:
@@ -69,7 +69,10 @@ def publish_run(
         lambda: run.save(ANOMALIES, report.anomalies(stored)),
         lambda: run.save(ORPHANS, report.with_advice(orphan_rows(stored))),
     )
-    run.finish()
+    parts = [RESULTS, ANOMALIES, ORPHANS, SUMMARY, NARRATIVE, ALERTS]
+    parts += [DELIVERIES] if webhook.url else []
+    parts += [REPORT] if with_report else []
+    run.release(*parts)
     return stored
 
 
@@ -84,44 +87,40 @@ def save_summary(run: Run, results: DataFrame) -> DataFrame:
 
 
 def save_report(run: Run, results: DataFrame, summary: DataFrame) -> None:
-    """Write the three labelled parts as CSV under `rows`.
+    """Write the report: per part a folder with its `title.txt` and its labelled `rows` as CSV.
 
-    The details come with their `footer`, and a part without rows holds a `notice` instead.
+    The details come with `footer.txt`, and a part without rows holds `notice.txt` instead.
     """
-    texts = footers(summary)
-    counts = summary.select("anomaly_count", "orphan_count").first()
-    details = report.labelled(classified_rows(results), report.DETAIL_SHEET, report.highlight())
-    anomalies = report.labelled(
-        report.anomalies(results), report.ANOMALY_SHEET, report.anomaly_highlight()
-    )
-    orphans = report.labelled(report.with_advice(orphan_rows(results)), report.ORPHAN_SHEET)
-
-    def rows(sheet: DataFrame) -> Callable[[str], None]:
-        return lambda folder: sheet.write.csv(join_path(folder, "rows"), **CSV_DIALECT)
+    run.save_with(REPORT, partial(_write_report, results, summary))
 
-    def text(column: str, name: str) -> Callable[[str], None]:
-        return lambda folder: texts.select(column).write.text(join_path(folder, name))
 
-    parts = {
-        report.DETAIL_SHEET.title: [rows(details), text("footer", "footer")],
-        report.ANOMALY_SHEET.title: [
-            rows(anomalies) if counts.anomaly_count else text("anomaly_notice", "notice")
-        ],
-        report.ORPHAN_SHEET.title: [
-            rows(orphans) if counts.orphan_count else text("orphan_notice", "notice")
-        ],
-    }
-    side_by_side(run.spark, *[partial(_save_sheet, run, *part) for part in parts.items()])
+def _write_report(results: DataFrame, summary: DataFrame, folder: str) -> None:
+    spark, texts = results.sparkSession, footers(summary).first()
 
+    def write(sheet: report.Sheet, notice: str | None, rows: DataFrame, *extras: Column) -> None:
+        path = partial(join_path, folder, sheet.folder)
+        write_text(spark, path("title.txt"), sheet.title)
+        if notice:
+            write_text(spark, path("notice.txt"), notice)
+        else:
+            report.labelled(rows, sheet, *extras).write.csv(path("rows"), **CSV_DIALECT)
 
-def _save_sheet(run: Run, title: str, writers: Sequence[Callable[[str], None]]) -> None:
-    run.save_with(
-        title, lambda folder: side_by_side(run.spark, *[partial(w, folder) for w in writers])
+    write_text(spark, join_path(folder, report.DETAILS.folder, "footer.txt"), texts.footer)
+    anomalies, orphans = report.anomalies(results), report.with_advice(orphan_rows(results))
+    side_by_side(
+        spark,
+        partial(write, report.DETAILS, None, classified_rows(results), report.highlight()),
+        partial(write, report.ANOMALIES, texts.anomaly_notice, anomalies, report.all_red()),
+        partial(write, report.ORPHANS, texts.orphan_notice, orphans),
     )
 
 
 def _save_narrative(run: Run, summary: DataFrame) -> None:
-    run.save_with(NARRATIVE, narratives(summary).select("narrative").write.text)
+    def write(folder: str) -> None:
+        text = narratives(summary).first().narrative
+        write_text(run.spark, join_path(folder, "narrative.txt"), text)
+
+    run.save_with(NARRATIVE, write)
 
 
 def _alert(run: Run, summary: DataFrame, webhook: Webhook) -> None:

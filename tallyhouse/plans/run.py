@@ -66,7 +66,8 @@ def publish_report(
     run = Run.start(spark, output_dir, run_id, threshold)
     stored = publishing.save_results(run, results)
     publishing.save_report(run, stored, publishing.save_summary(run, stored))
-    shown = [name for name in report.DETAIL_SHEET.labels if name not in RESULT_KEY]
+    run.release(publishing.REPORT)
+    shown = [name for name in report.DETAILS.labels if name not in RESULT_KEY]
     return report.in_cents(classified_rows(stored).select(*RESULT_KEY, *shown, report.highlight()))
 
 

@@ -23,6 +23,7 @@ SHOP_ANOMALIES = "shop_anomalies"
 SHOP_ORPHANS = "shop_orphans"
 SHOP_SUMMARIES = "shop_summaries"
 SHOP_NARRATIVES = "shop_narratives"
+SHOP_NARRATIVE_FILES = "shop_narrative_files"
 SHOP_ALERTS = "shop_alerts"
 SHOP_DELIVERIES = "shop_deliveries"
 
@@ -56,7 +57,7 @@ def reconcile_shops(
         lambda: run.save(SHOP_ANOMALIES, report.anomalies(stored, SHOP)),
         lambda: run.save(SHOP_ORPHANS, report.with_advice(orphan_rows(stored), SHOP)),
     )
-    run.finish()
+    run.release(SHOP_RESULTS, SHOP_SUMMARIES, SHOP_ANOMALIES, SHOP_ORPHANS)
     return summaries.select(
         "shop_id", F.col("threshold").cast(THRESHOLD), *CLASS_COUNTS, "anomaly_count",
         "orphan_count", "missing_amount", "orphan_amount", "max_difference", "min_difference",
@@ -80,14 +81,27 @@ def report_footers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_narratives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    file_per_shop: bool = False,
 ) -> DataFrame:
-    """Publish each shop's plain-language report as UTF-8 text, one JSON line per shop."""
+    """Publish each shop's plain-language report as UTF-8 text, keyed by run id and shop.
+
+    The texts are JSON lines, one per shop. `file_per_shop` also gives each its own text file in a
+    folder `shop_id=<number>`, which suits thousands of shops but not millions.
+    """
     texts = narratives(summarize_shops(read_shop_results(spark, data_dir)), SHOP)
     run = Run.start(spark, output_dir, run_id, DEFAULT_THRESHOLD)
     run.save_with(SHOP_NARRATIVES, texts.write.json)
-    run.finish()
-    return spark.read.json(run.path(SHOP_NARRATIVES), texts.schema)
+    stored = spark.read.json(run.path(SHOP_NARRATIVES), texts.schema)
+    if file_per_shop:
+        files = stored.select("shop_id", "narrative").write.partitionBy(*SHOP)
+        run.save_with(SHOP_NARRATIVE_FILES, files.text)
+        run.release(SHOP_NARRATIVE_FILES)
+    run.release(SHOP_NARRATIVES)
+    return stored
 
 
 def shop_alerts(
@@ -97,7 +111,7 @@ def shop_alerts(
     events = _shop_events(spark, data_dir)
     run = Run.start(spark, output_dir, run_id, DEFAULT_THRESHOLD)
     stored = run.save(SHOP_ALERTS, events)
-    run.finish()
+    run.release(SHOP_ALERTS)
     return stored
 
 
@@ -125,7 +139,7 @@ def deliver_shop_alerts(
         (F.col("delivery_status") == DELIVERED).alias("delivered"),
     )
     stored = run.save(SHOP_DELIVERIES, outcomes)
-    run.finish()
+    run.release(SHOP_ALERTS, SHOP_DELIVERIES)
     return stored
 
 

@@ -8,7 +8,7 @@ A batch lands whole and once, so delivering it again, or resuming after a stop,
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,10 +66,13 @@ class BatchLog:
         )
         return stored.drop(_BATCH)
 
-    def _stored_rows(self, before: int | None) -> DataFrame:
+    def _folders(self, before: int | None) -> list[str]:
         start = max(self._numbers("snapshot", before), default=-1)
-        folders = [f"snapshot={start}"] if start >= 0 else []
-        folders += [f"batch={n}" for n in self._numbers("batch", before) if n > start]
+        batches = [f"batch={n}" for n in self._numbers("batch", before) if n > start]
+        return [f"snapshot={start}", *batches] if start >= 0 else batches
+
+    def _stored_rows(self, before: int | None) -> DataFrame:
+        folders = self._folders(before)
         schema = StructType(list(self.schema))
         for name, kind in self._bookkeeping.items():
             schema.add(name, StructType.fromDDL(kind))
@@ -105,13 +108,15 @@ class KeyedTable(BatchLog):
         versions = self._stored_rows(before)
         if only:
             versions = only(versions)
-        values = [name for name in [*self.columns, DELETED] if name not in self.keys]
-        return (
-            versions.groupBy(*self.keys)
-            .agg(*[F.expr(f"max_by({name}, {_BATCH}) AS {name}") for name in values])
-            .where(~F.col(DELETED))
-            .select(*self.columns)
-        )
+        if len(self._folders(before)) > 1:
+            # A key has a version per batch at most, so no window is large.
+            newest = F.max(_BATCH).over(Window.partitionBy(*self.keys))
+            versions = versions.withColumn("_newest", newest).where(f"{_BATCH} = _newest")
+        return versions.where(~F.col(DELETED)).select(*self.columns)
+
+    def versions(self) -> DataFrame:
+        """The current rows together with replaced and removed ones, which takes no shuffle."""
+        return self._stored_rows(None).where(~F.col(DELETED)).select(*self.columns)
 
     def _store(self, folder: str, batch: int, rows: DataFrame) -> DataFrame:
         if DELETED not in rows.columns:

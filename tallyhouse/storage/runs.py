@@ -1,10 +1,11 @@
 """An output folder that holds many runs, each under its run id.
 
     <output>/<part>/run_id=20260701_020000/    one folder per published part
-    <output>/_runs/20260701_020000/            the run's threshold and, at last, `finished`
+    <output>/_runs/20260701_020000/            the run's threshold and the parts it has released
 
 Every part lands whole and once. Starting a run again under its id therefore writes only what is
-still lacking, and never touches another run.
+still lacking, and never touches another run. A job releases its parts together, as its last step,
+and readers see released parts only.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,7 @@ from tallyhouse.storage.workspace import output_folder
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 
 _REGISTER = "_runs"
-_FINISHED = "finished"
+_RELEASED = "released="
 _THRESHOLD = "threshold="
 
 
@@ -44,19 +45,19 @@ class Run:
         output_dir = output_folder(spark, output_dir)
         run_id = _checked(run_id) if run_id else _unused_id(spark, output_dir)
         run = cls(spark, output_dir, run_id, as_money(threshold))
-        earlier = _recorded_threshold(spark, output_dir, run_id)
-        if earlier not in (None, run.threshold):
-            raise ValueError(f"run {run_id} was started with threshold {earlier}, not {threshold}")
+        for earlier in _recorded(spark, output_dir, run_id, _THRESHOLD):
+            if Decimal(earlier) != run.threshold:
+                raise ValueError(f"run {run_id} was started with threshold {earlier}")
         files.make_folder(spark, run._record(f"{_THRESHOLD}{run.threshold:.4f}"))
         return run
 
-    @property
-    def is_finished(self) -> bool:
-        return files.exists(self.spark, self._record(_FINISHED))
+    def release(self, *parts: str) -> None:
+        """Let readers, and with them the history, see these parts."""
+        files.make_folder(self.spark, self._record(_RELEASED + ",".join(parts)))
 
-    def finish(self) -> None:
-        """Let the run into the history."""
-        files.make_folder(self.spark, self._record(_FINISHED))
+    def has_released(self, *parts: str) -> bool:
+        releases = _recorded(self.spark, self.output_dir, self.run_id, _RELEASED)
+        return set(parts) <= {part for release in releases for part in release.split(",")}
 
     def path(self, part: str) -> str:
         return files.join_path(self.output_dir, part, f"run_id={self.run_id}")
@@ -76,21 +77,21 @@ class Run:
         return files.join_path(self.output_dir, _REGISTER, self.run_id, *names)
 
 
-def finished_runs(spark: SparkSession, output_dir: str) -> list[Run]:
-    """The runs of an output folder that went through to the end, oldest first."""
+def finished_runs(spark: SparkSession, output_dir: str, part: str) -> list[Run]:
+    """The runs of an output folder that have released this part, oldest first."""
     runs = [
-        Run(spark, str(output_dir), run_id, _recorded_threshold(spark, output_dir, run_id))
+        Run(spark, str(output_dir), run_id, Decimal(threshold))
         for run_id in files.list_names(spark, files.join_path(output_dir, _REGISTER))
+        for threshold in _recorded(spark, output_dir, run_id, _THRESHOLD)
     ]
-    return [run for run in runs if run.is_finished]
+    return [run for run in runs if run.has_released(part)]
 
 
 def read_published(
     spark: SparkSession, output_dir: str, part: str, file_format: str = "parquet", **options: object
 ) -> DataFrame:
-    """One part of every finished run that has it, with a `run_id` column."""
-    paths = [run.path(part) for run in finished_runs(spark, output_dir)]
-    paths = [path for path in paths if files.exists(spark, path)]
+    """One part of every run that has released it, with a `run_id` column."""
+    paths = [run.path(part) for run in finished_runs(spark, output_dir, part)]
     if not paths:
         raise FileNotFoundError(f"no finished run in {output_dir} has a part named {part}")
     rows = spark.read.load(
@@ -99,11 +100,10 @@ def read_published(
     return rows.withColumn("run_id", F.col("run_id").cast("string"))
 
 
-def _recorded_threshold(spark: SparkSession, output_dir: str, run_id: str) -> Decimal | None:
-    for name in files.list_names(spark, files.join_path(output_dir, _REGISTER, run_id)):
-        if name.startswith(_THRESHOLD):
-            return Decimal(name.removeprefix(_THRESHOLD))
-    return None
+def _recorded(spark: SparkSession, output_dir: str, run_id: str, prefix: str) -> list[str]:
+    """Records are names of empty folders, so none is ever found half written."""
+    names = files.list_names(spark, files.join_path(output_dir, _REGISTER, run_id))
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 def _checked(run_id: str) -> str:

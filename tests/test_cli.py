@@ -19,7 +19,7 @@ def test_a_folder_of_exports_is_reconciled_and_listed(tallyhouse, tmp_path):
     code, printed = tallyhouse("run", tmp_path, tmp_path / "out", "--threshold", "5")
     assert code == 0
     assert "1笔数据缺失，涉及金额约19.0元" in printed and "matched_count      1" in printed
-    assert (tmp_path / "out" / "对账结果").is_dir()
+    assert (tmp_path / "out" / "report").is_dir()
     assert "本次共对账2笔订单" in tallyhouse("history", tmp_path / "out")[1]
 
 

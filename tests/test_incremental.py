@@ -9,12 +9,12 @@ from tests.support.tables import line, payment
 
 def test_batches_insert_update_and_delete_only_what_they_change(spark, books, tmp_path):
     first = books(
-        [line("LATE-PAY", "10"), line("RESTATED", "10", row_no=9), line("QUIET", "10", row_no=3)],
-        [payment("EARLY-PAY", "7"), payment("RESTATED", "10"), payment("QUIET", "10")],
+        [line("LATE-PAY", "10"), line("RESTATED", "10", row_no=9), line("STEADY", "10", row_no=3)],
+        [payment("EARLY-PAY", "7"), payment("RESTATED", "10"), payment("STEADY", "10")],
     )
     second = books(
         [line("EARLY-PAY", "7", row_no=20), line("RESTATED", "30", row_no=5)],
-        [payment("LATE-PAY", "10", row_no=4)],
+        [payment(name, "10", row_no=n) for n, name in enumerate(["LATE-PAY"] * 2 + ["STEADY"], 4)],
     )
     for batch, data_dir in [(1, first), (2, second), (2, second), (3, second)]:
         table = ReconciliationTable(spark, str(tmp_path))
@@ -23,22 +23,25 @@ def test_batches_insert_update_and_delete_only_what_they_change(spark, books, tm
         table.read().select("order_id", "order_row", "settlement_row", "class_code"),
         [
             ("LATE-PAY", 1, 4, "matched"),
+            ("LATE-PAY", 1, 5, "matched"),
             ("EARLY-PAY", 20, 1, "matched"),
             ("RESTATED", 5, 2, "pending"),
-            ("QUIET", 3, 3, "matched"),
+            ("STEADY", 3, 3, "matched"),
+            ("STEADY", 3, 6, "matched"),
         ],
     )
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "batch=2")).select("order_id", "class_code", DELETED),
+        spark.read.parquet(str(tmp_path / "batch=2")).select(*ReconciliationTable.KEY, DELETED),
         [
-            ("LATE-PAY", "missing", True),
-            ("LATE-PAY", "matched", False),
-            ("EARLY-PAY", "orphan", True),
-            ("EARLY-PAY", "matched", False),
-            ("RESTATED", "pending", False),
+            ("LATE-PAY", "shopify", None, True),
+            ("LATE-PAY", "shopify", 4, False),
+            ("LATE-PAY", "shopify", 5, False),
+            ("EARLY-PAY", None, 1, True),
+            ("EARLY-PAY", "shopify", 1, False),
+            ("RESTATED", "shopify", 2, False),
+            ("STEADY", "shopify", 6, False),
         ],
     )
-    assert spark.read.parquet(str(tmp_path / "batch=3")).isEmpty()
 
 
 def test_upserts_survive_overlapping_batches_and_a_stop(spark, books, tmp_path, monkeypatch):

@@ -26,6 +26,14 @@ def test_assignment_equals_a_walk_down_the_ranking(spark, data_dir):
     assert_assigned_greedily(spark, data_dir)
 
 
+def test_assignment_is_unchanged_by_thousands_of_copies_on_either_side(spark, books):
+    lines = [line(f"FEW-{n}", f"{24 + n / 4}") for n in range(9)]
+    lines += [line(f"SALE-{n}", "80", platform=("amazon", "shopify")[n % 2]) for n in range(8_000)]
+    ledger = [payment("TILL", "25")] * 4_000 + [payment("NOWHERE", "500")] * 4_000
+    ledger += [payment("?", amount) for amount in ("24.25", "26.5", "79", "80", "80.5")]
+    assert_assigned_greedily(spark, books(lines, ledger))
+
+
 def test_typos_are_found_anywhere_in_a_long_id(spark, books):
     known = "".join(Random(4).choices("ab😀", k=3_000))
     typed = [known[:2_999] + "x", known[1:], known[:1_500] + "x" + known[1_500:], "x" + known[1:-1] + "x"]

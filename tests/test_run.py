@@ -9,11 +9,10 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.audits.controls import published_counts
-from tallyhouse.plans import publishing
+from tallyhouse.plans import publishing, shops
 from tallyhouse.plans.history import published_history
 from tallyhouse.plans.loading import load_ledger, load_order_lines, load_orders
 from tallyhouse.plans.run import publish_report, reconcile_run, run_messages
-from tallyhouse.plans.shops import SHOP_ANOMALIES, SHOP_ORPHANS, SHOP_RESULTS, reconcile_shops
 from tallyhouse.sources.feeds import FeedError
 from tallyhouse.storage.runs import Run, finished_runs, read_published
 from tests.support.compare import assert_same_rows, rows_of
@@ -65,16 +64,20 @@ def week(tmp_path_factory):
 def run(spark, week, tmp_path_factory):
     output_dir = str(tmp_path_factory.mktemp("published"))
     reconcile_run(spark, week, output_dir, with_report=True)
-    (only,) = finished_runs(spark, output_dir)
+    (only,) = finished_runs(spark, output_dir, publishing.REPORT)
     return only
 
 
 def text_in(*path):
-    return "".join(file.read_text("utf-8") for file in sorted(Path(*path).glob("part-*")))
+    """The text of a file, or of a folder's part files."""
+    files = sorted(Path(*path).glob("part-*")) or [Path(*path)]
+    return "".join(file.read_text("utf-8") for file in files)
 
 
 def sheet(run, title):
-    return list(csv.reader(text_in(run.path(title), "rows").splitlines()))
+    parts = Path(run.path(publishing.REPORT)).iterdir()
+    (part,) = [part for part in parts if text_in(part, "title.txt") == title]
+    return list(csv.reader(text_in(part, "rows").splitlines()))
 
 
 def snapshot(folder):
@@ -99,7 +102,7 @@ def test_every_order_gets_its_difference_and_class(run):
 
 
 def test_narrative_and_alert_are_published_word_for_word(run):
-    assert text_in(run.path(publishing.NARRATIVE)) == NARRATIVE + "\n"
+    assert text_in(run.path(publishing.NARRATIVE), "narrative.txt") == NARRATIVE
     (alert,) = run.read(publishing.ALERTS).collect()
     assert (alert.severity, alert.message, alert.delivery_status) == ("missing", ALERT, "未配置Webhook")
     assert json.loads(alert.payload_json) == {"msg_type": "text", "content": {"text": ALERT}}
@@ -122,7 +125,7 @@ def test_report_has_three_labelled_parts(run):
         "订单号,平台,平台应收,平台手续费,预期净到账,支付到账,支付手续费,差异金额,差异归类,差异子标签,highlight"
     )
     assert "#1002-SHOP,shopify,54.00,1.35,52.65,53.70,0.30,-1.05,✅ 匹配,,green".split(",") in details
-    assert text_in(run.path("对账结果"), "footer") == FOOTER + "\n"
+    assert text_in(run.path(publishing.REPORT), "details/footer.txt") == FOOTER
     anomalies = sheet(run, "异常清单")
     assert [row[4] for row in anomalies] == ["差异金额", "127.53", "127.20", "41.31", "-13.90", "-2.50"]
     assert {row[-1] for row in anomalies[1:]} == {"red"}
@@ -133,9 +136,10 @@ def test_report_has_three_labelled_parts(run):
 
 def test_empty_report_parts_hold_a_notice(spark, books, tmp_path):
     publish_report(spark, books([line("A", "10")], [payment("A", "10")]), tmp_path, run_id=FIRST)
-    assert text_in(tmp_path, f"异常清单/run_id={FIRST}/notice").startswith("🎉 无异常记录")
-    assert text_in(tmp_path, f"孤儿流水/run_id={FIRST}/notice").startswith("🎉 无孤儿流水")
-    assert not list(tmp_path.glob("异常清单/*/rows"))
+    report = tmp_path / "report" / f"run_id={FIRST}"
+    assert text_in(report, "anomalies/notice.txt").startswith("🎉 无异常记录")
+    assert text_in(report, "orphans/notice.txt").startswith("🎉 无孤儿流水")
+    assert [rows.parent.name for rows in report.glob("*/rows")] == ["details"]
 
 
 def test_a_stopped_run_is_hidden_until_it_is_completed(spark, week, books, tmp_path, monkeypatch):
@@ -152,7 +156,7 @@ def test_a_stopped_run_is_hidden_until_it_is_completed(spark, week, books, tmp_p
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Run, "save_with", die_before_the_rename)
         reconcile_run(spark, week, tmp_path, "5.00", SECOND)
-    assert [run.run_id for run in finished_runs(spark, tmp_path)] == [FIRST]
+    assert [run.run_id for run in finished_runs(spark, tmp_path, publishing.RESULTS)] == [FIRST]
 
     written = snapshot(tmp_path)
     changed_since = books([line("NEW", "1")], [])
@@ -173,15 +177,20 @@ def test_repeating_a_finished_run_writes_nothing(spark, week, run):
 
 
 def test_shop_runs_are_retrievable_by_run_and_shop(spark, odd_dir, tmp_path):
-    figures = reconcile_shops(spark, odd_dir, tmp_path, FIRST).where("shop_id = 2").first()
+    figures = shops.reconcile_shops(spark, odd_dir, tmp_path, FIRST).where("shop_id = 2").first()
     counts = [
         read_published(spark, tmp_path, part).where(f"run_id = '{FIRST}' AND shop_id = 2").count()
-        for part in (SHOP_RESULTS, SHOP_ANOMALIES, SHOP_ORPHANS)
+        for part in (shops.SHOP_RESULTS, shops.SHOP_ANOMALIES, shops.SHOP_ORPHANS)
     ]
     orphans = figures.orphan_count
     assert counts == [figures.row_count + orphans, figures.anomaly_count, orphans]
 
 
+def test_narratives_can_go_to_a_text_file_per_shop(spark, week, tmp_path):
+    shops.shop_narratives(spark, week, tmp_path, FIRST, file_per_shop=True)
+    assert text_in(tmp_path, f"shop_narrative_files/run_id={FIRST}/shop_id=1") == NARRATIVE + "\n"
+
+
 def without(tmp_path, *absent):
     tables = build_tables(LINES, LEDGER)
     return write_tables(tmp_path / "input", {n: t for n, t in tables.items() if n not in absent})
