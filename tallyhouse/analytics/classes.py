@@ -125,7 +125,8 @@ def run_comparison(
     An order's state is the gravest class among its rows, or 'absent'. The two runs are two scopes
     of the same reconciliation, so the tables are read once.
     """
-    in_runs = F.when(F.col("loaded_at") < earlier_at, F.lit([True, False])).otherwise(F.lit([False]))
+    loaded_by_then = F.col("loaded_at") < earlier_at
+    in_runs = F.when(loaded_by_then, F.lit([True, False])).otherwise(F.lit([False]))
     lines, ledger = (
         rows.withColumn("is_earlier", F.explode(in_runs))
         for rows in (read_lines(spark, data_dir), read_ledger(spark, data_dir))

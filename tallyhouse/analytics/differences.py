@@ -1,4 +1,4 @@
-"""Second looks at a run's differences: netting instalments, converting currencies, naming causes."""
+"""Second looks at differences: netting instalments, converting currencies, naming causes."""
 
 from decimal import Decimal
 

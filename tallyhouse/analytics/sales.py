@@ -51,7 +51,7 @@ def sku_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and money by latest status and way of payment: a cancelled order rightly lacks money."""
+    """Orders and money by latest status and way of payment; cancelled ones rightly lack money."""
     latest = [F.max_by(name, "row_no").alias(f"latest_{name}") for name in ("status", "gateway")]
     orders = to_orders(read_lines(spark, data_dir), extras=latest)
     return (
@@ -72,7 +72,7 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fee_rates_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of sales that platform, fulfilment and channel fees take, per platform and month."""
+    """Per platform and month, the share of sales that goes to the three kinds of fee."""
     amounts = ("total", "platform_fee", "fulfilment_fee", "channel_fee")
     fees = F.col("platform_fee") + F.col("fulfilment_fee") + F.col("channel_fee")
     month_no = F.year("order_month") * 12 + F.month("order_month")

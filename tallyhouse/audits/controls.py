@@ -1,6 +1,6 @@
 """Proof that a run, and what was published of it, accounts for every row and cent."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +67,9 @@ def published_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     }
     counts = [rows.groupBy("run_id").agg(F.count("*").alias(name)) for name, rows in parts.items()]
     runs = read(publishing.SUMMARY).select("run_id", F.col("threshold").cast(THRESHOLD))
-    joined = reduce(lambda left, right: left.join(right, "run_id", "left"), [results, *counts], runs)
-    return joined.withColumns({n: or_zero(n) for n in ("row_count", "pending_count", *parts)})
+    for counted in (results, *counts):
+        runs = runs.join(counted, "run_id", "left")
+    return runs.withColumns({n: or_zero(n) for n in ("row_count", "pending_count", *parts)})
 
 
 def _input_totals(orders: DataFrame, ledger: DataFrame) -> DataFrame:

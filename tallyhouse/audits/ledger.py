@@ -43,7 +43,10 @@ def duplicate_settlements(spark: SparkSession, data_dir: str, within_days: int =
         .where("order_id IS NOT NULL AND trade_day IS NOT NULL AND settled_amount > 0")
     )
     chained = with_previous(
-        payments, ["order_id", "settled_amount"], ["trade_day", "settlement_row"], ["transaction_id"]
+        payments,
+        keys=["order_id", "settled_amount"],
+        order=["trade_day", "settlement_row"],
+        columns=["transaction_id"],
     )
     same_transaction = F.col("transaction_id").eqNullSafe(F.col("previous.transaction_id"))
     return chained.select(

@@ -1,4 +1,4 @@
-"""The command line: `python -m tallyhouse run | history | job | jobs`."""
+"""The command line: `python -m tallyhouse run | import | history | job | jobs`."""
 
 import argparse
 import inspect
@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.operators.alerts import DINGTALK, FEISHU
@@ -15,6 +15,7 @@ from tallyhouse.operators.matching import reconcile
 from tallyhouse.operators.orders import to_orders
 from tallyhouse.operators.summary import narratives
 from tallyhouse.plans import publishing
+from tallyhouse.plans.csv_folder import import_exports
 from tallyhouse.plans.history import published_history
 from tallyhouse.rules import DEFAULT_THRESHOLD, Rules
 from tallyhouse.session import session_builder
@@ -60,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     run.epilog = f"The alert is posted to the address in ${WEBHOOK_VARIABLE}, if that is set."
     run.set_defaults(command=_run)
 
+    load = commands.add_parser("import", help="turn CSV exports into tables for the other jobs")
+    load.add_argument("export_dir")
+    load.add_argument("data_dir")
+    load.set_defaults(command=_import)
+
     history = commands.add_parser("history", help="list the finished runs of an output folder")
     history.add_argument("output_dir")
     history.set_defaults(command=_history)
@@ -80,8 +86,9 @@ def _run(arguments: argparse.Namespace) -> None:
     webhook = publishing.Webhook(os.environ.get(WEBHOOK_VARIABLE), arguments.channel)
     spark = session_builder().getOrCreate()
     lines, ledger = (read(spark, arguments.input_dir) for read in _READERS[arguments.format])
+    results = reconcile(to_orders(lines), ledger, rules)
     run = Run.start(spark, arguments.output_dir, arguments.run_id, rules.threshold)
-    publishing.publish_run(run, reconcile(to_orders(lines), ledger, rules), webhook, with_report=True)
+    publishing.publish_run(run, results, webhook, with_report=True)
 
     summary = run.read(publishing.SUMMARY)
     alert = run.read(publishing.DELIVERIES if webhook.url else publishing.ALERTS).first()
@@ -91,6 +98,10 @@ def _run(arguments: argparse.Namespace) -> None:
         print(f"{name:<18} {value}")
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    import_exports(session_builder().getOrCreate(), arguments.export_dir, arguments.data_dir)
+
+
 def _history(arguments: argparse.Namespace) -> None:
     runs = published_history(session_builder().getOrCreate(), arguments.output_dir)
     for run in runs.toLocalIterator():
@@ -113,7 +124,8 @@ def _setting(job: Callable[..., DataFrame], text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
     if name not in parameters:
-        raise ValueError(f"{job.__name__} takes {', '.join(parameters) or 'no settings'}, not {name}")
+        known = ", ".join(parameters) or "no settings"
+        raise ValueError(f"{job.__name__} takes {known}, not {name}")
     if isinstance(parameters[name].default, tuple):
         return name, value.split(",")
     return name, _SETTING_TYPES.get(parameters[name].annotation, str)(value)

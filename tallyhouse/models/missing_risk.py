@@ -34,7 +34,7 @@ def missing_risk_model(
     output_dir: str | None = None,
     score_from: date = date(2026, 5, 1),
 ) -> DataFrame:
-    """Learn from orders before `score_from`, write `missing_risk_model` and score the later ones."""
+    """Learn from orders before `score_from`, write `missing_risk_model` and score later ones."""
     orders = materialize(
         with_payments(describe_orders(read_lines(spark, data_dir)), read_ledger(spark, data_dir))
         .where("order_id IS NOT NULL AND order_day IS NOT NULL")
@@ -103,7 +103,8 @@ def _segment_path(traits: Column) -> Column:
 def _with_segment_risk(orders: DataFrame, segments: DataFrame) -> DataFrame:
     """Risks are worked out once per combination of traits, not once per order."""
     traits = F.array(*TRAITS)
-    paths = orders.select(*TRAITS).distinct().select(F.to_json(traits).alias("traits"), _segment_path(traits))
+    combinations = orders.select(*TRAITS).distinct()
+    paths = combinations.select(F.to_json(traits).alias("traits"), _segment_path(traits))
     seen = F.when(F.col("orders") > 0, F.struct("depth", "orders", "unpaid"))
 
     def refine(above: Column, segment: Column) -> Column:

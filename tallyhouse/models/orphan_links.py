@@ -12,17 +12,19 @@ An orphan's candidates compete with each other and with its belonging to no orde
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.ids import one_edit_apart, plain_id
 from tallyhouse.functions.money import near, or_zero
 from tallyhouse.operators.matching import match
 from tallyhouse.operators.skew import lookup_join, skew_join
 from tallyhouse.recovery import candidates
-from tallyhouse.recovery.candidates import ORDER_FIELDS, ORPHAN_FIELDS, OpenItems, plain_id
+from tallyhouse.recovery.candidates import ORDER_FIELDS, ORPHAN_FIELDS, OpenItems
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_ledger, read_orders
@@ -65,7 +67,7 @@ def score_links(orders: DataFrame, ledger: DataFrame, output_dir: str | None = N
         spark,
         lambda: _outcome_shares(matched),
         lambda: _outcome_shares(_decoys(matched, items.unpaid)),
-        lambda: materialize(_compared(_candidates(items))),
+        lambda: materialize(_candidates(items)),
     )
     weighed = _with_evidence(links, items.unpaid, true, chance)
     true["id_fit"] = _id_fit_shares(weighed, items.orphans.count())
@@ -83,21 +85,28 @@ def score_links(orders: DataFrame, ledger: DataFrame, output_dir: str | None = N
 
 
 def _candidates(items: OpenItems) -> DataFrame:
-    """A respelled id is looked for in every shop, the weaker clues only in the orphan's own."""
+    """A respelled id is looked for in every shop, the weaker clues only in the orphan's own.
+
+    Each search keeps the pairs with its own kind of id, so none is listed twice.
+    """
     booked = items.orphans.withColumn("ledger_shop_id", F.col("shop_id"))
     own_shop = OpenItems(booked, items.unpaid)
     any_shop = OpenItems(booked.drop("shop_id"), items.unpaid)
-    return (
-        candidates.respelled_pairs(any_shop, within=())
-        .select(*_PAIR)
-        .union(candidates.mistyped_pairs(own_shop).select(*_PAIR))
-        .union(candidates.amount_pairs(own_shop, DEFAULT_RULES.threshold).select(*_PAIR))
-        .distinct()
-    )
+    searches = {
+        "respelled": candidates.respelled_pairs(any_shop, within=()),
+        "mistyped": candidates.mistyped_pairs(own_shop),
+        "unrelated": candidates.amount_pairs(own_shop, DEFAULT_RULES.threshold),
+    }
+    found = [
+        _compared(pairs.select(*_PAIR)).where(F.col("id_fit") == kind)
+        for kind, pairs in searches.items()
+    ]
+    return reduce(DataFrame.union, found)
 
 
 def _decoys(matched: DataFrame, unpaid: DataFrame) -> DataFrame:
     """Each matched payment against one unpaid order of its shop, drawn by hash."""
+
     def lot(row: str) -> Column:
         return F.pmod(F.xxhash64(row), DECOYS_PER_SHOP).alias("lot")
 
@@ -115,7 +124,7 @@ def _compared(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(
         {
             "id_fit": F.when(alike, "respelled")
-            .when(F.levenshtein(typed, known, 1) == 1, "mistyped")
+            .when(one_edit_apart(typed, known), "mistyped")
             .otherwise("unrelated"),
             "amount_fit": F.when(gap <= DEFAULT_RULES.fee_tolerance, "exact")
             .when(near(gap, F.col("channel_fee"), DEFAULT_RULES.fee_tolerance), "less_fee")
@@ -128,7 +137,7 @@ def _compared(pairs: DataFrame) -> DataFrame:
             .when(lag <= 30, "15-30")
             .when(lag > 30, "later")
             .otherwise("unknown"),
-            "shop_fit": F.when(F.col("ledger_shop_id") == F.col("shop_id"), "same").otherwise("other"),
+            "shop_fit": F.expr("if(ledger_shop_id = shop_id, 'same', 'other')"),
         }
     )
 
@@ -189,8 +198,13 @@ def _share(shares: Mapping[str, Mapping[str, float]], name: str) -> Column:
 
 def _weight_table(spark: SparkSession, true: Shares, chance: Shares) -> DataFrame:
     rows = [
-        {"comparison": name, "outcome": o, "true_share": true[name][o], "chance_share": chance[name][o]}
+        {
+            "comparison": name,
+            "outcome": outcome,
+            "true_share": true[name][outcome],
+            "chance_share": chance[name][outcome],
+        }
         for name, outcomes in OUTCOMES.items()
-        for o in outcomes
+        for outcome in outcomes
     ]
     return spark.createDataFrame(pa.Table.from_pylist(rows))

@@ -42,7 +42,7 @@ def score_payments(shop_orders: DataFrame, ledger: DataFrame) -> DataFrame:
         for trait in MIN_SPREADS
     }
     strongest = F.greatest(
-        *[F.struct(F.abs(z).alias("size"), F.lit(name).alias("trait")) for name, z in scores.items()]
+        *[F.struct(F.abs(scores[t]).alias("size"), F.lit(t).alias("trait")) for t in scores]
     )
     return scored.select(
         "settlement_row", "shop_id", "order_id", "settled_amount",

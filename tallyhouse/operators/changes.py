@@ -1,25 +1,19 @@
 """Narrowing a stored table to what a batch touches."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import lookup_join
 
 
-def touched_by(batch: DataFrame, key: str, row_id: Column) -> Callable[[DataFrame], DataFrame]:
-    """A filter for stored rows that keeps those whose `key`, null included, occurs in the batch.
+def touched_rows(stored: DataFrame, batch: DataFrame, key: str, row_id: Column) -> DataFrame:
+    """The stored rows whose `key`, null included, occurs in the batch.
 
-    Keys are compared by hash, which keeps them small enough to broadcast for most batches. A
-    collision only has one more key worked out again, to the same result.
+    Keys are compared by hash, which keeps them small enough to broadcast for most batches, so the
+    stored table is scanned but not shuffled. A collision only has one more key worked out again,
+    to the same result. `row_id` tells the stored rows of a key apart.
     """
     hashed = F.xxhash64(key).alias("_key_hash")
-    touched = batch.select(hashed).distinct()
-
-    def keep(stored: DataFrame) -> DataFrame:
-        rows = stored.select("*", hashed, row_id.alias("_row_id"))
-        kept = lookup_join(rows, touched, ["_key_hash"], "left_semi", "_row_id")
-        return kept.drop("_key_hash", "_row_id")
-
-    return keep
+    rows = stored.select("*", hashed, row_id.alias("_row_id"))
+    kept = lookup_join(rows, batch.select(hashed), ["_key_hash"], "left_semi", "_row_id")
+    return kept.drop("_key_hash", "_row_id")

@@ -31,9 +31,8 @@ def connected_components(
     """Each linked `node` with the smallest node of its component, `root`. Scopes never mix."""
     ship_code_with_tasks()
     node, root = [*scope, "node"], [*scope, "root"]
-    links = edges.select(
-        *scope, F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
-    ).where("node != root")
+    high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
+    links = edges.select(*scope, high.alias("node"), low.alias("root")).where("node != root")
     levels = []
     while True:
         shares = links.distinct().repartitionByRange(*node, "root").sortWithinPartitions(*node)

@@ -43,9 +43,8 @@ def to_orders(
     position = line_order[0] if len(line_order) == 1 else f"struct({', '.join(line_order)})"
     # One aggregate per column rather than one struct: those a query leaves unused are pruned down
     # to the scan, and fixed-width ones keep the aggregation hash-based.
-    firsts = [
-        F.expr(f"min_by({name}, {position}) AS {name}") for name in lines.columns if name not in keys
-    ]
+    values = [name for name in lines.columns if name not in keys]
+    firsts = [F.expr(f"min_by({name}, {position}) AS {name}") for name in values]
     return (
         lines.groupBy(*keys)
         .agg(*firsts, *extras)

@@ -79,31 +79,32 @@ def grid_join(
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    row_id: str,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_id: str
 ) -> DataFrame:
-    """Join a flat table with one row per key that is usually small but grows with the business.
+    """Join a table that is usually small but grows with the business.
 
-    The table is measured first. It is broadcast if it fits `MAX_BROADCAST_BYTES`, which spares
-    `rows` a shuffle, and goes through `skew_join` otherwise.
+    It is broadcast if it `fits_broadcast`, which spares `rows` a shuffle, and goes through
+    `skew_join` otherwise. It must have one row per key, except in a semi or anti join.
     """
-    if _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys).distinct()
     return skew_join(rows, table, keys, how, row_id)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of strings and fixed-width columns against `MAX_BROADCAST_BYTES`."""
     row_bytes = F.lit(_FIXED_COLUMN_BYTES * len(table.columns)).cast("bigint")
     for name, kind in table.dtypes:
         if kind == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], row_id: str, salt: str) -> DataFrame:
+def _deal(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], row_id: str, salt: str
+) -> DataFrame:
     return (
         rows.join(F.broadcast(hot), list(keys), "left")
         .withColumn(salt, F.coalesce(F.pmod(F.hash(row_id), F.col(_SALTS)), F.lit(0)))

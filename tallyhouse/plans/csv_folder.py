@@ -10,8 +10,14 @@ from tallyhouse.operators.matching import reconcile
 from tallyhouse.operators.orders import to_orders
 from tallyhouse.plans.publishing import NO_WEBHOOK, Webhook, publish_run
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, Rules
-from tallyhouse.sources.csv_exports import read_export_ledger, read_export_lines
-from tallyhouse.sources.feeds import PLATFORMS
+from tallyhouse.sources.csv_exports import (
+    ledger_export,
+    platform_exports,
+    read_export_ledger,
+    read_export_lines,
+)
+from tallyhouse.sources.feeds import LEDGER, PLATFORMS
+from tallyhouse.sources.tables import table_path
 from tallyhouse.storage.runs import Run
 
 
@@ -32,6 +38,13 @@ def reconcile_exports(
     return publish_run(run, results, webhook, with_report)
 
 
+def import_exports(spark: SparkSession, export_dir: str, data_dir: str) -> None:
+    """Store a folder's exports, cells unchanged, as the tables that all other jobs read."""
+    tables = {**platform_exports(spark, export_dir), LEDGER: ledger_export(spark, export_dir)}
+    for feed, rows in tables.items():
+        rows.write.parquet(table_path(data_dir, feed.table))
+
+
 def class_totals(results: DataFrame) -> DataFrame:
     """Rows and money per class: the size of the differences, or what the orphans brought in."""
     amount = F.coalesce(F.abs("difference"), "settled_amount")

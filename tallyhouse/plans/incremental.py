@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.classes import MISSING, ORPHAN
 from tallyhouse.functions.dates import month_of, utc_day
-from tallyhouse.operators.changes import touched_by
+from tallyhouse.operators.changes import touched_rows
 from tallyhouse.operators.matching import classified_rows, reconcile
 from tallyhouse.operators.orders import to_orders, with_id_key, without_id_key
 from tallyhouse.session import side_by_side
@@ -23,7 +23,8 @@ def backfill_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the months that `reconciliation` lacks into it; see `ReconciliationTable`."""
-    table = ReconciliationTable(spark, join_path(output_folder(spark, output_dir), "reconciliation"))
+    folder = output_folder(spark, output_dir)
+    table = ReconciliationTable(spark, join_path(folder, "reconciliation"))
     for batch in monthly_batches(read_lines(spark, data_dir), read_ledger(spark, data_dir)):
         table.merge(*batch)
     return table.read()
@@ -33,7 +34,8 @@ def backfill_current_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the months that `current_ledger` lacks into it; see `CurrentLedger`."""
-    table = CurrentLedger(spark, join_path(output_folder(spark, output_dir), "current_ledger"))
+    folder = output_folder(spark, output_dir)
+    table = CurrentLedger(spark, join_path(folder, "current_ledger"))
     for batch in monthly_batches(read_ledger(spark, data_dir)):
         table.upsert(*batch)
     return table.read()
@@ -108,7 +110,7 @@ class ReconciliationTable:
     def _touched_orders(self, stored: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
         """The orders whose id occurs in the batch, marked as `is_changed` and `was_missing`."""
         ids = lines.select("order_id").union(ledger.select("order_id"))
-        known = touched_by(ids, "order_id", F.xxhash64(*self.KEY))(classified_rows(stored))
+        known = touched_rows(classified_rows(stored), ids, "order_id", F.xxhash64(*self.KEY))
         first_lines = known.withColumnRenamed("order_row", "row_no").selectExpr(
             *self._LINE, "row_no AS known_row", "settlement_row IS NULL AS unpaid"
         )
@@ -129,7 +131,7 @@ class ReconciliationTable:
         payments = stored.where("settlement_row IS NOT NULL").selectExpr(
             *self._PAYMENT, "order_row IS NULL AS unclaimed"
         )
-        earlier = touched_by(changed_orders, "order_id", F.col("settlement_row"))(payments)
+        earlier = touched_rows(payments, changed_orders, "order_id", F.col("settlement_row"))
         return (
             ledger.unionByName(earlier, allowMissingColumns=True)
             .groupBy(*self._PAYMENT)
@@ -182,7 +184,8 @@ class CurrentLedger:
         """Take in a batch of standard ledger rows; rows delivered before change nothing."""
         if self.table.has(batch) and self.quarantine.has(batch):
             return
-        seen = self.received.read(before=batch).select("settlement_row")
+        earlier = self.received.read(before=batch).select("settlement_row")
+        seen = touched_rows(earlier, ledger, "settlement_row", F.col("settlement_row"))
         rows = ledger.select(*self.received.columns).distinct()
         fresh = self.received.write(batch, rows.join(seen, "settlement_row", "left_anti"))
         has_id = F.col("transaction_id").isNotNull()
@@ -197,14 +200,16 @@ class CurrentLedger:
         return self.table.read().drop("first_row")
 
     def _merged(self, batch: int, fresh: DataFrame) -> DataFrame:
-        only = touched_by(fresh, "transaction_id", F.col("settlement_row"))
+        def touched(stored: DataFrame) -> DataFrame:
+            return touched_rows(stored, fresh, "transaction_id", F.col("settlement_row"))
+
         versions = fresh.withColumns(
             {
                 "version_count": F.lit(1),
                 "first_amount": F.col("settled_amount"),
                 "first_row": F.col("settlement_row"),
             }
-        ).unionByName(self.table.read(before=batch, only=only))
+        ).unionByName(self.table.read(before=batch, only=touched))
         winning = [name for name in self.received.columns if name != "transaction_id"]
         return versions.groupBy("transaction_id").agg(
             *[F.max_by(name, "settlement_row").alias(name) for name in winning],

@@ -54,7 +54,12 @@ def publish_run(
     run: Run, results: DataFrame, webhook: Webhook = NO_WEBHOOK, with_report: bool = False
 ) -> DataFrame:
     """Publish whatever the run still lacks, release it all and return its stored results."""
+    parts = [RESULTS, ANOMALIES, ORPHANS, SUMMARY, NARRATIVE, ALERTS]
+    parts += [DELIVERIES] if webhook.url else []
+    parts += [REPORT] if with_report else []
     stored = save_results(run, results)
+    if run.has_released(*parts):
+        return stored
 
     def publish_from_summary() -> None:
         summary = save_summary(run, stored)
@@ -69,9 +74,6 @@ def publish_run(
         lambda: run.save(ANOMALIES, report.anomalies(stored)),
         lambda: run.save(ORPHANS, report.with_advice(orphan_rows(stored))),
     )
-    parts = [RESULTS, ANOMALIES, ORPHANS, SUMMARY, NARRATIVE, ALERTS]
-    parts += [DELIVERIES] if webhook.url else []
-    parts += [REPORT] if with_report else []
     run.release(*parts)
     return stored
 

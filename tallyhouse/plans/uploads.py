@@ -120,7 +120,8 @@ def reconcile_judged(judged: DataFrame) -> DataFrame:
     """The results of the uploads whose run can be done. Reads `judged` often: pass it stored."""
     done = judged.groupBy(*UPLOAD).agg(upload_status()).where(F.col("status") == DONE)
     files = skew_join(judged, done.select(*UPLOAD), UPLOAD, "left_semi", "file_id")
-    records = materialize(uploads.read_records(files, ["order_id", *_ORDER_FIELDS, *_PAYMENT_FIELDS]))
+    fields = ["order_id", *_ORDER_FIELDS, *_PAYMENT_FIELDS]
+    records = materialize(uploads.read_records(files, fields))
     place = ["upload_id", "file_id", "order_id"]
     lines = records.where(~uploads.is_ledger_file()).selectExpr(
         *place, "feed AS platform", "record_no AS row_no", *_ORDER_FIELDS

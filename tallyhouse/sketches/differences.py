@@ -35,7 +35,10 @@ def approx_difference_quantiles(
         read_classified(spark, data_dir, threshold)
         .select(*group, units.alias("units"), merge_group())
         .groupBy(*group, "merge_group")
-        .agg(F.kll_sketch_agg_bigint("units", SKETCH_SIZE).alias("sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.kll_sketch_agg_bigint("units", SKETCH_SIZE).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
         .groupBy(*group)
         .agg(
             F.sum("rows").alias("row_count"),

@@ -40,28 +40,39 @@ _RECORD_BITS = 33
 def read_export_lines(
     spark: SparkSession, export_dir: str, platforms: Sequence[str] = PLATFORMS
 ) -> DataFrame:
-    """The standard order lines of a folder. A platform without an export is skipped."""
+    """The standard order lines of a folder."""
+    return standard_lines(platform_exports(spark, export_dir, platforms))
+
+
+def read_export_ledger(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The standard ledger rows of a folder."""
+    return standard_ledger(ledger_export(spark, export_dir))
+
+
+def platform_exports(
+    spark: SparkSession, export_dir: str, platforms: Sequence[str] = PLATFORMS
+) -> dict[Feed, DataFrame]:
+    """Each platform's exports as a table. One without any is skipped, but one must have some."""
     found = {feed: _export_paths(spark, export_dir, feed) for feed in platform_feeds(platforms)}
-    tables = {feed: read_exports(spark, paths, feed) for feed, paths in found.items() if paths}
-    if not tables:
+    if not any(found.values()):
         patterns = ", ".join(feed.export_pattern for feed in found)
         raise FeedError(f"no platform export in {export_dir}; looked for {patterns}")
-    return standard_lines(tables)
+    return {feed: read_exports(spark, paths, feed) for feed, paths in found.items() if paths}
 
 
-def read_export_ledger(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The standard ledger rows of a folder."""
+def ledger_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ledger's exports as a table."""
     paths = _export_paths(spark, export_dir, LEDGER)
     if not paths:
         raise FeedError(f"no ledger export in {export_dir}; looked for {LEDGER.export_pattern}")
-    return standard_ledger(read_exports(spark, paths, LEDGER))
+    return read_exports(spark, paths, LEDGER)
 
 
 def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
     """A feed's exports in the layout of its Parquet table, every cell as text.
 
     `row_no` rises through the exports, their files and the files' records. It is taken at the
-    scan, because the first shuffle would lose that order.
+    scan, because the first shuffle would lose that order. Exports name no shop, so it is shop 0.
     """
     tables, files_before = [], 0
     for path in paths:

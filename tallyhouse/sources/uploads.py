@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import read_field
 from tallyhouse.functions.csv_text import has_unclosed_quote, split_cells, split_records, unquote
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.sources.feeds import (
     LEDGER,
     LEDGER_FIELDS,
@@ -48,6 +49,8 @@ def judge_files(files: DataFrame, column_maps: DataFrame) -> DataFrame:
     """
     entries = F.collect_set(F.struct("raw_header", "standard_field"))
     registry = column_maps.groupBy("feed").agg(F.map_from_entries(entries).alias("header_fields"))
+    if fits_broadcast(column_maps):
+        registry = F.broadcast(registry)
     records, headers = F.col("records"), F.col("headers")
     required = F.when(is_ledger_file(), F.lit(sorted(REQUIRED_LEDGER_FIELDS))).otherwise(
         F.lit(sorted(REQUIRED_LINE_FIELDS))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.classes import gravest_class
 from tallyhouse.functions.dates import hours_after
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.changes import touched_by
+from tallyhouse.operators.changes import touched_rows
 from tallyhouse.operators.matching import classified_rows, reconcile
 from tallyhouse.operators.orders import to_orders
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, Rules
@@ -44,7 +44,7 @@ def stream_orders(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep `live_orders` current; the line with the lowest `row_no` counts even if it comes last."""
+    """Keep `live_orders` current; the lowest `row_no` counts even if its line comes last."""
     folder = output_folder(spark, output_dir)
     extras = [F.count("*").alias("line_count"), F.max("loaded_at").alias("last_loaded_at")]
     orders = to_orders(stream_lines(spark, data_dir, files_per_batch), extras=extras).select(
@@ -124,8 +124,8 @@ def _condensed(rows: DataFrame) -> DataFrame:
 
 def _order_states(facts: DataFrame, rules: Rules) -> DataFrame:
     lines = facts.where("platform IS NOT NULL").select(*_ORDER, "row_no", "total", "platform_fee")
-    payments = facts.where("platform IS NULL").select(
-        F.col("row_no").alias("settlement_row"), "order_id", "settled_amount", "channel_fee", "copies"
+    payments = facts.where("platform IS NULL").selectExpr(
+        "row_no AS settlement_row", "order_id", "settled_amount", "channel_fee", "copies"
     )
     return (
         classified_rows(reconcile(to_orders(lines), payments, rules))
@@ -139,7 +139,7 @@ def _order_states(facts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _overdue(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The orders without a timely payment, among those that are new or were still in time before."""
+    """The orders without a timely payment, among those that are new or were still in time."""
     is_order, deadline = F.col("platform").isNotNull(), hours_after("first_loaded_at", WAIT_HOURS)
     known = earlier.union(arrived)
     then, now = (
@@ -148,7 +148,7 @@ def _overdue(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     open_before = earlier.where(F.coalesce(deadline >= then, F.lit(True)))
     due = open_before.union(arrived).where(is_order & (deadline < now))
     firsts = (
-        touched_by(due, "order_id", F.col("first_loaded_at"))(known)
+        touched_rows(known, due, "order_id", F.col("first_loaded_at"))
         .groupBy(*_ORDER)
         .agg(F.min("first_loaded_at").alias("first_loaded_at"))
     )

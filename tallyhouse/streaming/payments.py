@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import total_of
-from tallyhouse.operators.changes import touched_by
+from tallyhouse.operators.changes import touched_rows
 from tallyhouse.operators.matching import reconcile
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, Rules
 from tallyhouse.sources.feeds import LEDGER
@@ -53,7 +53,7 @@ def stream_classify_settlements(
     def classify_batch(batch: int, payments: DataFrame) -> None:
         payments.persist()
         try:
-            named = touched_by(payments, "order_id", F.col("order_row"))(orders)
+            named = touched_rows(orders, payments, "order_id", F.col("order_row"))
             results = reconcile(named, payments, Rules(threshold))
             classed.write(batch, results.where("has_settlement"))
         finally:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.changes import touched_by
+from tallyhouse.operators.changes import touched_rows
 from tallyhouse.sources.feeds import LEDGER, standard_ledger, standard_lines
 from tallyhouse.sources.tables import present_feeds, read_table, table_path
 from tallyhouse.storage.batches import BatchLog
@@ -28,7 +28,9 @@ def stream_table(
 
 def stream_lines(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     feeds = present_feeds(spark, data_dir)
-    return standard_lines({f: stream_table(spark, data_dir, f.table, files_per_batch) for f in feeds})
+    return standard_lines(
+        {feed: stream_table(spark, data_dir, feed.table, files_per_batch) for feed in feeds}
+    )
 
 
 def stream_ledger(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -83,4 +85,4 @@ def log_and_recall(log: BatchLog, batch: int, rows: DataFrame, key: str, row_id:
     arrived = log.write(batch, rows)
     if batch == 0:
         return arrived
-    return arrived.unionByName(touched_by(arrived, key, F.col(row_id))(log.read(before=batch)))
+    return arrived.unionByName(touched_rows(log.read(before=batch), arrived, key, F.col(row_id)))

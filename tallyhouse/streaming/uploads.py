@@ -12,9 +12,9 @@ from tallyhouse.storage.files import join_path
 from tallyhouse.storage.workspace import output_folder
 from tallyhouse.streaming.streams import catch_up, each_batch, log_and_recall, stream_table
 
-UPLOAD_STATES = (
-    "upload_id bigint, file_count bigint, last_uploaded_at timestamp, status string, severity string"
-)
+UPLOAD_STATES = """
+    upload_id bigint, file_count bigint, last_uploaded_at timestamp, status string, severity string
+"""
 
 
 def stream_upload_runs(

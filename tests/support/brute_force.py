@@ -108,13 +108,19 @@ def field_value(file: dict, record: list[str], field: str) -> object:
 def upload_run(files: list[dict]) -> tuple[str, Counter | None]:
     """The status of one upload and, if it is done, its figures."""
     known = [file for file in files if file["verdict"] != "unknown_feed"]
-    feeds, ledgers = ([f for f in known if (f["feed"] == "ledger") == side] for side in (False, True))
-    for side, absent, broken in ((feeds, "no_feeds", "bad_feed"), (ledgers, "no_ledger", "bad_ledger")):
+    feeds = [file for file in known if file["feed"] != "ledger"]
+    ledgers = [file for file in known if file["feed"] == "ledger"]
+    sides = ((feeds, "no_feeds", "bad_feed"), (ledgers, "no_ledger", "bad_ledger"))
+    for side, absent, broken in sides:
         if not side or any(file["verdict"] != "ok" for file in side):
             return broken if side else absent, None
 
     def values(side: list[dict], *fields: str) -> list[list]:
-        return [[f["feed"], *[field_value(f, r, n) for n in fields]] for f in side for r in f["body"]]
+        return [
+            [file["feed"], *[field_value(file, record, field) for field in fields]]
+            for file in side
+            for record in file["body"]
+        ]
 
     orders = {}
     for feed, order_id, total, fee in values(feeds, "order_id", "total", "platform_fee"):
@@ -122,7 +128,7 @@ def upload_run(files: list[dict]) -> tuple[str, Counter | None]:
     payments = values(ledgers, "order_id", "settled_amount", "channel_fee")
     figures = Counter(orders=len(orders))
     for (_, order_id), net in orders.items():
-        own = [class_of(net - paid, fee, 2) for _, named, paid, fee in payments if named == order_id]
+        own = [class_of(net - paid, fee, 2) for _, name, paid, fee in payments if name == order_id]
         figures.update(own or ["missing"])
         figures.update(rows=len(own) or 1, missing_amount=0 if own else abs(net))
     figures["orphan"] = sum(all(named != key[1] for key in orders) for _, named, _, _ in payments)

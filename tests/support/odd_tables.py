@@ -23,7 +23,8 @@ ODD_IDS = (
 )
 ODD_AMOUNTS = (
     None, "", "n/a", " NaN ", "inf", "1,234", "$5", "12d", "１２", "1 2", "--1", "1e", ".", "12\x01",
-    " 12 ", "\t7\n", "+3", ".5", "5.", "1e3", "2.5E-1", "-0", "0.00005", "-0.00005", "0.125", "0.135",
+    " 12 ", "\t7\n", "+3", ".5", "5.", "1e3", "2.5E-1", "-0",
+    "0.00005", "-0.00005", "0.125", "0.135",
     "-17.50", "1e400", "1e-40", "99999999999999.9999", "-99999999999999.9999",
     "99999999999999.99995", "100000000000000",
 )
@@ -90,9 +91,10 @@ def _books(random: Random) -> tuple[list[dict], list[dict]]:
         ledger.append(_payment(random, HOT_ID, 1, day, random.choice(("5", "5.00", "9.50"))))
         lines.append(_line(random, PLATFORMS[number % 50 == 0], HOT_ID, 1, day, "10", "0.50"))
     ledger += [dict(row) for row in random.choices(ledger, k=200)]
-    for shop, settled, stray in ((10, "10", None), (11, "10", "?"), (12, "20", None), (13, "20", "?")):
+    quiet_shops = ((10, "10", []), (11, "10", ["?"]), (12, "20", []), (13, "20", ["?"]))
+    for shop, settled, strays in quiet_shops:
         lines.append(line(f"QUIET-{shop}", "10", shop_id=shop))
-        ledger += [payment(name, settled, shop_id=shop) for name in (f"QUIET-{shop}", stray) if name]
+        ledger += [payment(name, settled, shop_id=shop) for name in (f"QUIET-{shop}", *strays)]
     return [*lines, line(None, "7.125", shop_id=14)], ledger
 
 
@@ -114,7 +116,9 @@ def _line(
         fulfilment_fee=_mostly(random, "13.90", ODD_AMOUNTS),
         status=random.choice(STATUSES),
         gateway=random.choice(("card", "Wallet", None)),
-        payout_id=_mostly(random, f"P{random.randrange(9 if order_id == HOT_ID else 600)}", ODD_IDS),
+        payout_id=_mostly(
+            random, f"P{random.randrange(9 if order_id == HOT_ID else 600)}", ODD_IDS
+        ),
     )
 
 
@@ -170,7 +174,8 @@ def _shops() -> list[dict]:
         (5, Decimal("13.90"), "pager", None),
         (99, Decimal("1.00"), "feishu", "https://chat.example.invalid/99"),
     )
-    return [dict(zip(("shop_id", "threshold", "alert_channel", "webhook_url"), s)) for s in settings]
+    columns = ("shop_id", "threshold", "alert_channel", "webhook_url")
+    return [dict(zip(columns, shop)) for shop in settings]
 
 
 def _upload_files(random: Random) -> list[dict]:
@@ -223,7 +228,8 @@ def _report_files(random: Random) -> list[dict]:
     files = {}
     for _ in range(400):
         start = random.choice((datetime(2026, 3, 7, 23, 58), datetime(2026, 3, 8, 1, 58)))
-        moment = start + timedelta(seconds=random.choice((0, 1, 59, 60, 61, 119, 120, 180, 181, 400)))
+        seconds = random.choice((0, 1, 59, 60, 61, 119, 120, 180, 181, 400))
+        moment = start + timedelta(seconds=seconds)
         stamp = _mostly(random, f"{moment:%Y%m%d_%H%M%S}", ODD_STAMPS)
         usual = random.choice(("对账结果_{}.xlsx", "对账结果_{}.xlsx", "对账报告_{}.txt"))
         name = _mostly(random, usual, ("~$对账结果_{}.xlsx", "对账结果_{}.XLSX", "对账报告_{}.xlsx"))
@@ -233,6 +239,6 @@ def _report_files(random: Random) -> list[dict]:
             "file_name": name.format(stamp),
             "modified_at": _loaded(random, moment.date()),
             "size_bytes": 10,
-            "content": _mostly(random, f"报告 {stamp}\n", (None, "")) if name.endswith("txt") else None,
+            "content": _mostly(random, f"报告 {stamp}\n", (None, "")) if "txt" in name else None,
         }
     return [*files.values(), *random.sample(list(files.values()), 40)]

@@ -60,7 +60,9 @@ def line(order_id: str | None, total: str, platform_fee: str = "0", **others: ob
     return {"platform": "shopify", "created_at": "2026-03-01 10:00:00"} | given | others
 
 
-def payment(order_id: str | None, settled_amount: str, channel_fee: str = "0", **others: object) -> dict:
+def payment(
+    order_id: str | None, settled_amount: str, channel_fee: str = "0", **others: object
+) -> dict:
     """A ledger row by its standard fields."""
     given = {"order_id": order_id, "settled_amount": settled_amount, "channel_fee": channel_fee}
     usual = {"trade_date": "2026-03-03", "exchange_rate": "1", "settlement_currency": "USD"}

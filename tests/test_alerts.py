@@ -68,7 +68,8 @@ def test_the_real_transport_posts_json_and_only_over_http(monkeypatch):
     requests = []
 
     def urlopen(request, timeout):
-        requests.append((request.get_method(), request.get_header("Content-type"), request.data, timeout))
+        content_type = request.get_header("Content-type")
+        requests.append((request.get_method(), content_type, request.data, timeout))
         return io.BytesIO(b"{}")
 
     monkeypatch.setattr(alerts, "urlopen", urlopen)
@@ -83,7 +84,9 @@ def test_shop_alerts_are_posted_once_and_failures_are_recorded(spark, odd_dir, t
     for _ in range(2):
         outcomes = deliver_shop_alerts(spark, odd_dir, tmp_path, RUN_ID, transport)
     statuses = dict(rows_of(outcomes.select("shop_id", "delivery_status")))
-    assert [statuses.pop(shop) for shop in (1, 2, 3)] == ["ok", '钉钉返回错误: {"code": 0}', "网络错误: no such host"]
+    assert statuses.pop(1) == "ok"
+    assert statuses.pop(2) == '钉钉返回错误: {"code": 0}'
+    assert statuses.pop(3) == "网络错误: no such host"
     assert set(statuses.values()) == {"未配置Webhook"}
     assert [timeout for _, _, timeout in posts()] == [10] * 3
 

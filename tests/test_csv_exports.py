@@ -1,8 +1,9 @@
 import pytest
 
-from tallyhouse.plans.csv_folder import reconcile_exports
+from tallyhouse.plans.csv_folder import import_exports, reconcile_exports
 from tallyhouse.sources.csv_exports import read_export_ledger, read_export_lines
 from tallyhouse.sources.feeds import LEDGER, SHOPIFY, TIKTOK, FeedError
+from tallyhouse.sources.tables import read_table
 from tallyhouse.sql_statements import expand
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.odd_tables import odd_tables
@@ -38,6 +39,18 @@ def test_exports_give_the_same_run_as_tables_however_they_are_split(spark, odd_d
     )
 
 
+def test_every_cell_survives_export_and_import(spark, tmp_path):
+    tables = odd_tables()
+    for feed in FEEDS:
+        write_export(tmp_path / f"{feed.table}.csv", feed, tables[feed.table])
+    import_exports(spark, str(tmp_path), str(tmp_path / "tables"))
+    for feed in FEEDS:
+        cells = [field.column for field in feed.fields]
+        imported = read_table(spark, tmp_path / "tables", feed.table).orderBy("row_no")
+        exported = rows_of(tables[feed.table].sort_by("row_no").select(cells))
+        assert rows_of(imported.select(*cells)) == [tuple(c or None for c in r) for r in exported]
+
+
 @pytest.mark.parametrize("first_header", ["Order", '"Order"'])
 def test_byte_order_mark_and_windows_line_endings_do_not_matter(spark, tmp_path, first_header):
     text = f"\N{BYTE ORDER MARK}{first_header},Total,Transaction Fee\r\n#001,5,1\r\n\r\n007,6\r\n"
@@ -50,8 +63,10 @@ def test_headers_bind_exactly_and_leftmost(spark, tmp_path):
 
 
 def test_several_exports_of_a_feed_follow_each_other_with_their_own_headers(spark, tmp_path):
-    january, february = "Order,Total,Transaction Fee\nA,1,2\n", "Transaction Fee,Total,Order\n3,4,B\n"
-    assert lines_of(spark, tmp_path, shopify_2=february, shopify_1=january) == [("A", 1, 2), ("B", 4, 3)]
+    january = "Order,Total,Transaction Fee\nA,1,2\n"
+    february = "Transaction Fee,Total,Order\n3,4,B\n"
+    lines = lines_of(spark, tmp_path, shopify_2=february, shopify_1=january)
+    assert lines == [("A", 1, 2), ("B", 4, 3)]
 
 
 def test_a_part_with_another_header_fails_rather_than_being_misread(spark, tmp_path):

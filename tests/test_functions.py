@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
-from tallyhouse.functions.cells import NULL_TOKENS, read_amount, read_day, read_id, unreadable_reason
+from tallyhouse.functions.cells import (
+    NULL_TOKENS,
+    read_amount,
+    read_day,
+    read_id,
+    unreadable_reason,
+)
 from tallyhouse.functions.classes import class_code, fee_subtag
 from tallyhouse.functions.money import AMOUNT, RATE, amount_text, divide_to_cents
 from tallyhouse.rules import Rules
@@ -106,7 +112,9 @@ def test_csv_text_splits_like_a_character_walk(evaluate):
 
     def cells(content):
         records = csv_text.split_records(content)
-        split = F.transform(records, lambda r: F.transform(csv_text.split_cells(r), csv_text.unquote))
+        split = F.transform(
+            records, lambda record: F.transform(csv_text.split_cells(record), csv_text.unquote)
+        )
         return F.when(csv_text.has_unclosed_quote(records), F.lit(None)).otherwise(split)
 
     assert evaluate(cells, texts) == {text: brute_force.csv_records(text) for text in texts}

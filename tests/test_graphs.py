@@ -10,14 +10,16 @@ from tests.support.compare import assert_same_rows
 
 
 def test_components_span_a_long_shuffled_chain_and_a_hub(spark):
-    chain = [f"n{number}" for number in range(300)] + ["￿", "😀"]
+    chain = [f"n{number}" for number in range(300)] + ["\uffff", "😀"]
     Random(1).shuffle(chain)
     edges = [("chain", a, b) for a, b in zip(chain, chain[1:])]
     edges += [("hub", "n9", f"n{number}") for number in range(100, 250)] + [("hub", "x", "y")] * 2
-    table = spark.createDataFrame([*edges, ("hub", "alone", "alone")], "scope string, a string, b string")
+    edges += [("hub", "alone", "alone")]
+    table = spark.createDataFrame(edges, "scope string, a string, b string")
     expected = [("chain", node, "n0") for node in chain] + [("hub", node, "x") for node in "xy"]
     expected += [("hub", f"n{number}", "n100") for number in (9, *range(100, 250))]
-    assert_same_rows(connected_components(table, "a", "b", ["scope"], edges_in_memory=120), expected)
+    roots = connected_components(table, "a", "b", ["scope"], edges_in_memory=120)
+    assert_same_rows(roots, expected)
 
 
 def random_pairs():

@@ -43,7 +43,8 @@ def steady_trade(orders):
         day, total = date(2026, 1, 1) + timedelta(random.randrange(150)), random.uniform(20, 120)
         paid_on = str(day + timedelta(random.randrange(2, 6)))
         lines.append(line(name, f"{total:.2f}", shop_id=shop, created_at=str(day)))
-        ledger.append(payment(name, f"{total:.2f}", f"{total / 100:.2f}", shop_id=shop, trade_date=paid_on))
+        fee = f"{total / 100:.2f}"
+        ledger.append(payment(name, f"{total:.2f}", fee, shop_id=shop, trade_date=paid_on))
     return lines, ledger
 
 
@@ -57,7 +58,8 @@ def test_risk_beats_the_share_per_status_on_held_out_orders(spark, sample_dir):
 
 
 def test_the_stored_risk_model_scores_orders_without_any_ledger(spark, odd_dir, tmp_path):
-    scored = rows_of(missing_risk_model(spark, odd_dir, tmp_path).select("platform", "order_row", "risk"))
+    risks = missing_risk_model(spark, odd_dir, tmp_path)
+    scored = rows_of(risks.select("platform", "order_row", "risk"))
     assert scored and all(0 <= risk <= 1 for _, _, risk in scored)
     model = MissingRisk.load(spark, str(tmp_path / "missing_risk_model"))
     orders = describe_orders(read_lines(spark, odd_dir))
@@ -67,16 +69,19 @@ def test_the_stored_risk_model_scores_orders_without_any_ledger(spark, odd_dir,
 
 def test_risk_is_zero_with_nothing_to_learn_from(spark, books):
     data_dir = books([line("A", "10", created_at="2026-05-01")], [])
-    assert rows_of(missing_risk_model(spark, data_dir).select("is_missing", "risk")) == [(True, 0.0)]
+    (order,) = missing_risk_model(spark, data_dir).collect()
+    assert (order.is_missing, order.risk) == (True, 0.0)
 
 
 def test_forecast_beats_the_weekday_mean_on_the_held_out_month(spark, sample_dir):
-    receipts = Counter({row[:2]: row[2] for row in rows_of(query(sample_dir, expand(DAILY_RECEIPTS)))})
+    daily = rows_of(query(sample_dir, expand(DAILY_RECEIPTS)))
+    receipts = Counter({(shop, day): amount for shop, day, amount in daily})
     history = [(shop, amount) for (shop, day), amount in receipts.items() if day < JUNE]
     active = [shop for shop, days in Counter(shop for shop, _ in history).items() if days >= 60]
     scale = {shop: sum(amount**2 for s, amount in history if s == shop) for shop in active}
     rows = rows_of(receipts_forecast(spark, sample_dir))
-    assert_same_rows([r[:2] for r in rows], [(s, JUNE + timedelta(n)) for s in active for n in range(28)])
+    days = [JUNE + timedelta(number) for number in range(28)]
+    assert_same_rows([row[:2] for row in rows], [(shop, day) for shop in active for day in days])
     errors = Counter()
     for shop, day, actual, baseline, predicted in rows:
         weekdays = [JUNE + timedelta((day - JUNE).days % 7, weeks=-n) for n in range(1, 5)]
@@ -140,8 +145,10 @@ def test_planted_errors_get_the_highest_scores_for_the_right_reason(spark, books
 
 
 def test_every_payment_gets_one_finite_score(spark, odd_dir):
-    scores = rows_of(settlement_outlier_scores(spark, odd_dir).select("settlement_row", "outlier_score"))
-    assert_same_rows([row[:1] for row in scores], rows_of(query(odd_dir, "SELECT row_no FROM settlements")))
+    scored = settlement_outlier_scores(spark, odd_dir)
+    scores = rows_of(scored.select("settlement_row", "outlier_score"))
+    ledger_rows = rows_of(query(odd_dir, "SELECT row_no FROM settlements"))
+    assert_same_rows([row[:1] for row in scores], ledger_rows)
     assert all(0 <= score < float("inf") for _, score in scores)
 
 

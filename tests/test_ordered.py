@@ -25,7 +25,8 @@ def test_running_sums_equal_a_plain_window(rows, keys):
     window = Window.partitionBy(*keys).orderBy(F.desc("value"), "id")
     expected = rows.select("*", F.row_number().over(window), F.sum("value").over(window))
     sums = {"place": F.lit(1), "so_far": F.col("value")}
-    assert_same_rows(ordered.running_sums(rows, keys, [F.desc("value"), "id"], sums), rows_of(expected))
+    running = ordered.running_sums(rows, keys, [F.desc("value"), "id"], sums)
+    assert_same_rows(running, rows_of(expected))
 
 
 def test_previous_row_is_found_across_slices(rows, keys):

@@ -19,7 +19,8 @@ ORDER BY abs(difference), lag_days, settlement_row, platform_rank, order_row
 
 def assert_assigned_greedily(spark, data_dir):
     ranked = rows_of(query(data_dir, expand(RANKED_CANDIDATES)))
-    assert_same_rows(orphan_assignment(spark, data_dir), greedy(ranked, itemgetter(0), itemgetter(1, 2)))
+    expected = greedy(ranked, itemgetter(0), itemgetter(1, 2))
+    assert_same_rows(orphan_assignment(spark, data_dir), expected)
 
 
 def test_assignment_equals_a_walk_down_the_ranking(spark, data_dir):
@@ -35,9 +36,10 @@ def test_assignment_is_unchanged_by_thousands_of_copies_on_either_side(spark, bo
 
 
 def test_typos_are_found_anywhere_in_a_long_id(spark, books):
-    known = "".join(Random(4).choices("ab😀", k=3_000))
-    typed = [known[:2_999] + "x", known[1:], known[:1_500] + "x" + known[1_500:], "x" + known[1:-1] + "x"]
-    data_dir = books([line(known, "10"), line("ab", "10")], [payment(t, "10") for t in (*typed, "ba", "a")])
+    known = "".join(Random(4).choices("ab😀", k=300_000))
+    one_away = [known[:-1] + "x", known[1:], known[:1_500] + "x" + known[1_500:]]
+    typed = [*one_away, "x" + known[1:-1] + "x", "ba", "a"]
+    data_dir = books([line(known, "10"), line("ab", "10")], [payment(t, "10") for t in typed])
     links = orphan_typo_matches(spark, data_dir).select("settlement_row", "order_row")
     assert_same_rows(links, [(1, 1), (2, 1), (3, 1), (6, 2)])
 
@@ -54,13 +56,14 @@ def test_subset_sums_finds_exactly_the_sets_that_add_up():
 
 
 def test_lump_sums_are_explained_by_unpaid_orders_of_their_shop_and_time(spark, books):
-    lines = [line(name, total) for name, total in {"A": "10.01", "B": "20.02", "C": "40.04"}.items()]
+    lines = [line("A", "10.01"), line("B", "20.02"), line("C", "40.04")]
     lines += [line("PAID", "500"), line("ELSEWHERE", "600", shop_id=2), line("REFUND", "-10.01")]
     lines += [line("OLD", "700", created_at="2026-01-01"), line(None, "800", created_at=None)]
     lines += [line(f"TWIN-{number}", "1000") for number in range(20)]
     amounts = ["70.07", "510.01", "610.01", "710.01", "810.01", "2000", "20.02", "-30.03", "n/a"]
     ledger = [payment("BULK", amount) for amount in amounts]
-    ledger += [payment("PAID", "500"), payment("A;B", "30.03"), payment("?", "30.03", trade_date="")]
+    ledger += [payment("PAID", "500"), payment("A;B", "30.03")]
+    ledger += [payment("UNDATED", "30.03", trade_date="")]
     split = bulk_payment_split(spark, books(lines, ledger))
     assert_same_rows(
         split.select("settlement_row", "order_id", "order_count", "is_unique"),

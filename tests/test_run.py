@@ -104,7 +104,8 @@ def test_every_order_gets_its_difference_and_class(run):
 def test_narrative_and_alert_are_published_word_for_word(run):
     assert text_in(run.path(publishing.NARRATIVE), "narrative.txt") == NARRATIVE
     (alert,) = run.read(publishing.ALERTS).collect()
-    assert (alert.severity, alert.message, alert.delivery_status) == ("missing", ALERT, "未配置Webhook")
+    assert (alert.severity, alert.message) == ("missing", ALERT)
+    assert alert.delivery_status == "未配置Webhook"
     assert json.loads(alert.payload_json) == {"msg_type": "text", "content": {"text": ALERT}}
 
 
@@ -167,7 +168,8 @@ def test_a_stopped_run_is_hidden_until_it_is_completed(spark, week, books, tmp_p
         [(FIRST, 2, 7, 3, 5, 1, 1, 1), (SECOND, 5, 7, 1, 4, 1, 1, 1)],
     )
     newer, older = published_history(spark, tmp_path).collect()
-    assert (newer.run_id, older.run_time_text, older.report_text) == (SECOND, "2026-07-01 02:00", NARRATIVE)
+    assert (newer.run_id, older.run_id) == (SECOND, FIRST)
+    assert (older.run_time_text, older.report_text) == ("2026-07-01 02:00", NARRATIVE)
 
 
 def test_repeating_a_finished_run_writes_nothing(spark, week, run):
@@ -203,7 +205,10 @@ def test_an_absent_platform_is_skipped(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("absent", "complaint"),
-    [(["settlements"], "no ledger"), (["shopify_lines", "amazon_lines", "tiktok_lines"], "no platform")],
+    [
+        (["settlements"], "no ledger"),
+        (["shopify_lines", "amazon_lines", "tiktok_lines"], "no platform"),
+    ],
 )
 def test_a_run_without_ledger_or_feeds_publishes_nothing(spark, tmp_path, absent, complaint):
     with pytest.raises(FeedError, match=complaint):
@@ -236,4 +241,5 @@ def test_a_lacking_optional_column_is_null(spark, tmp_path):
     tables = build_tables(LINES, LEDGER)
     tables["amazon_lines"] = tables["amazon_lines"].drop_columns("tax_price")
     lines = load_order_lines(spark, write_tables(tmp_path, tables))
-    assert set(rows_of(lines.select("platform", "tax"))) == {("shopify", 0), ("amazon", None), ("tiktok", 0)}
+    taxes = set(rows_of(lines.select("platform", "tax")))
+    assert taxes == {("shopify", 0), ("amazon", None), ("tiktok", 0)}

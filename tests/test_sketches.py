@@ -13,8 +13,8 @@ def exact(data_dir, uses, sql):
 
 
 def test_quantiles_are_values_at_nearly_the_right_rank(spark, data_dir):
-    sql = "SELECT platform, class_code, list_sort(list(abs(difference))) FROM classified GROUP BY ALL"
-    sizes = {(platform, code): values for platform, code, values in exact(data_dir, "classified", sql)}
+    sql = "SELECT platform, class_code, list(abs(difference)) FROM classified GROUP BY ALL"
+    sizes = {row[:2]: sorted(row[2]) for row in exact(data_dir, "classified", sql)}
     for row in approx_difference_quantiles(spark, data_dir).collect():
         values = sizes.pop((row.platform, row.class_code))
         assert row.row_count == len(values)
@@ -27,7 +27,8 @@ def test_quantiles_are_values_at_nearly_the_right_rank(spark, data_dir):
 
 def test_distinct_counts_roll_up_from_the_stored_sketches(spark, data_dir, tmp_path):
     sql = """
-        SELECT grain, period_start, count(*), count(DISTINCT order_id), count(DISTINCT transaction_id)
+        SELECT grain, period_start, count(*),
+               count(DISTINCT order_id), count(DISTINCT transaction_id)
         FROM (SELECT *, unnest(['day', 'month', 'all']) AS grain,
                      unnest([trade_day, date_trunc('month', trade_day)::DATE, NULL]) AS period_start
               FROM ledger WHERE trade_day IS NOT NULL)
@@ -79,7 +80,8 @@ def test_the_id_filter_is_small_and_rarely_fooled(spark):
     )
     id_filter = orphan_screen.build_id_filter(rows.where("settlement_row < 100000"))
     assert id_filter.count() * 40 < 3 * 100_000
-    count, lowest = orphan_screen.screen(rows, id_filter).agg(F.count("*"), F.min("settlement_row")).first()
+    screened = orphan_screen.screen(rows, id_filter)
+    count, lowest = screened.agg(F.count("*"), F.min("settlement_row")).first()
     assert lowest >= 100_000 and count > 99_700
 
 

@@ -24,13 +24,15 @@ def right(spark):
 
 
 def largest_share(rows):
-    sizes = [n for _, n in rows_of(rows.select(F.spark_partition_id().alias("p")).groupBy("p").count())]
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in rows_of(tasks)]
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "full"])
 def test_skew_join_gives_the_rows_of_a_plain_join(left, right, how):
-    assert_same_rows(skew.skew_join(left, right, ["key"], how, "id"), rows_of(left.join(right, "key", how)))
+    joined = skew.skew_join(left, right, ["key"], how, "id")
+    assert_same_rows(joined, rows_of(left.join(right, "key", how)))
 
 
 def test_full_join_invents_no_unmatched_row_for_an_unused_salt(left, right):

@@ -75,7 +75,7 @@ def replay(spark, tmp_path, monkeypatch):
         (payments.stream_ledger_dedupe, "ledger_records", at_random),
     ],
 )
-def test_batches_and_restarts_do_not_change_the_result(replay, odd_dir, tmp_path, job, table, split):
+def test_batches_and_restarts_change_no_result(replay, odd_dir, tmp_path, job, table, split):
     streamed = [feed.table for feed in FEEDS]
     if job is payments.stream_classify_settlements:
         add_files(tmp_path / "inbox", {name: odd_tables()[name] for name in streamed[:-1]})
@@ -99,8 +99,10 @@ def test_upload_folders_are_renewed_as_their_files_arrive(replay, odd_dir):
         folders[file["upload_id"]].append(file)
     for upload_id, files in folders.items():
         status, figures = upload_run(files)
-        level = figures and next((k for k in ("missing", "pending", "orphan") if figures[k]), "normal")
-        expected.append((upload_id, len(files), max(f["uploaded_at"] for f in files), status, level))
+        findings = (kind for kind in ("missing", "pending", "orphan") if figures[kind])
+        level = next(findings, "normal") if status == "done" else None
+        last_upload = max(file["uploaded_at"] for file in files)
+        expected.append((upload_id, len(files), last_upload, status, level))
     assert_same_rows(replay(stream_upload_runs, "upload_states", ["upload_files"]), expected)
 
 
