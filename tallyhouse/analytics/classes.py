@@ -14,7 +14,7 @@ from tallyhouse.operators.orders import to_orders
 from tallyhouse.operators.summary import class_counts, missing_amount
 from tallyhouse.plans.run import read_classified
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, as_money
-from tallyhouse.sources.tables import read_ledger, read_lines, read_orders
+from tallyhouse.sources.tables import read_books, read_ledger, read_lines
 
 SUBTOTAL = "all"
 SWEPT_THRESHOLDS = ("0.50", "1.00", "2.00", "5.00", "10.00")
@@ -57,7 +57,7 @@ def threshold_sweep(
     """The workload that each threshold would cause, per class, from a single join."""
     values = sorted({as_money(threshold) for threshold in thresholds})
     each_threshold = F.explode(F.array(*[F.lit(value).cast(THRESHOLD) for value in values]))
-    pairs = classified_rows(match(read_orders(spark, data_dir), read_ledger(spark, data_dir)))
+    pairs = classified_rows(match(*read_books(spark, data_dir)))
     swept = classify(pairs.withColumn("threshold", each_threshold))
     empty_classes = (
         spark.range(1)

@@ -10,7 +10,7 @@ from tallyhouse.functions.money import TOTAL, divide_to_cents, near
 from tallyhouse.operators.matching import classified_rows, reconcile, with_payments
 from tallyhouse.plans.run import RESULT_KEY, read_classified
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, Rules, as_money
-from tallyhouse.sources.tables import read_ledger, read_orders
+from tallyhouse.sources.tables import read_books, read_ledger, read_orders
 
 CAUSE_TOLERANCE = Decimal("0.02")
 
@@ -43,7 +43,7 @@ def pending_causes(
     spark: SparkSession, data_dir: str, threshold: Money = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The likely cause of every pending difference, so that people see only the unexplained."""
-    orders, ledger = read_orders(spark, data_dir), read_ledger(spark, data_dir)
+    orders, ledger = read_books(spark, data_dir)
     counted = with_payments(orders, ledger).select(*orders.columns, "settlement_count")
     settled, total, difference = F.col("settled_amount"), F.col("total"), F.col("difference")
     channel_fee, platform_fee = F.col("channel_fee"), F.col("platform_fee")

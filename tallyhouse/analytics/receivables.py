@@ -10,7 +10,7 @@ from tallyhouse.functions.money import TOTAL, total_of
 from tallyhouse.operators.matching import with_payments
 from tallyhouse.operators.ordered import running_sums
 from tallyhouse.plans.run import read_classified
-from tallyhouse.sources.tables import read_ledger, read_orders
+from tallyhouse.sources.tables import read_books, read_ledger, read_orders
 
 
 def order_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def missing_aging(spark: SparkSession, data_dir: str, as_of: date = date(2026, 6
         .otherwise("unknown")
     )
     return (
-        with_payments(read_orders(spark, data_dir), read_ledger(spark, data_dir))
+        with_payments(*read_books(spark, data_dir))
         .where("is_missing")
         .groupBy("shop_id", "platform", band.alias("age_band"))
         .agg(
@@ -83,7 +83,7 @@ def settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = Window.partitionBy("platform", "order_month")
     return (
-        with_payments(read_orders(spark, data_dir), read_ledger(spark, data_dir))
+        with_payments(*read_books(spark, data_dir))
         .withColumn("lag", F.datediff("first_trade_day", "order_day"))
         .where("order_id IS NOT NULL AND lag IS NOT NULL")
         .groupBy("platform", month_of("order_day").alias("order_month"), "lag")

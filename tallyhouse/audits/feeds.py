@@ -4,25 +4,28 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import AMOUNT_TYPES, unreadable_reason
 from tallyhouse.functions.dates import month_of, utc_day
 from tallyhouse.functions.money import TOTAL, total_of
+from tallyhouse.functions.reuse import reused
 from tallyhouse.operators.matching import with_payments
 from tallyhouse.sources.feeds import LEDGER, Feed, bound_columns, platform_rank, standard_cells
 from tallyhouse.sources.tables import (
     present_feeds,
+    read_feeds,
     read_ledger,
     read_lines,
     read_orders,
-    read_table,
 )
 from tallyhouse.storage.workspace import save_output
 
-LINE_AMOUNTS = ("item_total", "shipping", "tax", "total", "platform_fee")
-LEDGER_AMOUNTS = ("income", "outlay", "channel_fee", "exchange_rate", "settled_amount")
+EXAMINED_AMOUNTS = (
+    "item_total", "shipping", "tax", "total", "platform_fee",
+    "income", "outlay", "channel_fee", "exchange_rate", "settled_amount",
+)
 
 TOTAL_TOLERANCE = Decimal("0.01")
 DAYS_TO_CLOSE_A_MONTH = 3
@@ -32,11 +35,8 @@ def bad_amount_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write `bad_amounts`: every amount cell that loading silently reads as 0, with the reason."""
-    examined = {feed: LINE_AMOUNTS for feed in present_feeds(spark, data_dir)}
-    cells = [
-        _unreadable_cells(read_table(spark, data_dir, feed.table), feed, fields)
-        for feed, fields in {**examined, LEDGER: LEDGER_AMOUNTS}.items()
-    ]
+    tables = read_feeds(spark, data_dir, [*present_feeds(spark, data_dir), LEDGER])
+    cells = [_unreadable_cells(table, feed) for feed, table in tables.items()]
     return save_output(reduce(DataFrame.union, cells), output_dir, "bad_amounts")
 
 
@@ -137,19 +137,21 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _unreadable_cells(table: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
-    rows = standard_cells(table, feed, fields)
-    cells = [
-        F.struct(
-            F.lit(field).alias("standard_field"),
-            F.col(field).alias("raw_text"),
-            unreadable_reason(F.col(field), AMOUNT_TYPES[field]).alias("reason"),
-        )
-        for field in fields
-        if field in bound_columns(feed, table.columns)
-    ]
+def _unreadable_cells(table: DataFrame, feed: Feed) -> DataFrame:
+    present = bound_columns(feed, table.columns)
+    fields = [field for field in EXAMINED_AMOUNTS if field in present]
     return (
-        rows.select("source", "row_no", "shop_id", F.inline(F.array(*cells)))
+        standard_cells(table, feed, fields)
+        .select("source", "row_no", "shop_id", F.inline(F.array(*map(_examined, fields))))
         .where(F.col("reason").isNotNull())
         .select("source", "row_no", "standard_field", "shop_id", "raw_text", "reason")
     )
+
+
+@reused
+def _examined(field: str) -> Column:
+    return F.struct(
+        F.lit(field).alias("standard_field"),
+        F.col(field).alias("raw_text"),
+        unreadable_reason(F.col(field), AMOUNT_TYPES[field]).alias("reason"),
+    )

@@ -27,7 +27,7 @@ from tallyhouse.recovery import candidates
 from tallyhouse.recovery.candidates import ORDER_FIELDS, ORPHAN_FIELDS, OpenItems
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.tables import read_ledger, read_orders
+from tallyhouse.sources.tables import read_books
 from tallyhouse.storage.workspace import materialize, save_output
 
 OUTCOMES = {
@@ -49,7 +49,7 @@ def orphan_link_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the learned `link_weights` and return every candidate link with its probability."""
-    return score_links(read_orders(spark, data_dir), read_ledger(spark, data_dir), output_dir)
+    return score_links(*read_books(spark, data_dir), output_dir)
 
 
 def score_links(orders: DataFrame, ledger: DataFrame, output_dir: str | None = None) -> DataFrame:

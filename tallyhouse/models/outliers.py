@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import ascii_upper
 from tallyhouse.operators.skew import lookup_join, skew_join
-from tallyhouse.sources.tables import read_ledger, read_orders
+from tallyhouse.sources.tables import read_books
 from tallyhouse.storage.workspace import materialize
 
 # The least spread assumed per trait, so that a very regular shop's small wobbles score low.
@@ -25,7 +25,7 @@ _ACCURACY = 1_000
 
 def settlement_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every ledger row; see `score_payments`."""
-    return score_payments(read_orders(spark, data_dir, ["shop_id"]), read_ledger(spark, data_dir))
+    return score_payments(*read_books(spark, data_dir, ["shop_id"]))
 
 
 def score_payments(shop_orders: DataFrame, ledger: DataFrame) -> DataFrame:

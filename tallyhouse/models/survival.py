@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.matching import with_payments
-from tallyhouse.sources.tables import read_ledger, read_orders
+from tallyhouse.sources.tables import read_books
 
 
 def settlement_curve(
@@ -22,7 +22,7 @@ def settlement_curve(
     at_risk = F.sum("orders").over(by_wait.rowsBetween(0, Window.unboundedFollowing))
     still_unpaid = (F.col("at_risk") - F.col("paid_count")) / F.col("at_risk")
     return (
-        with_payments(read_orders(spark, data_dir), read_ledger(spark, data_dir))
+        with_payments(*read_books(spark, data_dir))
         .where(F.col("order_id").isNotNull() & (F.col("order_day") <= cut_off))
         .groupBy("platform", F.greatest(waited, F.lit(0)).alias("wait_days"))
         .agg(F.count("*").alias("orders"), F.count_if(paid).alias("paid_count"))

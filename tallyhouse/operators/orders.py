@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import NET
+from tallyhouse.functions.reuse import reused
 from tallyhouse.operators.skew import skew_join
 
 
@@ -43,8 +44,7 @@ def to_orders(
     position = line_order[0] if len(line_order) == 1 else f"struct({', '.join(line_order)})"
     # One aggregate per column rather than one struct: those a query leaves unused are pruned down
     # to the scan, and fixed-width ones keep the aggregation hash-based.
-    values = [name for name in lines.columns if name not in keys]
-    firsts = [F.expr(f"min_by({name}, {position}) AS {name}") for name in values]
+    firsts = [_first(name, position) for name in lines.columns if name not in keys]
     return (
         lines.groupBy(*keys)
         .agg(*firsts, *extras)
@@ -59,3 +59,8 @@ def with_order_amounts(lines: DataFrame) -> DataFrame:
     keyed = with_id_key(lines)
     orders = to_orders(keyed).select(*keys, *amounts)
     return without_id_key(skew_join(keyed.drop(*amounts), orders, keys, "inner", "row_no"))
+
+
+@reused
+def _first(name: str, position: str) -> Column:
+    return F.expr(f"min_by({name}, {position}) AS {name}")

@@ -13,7 +13,7 @@ from tallyhouse.operators.summary import CLASS_COUNTS, summarize
 from tallyhouse.plans import publishing
 from tallyhouse.plans.publishing import NO_WEBHOOK, Webhook
 from tallyhouse.rules import DEFAULT_RULES, DEFAULT_THRESHOLD, Money, Rules
-from tallyhouse.sources.tables import read_ledger, read_lines, read_orders
+from tallyhouse.sources.tables import read_books, read_ledger, read_lines
 from tallyhouse.storage.runs import Run
 
 RESULT_KEY = ("platform", "order_row", "settlement_row")
@@ -21,7 +21,7 @@ RESULT_KEY = ("platform", "order_row", "settlement_row")
 
 def read_results(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The results of reconciling a data folder, orphans included. Writes nothing."""
-    return reconcile(read_orders(spark, data_dir), read_ledger(spark, data_dir), rules)
+    return reconcile(*read_books(spark, data_dir), rules)
 
 
 def read_classified(

@@ -13,7 +13,7 @@ from tallyhouse.operators.summary import CLASS_COUNTS, footers, most_urgent, nar
 from tallyhouse.plans.publishing import RESULT_COLUMNS
 from tallyhouse.rules import DEFAULT_THRESHOLD
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.tables import read_ledger, read_orders, read_table
+from tallyhouse.sources.tables import read_books, read_table
 from tallyhouse.storage.runs import Run
 
 SHOP = ("shop_id",)
@@ -31,8 +31,8 @@ SHOP_DELIVERIES = "shop_deliveries"
 def read_shop_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop's results. A shop without a threshold of its own gets the default."""
     thresholds = read_table(spark, data_dir, "shops").select("shop_id", "threshold")
-    orders = lookup_join(read_orders(spark, data_dir, SHOP), thresholds, SHOP, "left", "order_row")
-    return reconcile(orders, read_ledger(spark, data_dir), scope=SHOP)
+    orders, ledger = read_books(spark, data_dir, SHOP)
+    return reconcile(lookup_join(orders, thresholds, SHOP, "left", "order_row"), ledger, scope=SHOP)
 
 
 def summarize_shops(results: DataFrame) -> DataFrame:

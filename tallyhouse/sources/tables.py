@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+    """The feeds' tables as they are. Their files are listed side by side."""
+    if LEDGER in feeds and not exists(spark, table_path(data_dir, LEDGER.table)):
+        raise FeedError(f"no ledger in {data_dir}; looked for the table {LEDGER.table}")
+    tables = side_by_side(spark, *[partial(read_table, spark, data_dir, f.table) for f in feeds])
+    return dict(zip(feeds, tables, strict=True))
+
+
 def present_feeds(
     spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS
 ) -> list[Feed]:
@@ -41,9 +49,7 @@ def read_lines(
     spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS
 ) -> DataFrame:
     """The standard order lines of all platforms present."""
-    feeds = present_feeds(spark, data_dir, platforms)
-    tables = side_by_side(spark, *[partial(read_table, spark, data_dir, f.table) for f in feeds])
-    return standard_lines(dict(zip(feeds, tables, strict=True)))
+    return standard_lines(read_feeds(spark, data_dir, present_feeds(spark, data_dir, platforms)))
 
 
 def read_orders(spark: SparkSession, data_dir: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -53,6 +59,13 @@ def read_orders(spark: SparkSession, data_dir: str, scope: Sequence[str] = ()) -
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard ledger rows."""
-    if not exists(spark, table_path(data_dir, LEDGER.table)):
-        raise FeedError(f"no ledger in {data_dir}; looked for the table {LEDGER.table}")
-    return standard_ledger(read_table(spark, data_dir, LEDGER.table))
+    return standard_ledger(read_feeds(spark, data_dir, [LEDGER])[LEDGER])
+
+
+def read_books(
+    spark: SparkSession, data_dir: str, scope: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a reconciliation: `read_orders` and `read_ledger`."""
+    tables = read_feeds(spark, data_dir, [*present_feeds(spark, data_dir), LEDGER])
+    ledger = standard_ledger(tables.pop(LEDGER))
+    return to_orders(standard_lines(tables), scope), ledger

@@ -1,9 +1,10 @@
 """Parquet tables that grow in numbered batches, for incremental and streaming jobs.
 
-    <table>/batch=7/       what batch 7 added or changed
-    <table>/snapshot=7/    optional: everything up to batch 7, written by `compact`
+    <table>/batch=7/               what batch 7 added or changed
+    <table>/_snapshots/batch=7/    now and then: everything up to batch 7
 
-A batch lands whole and once, so delivering it again, or resuming after a stop, is harmless.
+A batch lands whole and once, so delivering it again, or resuming after a stop, is harmless. Reads
+start from the latest snapshot; the folders that it replaces are left for an operator to clear.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,8 +16,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.storage.files import join_path, list_names, write_table_once
 
 DELETED = "_deleted"
+BATCHES_PER_SNAPSHOT = 200
 
 _BATCH = "_batch"
+_FOLDER_PREFIX = "batch="
 
 
 class BatchLog:
@@ -26,50 +29,46 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark, self.path = spark, path
+        self._snapshots = join_path(path, "_snapshots")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = self.schema.fieldNames()
 
     def last_batch(self) -> int | None:
-        return max(self._numbers("batch") + self._numbers("snapshot"), default=None)
+        return max(self._numbers(self.path) + self._numbers(self._snapshots), default=None)
 
     def has(self, batch: int) -> bool:
         """Whether the batch has landed. Batches must be numbered in rising order."""
         last = self.last_batch()
         if last is None or batch > last:
             return False
-        if batch in self._numbers("batch") or batch <= max(self._numbers("snapshot"), default=-1):
+        compacted_up_to = max(self._numbers(self._snapshots), default=-1)
+        if batch <= compacted_up_to or batch in self._numbers(self.path):
             return True
         raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {last}")
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless it has landed before, and return them as stored."""
-        return self._store(f"batch={batch}", batch, rows)
+        stored = self._store(self.path, batch, rows)
+        if len(self._folders(None)) > BATCHES_PER_SNAPSHOT:
+            self._store(self._snapshots, self.last_batch(), self.read())
+        return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The whole table, or the table as it stood before the given batch."""
         return self._stored_rows(before).select(*self.columns)
 
-    def compact(self) -> None:
-        """Write the table as one snapshot, from which later reads start.
-
-        The folders that it replaces are left for the storage's retention policy to clear.
-        """
-        last = self.last_batch()
-        if last is not None:
-            self._store(f"snapshot={last}", last, self.read())
-
-    def _store(self, folder: str, batch: int, rows: DataFrame) -> DataFrame:
+    def _store(self, parent: str, batch: int, rows: DataFrame) -> DataFrame:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         stamped = rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))
         stored = write_table_once(
-            stamped.selectExpr(*typed, *self._bookkeeping), join_path(self.path, folder)
+            stamped.selectExpr(*typed, *self._bookkeeping), _folder(parent, batch)
         )
         return stored.drop(_BATCH)
 
     def _folders(self, before: int | None) -> list[str]:
-        start = max(self._numbers("snapshot", before), default=-1)
-        batches = [f"batch={n}" for n in self._numbers("batch", before) if n > start]
-        return [f"snapshot={start}", *batches] if start >= 0 else batches
+        start = max(self._numbers(self._snapshots, before), default=-1)
+        batches = [_folder(self.path, n) for n in self._numbers(self.path, before) if n > start]
+        return [_folder(self._snapshots, start), *batches] if start >= 0 else batches
 
     def _stored_rows(self, before: int | None) -> DataFrame:
         folders = self._folders(before)
@@ -79,11 +78,11 @@ class BatchLog:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*[join_path(self.path, f) for f in folders])
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        parts = [name.partition("=") for name in list_names(self.spark, self.path)]
-        numbers = [int(number) for prefix, _, number in parts if prefix == kind]
+    def _numbers(self, parent: str, before: int | None = None) -> list[int]:
+        names = [name for name in list_names(self.spark, parent) if name.startswith(_FOLDER_PREFIX)]
+        numbers = [int(name.removeprefix(_FOLDER_PREFIX)) for name in names]
         return [number for number in numbers if before is None or number < before]
 
 
@@ -118,7 +117,11 @@ class KeyedTable(BatchLog):
         """The current rows together with replaced and removed ones, which takes no shuffle."""
         return self._stored_rows(None).where(~F.col(DELETED)).select(*self.columns)
 
-    def _store(self, folder: str, batch: int, rows: DataFrame) -> DataFrame:
+    def _store(self, parent: str, batch: int, rows: DataFrame) -> DataFrame:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        return super()._store(folder, batch, rows)
+        return super()._store(parent, batch, rows)
+
+
+def _folder(parent: str, batch: int) -> str:
+    return join_path(parent, f"{_FOLDER_PREFIX}{batch}")

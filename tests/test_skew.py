@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import JOBS
 from tallyhouse.operators import skew
-from tests.support.compare import assert_same_rows, rows_of
+from tallyhouse.sql_statements import statement
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -80,3 +82,18 @@ def test_lookup_join_broadcasts_only_what_it_measured_as_small(
     joined.explain()
     assert ("_salt" in capsys.readouterr().out) == is_salted
     assert_same_rows(joined, rows_of(left.join(right, "key", "left")))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "reconcile_shops",
+        "anomaly_list",
+        "order_running_balance",
+        "duplicate_settlements",
+        "exchange_rate_outliers",
+    ],
+)
+def test_jobs_give_the_same_rows_when_nothing_fits_a_broadcast(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(JOBS[job](spark, odd_dir), odd_dir, statement(job))

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.storage import batches
 from tallyhouse.storage.batches import DELETED, BatchLog, KeyedTable
 from tallyhouse.storage.runs import Run
 from tallyhouse.storage.workspace import materialize, save_output, shared_folder
@@ -56,14 +57,15 @@ def test_a_log_takes_each_batch_once_and_in_order(spark, tmp_path):
         log.has(5)
 
 
-def test_a_keyed_table_updates_deletes_and_compacts(spark, tmp_path):
+def test_a_keyed_table_updates_deletes_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.write(0, spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], SCHEMA))
     changes = [("a", 1, True), (None, None, False)]
     table.write(1, spark.createDataFrame(changes, f"{SCHEMA}, {DELETED} boolean"))
     assert_same_rows(table.read(), [("b", 1), (None, None)])
-    table.compact()
-    table.write(2, spark.createDataFrame([("a", 3)], SCHEMA))
+    table.write(2, spark.createDataFrame([("a", 2)], SCHEMA))
+    table.write(3, spark.createDataFrame([("a", 3)], SCHEMA))
     assert_same_rows(table.read(), [("a", 3), ("b", 1), (None, None)])
     assert not any("batch=0" in file for file in table.read().inputFiles())
     assert_same_rows(table.read(before=1), [("a", 1), ("b", 1), (None, 1)])
