@@ -6,15 +6,21 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.classes import ORDER_CLASSES, gravest_class, is_anomaly
+from tallyhouse.functions.classes import (
+    ORDER_CLASSES,
+    class_code,
+    gravest_class,
+    is_anomaly,
+    resembles_fee,
+)
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import THRESHOLD, total_of
-from tallyhouse.operators.matching import classified_rows, classify, match, reconcile
+from tallyhouse.functions.money import AMOUNT, THRESHOLD, or_zero, total_of
+from tallyhouse.operators.matching import classified_rows, reconcile
 from tallyhouse.operators.orders import to_orders
 from tallyhouse.operators.summary import class_counts, missing_amount
 from tallyhouse.plans.run import read_classified
-from tallyhouse.rules import DEFAULT_THRESHOLD, Money, as_money
-from tallyhouse.sources.tables import read_books, read_ledger, read_lines
+from tallyhouse.rules import DEFAULT_RULES, DEFAULT_THRESHOLD, Money, as_money
+from tallyhouse.sources.tables import read_ledger, read_lines
 
 SUBTOTAL = "all"
 SWEPT_THRESHOLDS = ("0.50", "1.00", "2.00", "5.00", "10.00")
@@ -54,25 +60,43 @@ def class_summary(
 def threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[Money] = SWEPT_THRESHOLDS
 ) -> DataFrame:
-    """The workload that each threshold would cause, per class, from a single join."""
-    values = sorted({as_money(threshold) for threshold in thresholds})
-    each_threshold = F.explode(F.array(*[F.lit(value).cast(THRESHOLD) for value in values]))
-    pairs = classified_rows(match(*read_books(spark, data_dir)))
-    swept = classify(pairs.withColumn("threshold", each_threshold))
+    """The workload that each threshold would cause, per class, from a single join.
+
+    Rows that every threshold would class alike are totalled first, and one of them is then classed
+    for all.
+    """
+    values = [F.lit(value).cast(AMOUNT) for value in sorted(set(map(as_money, thresholds)))]
+    each_threshold = F.explode(F.array(*values)).alias("threshold")
+    size, channel_fee = F.abs("difference"), F.col("channel_fee")
+    band = sum((size > value).cast("int") + (size >= value).cast("int") for value in values)
+    explained = resembles_fee(size, channel_fee, DEFAULT_RULES.fee_tolerance)
+    code = class_code(F.col("has_settlement"), size, channel_fee, F.col("threshold"))
+    swept = (
+        read_classified(spark, data_dir)
+        .groupBy("has_settlement", band.alias("band"), explained.alias("explained"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(size).alias("amount"),
+            F.max(size).alias("difference"),
+            F.max_by(channel_fee, size).alias("channel_fee"),
+        )
+        .select("*", each_threshold)
+        .withColumn("class_code", code)
+    )
     empty_classes = (
         spark.range(1)
-        .select(each_threshold.alias("threshold"))
+        .select(each_threshold)
         .withColumn("class_code", F.explode(F.lit(list(ORDER_CLASSES))))
     )
     return (
-        swept.select(F.col("threshold").cast(THRESHOLD), "class_code", "difference")
-        .unionByName(empty_classes, allowMissingColumns=True)
+        swept.unionByName(empty_classes, allowMissingColumns=True)
         .groupBy("threshold", "class_code")
         .agg(
-            F.count("difference").alias("row_count"),
-            F.count_if(is_anomaly()).alias("anomaly_count"),
-            total_of(F.abs("difference")).alias("abs_amount"),
+            or_zero(F.sum("rows")).alias("row_count"),
+            or_zero(F.sum(F.when(is_anomaly(), F.col("rows")))).alias("anomaly_count"),
+            total_of("amount").alias("abs_amount"),
         )
+        .withColumn("threshold", F.col("threshold").cast(THRESHOLD))
     )
 
 

@@ -40,6 +40,11 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text that starts like a record leaves a quoted cell open."""
+    return text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES)
+
+
 def has_unclosed_quote(records: Column) -> Column:
     """An open quote swallows the rest of the file, so only the last record can have one."""
-    return F.try_element_at(records, F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES)
+    return ends_inside_quotes(F.try_element_at(records, F.lit(-1)))

@@ -1,9 +1,16 @@
-"""Narrowing a stored table to what a batch touches."""
+"""Taking in a batch, and narrowing what is stored to the keys that it touches."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.storage.batches import BatchLog
+
+
+def both_sides(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Lines and ledger rows as one batch. A ledger row has a `row_no` too, but no `platform`."""
+    payments = ledger.withColumnRenamed("settlement_row", "row_no")
+    return lines.unionByName(payments, allowMissingColumns=True)
 
 
 def touched_rows(stored: DataFrame, batch: DataFrame, key: str, row_id: Column) -> DataFrame:
@@ -17,3 +24,16 @@ def touched_rows(stored: DataFrame, batch: DataFrame, key: str, row_id: Column)
     rows = stored.select("*", hashed, row_id.alias("_row_id"))
     kept = lookup_join(rows, batch.select(hashed), ["_key_hash"], "left_semi", "_row_id")
     return kept.drop("_key_hash", "_row_id")
+
+
+def log_and_recall(log: BatchLog, batch: int, rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Append a batch to a log and return all that the log knows about the batch's keys.
+
+    `is_new` marks the batch's own rows. A batch that was logged before a stop is read back rather
+    than logged again, so what is derived from it comes out the same.
+    """
+    arrived = log.write(batch, rows).withColumn("is_new", F.lit(True))
+    if log.is_empty(before=batch):
+        return arrived
+    earlier = touched_rows(log.read(before=batch), arrived, key, F.col(row_id))
+    return arrived.unionByName(earlier.withColumn("is_new", F.lit(False)))

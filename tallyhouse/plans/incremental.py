@@ -2,21 +2,21 @@
 
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.classes import MISSING, ORPHAN
 from tallyhouse.functions.dates import month_of, utc_day
-from tallyhouse.operators.changes import touched_rows
-from tallyhouse.operators.matching import classified_rows, reconcile
+from tallyhouse.operators.changes import both_sides, log_and_recall
+from tallyhouse.operators.matching import reconcile
 from tallyhouse.operators.orders import to_orders, with_id_key, without_id_key
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_ledger, read_lines
-from tallyhouse.storage.batches import DELETED, BatchLog, KeyedTable
+from tallyhouse.storage.batches import BatchLog, KeyedTable
 from tallyhouse.storage.files import join_path
-from tallyhouse.storage.workspace import materialize, output_folder
+from tallyhouse.storage.workspace import output_folder
 
 
 def backfill_reconciliation(
@@ -64,156 +64,109 @@ class ReconciliationTable:
     """The results and orphans of everything loaded so far, stored under `path`.
 
     A payment replaces its order's missing row, a new order claims earlier orphans, and a late line
-    with a lower `row_no` restates its order. The table holds every order's first line and every
-    ledger row, so it is all the state there is and one write per batch keeps it consistent.
+    with a lower `row_no` restates its order. Every batch is first logged in `received`; the ids
+    that it touches are then reconciled from that log, and the changes merged into `current`.
     """
 
+    KEY = ("order_id", "platform", "settlement_row")
     SCHEMA = """
         platform string, order_row bigint, settlement_row bigint, order_id string,
-        total decimal(18,4), platform_fee decimal(18,4), expected_net decimal(20,4),
-        transaction_id string, settled_amount decimal(18,4), channel_fee decimal(18,4),
-        difference decimal(20,4), class_code string, subtag string,
-        order_month date, ledger_month date
+        settled_amount decimal(18,4), difference decimal(20,4), class_code string,
+        changed_month date
     """
-    KEY = ("order_id", "platform", "settlement_row")
 
-    _LINE = ("platform", "order_id", "row_no", "total", "platform_fee", "order_month")
-    _PAYMENT = (
-        "settlement_row", "order_id", "transaction_id", "settled_amount", "channel_fee",
-        "ledger_month",
-    )
+    _LINE = ("order_id", "row_no", "month", "platform", "total", "platform_fee")
+    _PAYMENT = ("order_id", "row_no", "month", "settled_amount", "channel_fee")
+    _RECEIVED = """
+        order_id string, row_no bigint, month date,
+        platform string, total decimal(18,4), platform_fee decimal(18,4),
+        settled_amount decimal(18,4), channel_fee decimal(18,4)
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, self.SCHEMA, self.KEY)
+        self.received = BatchLog(spark, join_path(path, "received"), self._RECEIVED)
+        self.current = KeyedTable(spark, join_path(path, "current"), self.SCHEMA, self.KEY)
 
     def merge(self, batch: int, lines: DataFrame, ledger: DataFrame) -> None:
-        """Merge in a batch of standard lines and ledger rows; a repeated batch changes nothing."""
-        if self.table.has(batch):
+        """Merge in standard lines and ledger rows. Rows delivered before change nothing."""
+        if self.current.has(batch):
             return
-        lines = lines.withColumn("order_month", load_month()).select(*self._LINE)
-        ledger = ledger.withColumn("ledger_month", load_month()).select(*self._PAYMENT)
-        if self.table.last_batch() is None:
-            self.table.write(batch, reconcile(to_orders(lines), ledger.distinct()))
-            return
-        stored = self.table.versions()
-        orders = materialize(self._touched_orders(stored, lines, ledger))
-        payments = self._payments_to_judge(stored, ledger, orders.where("is_changed"))
-        self.table.write(batch, self._changes(reconcile(orders, payments)))
+        rows = both_sides(lines, ledger).withColumn("month", load_month())
+        known = log_and_recall(self.received, batch, rows, "order_id", "row_no")
+        self.current.merge(batch, self._outdated(known), self._renewed(known))
 
     def read(self) -> DataFrame:
         """The current rows. `changed_month` is when the later of a row's two sides was loaded."""
-        return self.table.read().select(
-            "platform", "order_row", "settlement_row", "order_id", "settled_amount", "difference",
-            "class_code", F.greatest("order_month", "ledger_month").alias("changed_month"),
-        )
-
-    def _touched_orders(self, stored: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
-        """The orders whose id occurs in the batch, marked as `is_changed` and `was_missing`."""
-        ids = lines.select("order_id").union(ledger.select("order_id"))
-        known = touched_rows(classified_rows(stored), ids, "order_id", F.xxhash64(*self.KEY))
-        first_lines = known.withColumnRenamed("order_row", "row_no").selectExpr(
-            *self._LINE, "row_no AS known_row", "settlement_row IS NULL AS unpaid"
-        )
-        marks = [
-            F.expr("min(row_no) IS DISTINCT FROM min(known_row) AS is_changed"),
-            F.bool_and("unpaid").alias("was_missing"),
-        ]
-        orders = to_orders(lines.unionByName(first_lines, allowMissingColumns=True), extras=marks)
-        first_payments = with_id_key(ledger).groupBy("order_id").agg(
-            F.min("settlement_row").alias("first_new_payment")
-        )
-        return without_id_key(with_id_key(orders).join(first_payments, "order_id", "left"))
-
-    def _payments_to_judge(
-        self, stored: DataFrame, ledger: DataFrame, changed_orders: DataFrame
-    ) -> DataFrame:
-        """The batch's payments, and earlier ones only where their order is new or restated."""
-        payments = stored.where("settlement_row IS NOT NULL").selectExpr(
-            *self._PAYMENT, "order_row IS NULL AS unclaimed"
+        return self.current.read()
+
+    def _outdated(self, known: DataFrame) -> DataFrame:
+        """The keys of the missing and orphan rows so far: those of ids seen on one side only."""
+        earlier = with_id_key(known.where("NOT is_new"))
+        one_sided = (
+            earlier.groupBy("order_id")
+            .agg(F.count("platform").alias("lines"), F.count("*").alias("rows"))
+            .where("lines IN (0, rows)")
         )
-        earlier = touched_rows(payments, changed_orders, "order_id", F.col("settlement_row"))
+        unpaired = skew_join(earlier, one_sided, ["order_id"], "left_semi", "row_no")
         return (
-            ledger.unionByName(earlier, allowMissingColumns=True)
-            .groupBy(*self._PAYMENT)
-            .agg(F.bool_and("unclaimed").alias("was_orphan"))
+            without_id_key(unpaired)
+            .withColumn("settlement_row", F.when(F.col("platform").isNull(), F.col("row_no")))
+            .select(*self.KEY)
+            .distinct()
         )
 
-    def _changes(self, results: DataFrame) -> DataFrame:
-        """The new results, each with the deletion of the missing or orphan row that it ends."""
-        ends_missing = F.expr("was_missing AND settlement_row = first_new_payment")
-        ends_orphan = F.expr("was_orphan AND order_row IS NOT NULL")
-        change = F.explode(
-            F.array_compact(
-                F.array(F.lit("result"), F.when(ends_missing, MISSING), F.when(ends_orphan, ORPHAN))
-            )
-        )
+    def _renewed(self, known: DataFrame) -> DataFrame:
+        """The pairs with a new side, and what is still unpaired."""
+        orders = to_orders(known.where("platform IS NOT NULL").select(*self._LINE, "is_new"))
+        payments = known.where("platform IS NULL").select(*self._PAYMENT, "is_new")
         return (
-            results.where("is_changed OR has_settlement")
-            .withColumn("change", change)
-            .withColumns(
-                {
-                    "settlement_row": F.when(F.col("change") != MISSING, F.col("settlement_row")),
-                    "platform": F.when(F.col("change") != ORPHAN, F.col("platform")),
-                    DELETED: F.col("change") != "result",
-                }
-            )
+            reconcile(orders, payments.withColumnRenamed("row_no", "settlement_row"))
+            .where("is_new OR ledger_is_new OR order_row IS NULL OR settlement_row IS NULL")
+            .withColumn("changed_month", F.greatest("month", "ledger_month"))
         )
 
 
 class CurrentLedger:
     """One current row per payment transaction, stored under `path`.
 
-    The highest `settlement_row` of a transaction wins, whenever it arrives. `received` remembers
-    the row numbers seen, so that overlapping batches count no row twice, and rows without a
-    transaction id go to `quarantine`.
+    The highest `settlement_row` of a transaction wins, whenever it arrives. `received` logs all
+    versions, so that overlapping batches count none twice, and rows without a transaction id go
+    to `quarantine`.
     """
 
     _ROW = """
         transaction_id string, settlement_row bigint, order_id string, trade_day date,
         channel_fee decimal(18,4), settled_amount decimal(18,4)
     """
-    SCHEMA = _ROW + ", version_count bigint, first_amount decimal(18,4), first_row bigint"
+    SCHEMA = _ROW + ", version_count bigint, first_amount decimal(18,4)"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        folder = partial(join_path, path)
         self.spark = spark
-        self.received = BatchLog(spark, join_path(path, "received"), self._ROW)
-        self.quarantine = BatchLog(spark, join_path(path, "quarantine"), self._ROW)
-        self.table = KeyedTable(spark, join_path(path, "current"), self.SCHEMA, ["transaction_id"])
+        self.received = BatchLog(spark, folder("received"), self._ROW)
+        self.quarantine = KeyedTable(spark, folder("quarantine"), self._ROW, ["settlement_row"])
+        self.current = KeyedTable(spark, folder("current"), self.SCHEMA, ["transaction_id"])
 
     def upsert(self, batch: int, ledger: DataFrame) -> None:
-        """Take in a batch of standard ledger rows; rows delivered before change nothing."""
-        if self.table.has(batch) and self.quarantine.has(batch):
+        """Take in standard ledger rows. Rows delivered before change nothing."""
+        if self.current.has(batch) and self.quarantine.has(batch):
             return
-        earlier = self.received.read(before=batch).select("settlement_row")
-        seen = touched_rows(earlier, ledger, "settlement_row", F.col("settlement_row"))
-        rows = ledger.select(*self.received.columns).distinct()
-        fresh = self.received.write(batch, rows.join(seen, "settlement_row", "left_anti"))
-        has_id = F.col("transaction_id").isNotNull()
         side_by_side(
             self.spark,
-            lambda: self.table.write(batch, self._merged(batch, fresh.where(has_id))),
-            lambda: self.quarantine.write(batch, fresh.where(~has_id)),
+            lambda: self._renew(batch, ledger.where("transaction_id IS NOT NULL")),
+            lambda: self.quarantine.write(batch, ledger.where("transaction_id IS NULL")),
         )
 
     def read(self) -> DataFrame:
         """The winning row of each transaction, its number of versions and its first amount."""
-        return self.table.read().drop("first_row")
-
-    def _merged(self, batch: int, fresh: DataFrame) -> DataFrame:
-        def touched(stored: DataFrame) -> DataFrame:
-            return touched_rows(stored, fresh, "transaction_id", F.col("settlement_row"))
-
-        versions = fresh.withColumns(
-            {
-                "version_count": F.lit(1),
-                "first_amount": F.col("settled_amount"),
-                "first_row": F.col("settlement_row"),
-            }
-        ).unionByName(self.table.read(before=batch, only=touched))
+        return self.current.read()
+
+    def _renew(self, batch: int, rows: DataFrame) -> None:
+        versions = log_and_recall(self.received, batch, rows, "transaction_id", "settlement_row")
         winning = [name for name in self.received.columns if name != "transaction_id"]
-        return versions.groupBy("transaction_id").agg(
+        transactions = versions.groupBy("transaction_id").agg(
             *[F.max_by(name, "settlement_row").alias(name) for name in winning],
-            F.sum("version_count").alias("version_count"),
-            F.min_by("first_amount", "first_row").alias("first_amount"),
-            F.min("first_row").alias("first_row"),
+            F.count_distinct("settlement_row").alias("version_count"),
+            F.min_by("settled_amount", "settlement_row").alias("first_amount"),
         )
+        self.current.write(batch, transactions)

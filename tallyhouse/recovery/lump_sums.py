@@ -5,8 +5,9 @@ search sees each distinct amount only as often as one set can use it. Its size i
 by the range of prices in cents, however many orders and payments the shop has.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 
 import pandas as pd
@@ -84,7 +85,7 @@ def split_lump_sums(
 
 
 class SubsetSums:
-    """Finds the sets of positive amounts that add up to a target.
+    """Finds the sets of positive amounts, given in falling order, that add up to a target.
 
     For every set size, a bit table tells which sums can be reached at all, so the search only
     enters branches that lead somewhere. Sums beyond the table wrap around, which can cost a
@@ -93,17 +94,16 @@ class SubsetSums:
 
     def __init__(self, amounts: Sequence[int], max_size: int, largest_target: int) -> None:
         self.amounts, self.max_size = amounts, max_size
-        self.bits = min(largest_target + 1, _MAX_TABLE_BITS)
-        steps = {amount % self.bits for amount in amounts if amount <= largest_target}
-        self.tables, sums = [], 1
-        for _ in range(max_size + 1):
-            self.tables.append(sums.to_bytes(self.bits // 8 + 1, "little"))
-            grown = 0
-            for step in steps:
-                grown |= sums << step
-            if largest_target >= self.bits:
-                grown |= grown >> self.bits
-            sums = grown & ((1 << self.bits) - 1)
+        largest_sum = min(largest_target, sum(amounts[:max_size]))
+        self.bits = min(largest_sum + 1, _MAX_TABLE_BITS)
+        steps = {amount % self.bits for amount in amounts if amount <= largest_sum}
+        reachable = [1]
+        for _ in range(max_size):
+            sums = reduce(operator.or_, (reachable[-1] << step for step in steps), 0)
+            if largest_sum >= self.bits:
+                sums |= sums >> self.bits
+            reachable.append(sums & ((1 << self.bits) - 1))
+        self.tables = [sums.to_bytes(self.bits // 8 + 1, "little") for sums in reachable]
 
     def adding_up_to(self, target: int) -> Iterator[tuple[int, ...]]:
         """The positions of each such set's amounts, smallest sets first."""

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Join by hashing rather than sorting wherever every partition is measured to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # These rows are narrow and compress well, so a small partition is still worth its own core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Batches and passes repeat the same stages; let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

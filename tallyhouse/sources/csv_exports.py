@@ -1,8 +1,8 @@
 """Reading a folder of CSV exports, one or more per feed.
 
 An export is a file, or a folder of part files with the same header, whose name fits the feed's
-`export_pattern`. Cells may hold line breaks, so Spark reads each file in one task: deliver large
-exports in parts.
+`export_pattern`. A large file is read by many tasks unless a cell holds a line break; deliver such
+an export in parts.
 """
 
 import posixpath
@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import ends_inside_quotes
+from tallyhouse.operators.skew import MAX_BROADCAST_BYTES
 from tallyhouse.sources.feeds import (
     LEDGER,
     PLATFORMS,
@@ -24,17 +26,21 @@ from tallyhouse.sources.feeds import (
     standard_ledger,
     standard_lines,
 )
-from tallyhouse.storage.files import join_path, list_names
+from tallyhouse.storage.files import join_path, list_names, size_in_bytes
 
 # Doubled quotes, nothing trimmed. Serves reading and writing alike.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-_RECORD_BITS = 33
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+
+_ROW_NUMBERS = 2**63 - 1
+_ROWS_PER_TASK = 2**33
 
 
 def read_export_lines(
@@ -74,12 +80,16 @@ def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataF
     `row_no` rises through the exports, their files and the files' records. It is taken at the
     scan, because the first shuffle would lose that order. Exports name no shop, so it is shop 0.
     """
-    tables, files_before = [], 0
-    for path in paths:
+    tables, numbers_per_export = [], _ROW_NUMBERS // len(paths)
+    for place, path in enumerate(paths):
         export = _open_export(spark, path)
-        file_names = sorted(posixpath.basename(file) for file in export.inputFiles())
-        tables.append(_number_records(_bind_headers(export, feed), file_names, files_before))
-        files_before += len(file_names)
+        records = _bind_headers(export, feed)
+        starts = _file_starts(export, place * numbers_per_export, numbers_per_export)
+        tables.append(
+            records.join(starts, "_file_name")
+            .withColumn("row_no", F.col("_start") + F.col("_position"))
+            .drop("_file_name", "_position", "_start")
+        )
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
@@ -93,10 +103,21 @@ def _open_export(spark: SparkSession, path: str) -> DataFrame:
 
     It cannot check a header in which it had to rename a repeated or empty name.
     """
-    export = spark.read.csv(path, multiLine=True, **CSV_DIALECT)
+    options = {**CSV_DIALECT, "multiLine": not _is_worth_splitting(spark, path)}
+    export = spark.read.csv(path, **options)
     if any(name.endswith(str(position)) for position, name in enumerate(export.columns)):
         return export
-    return spark.read.csv(path, export.schema, multiLine=True, enforceSchema=False, **CSV_DIALECT)
+    return spark.read.csv(path, export.schema, enforceSchema=False, **options)
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether the export has a large file, and every line is a whole record."""
+    if size_in_bytes(spark, path) <= LARGE_FILE_BYTES:
+        return False
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return lines.where(ends_inside_quotes(F.col("value"))).isEmpty()
 
 
 def _bind_headers(export: DataFrame, feed: Feed) -> DataFrame:
@@ -107,20 +128,23 @@ def _bind_headers(export: DataFrame, feed: Feed) -> DataFrame:
             # Spark tells repeated headers apart by appending their position.
             if name in (field.header, f"{field.header}{position}"):
                 bound.setdefault(field.column, F.col(f"`{name}`"))
+    # A task reads fewer records than a block has bytes, so this rises through a split file too.
+    position = F.col("_metadata.file_block_start") + F.pmod(
+        F.monotonically_increasing_id(), _ROWS_PER_TASK
+    )
     return export.select(
         F.col("_metadata.file_name").alias("_file_name"),
-        F.monotonically_increasing_id().bitwiseAND(2**_RECORD_BITS - 1).alias("_record"),
+        position.alias("_position"),
         F.lit(0).cast("bigint").alias("shop_id"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
         *[bound[column].alias(column) for column in bound_columns(feed, bound).values()],
     )
 
 
-def _number_records(records: DataFrame, file_names: Sequence[str], files_before: int) -> DataFrame:
-    starts = [(files_before + place) << _RECORD_BITS for place in range(len(file_names))]
-    files = pa.table({"_file_name": file_names, "_start": starts})
-    return (
-        records.join(records.sparkSession.createDataFrame(files), "_file_name")
-        .withColumn("row_no", F.col("_start") + F.col("_record"))
-        .drop("_file_name", "_record", "_start")
-    )
+def _file_starts(export: DataFrame, first_number: int, numbers: int) -> DataFrame:
+    """Share a range of row numbers out among the export's files, in the order of their names."""
+    names = sorted(posixpath.basename(file) for file in export.inputFiles())
+    starts = [first_number + place * (numbers // len(names)) for place in range(len(names))]
+    table = pa.table({"_file_name": names, "_start": starts})
+    files = export.sparkSession.createDataFrame(table)
+    return F.broadcast(files) if table.nbytes <= MAX_BROADCAST_BYTES else files

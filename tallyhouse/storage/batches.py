@@ -7,7 +7,7 @@ A batch lands whole and once, so delivering it again, or resuming after a stop,
 start from the latest snapshot; the folders that it replaces are left for an operator to clear.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.storage.files import join_path, list_names, write_table_once
 
-DELETED = "_deleted"
 BATCHES_PER_SNAPSHOT = 200
 
 _BATCH = "_batch"
+_DELETED = "_deleted"
 _FOLDER_PREFIX = "batch="
 
 
@@ -36,6 +36,9 @@ class BatchLog:
     def last_batch(self) -> int | None:
         return max(self._numbers(self.path) + self._numbers(self._snapshots), default=None)
 
+    def is_empty(self, before: int | None = None) -> bool:
+        return not self._folders(before)
+
     def has(self, batch: int) -> bool:
         """Whether the batch has landed. Batches must be numbered in rising order."""
         last = self.last_batch()
@@ -89,10 +92,10 @@ class BatchLog:
 class KeyedTable(BatchLog):
     """A table with one current row per key. A batch writes only the rows that it changes.
 
-    A written row replaces the one with its key, or removes it if its `DELETED` column is true.
+    A written row replaces the one with its key.
     """
 
-    _bookkeeping = {_BATCH: "bigint", DELETED: "boolean"}
+    _bookkeeping = {_BATCH: "bigint", _DELETED: "boolean"}
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
@@ -100,26 +103,25 @@ class KeyedTable(BatchLog):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The current rows. `only` narrows the stored rows by key ahead of the shuffle."""
+    def merge(self, batch: int, deletes: DataFrame, upserts: DataFrame) -> None:
+        """In one batch, remove the rows with the keys in `deletes` and then write `upserts`."""
+        written = upserts.select(*self.columns, F.lit(False).alias(_DELETED))
+        removed = deletes.select(*self.keys, F.lit(True).alias(_DELETED))
+        self.write(batch, written.unionByName(removed, allowMissingColumns=True))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before the given batch."""
         versions = self._stored_rows(before)
-        if only:
-            versions = only(versions)
         if len(self._folders(before)) > 1:
-            # A key has a version per batch at most, so no window is large.
-            newest = F.max(_BATCH).over(Window.partitionBy(*self.keys))
-            versions = versions.withColumn("_newest", newest).where(f"{_BATCH} = _newest")
-        return versions.where(~F.col(DELETED)).select(*self.columns)
-
-    def versions(self) -> DataFrame:
-        """The current rows together with replaced and removed ones, which takes no shuffle."""
-        return self._stored_rows(None).where(~F.col(DELETED)).select(*self.columns)
+            # A key gets about one version per batch at most, so no window is large.
+            history = Window.partitionBy(*self.keys).orderBy(_BATCH, F.desc(_DELETED))
+            is_latest = F.lead(_BATCH).over(history).isNull()
+            versions = versions.withColumn("_is_latest", is_latest).where("_is_latest")
+        return versions.where(~F.col(_DELETED)).select(*self.columns)
 
     def _store(self, parent: str, batch: int, rows: DataFrame) -> DataFrame:
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
+        if _DELETED not in rows.columns:
+            rows = rows.withColumn(_DELETED, F.lit(False))
         return super()._store(parent, batch, rows)
 
 

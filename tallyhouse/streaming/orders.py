@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.classes import gravest_class
 from tallyhouse.functions.dates import hours_after
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.changes import touched_rows
+from tallyhouse.operators.changes import log_and_recall, touched_rows
 from tallyhouse.operators.matching import classified_rows, reconcile
 from tallyhouse.operators.orders import to_orders
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, Rules
@@ -17,7 +17,6 @@ from tallyhouse.streaming.streams import (
     catch_up,
     each_batch,
     into_table,
-    log_and_recall,
     stream_both_sides,
     stream_lines,
 )

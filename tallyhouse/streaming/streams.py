@@ -3,10 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.changes import touched_rows
+from tallyhouse.operators.changes import both_sides
 from tallyhouse.sources.feeds import LEDGER, standard_ledger, standard_lines
 from tallyhouse.sources.tables import present_feeds, read_table, table_path
 from tallyhouse.storage.batches import BatchLog
@@ -38,10 +37,10 @@ def stream_ledger(spark: SparkSession, data_dir: str, files_per_batch: int | Non
 
 
 def stream_both_sides(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Order lines and ledger rows as one stream; a ledger row has no `platform`."""
-    ledger = stream_ledger(spark, data_dir, files_per_batch)
-    return stream_lines(spark, data_dir, files_per_batch).unionByName(
-        ledger.withColumnRenamed("settlement_row", "row_no"), allowMissingColumns=True
+    """Order lines and ledger rows as one stream, so that they advance in the same batches."""
+    return both_sides(
+        stream_lines(spark, data_dir, files_per_batch),
+        stream_ledger(spark, data_dir, files_per_batch),
     )
 
 
@@ -56,6 +55,7 @@ def each_batch(
 
 def into_table(updates: DataFrame, table: BatchLog) -> DataStreamWriter:
     """Store the rows that a stateful aggregate changes in each batch."""
+
     def store(batch: int, rows: DataFrame) -> None:
         if table.has(batch):
             # The rows were stored before a stop, but Spark's own state has yet to take them in.
@@ -78,11 +78,3 @@ def catch_up(folder: str, **writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def log_and_recall(log: BatchLog, batch: int, rows: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Append a batch to a log and return all that the log knows about the batch's keys."""
-    arrived = log.write(batch, rows)
-    if batch == 0:
-        return arrived
-    return arrived.unionByName(touched_rows(log.read(before=batch), arrived, key, F.col(row_id)))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.wording import severity
+from tallyhouse.operators.changes import log_and_recall
 from tallyhouse.plans.uploads import DONE, UPLOAD, reconcile_judged, upload_status, with_figures
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.uploads import judge_files
 from tallyhouse.storage.batches import BatchLog, KeyedTable
 from tallyhouse.storage.files import join_path
 from tallyhouse.storage.workspace import output_folder
-from tallyhouse.streaming.streams import catch_up, each_batch, log_and_recall, stream_table
+from tallyhouse.streaming.streams import catch_up, each_batch, stream_table
 
 UPLOAD_STATES = """
     upload_id bigint, file_count bigint, last_uploaded_at timestamp, status string, severity string

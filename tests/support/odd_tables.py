@@ -18,7 +18,7 @@ HOT_ROWS = 4_000
 SHOPS = (1, 1, 1, 2, 3, 4, 5, 6)
 
 ODD_IDS = (
-    None, "", "NA", "null", "#N/A N/A", " NA", "00123", "123", "a,b", 'say "hi"', "two\nlines",
+    None, "", "NA", "null", "#N/A N/A", " NA", "00123", "123", "a,b", 'say "hi"\0', "two\nlines",
     "two\r\nlines", "tail\\", " padded ", "订单-1", "😀1", "A;B", "X" * 1_500,
 )
 ODD_AMOUNTS = (

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.csv_folder import import_exports, reconcile_exports
+from tallyhouse.sources import csv_exports
 from tallyhouse.sources.csv_exports import read_export_ledger, read_export_lines
 from tallyhouse.sources.feeds import LEDGER, SHOPIFY, TIKTOK, FeedError
 from tallyhouse.sources.tables import read_table
@@ -29,7 +31,7 @@ def test_exports_give_the_same_run_as_tables_however_they_are_split(spark, odd_d
         table, export = tables[feed.table].sort_by("row_no"), tmp_path / f"{feed.table}.csv"
         if feed in (SHOPIFY, LEDGER):
             for start in range(0, len(table), 400):
-                write_export(export / f"第 {start:05} 份.csv", feed, table.slice(start, 400))
+                write_export(export / f"第 {start:05} 份 #1+50%.csv", feed, table.slice(start, 400))
         else:
             write_export(export, feed, table, reverse_columns=feed is TIKTOK)
     results = reconcile_exports(spark, str(tmp_path))
@@ -51,6 +53,23 @@ def test_every_cell_survives_export_and_import(spark, tmp_path):
         assert rows_of(imported.select(*cells)) == [tuple(c or None for c in r) for r in exported]
 
 
+@pytest.mark.parametrize(("sku", "is_split"), [('"a,""b"', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_only_where_that_is_safe(spark, tmp_path, monkeypatch, sku, is_split):
+    records = "".join(f"{number},{sku},5,1\n" for number in range(5_000))
+    (tmp_path / "shopify.csv").write_text("Order,SKU,Total,Transaction Fee\n" + records)
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 10_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        lines = read_export_lines(spark, str(tmp_path))
+        rows = sorted(rows_of(lines.select("row_no", "order_id", F.spark_partition_id())))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    row_numbers, order_ids, tasks = zip(*rows)
+    assert list(order_ids) == [str(number) for number in range(5_000)]
+    assert len(set(row_numbers)) == 5_000
+    assert (len(set(tasks)) > 1) == is_split
+
+
 @pytest.mark.parametrize("first_header", ["Order", '"Order"'])
 def test_byte_order_mark_and_windows_line_endings_do_not_matter(spark, tmp_path, first_header):
     text = f"\N{BYTE ORDER MARK}{first_header},Total,Transaction Fee\r\n#001,5,1\r\n\r\n007,6\r\n"

@@ -2,11 +2,15 @@ import pytest
 
 from tallyhouse.plans.incremental import CurrentLedger, ReconciliationTable
 from tallyhouse.sources.tables import read_ledger, read_lines
-from tallyhouse.storage.batches import DELETED, KeyedTable
+from tallyhouse.storage.batches import KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.tables import line, payment
 
 
+def die(*arguments):
+    raise ConnectionError("lost")
+
+
 def test_batches_insert_update_and_delete_only_what_they_change(spark, books, tmp_path):
     first = books(
         [line("LATE-PAY", "10"), line("RESTATED", "10", row_no=9), line("STEADY", "10", row_no=3)],
@@ -31,7 +35,7 @@ def test_batches_insert_update_and_delete_only_what_they_change(spark, books, tm
         ],
     )
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "batch=2")).select(*ReconciliationTable.KEY, DELETED),
+        spark.read.parquet(str(tmp_path / "current/batch=2")).select(*table.KEY, "_deleted"),
         [
             ("LATE-PAY", "shopify", None, True),
             ("LATE-PAY", "shopify", 4, False),
@@ -44,6 +48,20 @@ def test_batches_insert_update_and_delete_only_what_they_change(spark, books, tm
     )
 
 
+def test_a_stop_between_logging_and_merging_loses_nothing(spark, books, tmp_path, monkeypatch):
+    def merge(batch, lines, ledger):
+        data_dir = books(lines, ledger)
+        table = ReconciliationTable(spark, str(tmp_path))
+        table.merge(batch, read_lines(spark, data_dir), read_ledger(spark, data_dir))
+        return table.read().select("order_id", "class_code")
+
+    assert_same_rows(merge(1, [line(None, "10")], []), [(None, "missing")])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "write", die)
+        merge(2, [], [payment("NA", "10")])
+    assert_same_rows(merge(2, [], [payment("NA", "10")]), [(None, "matched")])
+
+
 def test_upserts_survive_overlapping_batches_and_a_stop(spark, books, tmp_path, monkeypatch):
     rows = [
         payment("A", "30", transaction_id="T", row_no=30),
@@ -54,9 +72,6 @@ def test_upserts_survive_overlapping_batches_and_a_stop(spark, books, tmp_path,
     first, overlapping = (read_ledger(spark, books([], part)) for part in (rows[:2], rows))
     CurrentLedger(spark, str(tmp_path)).upsert(1, first)
 
-    def die(*arguments):
-        raise ConnectionError("lost")
-
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(KeyedTable, "write", die)
         CurrentLedger(spark, str(tmp_path)).upsert(2, overlapping)

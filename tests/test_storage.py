@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.storage import batches
-from tallyhouse.storage.batches import DELETED, BatchLog, KeyedTable
+from tallyhouse.storage.batches import BatchLog, KeyedTable
 from tallyhouse.storage.runs import Run
 from tallyhouse.storage.workspace import materialize, save_output, shared_folder
 from tests.support.compare import assert_same_rows
@@ -61,8 +61,8 @@ def test_a_keyed_table_updates_deletes_and_compacts(spark, tmp_path, monkeypatch
     monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.write(0, spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], SCHEMA))
-    changes = [("a", 1, True), (None, None, False)]
-    table.write(1, spark.createDataFrame(changes, f"{SCHEMA}, {DELETED} boolean"))
+    deletes = spark.createDataFrame([("a",), (None,), ("unknown",)], "key string")
+    table.merge(1, deletes, spark.createDataFrame([(None, None)], SCHEMA))
     assert_same_rows(table.read(), [("b", 1), (None, None)])
     table.write(2, spark.createDataFrame([("a", 2)], SCHEMA))
     table.write(3, spark.createDataFrame([("a", 3)], SCHEMA))
