@@ -42,7 +42,8 @@ EM_STEPS = 100
 # Per comparison, the share of each outcome.
 Shares = dict[str, dict[str, float]]
 
-_PAIR = ("ledger_shop_id", "ledger_order_id", *ORPHAN_FIELDS, "shop_id", "order_id", *ORDER_FIELDS)
+_TYPED, _KNOWN = "ledger_order_id", "order_id"
+_PAIR = ("ledger_shop_id", _TYPED, *ORPHAN_FIELDS, "shop_id", _KNOWN, *ORDER_FIELDS)
 
 
 def orphan_link_model(
@@ -65,8 +66,8 @@ def score_links(orders: DataFrame, ledger: DataFrame, output_dir: str | None = N
     items = candidates.open_items(pairs)
     true, chance, links = side_by_side(
         spark,
-        lambda: _outcome_shares(matched),
-        lambda: _outcome_shares(_decoys(matched, items.unpaid)),
+        lambda: _outcome_shares(_compared(matched, F.lit("respelled"))),
+        lambda: _outcome_shares(_compared(_decoys(matched, items.unpaid), _id_fit())),
         lambda: materialize(_candidates(items)),
     )
     weighed = _with_evidence(links, items.unpaid, true, chance)
@@ -89,16 +90,16 @@ def _candidates(items: OpenItems) -> DataFrame:
 
     Each search keeps the pairs with its own kind of id, so none is listed twice.
     """
-    booked = items.orphans.withColumn("ledger_shop_id", F.col("shop_id"))
-    own_shop = OpenItems(booked, items.unpaid)
-    any_shop = OpenItems(booked.drop("shop_id"), items.unpaid)
+    booked = items.orphans.select("*", F.col("shop_id").alias("ledger_shop_id"), _plain(_TYPED))
+    unpaid = items.unpaid.select("*", _plain(_KNOWN))
+    own_shop, any_shop = OpenItems(booked, unpaid), OpenItems(booked.drop("shop_id"), unpaid)
     searches = {
         "respelled": candidates.respelled_pairs(any_shop, within=()),
         "mistyped": candidates.mistyped_pairs(own_shop),
         "unrelated": candidates.amount_pairs(own_shop, DEFAULT_RULES.threshold),
     }
     found = [
-        _compared(pairs.select(*_PAIR)).where(F.col("id_fit") == kind)
+        _compared(pairs.where(_id_fit() == kind).select(*_PAIR), F.lit(kind))
         for kind, pairs in searches.items()
     ]
     return reduce(DataFrame.union, found)
@@ -114,18 +115,28 @@ def _decoys(matched: DataFrame, unpaid: DataFrame) -> DataFrame:
     decoys = unpaid.groupBy("shop_id", lot("order_row")).agg(drawn.alias("drawn"))
     payments = matched.drop("order_id", *ORDER_FIELDS).select("*", lot("settlement_row"))
     key = ["shop_id", "lot"]
-    return lookup_join(payments, decoys.select(*key, "drawn.*"), key, "inner", "settlement_row")
+    pairs = lookup_join(payments, decoys.select(*key, "drawn.*"), key, "inner", "settlement_row")
+    return pairs.select("*", _plain(_TYPED), _plain(_KNOWN))
 
 
-def _compared(pairs: DataFrame) -> DataFrame:
+def _plain(order_id: str) -> Column:
+    return F.nullif(plain_id(order_id), F.lit("")).alias(f"plain_{order_id}")
+
+
+def _id_fit() -> Column:
+    """Reads the ids' plain forms, which are best worked out per side, before the pairing."""
+    return (
+        F.when(F.col(f"plain_{_TYPED}") == F.col(f"plain_{_KNOWN}"), "respelled")
+        .when(one_edit_apart(F.col(_TYPED), F.col(_KNOWN)), "mistyped")
+        .otherwise("unrelated")
+    )
+
+
+def _compared(pairs: DataFrame, id_fit: Column) -> DataFrame:
     gap, lag = F.abs(candidates.difference()), candidates.lag_days()
-    typed, known = F.col("ledger_order_id"), F.col("order_id")
-    alike = (typed == known) | (plain_id(typed) == F.nullif(plain_id(known), F.lit("")))
     return pairs.withColumns(
         {
-            "id_fit": F.when(alike, "respelled")
-            .when(one_edit_apart(typed, known), "mistyped")
-            .otherwise("unrelated"),
+            "id_fit": id_fit,
             "amount_fit": F.when(gap <= DEFAULT_RULES.fee_tolerance, "exact")
             .when(near(gap, F.col("channel_fee"), DEFAULT_RULES.fee_tolerance), "less_fee")
             .when(gap <= DEFAULT_RULES.threshold, "close")
@@ -142,10 +153,10 @@ def _compared(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _outcome_shares(pairs: DataFrame) -> Shares:
+def _outcome_shares(compared: DataFrame) -> Shares:
     """Collects one row per combination of outcomes. Every outcome starts with half a pair."""
     counts = {name: dict.fromkeys(outcomes, 0.5) for name, outcomes in OUTCOMES.items()}
-    for pattern in _compared(pairs).groupBy(*OUTCOMES).count().collect():
+    for pattern in compared.groupBy(*OUTCOMES).count().collect():
         for name in OUTCOMES:
             counts[name][pattern[name]] += pattern["count"]
     return {

@@ -67,8 +67,10 @@ def _traits(shop_orders: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy("currency")
         .agg(F.percentile_approx(rate, 0.5, _ACCURACY).alias("usual_rate"))
     )
-    order_days = shop_orders.groupBy("shop_id", F.col("order_id").alias("id_key")).agg(
-        F.min("order_day").alias("order_day")
+    order_days = (
+        shop_orders.where("order_id IS NOT NULL")
+        .groupBy("shop_id", F.col("order_id").alias("id_key"))
+        .agg(F.min("order_day").alias("order_day"))
     )
     dated = skew_join(rows, order_days, ["shop_id", "id_key"], "left", "settlement_row")
     usd = F.abs("settled_amount").cast("double") / F.coalesce("usual_rate", rate, F.lit(1.0))

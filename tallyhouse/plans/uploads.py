@@ -33,10 +33,16 @@ def upload_validation(
 ) -> DataFrame:
     """Judge every file. Writes all `verdicts`, and the `refused_files` whole for follow-up."""
     folder = output_folder(spark, output_dir)
-    verdicts = save_output(_judged(spark, data_dir).select(*VERDICT_COLUMNS), folder, "verdicts")
-    contents = read_table(spark, data_dir, "upload_files").drop("upload_id", "feed")
-    refused = verdicts.where(~uploads.is_accepted()).join(contents, "file_id")
-    save_output(refused, folder, "refused_files")
+    refused = ~uploads.is_accepted()
+    kept_content = F.when(refused, F.col("content")).alias("content")
+    files = materialize(
+        _judged(spark, data_dir).select(*VERDICT_COLUMNS, "shop_id", "uploaded_at", kept_content)
+    )
+    verdicts, _ = side_by_side(
+        spark,
+        lambda: save_output(files.select(*VERDICT_COLUMNS), folder, "verdicts"),
+        lambda: save_output(files.where(refused), folder, "refused_files"),
+    )
     return verdicts
 
 
@@ -91,7 +97,7 @@ def reconcile_uploads(
     rows and orphans) and `upload_runs`, which it returns: each run's status and figures.
     """
     folder = output_folder(spark, output_dir)
-    judged = materialize(_judged(spark, data_dir).drop("headers", "header_fields"))
+    judged = materialize(uploads.for_loading(_judged(spark, data_dir)))
     results = reconcile_judged(judged).select(*UPLOAD_RESULT_COLUMNS)
     stored, _ = side_by_side(
         spark,

@@ -6,6 +6,7 @@ by the range of prices in cents, however many orders and payments the shop has.
 """
 
 import operator
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import groupby, islice
@@ -48,7 +49,8 @@ def split_lump_sums(
 
     A set holds 2 to `max_orders` orders of the orphan's shop, placed up to `look_back_days` before
     it. Orphans that list their orders, or equal a single one, are not lump sums. In a busy shop
-    sums coincide by chance, so book only those that are `is_unique`: no other set adds up.
+    sums coincide by chance, so a split is a lead to check, and a weak one unless it `is_unique`:
+    no other set adds up. Two splits may claim the same order.
     """
     day = ["shop_id", "trade_day"]
     lists_ids = F.coalesce(F.col("ledger_order_id").contains(ID_SEPARATOR), F.lit(False))
@@ -112,12 +114,14 @@ class SubsetSums:
 
     def _search(self, target: int, size: int, start: int) -> Iterator[tuple[int, ...]]:
         byte, bit = divmod(target % self.bits, 8)
-        if target < 0 or not self.tables[size][byte] >> bit & 1:
+        if not self.tables[size][byte] >> bit & 1:
             return
         if size == 0:
-            yield from [()] if target == 0 else []
+            if target == 0:
+                yield ()
             return
-        for position in range(start, len(self.amounts)):
+        first_that_fits = bisect_left(self.amounts, -target, start, key=operator.neg)
+        for position in range(first_that_fits, len(self.amounts)):
             amount = self.amounts[position]
             if amount * size < target:
                 break

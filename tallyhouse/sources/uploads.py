@@ -42,7 +42,7 @@ def is_well_formed() -> Column:
 
 
 def judge_files(files: DataFrame, column_maps: DataFrame) -> DataFrame:
-    """Replace each file's `content` by its verdict and what loading it needs.
+    """Give each file its verdict and what loading it needs.
 
     Adds `verdict`, `missing_fields`, `record_count`, `records` (header first), `headers`, `fields`
     (the standard field of each header, or null) and `header_fields` (the feed's registry entry).
@@ -79,7 +79,13 @@ def judge_files(files: DataFrame, column_maps: DataFrame) -> DataFrame:
                 "record_count": F.when(is_well_formed(), F.size(records) - 1).cast("bigint"),
             }
         )
-        .drop("content")
+    )
+
+
+def for_loading(judged: DataFrame) -> DataFrame:
+    """Judged files slimmed down for storing: what `read_records` needs, and the verdicts."""
+    return judged.drop("content", "headers", "header_fields").withColumn(
+        "records", F.when(is_accepted(), F.col("records"))
     )
 
 

@@ -7,7 +7,7 @@ from tallyhouse.functions.wording import severity
 from tallyhouse.operators.changes import log_and_recall
 from tallyhouse.plans.uploads import DONE, UPLOAD, reconcile_judged, upload_status, with_figures
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.uploads import judge_files
+from tallyhouse.sources.uploads import for_loading, judge_files
 from tallyhouse.storage.batches import BatchLog, KeyedTable
 from tallyhouse.storage.files import join_path
 from tallyhouse.storage.workspace import output_folder
@@ -29,10 +29,8 @@ def stream_upload_runs(
     A file is judged once, on arrival, into `judged_files`; its folder is then run anew.
     """
     folder = output_folder(spark, output_dir)
-    judged = judge_files(
-        stream_table(spark, data_dir, "upload_files", files_per_batch),
-        read_table(spark, data_dir, "column_maps"),
-    ).drop("headers", "header_fields")
+    arrivals = stream_table(spark, data_dir, "upload_files", files_per_batch)
+    judged = for_loading(judge_files(arrivals, read_table(spark, data_dir, "column_maps")))
     files = BatchLog(spark, join_path(folder, "judged_files"), judged.schema)
     states = KeyedTable(spark, join_path(folder, "upload_states"), UPLOAD_STATES, UPLOAD)
 

@@ -17,6 +17,7 @@ from tallyhouse.functions.cells import (
     unreadable_reason,
 )
 from tallyhouse.functions.classes import class_code, fee_subtag
+from tallyhouse.functions.ids import one_edit_apart
 from tallyhouse.functions.money import AMOUNT, RATE, amount_text, divide_to_cents
 from tallyhouse.rules import Rules
 from tests.support import brute_force
@@ -120,6 +121,14 @@ def test_csv_text_splits_like_a_character_walk(evaluate):
     assert evaluate(cells, texts) == {text: brute_force.csv_records(text) for text in texts}
 
 
+def test_one_edit_apart_agrees_with_the_edit_distance(evaluate):
+    texts = {*random_texts("ab😀", 200, 5)} - {""}
+    agreement = evaluate(
+        lambda a, b: one_edit_apart(a, b) == (F.levenshtein(a, b) == 1), product(texts, texts)
+    )
+    assert set(agreement.values()) == {True}
+
+
 @pytest.mark.parametrize("threshold", [-1, "0.00001", "abc", float("nan"), float("inf")])
 def test_rules_refuse_a_threshold_that_is_no_amount(threshold):
     with pytest.raises(ValueError, match="non-negative amount"):

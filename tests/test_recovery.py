@@ -8,6 +8,7 @@ from tallyhouse.recovery.lump_sums import SubsetSums, bulk_payment_split
 from tallyhouse.sql_statements import expand
 from tests.support.brute_force import greedy
 from tests.support.compare import assert_same_rows, query, rows_of
+from tests.support.odd_tables import ODD_AMOUNTS
 from tests.support.tables import line, payment
 
 RANKED_CANDIDATES = """-- uses: orphan_amount_candidates
@@ -15,6 +16,12 @@ SELECT settlement_row, platform, order_row, order_id, shop_id, difference, lag_d
 FROM orphan_amount_candidates JOIN unpaid USING (platform, order_row, shop_id)
 ORDER BY abs(difference), lag_days, settlement_row, platform_rank, order_row
 """
+ORDERS_WITHIN_REACH = """-- uses: orphans, unpaid
+SELECT settlement_row, settled_amount, list({'row': order_row, 'net': expected_net})
+FROM orphans JOIN unpaid USING (shop_id)
+WHERE trade_day - order_day BETWEEN 0 AND 21
+GROUP BY ALL
+"""
 
 
 def assert_assigned_greedily(spark, data_dir):
@@ -71,11 +78,30 @@ def test_lump_sums_are_explained_by_unpaid_orders_of_their_shop_and_time(spark,
     )
 
 
-def test_every_split_adds_up_to_its_lump_sum(spark, data_dir):
-    parts = defaultdict(list)
+def test_splits_agree_with_trying_every_set(spark, books):
+    random = Random(7)
+
+    def amount(most):
+        return random.choice(ODD_AMOUNTS) if random.random() < 0.1 else str(random.randrange(most))
+
+    def day():
+        return f"2026-{random.randrange(2, 5):02}-{random.randrange(1, 32):02}"
+
+    lines = [line(f"#{n}", amount(90), shop_id=n % 6, created_at=day()) for n in range(200)]
+    ledger = [payment(None, amount(250), shop_id=n % 7, trade_date=day()) for n in range(200)]
+    data_dir = books(lines, ledger)
+    found = defaultdict(set)
     for row in bulk_payment_split(spark, data_dir).collect():
-        parts[row.settlement_row, row.settled_amount, row.order_count].append(row)
-    assert parts
-    for (_, amount, order_count), orders in parts.items():
-        assert len({(order.platform, order.order_row) for order in orders}) == order_count
-        assert sum(round(order.expected_net, 2) for order in orders) == round(amount, 2)
+        found[row.settlement_row, row.order_count, row.is_unique].add(row.order_row)
+    assert {is_unique for _, _, is_unique in found} == {True, False}
+    for settlement_row, paid, orders in rows_of(query(data_dir, expand(ORDERS_WITHIN_REACH))):
+        nets = {order["row"]: round(order["net"], 2) for order in orders}
+        sets = [
+            set(rows)
+            for size in range(1, 6)
+            for rows in combinations([row for row in nets if nets[row] > 0], size)
+            if sum(map(nets.get, rows)) == round(paid, 2)
+        ]
+        if sets and len(sets[0]) > 1:
+            assert found.pop((settlement_row, len(sets[0]), len(sets) == 1)) in sets
+    assert not found

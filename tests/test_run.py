@@ -14,9 +14,11 @@ from tallyhouse.plans.history import published_history
 from tallyhouse.plans.loading import load_ledger, load_order_lines, load_orders
 from tallyhouse.plans.run import publish_report, reconcile_run, run_messages
 from tallyhouse.sources.feeds import FeedError
+from tallyhouse.sql_statements import expand
 from tallyhouse.storage.runs import Run, finished_runs, read_published
-from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import build_tables, line, payment, write_tables
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.odd_tables import odd_tables
+from tests.support.tables import FEEDS, build_tables, line, payment, write_tables
 
 LINES = [
     line("#1001-SHOP", "102.00", "2.50"),
@@ -113,6 +115,19 @@ def test_messages_can_be_previewed(spark, week):
     assert rows_of(run_messages(spark, week)) == [(NARRATIVE, "missing", ALERT, FOOTER)]
 
 
+def test_messages_of_odd_tables_equal_those_of_one_shop_that_has_every_row(spark, tmp_path):
+    tables = odd_tables()
+    for feed in FEEDS:
+        table = tables[feed.table]
+        tables[feed.table] = table.set_column(1, "shop_id", [[1] * len(table)])
+    data_dir = write_tables(tmp_path, tables)
+    of_one_shop = """-- uses: shop_narratives, shop_alerts, report_footers
+        SELECT narrative, severity, message, footer
+        FROM shop_narratives JOIN shop_alerts USING (shop_id) JOIN report_footers USING (shop_id)
+    """
+    assert_matches_sql(run_messages(spark, data_dir), data_dir, expand(of_one_shop))
+
+
 def test_conclusion_puts_orphans_first_but_the_alert_pending_rows(spark, books):
     data_dir = books([line("A", "10")], [payment("A", "20"), payment("B", "1")])
     messages = run_messages(spark, data_dir).first()
