@@ -1,6 +1,5 @@
 """Faults in the exports: unreadable cells, contradictory lines, shared ids and late rows."""
 
-from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
