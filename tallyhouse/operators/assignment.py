@@ -25,6 +25,9 @@ from tallyhouse.storage.workspace import materialize
 
 PAIRS_PER_WALK = 500_000
 
+# A pass that leaves more than this share of the crowded pairs has stalled.
+_STALLED_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class Assignment:
@@ -55,7 +58,7 @@ class Assignment:
             if not crowd:
                 break
             contested = lookup_join(remaining, crowded, [self.scope], "left_semi", "_pair")
-            stalled = crowd > 0.75 * crowd_before
+            stalled = crowd > _STALLED_SHARE * crowd_before
             certain = materialize(self._head(contested) if stalled else self._mutual(contested))
             kept.append(certain)
             remaining = materialize(self._still_free(remaining, certain))

@@ -138,7 +138,10 @@ def _order_states(facts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _overdue(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The orders without a timely payment, among those that are new or were still in time."""
+    """The orders without a timely payment, among those that are new or were still in time.
+
+    `then` and `now` are the ledger's time before and after this batch.
+    """
     is_order, deadline = F.col("platform").isNotNull(), hours_after("first_loaded_at", WAIT_HOURS)
     known = earlier.union(arrived)
     then, now = (

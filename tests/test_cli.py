@@ -23,6 +23,15 @@ def test_a_folder_of_exports_is_reconciled_and_listed(tallyhouse, tmp_path):
     assert "本次共对账2笔订单" in tallyhouse("history", tmp_path / "out")[1]
 
 
+def test_imported_exports_can_be_run_with_strict_ids(tallyhouse, tmp_path):
+    (tmp_path / "tiktok.csv").write_text("Order ID,Gross Amount,Platform Fee\nNA,10,0\n")
+    (tmp_path / "settlements.csv").write_text("Related Order ID,Settlement Amount\n,10\n")
+    tables = tmp_path / "tables"
+    assert tallyhouse("import", tmp_path, tables)[0] == 0
+    _, printed = tallyhouse("run", tables, tmp_path / "out", "--format", "parquet", "--strict-ids")
+    assert "missing_count      1" in printed and "orphan_count       1" in printed
+
+
 def test_any_job_runs_with_its_settings(spark, tallyhouse, books, tmp_path):
     data_dir, saved = books([line("A", "10")], [payment("B", "1")]), str(tmp_path / "aging")
     assert tallyhouse("job", "missing_aging", data_dir, "as_of=2026-03-20", "--save", saved)[0] == 0

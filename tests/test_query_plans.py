@@ -29,9 +29,10 @@ def test_finding_orphans_reads_only_the_ids_of_the_feeds(plan_of):
     }
 
 
-def test_reconciling_is_one_hash_aggregate_and_one_join_inside_the_jvm(plan_of):
+def test_reconciling_is_one_hash_aggregate_and_one_salted_join_inside_the_jvm(plan_of):
     plan = plan_of("reconcile_strict_ids")
     assert len(re.findall(r"\(\d+\) SortMergeJoin", plan)) == 1
+    assert re.search(r"Left keys \[2\]: \[order_id#\d+, _salt", plan)
     assert not re.search("SortAggregate|Window|Python|Cartesian|NestedLoop", plan)
     assert not columns_read(plan) & {"sku", "created_at", "loaded_at", "income"}
 
