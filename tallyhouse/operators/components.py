@@ -3,7 +3,8 @@
 Every task merges the nodes that its own share of the edges connects. A node that turns up in
 several shares bridges their local roots, and these bridges form a smaller graph that is treated in
 the same way. Edges are shared out by ranges of node ids, so chains of neighbouring ids collapse at
-once; the largest node of a component is never a root, so the graph always shrinks.
+once; the largest node of a component is never a root, so the graph always shrinks, until it is no
+more than one share.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.session import ship_code_with_tasks
-from tallyhouse.storage.workspace import materialize
+from tallyhouse.storage.workspace import Scratch, materialize
 
 EDGES_IN_MEMORY = 250_000
 
@@ -33,29 +34,30 @@ def connected_components(
     node, root = [*scope, "node"], [*scope, "root"]
     high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
     links = edges.select(*scope, high.alias("node"), low.alias("root")).where("node != root")
+    contract = partial(_contract, edges_in_memory)
     levels = []
-    while True:
-        shares = links.distinct().repartitionByRange(*node, "root").sortWithinPartitions(*node)
-        local = materialize(shares.mapInPandas(partial(_contract, edges_in_memory), links.schema))
-        lowest = local.groupBy(*node).agg(F.min("root").alias("root"))
-        levels.append(lowest)
-        links = (
-            local.withColumnRenamed("root", "bridged")
-            .join(lowest, node)
-            .where("bridged != root")
-            .select(*scope, F.col("bridged").alias("node"), "root")
-        )
-        if links.isEmpty():
-            break
-    roots = levels.pop()
-    for level in reversed(levels):
-        merged = roots.select(*scope, F.col("node").alias("root"), F.col("root").alias("final"))
-        roots = materialize(
-            skew_join(level, merged, root, "left", "node").select(
+    with Scratch() as scratch:
+        links = scratch.table(links.distinct())
+        while links.count() > edges_in_memory:
+            shares = links.repartitionByRange(*node, "root").sortWithinPartitions(*node)
+            local = scratch.table(shares.mapInPandas(contract, links.schema))
+            scratch.release(links)
+            lowest = local.groupBy(*node).agg(F.min("root").alias("root"))
+            levels.append(lowest)
+            links = scratch.table(
+                local.withColumnRenamed("root", "bridged")
+                .join(lowest, node)
+                .where("bridged != root")
+                .select(*scope, F.col("bridged").alias("node"), "root")
+                .distinct()
+            )
+        roots = links.coalesce(1).mapInPandas(contract, links.schema)
+        for level in reversed(levels):
+            merged = scratch.table(roots).toDF(*scope, "root", "final")
+            roots = skew_join(level, merged, root, "left", "node").select(
                 *node, F.coalesce("final", "root").alias("root")
             )
-        )
-    return roots
+        return materialize(roots)
 
 
 def _contract(edges_in_memory: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

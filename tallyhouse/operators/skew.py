@@ -94,11 +94,14 @@ def lookup_join(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of strings and fixed-width columns against `MAX_BROADCAST_BYTES`."""
+    """Measure a table against `MAX_BROADCAST_BYTES`. Its arrays must hold fixed-width values."""
     row_bytes = F.lit(_FIXED_COLUMN_BYTES * len(table.columns)).cast("bigint")
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            n_values = F.coalesce(F.array_size(name), F.lit(0)).cast("bigint")
+            row_bytes += n_values * _FIXED_COLUMN_BYTES
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 

@@ -14,13 +14,13 @@ def join_path(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -28,19 +28,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.mkdirs(location):
         raise OSError(f"could not create {folder}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text to a new UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
 
@@ -57,12 +57,12 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     `write` fills a hidden sibling folder, which is then renamed. Readers skip hidden folders, so
     an attempt that dies halfway is never seen and the step can simply be taken again.
     """
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if file_system.exists(target):
         return
     attempt = join_path(posixpath.dirname(path), f"_attempt-{uuid4().hex}")
     write(attempt)
-    if file_system.exists(target) or not file_system.rename(_locate(spark, attempt)[1], target):
+    if file_system.exists(target) or not file_system.rename(locate(spark, attempt)[1], target):
         raise OSError(f"could not publish {path}; is another job writing it?")
 
 
@@ -72,6 +72,7 @@ def write_table_once(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,25 +1,29 @@
 """Working space in the cluster's shared folder, `spark.checkpoint.dir`."""
 
+import re
 import tempfile
+from functools import cache
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage.files import join_path, write_table
+from tallyhouse.storage.files import join_path, locate, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a one-process session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
@@ -35,3 +39,45 @@ def save_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
     return write_table(rows, output_folder(rows.sparkSession))
+
+
+class Scratch:
+    """Intermediate tables that last until they are released or the `with` block ends.
+
+    Only folders that this object has itself named and written are ever removed. Whatever is to
+    outlive the block must be stored with `materialize` inside it.
+    """
+
+    def __init__(self) -> None:
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._tables.values())
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. The shuffle files behind the table are freed once it is written."""
+        spark = rows.sparkSession
+        path = output_folder(spark)
+        before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            self._tables[path] = write_table(rows, path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        return self._tables[path]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `table` returned. Any other DataFrame is left alone."""
+        for path, stored in list(self._tables.items()):
+            if any(stored is table for table in tables):
+                file_system, location = locate(stored.sparkSession, path)
+                file_system.delete(location, True)
+                del self._tables[path]
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="tallyhouse-")
