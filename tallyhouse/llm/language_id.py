@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 Zstandard can point back into a dictionary of raw text as if that came before the input. A text
-therefore comes out smallest with the dictionary that is written in its own language.
+therefore comes out smallest with the dictionary that is written in its own language. Case and
+punctuation are left out on both sides.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import numbers, slices
 from tallyhouse.llm.corpus import texts_of
+from tallyhouse.llm.plain_text import bare_words
 from tallyhouse.session import ship_code_with_tasks
 
 UNDETERMINED = "und"
@@ -22,11 +24,13 @@ MAX_LANGUAGES = 256
 
 # A long text would soon refer to itself instead of the dictionary, so it is encoded in segments.
 _SEGMENT_BYTES = 4096
+# Zstandard stores a block as it is unless it saves a few bytes, which would make short texts tie.
+_FILLER = b" " * 32
 _PREDICTIONS = "doc_id bigint, lang_pred string, score double, margin double, rejected boolean"
 
 
 def fit_dictionaries(
-    labelled: DataFrame, sample_rows: int = 400, excerpt_chars: int = 320
+    labelled: DataFrame, sample_rows: int = 400, excerpt_chars: int = 160
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each `lang`, the most frequent language first.
 
@@ -51,8 +55,9 @@ def fit_dictionaries(
     )
     excerpts = {language: [] for language in languages}
     for row in sorted(sample.collect(), key=lambda row: row.place):
-        excerpts[row.lang].append(row.excerpt.lower())
-    return {language: " ".join(texts).encode() for language, texts in excerpts.items() if texts}
+        excerpts[row.lang].append(row.excerpt)
+    joined = {language: " ".join(texts) for language, texts in excerpts.items() if texts}
+    return dict(zip(joined, _encodable(pa.array(joined.values(), pa.string())), strict=True))
 
 
 def identify_languages(
@@ -77,7 +82,7 @@ def identify_languages(
             best = np.full(len(rows), len(encoders))
             score, margin = np.zeros((2, len(rows)))
             if known.any():
-                texts = pc.utf8_lower(rows["text"].filter(known)).cast(pa.binary()).to_pylist()
+                texts = _encodable(rows["text"].filter(known))
                 sizes = np.array([[_size(encoder, text) for text in texts] for encoder in encoders])
                 ranked = np.sort(sizes, axis=0)
                 best[known] = sizes.argmin(axis=0)
@@ -97,9 +102,13 @@ def identify_languages(
     return texts_of(docs).mapInArrow(predict, _PREDICTIONS).withColumn("language", language)
 
 
+def _encodable(texts: pa.Array) -> list[bytes]:
+    return bare_words(texts).cast(pa.binary()).to_pylist()
+
+
 def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        3, source_size=_SEGMENT_BYTES, dict_size=len(content), min_match=5, write_content_size=0
+        5, source_size=_SEGMENT_BYTES, dict_size=len(content), min_match=4, write_content_size=0
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -107,5 +116,5 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _size(encoder: zstandard.ZstdCompressor, text: bytes) -> int:
-    starts = range(0, len(text), _SEGMENT_BYTES)
-    return sum(len(encoder.compress(text[start : start + _SEGMENT_BYTES])) for start in starts)
+    segments = (text[at : at + _SEGMENT_BYTES] for at in range(0, len(text), _SEGMENT_BYTES))
+    return sum(len(encoder.compress(_FILLER + segment + b" ")) for segment in segments)

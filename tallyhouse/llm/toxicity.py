@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_column, flat_bytes, numbers, row_numbers, run_starts, slices
+from tallyhouse.llm.arrays import numbers, row_numbers, run_starts, slices
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.hashing import shingle_sets
+from tallyhouse.llm.plain_text import bare_words
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import ship_code_with_tasks
 from tallyhouse.storage.workspace import Scratch
@@ -112,11 +113,8 @@ def _lowest_shingles(texts: pa.Array) -> pa.Array:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, each with a space after it, and the texts as their numbers, with offsets."""
-    data, bounds = flat_bytes(pc.utf8_lower(texts.fill_null("")))
-    in_word = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
-    spaced = binary_column(np.where(in_word, data, ord(" ")), bounds).view(pa.string())
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
+    """The distinct words, each with a space after it; and the texts as word numbers and offsets."""
+    lists = pc.ascii_split_whitespace(bare_words(texts))
     words = lists.values.dictionary_encode()
     bare = pc.utf8_trim(words.dictionary, _QUOTES_AND_DASHES)
     return pc.binary_join_element_wise(bare, "", " "), numbers(words.indices), numbers(lists.offsets)
