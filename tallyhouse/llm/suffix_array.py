@@ -14,6 +14,7 @@ from tallyhouse.llm.hashing import octets
 _EMPTY = -1
 _WIDEST_WAVE = 1 << 15
 _NARROWEST_WAVE = 24
+_USUAL_SUBSTRING = 5
 _COMPARED_OCTETS = 1 << 18
 
 
@@ -126,12 +127,13 @@ def _induce_singly(slots: memoryview, heads: memoryview, preceding: memoryview,
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Rank the substrings from each leftmost-smaller position to the next, given their `order`."""
     starts, lengths = leftmost[order], np.diff(leftmost, append=len(text) - 1)[order] + 1
-    fresh = run_starts(lengths) | run_starts(text[starts])
-    alike = np.flatnonzero(~fresh)
-    if len(alike):
-        places = ranges(starts[alike], lengths[alike])
-        differs = text[places] != text[places + np.repeat(starts[alike - 1] - starts[alike], lengths[alike])]
-        fresh[alike[np.searchsorted(np.cumsum(lengths[alike]), np.flatnonzero(differs), "right")]] = True
+    fresh = run_starts(lengths)
+    for step in range(_USUAL_SUBSTRING):
+        fresh |= run_starts(text.take(starts + step, mode="clip")) & (lengths > step)
+    alike = np.flatnonzero(~fresh & (lengths > _USUAL_SUBSTRING))
+    rests = lengths[alike] - _USUAL_SUBSTRING
+    one, other = (text[ranges(starts[at] + _USUAL_SUBSTRING, rests)] for at in (alike, alike - 1))
+    fresh[alike[np.searchsorted(np.cumsum(rests), np.flatnonzero(one != other), "right")]] = True
     names = np.empty(len(order), np.int32)
     names[order] = np.cumsum(fresh) - 1
     return names

@@ -115,7 +115,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataF
             if 2 * total > last_total:
                 shard_bytes *= 2
             dealt = _deal(routed, loads, shard_bytes // 2, max(1, math.ceil(total / shard_bytes)))
-            judge = partial(_judge_shard, min_bytes)
+            judge = partial(_judge_shard, min_bytes, shard_bytes)
             verdicts = scratch.table(apply_to_groups(dealt, ["shard"], judge, _VERDICTS))
             scratch.release(routed, loads)
             found.append(verdicts.where("data IS NULL").drop("data"))
@@ -223,12 +223,21 @@ def _deal(routed: DataFrame, loads: DataFrame, part_bytes: int, n_shards: int) -
         "doc_id",
         "start",
         "data",
+        "origin",
         F.col("parts").isNotNull().alias("is_split"),
         F.pmod(F.xxhash64("origin", part), F.lit(n_shards)).alias("shard"),
     )
 
 
-def _judge_shard(min_bytes: int, _: tuple, pieces: pa.Table) -> pa.Table:
+def _judge_shard(min_bytes: int, sort_bytes: int, _: tuple, pieces: pa.Table) -> pa.Table:
+    """Origins share no window, so a shard that chance has made large is sorted a few at a time."""
+    pieces = pieces.sort_by("origin")
+    starts = flat_bytes(pieces["data"])[1][:-1]
+    turns = np.maximum.accumulate(starts * run_starts(numbers(pieces["origin"]))) // sort_bytes
+    return pa.concat_tables(_judge(pieces.filter(turns == n), min_bytes) for n in np.unique(turns))
+
+
+def _judge(pieces: pa.Table, min_bytes: int) -> pa.Table:
     """The repeats, without `data`, and with it the first windows of origins that were split."""
     pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = flat_bytes(pieces["data"])
