@@ -115,7 +115,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
             yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids})
 
     encoded = texts_of(docs).mapInArrow(encode, "doc_id bigint, token_ids binary")
-    return encoded.select("doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"), "token_ids")
+    return encoded.selectExpr("doc_id", "length(token_ids) div 4 AS n_tokens", "token_ids")
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -68,7 +68,7 @@ def embedding_classes(
         linked = scratch.table(classes.where("n_links > 0").drop("id", "copies"))
         component = F.coalesce("component_id", "vec_id")
         return materialize(
-            lookup_join(rows.select("vec_id", "fingerprint"), linked, ["fingerprint"], "left", "vec_id").select(
+            lookup_join(rows, linked, ["fingerprint"], "left", "vec_id").select(
                 "vec_id",
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
@@ -115,7 +115,7 @@ def _entries(originals: DataFrame, hashing: LatticeHash) -> DataFrame:
 
 
 def _scaled(vectors: ArrowColumn) -> np.ndarray:
-    """Vectors of one length as a matrix, each scaled by a power of two so that nothing overflows."""
+    """Vectors of one length as a matrix, each scaled by a power of two against overflow."""
     matrix = flat_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 

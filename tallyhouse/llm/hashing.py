@@ -38,7 +38,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def word_hashes(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and offsets of each text's words: what ASCII white space separates, with A-Z lowered."""
+    """Hashes and offsets of each text's words, split at ASCII white space, with A-Z lowered."""
     lowered = pc.ascii_lower(texts.cast(pa.string()).fill_null(""))
     data, bounds = flat_bytes(pc.binary_join_element_wise(lowered, "", " "))
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

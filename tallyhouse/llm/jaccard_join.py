@@ -21,7 +21,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import flat_lists, list_column, numbers, row_numbers, row_sums, run_starts, slices
+from tallyhouse.llm.arrays import (
+    flat_lists,
+    list_column,
+    numbers,
+    row_numbers,
+    row_sums,
+    run_starts,
+    slices,
+)
 from tallyhouse.llm.corpus import one_row_per_id, texts_of, with_notes
 from tallyhouse.llm.hashing import shingle_sets
 from tallyhouse.llm.links import link_classes
@@ -39,7 +47,10 @@ _SHARD_SHINGLES = 1_000_000
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, task_shingles: int = TASK_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    task_shingles: int = TASK_SHINGLES,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
@@ -64,7 +75,8 @@ def jaccard_classes(
         sizes = scratch.table(sketches.drop("elements"))
         scratch.release(sketches)
         chosen = originals.select(F.col("id").alias("doc_id"), "copies")
-        sets = scratch.table(_sets(lookup_join(texts, chosen, ["doc_id"], "inner", "doc_id"), shingle_words))
+        chosen_texts = lookup_join(texts, chosen, ["doc_id"], "inner", "doc_id")
+        sets = scratch.table(_sets(chosen_texts, shingle_words))
         anchored = scratch.table(_with_anchors(sets, min_percent))
         scratch.release(sets)
         members = anchored.select("*", F.posexplode("anchors").alias("place", "region"))
@@ -72,7 +84,8 @@ def jaccard_classes(
         findings = scratch.table(join_regions(members, min_percent, task_shingles, scratch))
         classes = scratch.table(link_classes(originals, findings).drop("id", "copies"))
         key = F.when(F.col("doc_id").isNotNull(), F.col("fingerprint"))
-        joined = lookup_join(sizes.withColumn("fingerprint", key), classes, ["fingerprint"], "left", "doc_id")
+        keyed = sizes.withColumn("fingerprint", key)
+        joined = lookup_join(keyed, classes, ["fingerprint"], "left", "doc_id")
         return materialize(
             joined.select(
                 "doc_id",
@@ -83,8 +96,10 @@ def jaccard_classes(
         )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """All columns of the first document of each of the `jaccard_classes`, and of rows without an id."""
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
+    """The first document of each of the `jaccard_classes` and the rows without an id, whole."""
     docs = one_row_per_id(docs, "doc_id", "text")
     later = jaccard_classes(docs, shingle_words, min_percent).where("component_id != doc_id")
     return with_notes(docs, later.select("doc_id"), "left_anti").select("row.*")
@@ -100,15 +115,17 @@ def _sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
             shingles, offsets = shingle_sets(rows["text"], width)
             each_set = map(shingles.__getitem__, map(slice, offsets[:-1], offsets[1:]))
             kept = np.flatnonzero(shingles <= highest)
+            elements = list_column(shingles[kept], np.searchsorted(kept, offsets))
             yield (
                 rows.drop_columns("text")
                 .append_column("n_shingles", pa.array(np.diff(offsets)))
                 .append_column("fingerprint", pa.array(map(xxhash.xxh3_128_digest, each_set)))
-                .append_column("elements", list_column(shingles[kept], np.searchsorted(kept, offsets)))
+                .append_column("elements", elements)
             )
 
     carried = "".join(f"{name} {kind}, " for name, kind in texts.drop("text").dtypes)
-    return texts.mapInArrow(shingle, f"{carried}n_shingles bigint, fingerprint binary, elements array<bigint>")
+    added = "n_shingles bigint, fingerprint binary, elements array<bigint>"
+    return texts.mapInArrow(shingle, carried + added)
 
 
 def _tally_shingles(sets: pa.Table) -> np.ndarray:
@@ -135,7 +152,7 @@ def _screen(sketches: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _with_anchors(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The sets whose rarest shingles are shared, with those shingles' first holders as `anchors`."""
+    """The sets whose rarest shingles are shared, with their first holders as `anchors`."""
 
     def anchor(shard: pa.Table, totals: np.ndarray) -> pa.Table:
         shingles, offsets = flat_lists(shard["elements"])

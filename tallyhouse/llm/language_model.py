@@ -83,7 +83,8 @@ def score_documents(
         F.coalesce(held_out, F.lit(True)).alias("held_out"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    shards = Shards(rows, ["doc_id", "text"], F.octet_length("text").cast("bigint") + 32, _SHARD_BYTES)
+    load = F.octet_length("text").cast("bigint") + 32
+    shards = Shards(rows, ["doc_id", "text"], load, _SHARD_BYTES)
     with Scratch() as scratch:
         totals = scratch.table(shards.totals(_count_tokens, min_count=1))
         vocabulary = _vocabulary(totals, n_symbols - 1)
@@ -155,7 +156,8 @@ def _train_round(model: LogBilinear, vocabulary: Vocabulary, texts: DataFrame) -
             columns = [np.arange(len(weights)), np.full(len(weights), n_tokens), *weights.T]
             yield pa.record_batch(columns, ["row", "n", *axes])
 
-    learned = texts.mapInArrow(learn, "row bigint, n bigint, " + ", ".join(f"{a} float" for a in axes))
+    components = ", ".join(f"{axis} float" for axis in axes)
+    learned = texts.mapInArrow(learn, f"row bigint, n bigint, {components}")
     means = [F.sum(F.col(axis).cast("double") * F.col("n")) / F.sum("n") for axis in axes]
     for row, *values in learned.groupBy("row").agg(*means).collect():
         model.weights[row] = values

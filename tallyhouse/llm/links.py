@@ -65,7 +65,7 @@ class Findings:
 
 
 def link_classes(originals: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add `component_id` and `n_links` to rows that each stand for `copies` equal items under `id`."""
+    """Add `component_id` and `n_links` to rows whose `id` stands for `copies` equal items."""
     roots = connected_components(findings, "id", "connected_to").withColumnRenamed("node", "id")
     found = (
         findings.select("id", "n_links")

@@ -29,7 +29,7 @@ class LogBilinear:
         self.context = context
         self._side = side = math.isqrt(len(counts) - 1) + 1
         self._symbols, self._classes, self._map = side**2, 2 * side**2, 2 * side**2 + side
-        grid = np.pad(counts.astype(np.float64), (0, side**2 - len(counts))).reshape(side, side) + 1e-20
+        grid = np.pad(counts, (0, side**2 - len(counts))).reshape(side, side) + 1e-20
         self._class_prior = grid.sum(axis=1) / grid.sum()
         self._symbol_prior = grid / grid.sum(axis=1, keepdims=True)
         shape = self._map + context * dimensions, dimensions
@@ -37,7 +37,7 @@ class LogBilinear:
         self.weights[self._symbols : self._map] = 0
 
     def trained(self, examples: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, int]:
-        """The weights after one AdaGrad pass over (contexts, targets), and the number of targets."""
+        """The weights after an AdaGrad pass over (contexts, targets), and the targets' number."""
         weights, squares, n_targets = self.weights.copy(), np.full_like(self.weights, 0.1), 0
         quantiles = (np.arange(_NOISE_POOL) + 0.5) / _NOISE_POOL
         priors = (*self._symbol_prior, self._class_prior)
@@ -45,7 +45,8 @@ class LogBilinear:
         pools += self._symbols + self._side * np.arange(self._side + 1)[:, None]
         for contexts, targets in examples:
             random = np.random.default_rng(int(targets.sum()))
-            n_steps = max(len(targets) // _TOKENS_AT_ONCE, min(_FEWEST_STEPS, len(targets)) * (not n_targets), 1)
+            fewest = 1 if n_targets else min(_FEWEST_STEPS, len(targets))
+            n_steps = max(len(targets) // _TOKENS_AT_ONCE, fewest)
             for batch in np.array_split(random.permutation(len(targets)), n_steps):
                 outputs = self._with_noise(targets[batch], pools.ravel(), random)
                 gradient = self._gradient(weights, contexts[batch], outputs)
@@ -81,14 +82,18 @@ class LogBilinear:
         predictions[:, -1] = 1
         return inputs, predictions
 
-    def _with_noise(self, targets: np.ndarray, pools: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _with_noise(
+        self, targets: np.ndarray, pools: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
         """Rows of `weights`: each target's class and symbol, then noise classes and symbols."""
         classes = targets // self._side
         draws = random.integers(_NOISE_POOL, size=(2, _NOISE_SAMPLES, len(targets)))
         noise = pools[draws[0] + _NOISE_POOL * self._side], pools[draws[1] + _NOISE_POOL * classes]
         return np.vstack((self._classes + classes, self._symbols + targets, *noise))
 
-    def _gradient(self, weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    def _gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray
+    ) -> np.ndarray:
         """Of the log-likelihood of telling the two true outputs from the noise."""
         inputs, predictions = self._predict(weights, contexts)
         vectors = weights.take(outputs, axis=0)

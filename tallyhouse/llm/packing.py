@@ -85,7 +85,8 @@ def pack(
     def pack_shard(shard: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.drop_columns("shard").sort_by(order)
         sources, clusters = (_codes(rows[name]) for name in ("source", "cluster_id"))
-        bins, offsets = _best_fit(rows["n_tokens"].to_pylist(), sources, clusters, capacity, per_source)
+        lengths = rows["n_tokens"].to_pylist()
+        bins, offsets = _best_fit(lengths, sources, clusters, capacity, per_source)
         rows = rows.add_column(0, "bin_offset", pa.array(offsets, pa.int64()))
         return rows.add_column(0, "bin_id", pa.array(np.array(bins) * n_shards + shard[0].as_py()))
 

@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table in a data folder, with the settings used in production."""
+"""Each operator applied to its whole table in a data folder, with production settings."""
 
 import os
 
@@ -46,7 +46,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document, linking those that share 85% of their 4-word shingles."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"), shingle_words=4, min_percent=85)
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_classes(docs, shingle_words=4, min_percent=85)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

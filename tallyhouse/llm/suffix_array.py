@@ -40,7 +40,8 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     compared[1:] = (np.diff(previous) != 1) | (data[:-1] != data.take(previous[:-1], mode="clip"))
     starts = np.flatnonzero(compared)
     ends = starts + _common_lengths(data, starts, previous[starts])
-    return np.repeat(ends.astype(np.int32), np.diff(starts, append=size)) - np.arange(size, dtype=np.int32)
+    ends = np.repeat(ends.astype(np.int32), np.diff(starts, append=size))
+    return ends - np.arange(size, dtype=np.int32)
 
 
 def _sort_suffixes(text: np.ndarray, alphabet: int) -> np.ndarray:
@@ -108,7 +109,8 @@ class _Scan:
             keys.sort()
             keys = keys[keys.searchsorted(0) :]
             symbols, places = keys >> 32, counting[: len(keys)]
-            targets = heads.take(symbols) + places - np.maximum.accumulate(places * run_starts(symbols))
+            in_bucket = places - np.maximum.accumulate(places * run_starts(symbols))
+            targets = heads.take(symbols) + in_bucket
             slots[targets] = wave.take(keys & 0xFFFFFFFF) - 1
             heads[symbols] = targets + 1
         return np.delete(slots, seed_slots)

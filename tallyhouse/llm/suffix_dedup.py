@@ -110,7 +110,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataF
     with Scratch() as scratch:
         while True:
             routed = scratch.table(_route(pieces, min_bytes, anchor_bytes))
-            loads = scratch.table(routed.groupBy("origin").agg(F.sum(F.length("data")).alias("load")))
+            loads = scratch.table(routed.groupBy("origin").agg(F.expr("sum(length(data)) AS load")))
             total, largest = (size or 0 for size in loads.agg(F.sum("load"), F.max("load")).first())
             if 2 * total > last_total:
                 shard_bytes *= 2
@@ -160,7 +160,7 @@ def _route(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
 
 
 def _anchors(pieces: pa.ChunkedArray, min_bytes: int, anchor_bytes: int) -> np.ndarray:
-    """For each run of windows with one anchor: its piece, first and last window, and anchor's hash."""
+    """For each run of windows with one anchor: piece, first and last window, anchor's hash."""
     all_data, offsets = flat_bytes(pieces)
     runs = [np.zeros((4, 0), np.int64)]
     for part in slices(pieces):
@@ -173,7 +173,8 @@ def _anchors(pieces: pa.ChunkedArray, min_bytes: int, anchor_bytes: int) -> np.n
         first, last = edges[inside], edges[inside + 1] - 1
         keys = hash_spans(data, anchor[first], np.full(len(first), anchor_bytes)).view(np.int64)
         piece = np.searchsorted(bounds, first, "right") - 1 + part.start
-        runs.append(np.stack((piece, first + offsets[part.start], last + offsets[part.start], keys)))
+        shift = offsets[part.start]
+        runs.append(np.stack((piece, first + shift, last + shift, keys)))
     return np.concatenate(runs, axis=1)
 
 
@@ -203,7 +204,7 @@ def _cut_out(pieces: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table
     data, offsets = flat_bytes(pieces["data"])
     piece = np.searchsorted(offsets, starts, "right") - 1
     shift = numbers(pieces["start"])[piece] - offsets[piece]
-    stretches = [data[start:end].data for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    stretches = [data[start:end].data for start, end in zip(starts, ends, strict=True)]
     return pa.table(
         {
             "doc_id": numbers(pieces["doc_id"])[piece],
@@ -246,7 +247,8 @@ def _judge(pieces: pa.Table, min_bytes: int) -> pa.Table:
     is_window = np.ones(len(data), bool)
     is_window[_piece_tails(offsets, min_bytes)] = False
     is_first = np.zeros(len(data), bool)
-    is_first[np.minimum.reduceat(np.where(is_window[order], order, len(data) - 1), new_string)] = True
+    places = np.where(is_window[order], order, len(data) - 1)
+    is_first[np.minimum.reduceat(places, new_string)] = True
 
     def covered(windows: np.ndarray) -> pa.Table:
         edges = np.flatnonzero(np.diff(windows & is_window, prepend=False))

@@ -23,7 +23,9 @@ RECORD = np.dtype([("key", "<i8"), ("holder", "<i8"), ("count", "<i8")])
 _PARCELS = "sender bigint, receiver bigint, records binary"
 
 
-def tally(keys: np.ndarray, holders: np.ndarray | int = 0, counts: np.ndarray | int = 1) -> np.ndarray:
+def tally(
+    keys: np.ndarray, holders: np.ndarray | int = 0, counts: np.ndarray | int = 1
+) -> np.ndarray:
     """One `RECORD` per distinct key, in key order."""
     order = np.argsort(keys)
     return _add_up(keys, holders, counts, order, np.flatnonzero(run_starts(keys[order])))
@@ -46,7 +48,7 @@ class Shards:
         self.rows = rows.withColumn("shard", F.pmod(F.xxhash64(*deal_by), F.lit(self.count)))
 
     def totals(self, count: Callable[[pa.Table], np.ndarray], min_count: int) -> DataFrame:
-        """Add up the `tally` that `count` makes of each shard; totals under `min_count` are left out."""
+        """The totals, from `min_count` up, of the `tally` that `count` makes of each shard."""
         n_buckets = self.count
 
         def ask(shard: tuple, rows: pa.Table) -> pa.Table:
@@ -58,7 +60,8 @@ class Shards:
             keys = records["key"].copy()
             order = np.argsort(keys)
             fresh = run_starts(keys[order])
-            totals = _add_up(keys, records["holder"], records["count"], order, np.flatnonzero(fresh))
+            firsts = np.flatnonzero(fresh)
+            totals = _add_up(keys, records["holder"], records["count"], order, firsts)
             total_of = np.cumsum(fresh) - 1
             due = (totals["count"] >= min_count)[total_of]
             return _parcels(bucket[0].as_py(), senders[order[due]], totals.take(total_of[due]))

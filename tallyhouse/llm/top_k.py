@@ -29,7 +29,7 @@ def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     those of a length of 2^31 or more once scaled, whose scores might not fit 64 bits. Rows that
     repeat an id are one, the greatest vector.
     """
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    rows = embeddings.selectExpr("CAST(vec_id AS bigint)", "CAST(embedding AS array<double>)")
     squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x * scale) ** 2)
     return (
         one_row_per_id(rows.where("vec_id IS NOT NULL"), "vec_id", "embedding")
@@ -45,7 +45,7 @@ def top_k(
     shard_vectors: int = 16_384,
     block_queries: int = 8_192,
 ) -> DataFrame:
-    """Each query's `k` highest scores, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's `k` best matches, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both inputs are as `quantize` returns them. A query never finds the vector of its own id, and
     ties go to the smaller id. The shorter of two vectors counts as filled up with zeros.
@@ -89,7 +89,8 @@ def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
     queries, points = _matrix(block["vector"]), _matrix(shard["vector"])
     width = min(queries.shape[1], points.shape[1])
     query_ids = numbers(block["query_id"])
-    kth_scores, kth_ids = numbers(block["score"].fill_null(NO_SCORE)), numbers(block["vec_id"].fill_null(0))
+    kth_scores = numbers(block["score"].fill_null(NO_SCORE))
+    kth_ids = numbers(block["vec_id"].fill_null(0))
     search = Search(queries[:, :width], query_ids, k, kth_scores, kth_ids)
     search.walk(Ball(points[:, :width], numbers(shard["vec_id"])))
     new = (search.scores != kth_scores[:, None]) | (search.ids != kth_ids[:, None])

@@ -38,7 +38,7 @@ _QUOTES_AND_DASHES = "«»‹›‘’‚“”„¡¿…–—"
 class ToxicityModel:
     """`log_ratios` holds ln P(toxic model) - ln P(ordinary model) for each bigram of symbols.
 
-    `margins` and `scores` are the corners of the rising curve from a text's mean ratio to its score.
+    `margins` and `scores` are the corners of the rising curve from a text's margin to its score.
     """
 
     markers: pa.Array
@@ -117,7 +117,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lists = pc.ascii_split_whitespace(bare_words(texts))
     words = lists.values.dictionary_encode()
     bare = pc.utf8_trim(words.dictionary, _QUOTES_AND_DASHES)
-    return pc.binary_join_element_wise(bare, "", " "), numbers(words.indices), numbers(lists.offsets)
+    ended = pc.binary_join_element_wise(bare, "", " ")
+    return ended, numbers(words.indices), numbers(lists.offsets)
 
 
 def _bigrams(texts: pa.Array, markers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +165,8 @@ def _select_markers(examples: DataFrame, max_markers: int) -> pa.Array:
             words.withColumn("marker", F.explode(F.array_distinct(beginnings)))
             .groupBy("marker")
             .agg(*sums)
-            .where((toxic / n_toxic >= _MIN_LIFT * ordinary / n_ordinary) & (evidence >= _MIN_EVIDENCE))
+            .where(toxic / n_toxic >= _MIN_LIFT * ordinary / n_ordinary)
+            .where(evidence >= _MIN_EVIDENCE)
             .orderBy(evidence.desc(), "marker")
         )
         return pa.array([row.marker for row in chosen.take(max_markers)], pa.string())
@@ -187,14 +189,14 @@ def _count_bigrams(examples: DataFrame, markers: pa.Array) -> np.ndarray:
 
 
 def _discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """Probabilities by row: the counts less the discount, and what that frees shared by `backoff`."""
+    """Probabilities by row: counts less the discount, and what that frees shared by `backoff`."""
     totals = counts.sum(axis=1, keepdims=True)
     freed = np.where(totals > 0, _DISCOUNT * np.count_nonzero(counts, axis=1, keepdims=True), 1)
     return (np.maximum(counts - _DISCOUNT, 0) + freed * backoff) / np.maximum(totals, 1)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit the curve by isotonic regression. Margins are bounded, and so are their rounded values."""
+    """Fit the curve by isotonic regression. Margins are bounded, so rounded ones are few."""
     bins = (
         examples.select(F.round(_of_text(model.margin), 3).alias("margin"), "toxic")
         .groupBy("margin")

@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ArrowColumn, flat_lists, list_column, numbers, row_numbers, run_starts
+from tallyhouse.llm.arrays import (
+    ArrowColumn,
+    flat_lists,
+    list_column,
+    numbers,
+    row_numbers,
+    run_starts,
+)
 from tallyhouse.llm.links import FINDINGS, Findings, grid_shape, tiled
 from tallyhouse.llm.tallies import apply_to_groups
 from tallyhouse.operators.skew import lookup_join
@@ -38,7 +45,9 @@ _ROUNDING = 1e-9
 _MEMBER_COLUMNS = ["region", "id", "copies", "elements", "met_in", "load", "asks", "answers"]
 
 
-def join_regions(members: DataFrame, min_percent: int, task_load: int, scratch: Scratch) -> DataFrame:
+def join_regions(
+    members: DataFrame, min_percent: int, task_load: int, scratch: Scratch
+) -> DataFrame:
     """`links.FINDINGS` of all pairs within a region that are at least `min_percent` similar.
 
     A member has a `region`, an `id`, its number of `copies`, its distinct `elements` and `met_in`,
@@ -61,12 +70,14 @@ def join_regions(members: DataFrame, min_percent: int, task_load: int, scratch:
             findings.append(cores)
             leaves.append(_with_shape(rest, scratch.table(_shapes(rest, task_load))))
     tiles = tiled(reduce(DataFrame.unionByName, leaves))
-    compared = apply_to_groups(tiles, ["region", "tile"], partial(_join_tile, min_percent), FINDINGS)
+    join_tile = partial(_join_tile, min_percent)
+    compared = apply_to_groups(tiles, ["region", "tile"], join_tile, FINDINGS)
     return reduce(DataFrame.unionByName, findings, compared)
 
 
 def _shapes(members: DataFrame, task_load: int) -> DataFrame:
-    sized = members.groupBy("region").agg(F.count("*").alias("n"), *grid_shape(F.col("load"), task_load))
+    shape = grid_shape(F.col("load"), task_load)
+    sized = members.groupBy("region").agg(F.count("*").alias("n"), *shape)
     return sized.where("n > 1").drop("n")
 
 
@@ -82,7 +93,8 @@ def _with_distances(members: DataFrame, radius: float) -> DataFrame:
         members.where("asks")
         .withColumn("place", F.row_number().over(by_chance))
         .where(F.col("place") <= _PIVOTS)
-        .select("region", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "place", "elements")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("region", "part", "place", "elements")
     )
 
     def measure(part: pa.Table, sample: pa.Table) -> pa.Table:
