@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's `documents`, storing each result for the next stage to read."""
+    """Apply `STAGES` to the folder's `documents`, storing each result for the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     with Scratch() as scratch:
         for _, stage in STAGES[:-1]:
