@@ -12,13 +12,7 @@ from tallyhouse.functions.money import TOTAL, total_of
 from tallyhouse.functions.reuse import reused
 from tallyhouse.operators.matching import with_payments
 from tallyhouse.sources.feeds import LEDGER, Feed, bound_columns, platform_rank, standard_cells
-from tallyhouse.sources.tables import (
-    present_feeds,
-    read_feeds,
-    read_ledger,
-    read_lines,
-    read_orders,
-)
+from tallyhouse.sources.tables import TableFolder, read_ledger, read_lines, read_orders
 from tallyhouse.storage.workspace import save_output
 
 EXAMINED_AMOUNTS = (
@@ -34,7 +28,8 @@ def bad_amount_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write `bad_amounts`: every amount cell that loading silently reads as 0, with the reason."""
-    tables = read_feeds(spark, data_dir, [*present_feeds(spark, data_dir), LEDGER])
+    folder = TableFolder(spark, data_dir)
+    tables = folder.read([*folder.platforms(), folder.ledger()])
     cells = [_unreadable_cells(table, feed) for feed, table in tables.items()]
     return save_output(reduce(DataFrame.union, cells), output_dir, "bad_amounts")
 

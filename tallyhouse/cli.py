@@ -11,21 +11,19 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.operators.alerts import DINGTALK, FEISHU
-from tallyhouse.operators.matching import reconcile
-from tallyhouse.operators.orders import to_orders
 from tallyhouse.operators.summary import narratives
 from tallyhouse.plans import publishing
 from tallyhouse.plans.csv_folder import import_exports
 from tallyhouse.plans.history import published_history
 from tallyhouse.rules import DEFAULT_THRESHOLD, Rules
 from tallyhouse.session import session_builder
-from tallyhouse.sources.csv_exports import read_export_ledger, read_export_lines
-from tallyhouse.sources.tables import read_ledger, read_lines
+from tallyhouse.sources.csv_exports import ExportFolder
+from tallyhouse.sources.tables import TableFolder
 from tallyhouse.storage.runs import Run
 
 WEBHOOK_VARIABLE = "TALLYHOUSE_WEBHOOK_URL"
 
-_READERS = {"csv": (read_export_lines, read_export_ledger), "parquet": (read_lines, read_ledger)}
+_FOLDERS = {"csv": ExportFolder, "parquet": TableFolder}
 _SETTING_TYPES = {
     bool: lambda text: text.lower() == "true",
     int: int,
@@ -53,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="reconcile a folder; publish report, narrative and alert")
     run.add_argument("input_dir")
     run.add_argument("output_dir")
-    run.add_argument("--format", choices=_READERS, default="csv")
+    run.add_argument("--format", choices=_FOLDERS, default="csv")
     run.add_argument("--threshold", default=DEFAULT_THRESHOLD)
     run.add_argument("--strict-ids", action="store_true", help="absent order ids never match")
     run.add_argument("--run-id", help="YYYYMMDD_HHMMSS; that of a stopped run completes it")
@@ -85,11 +83,14 @@ def _run(arguments: argparse.Namespace) -> None:
     rules = Rules(arguments.threshold, null_ids_match=not arguments.strict_ids)
     webhook = publishing.Webhook(os.environ.get(WEBHOOK_VARIABLE), arguments.channel)
     spark = session_builder().getOrCreate()
-    lines, ledger = (read(spark, arguments.input_dir) for read in _READERS[arguments.format])
-    results = reconcile(to_orders(lines), ledger, rules)
-    run = Run.start(spark, arguments.output_dir, arguments.run_id, rules.threshold)
-    publishing.publish_run(run, results, webhook, with_report=True)
-
+    folder = _FOLDERS[arguments.format](spark, arguments.input_dir)
+    run = Run.start(spark, arguments.output_dir, arguments.run_id, rules)
+    publishing.publish_run(run, folder, webhook, with_report=True)
+
+    for load in run.read(publishing.LOADS).collect():
+        counts = {"rows": load.row_count, "orders": load.order_count}
+        said = "".join(f", {count} {unit}" for unit, count in counts.items() if count is not None)
+        print(f"{load.source}: {load.status}{said}")
     summary = run.read(publishing.SUMMARY)
     alert = run.read(publishing.DELIVERIES if webhook.url else publishing.ALERTS).first()
     print(narratives(summary).first().narrative, end="\n\n")

@@ -37,7 +37,10 @@ def unquote(cell: Column) -> Column:
     """The value of a cell. Text after the closing quote is kept as it stands."""
     inside = F.replace(F.regexp_extract(cell, _QUOTED_START, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(cell, _QUOTED_START, "")
-    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
+    between = F.substring(cell, 2, F.length(cell) - 2)
+    is_simple = cell.endswith('"') & (cell != '"') & ~between.contains('"')
+    quoted = F.when(is_simple, between).otherwise(F.concat(inside, after))
+    return F.when(cell.startswith('"'), quoted).otherwise(cell)
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -22,11 +22,12 @@ REQUESTS_PER_TASK = 16
 # The reply fields in which each chat service reports success as 0, and the statuses recorded.
 SUCCESS_FIELDS = {FEISHU: ("StatusCode", "code"), DINGTALK: ("errcode",)}
 DELIVERED = "ok"
-REJECTED = {FEISHU: "飞书返回错误: {reply}", DINGTALK: "钉钉返回错误: {reply}"}
+REJECTED = "refused by {channel}: {reply}"
 FAILURES = {
-    HTTPError: "HTTP错误: {error.code} {error.reason}",
-    URLError: "网络错误: {error.reason}",
-    Exception: "发送失败: {error}",
+    HTTPError: "the webhook answered {error.code} {error.reason}",
+    URLError: "no connection: {error.reason}",
+    json.JSONDecodeError: "the reply is not JSON",
+    Exception: "not delivered: {error}",
 }
 
 # Takes an address, a JSON body and a timeout in seconds; returns the text of the reply.
@@ -72,30 +73,36 @@ def deliver(
     sent = (
         events.where(waiting)
         .repartition(events.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("delivery_status", post("channel", "webhook_url", "payload_json"))
+        .withColumn("delivery_status", post("channel", "webhook_url", "message"))
     )
     return sent.unionByName(events.where(~waiting)).drop("webhook_url")
 
 
-def send(channel: str, url: str, body: str, transport: Transport, timeout: float) -> str:
-    """Post one alert and describe how it went."""
+def send(channel: str, url: str, message: str, transport: Transport, timeout: float) -> str:
+    """Post one alert in its channel's own format and describe how it went."""
+    if channel == DINGTALK:
+        body = {"msgtype": "text", "text": {"content": message}}
+    else:
+        body = {"msg_type": "text", "content": {"text": message}}
     try:
-        reply = _within(timeout, lambda: transport(url, body, timeout))
-        codes = map(json.loads(reply).get, SUCCESS_FIELDS[channel])
+        reply = _within(timeout, lambda: transport(url, json.dumps(body), timeout))
+        answer = json.loads(reply)
     except Exception as error:
         template = next(text for kind, text in FAILURES.items() if isinstance(error, kind))
         return template.format(error=error)
-    return DELIVERED if 0 in codes else REJECTED[channel].format(reply=reply)
+    if isinstance(answer, dict) and 0 in map(answer.get, SUCCESS_FIELDS[channel]):
+        return DELIVERED
+    return REJECTED.format(channel=channel, reply=reply)
 
 
 def _poster(transport: Transport, timeout: float) -> Callable[..., Column]:
     ship_code_with_tasks()
 
     @F.pandas_udf("string")
-    def post(channels: pd.Series, urls: pd.Series, bodies: pd.Series) -> pd.Series:
+    def post(channels: pd.Series, urls: pd.Series, messages: pd.Series) -> pd.Series:
         with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
             outcomes = pool.map(
-                lambda *alert: send(*alert, transport, timeout), channels, urls, bodies
+                lambda *alert: send(*alert, transport, timeout), channels, urls, messages
             )
             return pd.Series(list(outcomes), dtype=object)
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 from tallyhouse.functions.classes import HIGHLIGHTS, PENDING, by_class, is_anomaly
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.wording import ORPHAN_ADVICE
+from tallyhouse.sources.feeds import platform_rank
 
 ANOMALY_COLUMNS = (
     "platform", "order_row", "settlement_row", "order_id", "total", "settled_amount",
@@ -75,12 +76,17 @@ ORPHANS = Sheet(
 )
 
 
+def source_order() -> list[Column]:
+    """Results as their lines and ledger rows were exported, platform by platform."""
+    return [platform_rank(), F.col("order_row"), F.col("settlement_row")]
+
+
 def anomalies(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The results whose difference exceeds their threshold, largest first within each scope."""
     return (
         results.where(is_anomaly())
         .select(*scope, *ANOMALY_COLUMNS)
-        .orderBy(*scope, F.abs("difference").desc(), "order_id", "platform", "settlement_row")
+        .orderBy(*scope, F.abs("difference").desc(), *source_order())
     )
 
 

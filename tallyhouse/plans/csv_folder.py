@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total_of
-from tallyhouse.operators.matching import reconcile
-from tallyhouse.operators.orders import to_orders
 from tallyhouse.plans.publishing import NO_WEBHOOK, Webhook, publish_run
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, Rules
-from tallyhouse.sources.csv_exports import (
-    ledger_export,
-    platform_exports,
-    read_export_ledger,
-    read_export_lines,
-)
+from tallyhouse.sources.csv_exports import ExportFolder
 from tallyhouse.sources.feeds import LEDGER, PLATFORMS
 from tallyhouse.sources.tables import table_path
 from tallyhouse.storage.runs import Run
@@ -32,16 +25,14 @@ def reconcile_exports(
     platforms: Sequence[str] = PLATFORMS,
 ) -> DataFrame:
     """Reconcile and publish a folder of CSV exports; returns the results, orphans included."""
-    orders = to_orders(read_export_lines(spark, export_dir, platforms))
-    results = reconcile(orders, read_export_ledger(spark, export_dir), Rules(threshold))
-    run = Run.start(spark, output_dir, run_id, threshold)
-    return publish_run(run, results, webhook, with_report)
+    run = Run.start(spark, output_dir, run_id, Rules(threshold))
+    return publish_run(run, ExportFolder(spark, export_dir), webhook, with_report, platforms)
 
 
 def import_exports(spark: SparkSession, export_dir: str, data_dir: str) -> None:
     """Store a folder's exports, cells unchanged, as the tables that all other jobs read."""
-    tables = {**platform_exports(spark, export_dir), LEDGER: ledger_export(spark, export_dir)}
-    for feed, rows in tables.items():
+    folder = ExportFolder(spark, export_dir)
+    for feed, rows in folder.read([*folder.platforms(), folder.ledger()]).items():
         rows.write.parquet(table_path(data_dir, feed.table))
 
 

@@ -1,5 +1,7 @@
 """The history of past runs, from shops' report folders and from this library's output folders."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from tallyhouse.functions.cells import read_day
 from tallyhouse.functions.dates import SECONDS_PER_DAY
 from tallyhouse.operators.ordered import rank_descending
 from tallyhouse.operators.summary import CLASS_COUNTS
-from tallyhouse.plans.publishing import NARRATIVE, SUMMARY
+from tallyhouse.plans.publishing import LOADS, NARRATIVE, STOPS, SUMMARY
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.runs import read_published
+from tallyhouse.storage.runs import finished_runs, read_published
 
 # What stands before and after the run stamp in the names of a report folder's files.
 WORKBOOK_NAME = ("对账结果_", ".xlsx")
@@ -31,6 +33,27 @@ def history_narrative_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_narratives(read_table(spark, data_dir, "report_files"))
 
 
+def load_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What each run of an output folder recorded about each source, and how the run ended.
+
+    `run_status` is 'done' or 'stopped'. A run that stopped and was completed later is done.
+    """
+    records = []
+    if done := [run.run_id for run in finished_runs(spark, output_dir, LOADS)]:
+        orphans = read_published(spark, output_dir, SUMMARY).select("run_id", "orphan_count")
+        records.append(read_published(spark, output_dir, LOADS).join(orphans, "run_id"))
+    if not done or finished_runs(spark, output_dir, STOPS):
+        stops = read_published(spark, output_dir, STOPS).where(~F.col("run_id").isin(done))
+        records.append(stops.withColumn("orphan_count", F.lit(None).cast("bigint")))
+    run_orders = F.sum("order_count").over(Window.partitionBy("run_id"))
+    return reduce(DataFrame.unionByName, records).select(
+        "run_id", "source", "status", "row_count", "order_count",
+        F.expr("if(stop_reason IS NULL, 'done', 'stopped') AS run_status"),
+        F.coalesce(run_orders, F.lit(0)).alias("run_order_count"),
+        "orphan_count", "stop_reason",
+    )
+
+
 def list_runs(report_files: DataFrame) -> DataFrame:
     """One row per workbook, with the narrative that bears the very same stamp or else ''."""
     workbooks = _named(report_files, WORKBOOK_NAME).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.orders import to_orders, with_order_amounts
-from tallyhouse.sources.feeds import LEDGER, PLATFORMS
+from tallyhouse.sources.feeds import LEDGER, ORDER_CURRENCY, PLATFORMS
 from tallyhouse.sources.tables import read_ledger, read_lines
 from tallyhouse.storage.workspace import save_output
 
@@ -35,7 +35,7 @@ def load_orders(
     """Write `orders`: one row per platform and order id, taken from the order's first line."""
     orders = to_orders(read_lines(spark, data_dir, platforms)).select(
         "platform", "order_row", "order_id", "shop_id", "order_day", "total", "platform_fee",
-        "currency",
+        F.lit(ORDER_CURRENCY).alias("currency"),
     )
     return save_output(orders, output_dir, "orders")
 

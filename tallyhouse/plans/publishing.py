@@ -4,6 +4,7 @@ The parts therefore agree with each other even if the input changes before a sto
 up again, and the large join is never repeated.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -14,10 +15,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.operators import report
 from tallyhouse.operators.alerts import FEISHU, Transport, alert_events, deliver, post_json
-from tallyhouse.operators.matching import classified_rows, orphan_rows
+from tallyhouse.operators.load_record import load_record
+from tallyhouse.operators.matching import classified_rows, orphan_rows, reconcile
+from tallyhouse.operators.orders import to_orders
 from tallyhouse.operators.summary import footers, narratives, summarize
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_exports import CSV_DIALECT
+from tallyhouse.sources.feeds import (
+    LEDGER,
+    PLATFORMS,
+    FeedError,
+    FeedFolder,
+    standard_ledger,
+    standard_lines,
+)
 from tallyhouse.storage.files import join_path, write_text
 from tallyhouse.storage.runs import Run
 
@@ -29,6 +40,8 @@ NARRATIVE = "narrative"
 ALERTS = "alerts"
 DELIVERIES = "deliveries"
 REPORT = "report"
+LOADS = "loads"
+STOPS = "stops"
 
 CLASSIFIED_COLUMNS = (
     "platform", "order_row", "settlement_row", "order_id", "total", "platform_fee",
@@ -51,15 +64,37 @@ NO_WEBHOOK = Webhook()
 
 
 def publish_run(
-    run: Run, results: DataFrame, webhook: Webhook = NO_WEBHOOK, with_report: bool = False
+    run: Run,
+    folder: FeedFolder,
+    webhook: Webhook = NO_WEBHOOK,
+    with_report: bool = False,
+    platforms: Sequence[str] = PLATFORMS,
 ) -> DataFrame:
-    """Publish whatever the run still lacks, release it all and return its stored results."""
-    parts = [RESULTS, ANOMALIES, ORPHANS, SUMMARY, NARRATIVE, ALERTS]
+    """Reconcile a folder, publish what the run still lacks and return its stored results.
+
+    The part `loads` records what was loaded and what was skipped. A run whose input is refused
+    publishes nothing but `stops`, the same record with the reason.
+    """
+    parts = [RESULTS, LOADS, ANOMALIES, ORPHANS, SUMMARY, NARRATIVE, ALERTS]
     parts += [DELIVERIES] if webhook.url else []
     parts += [REPORT] if with_report else []
-    stored = save_results(run, results)
     if run.has_released(*parts):
-        return stored
+        return run.read(RESULTS)
+    tables = {}
+    try:
+        tables |= folder.read(folder.platforms(platforms))
+        orders = to_orders(standard_lines(tables))
+        tables |= folder.read([folder.ledger()])
+        results = reconcile(orders, standard_ledger(tables[LEDGER]), run.rules)
+    except FeedError as refusal:
+        run.save(STOPS, load_record(folder, tables, str(refusal)))
+        run.release(STOPS)
+        raise
+    stored, _ = side_by_side(
+        run.spark,
+        lambda: save_results(run, results),
+        lambda: run.save(LOADS, load_record(folder, tables)),
+    )
 
     def publish_from_summary() -> None:
         summary = save_summary(run, stored)
@@ -84,14 +119,15 @@ def save_results(run: Run, results: DataFrame) -> DataFrame:
 
 
 def save_summary(run: Run, results: DataFrame) -> DataFrame:
-    threshold = F.lit(run.threshold).cast(AMOUNT)
+    threshold = F.lit(run.rules.threshold).cast(AMOUNT)
     return run.save(SUMMARY, summarize(results).withColumn("threshold", threshold))
 
 
 def save_report(run: Run, results: DataFrame, summary: DataFrame) -> None:
     """Write the report: per part a folder with its `title.txt` and its labelled `rows` as CSV.
 
-    The details come with `footer.txt`, and a part without rows holds `notice.txt` instead.
+    The details are in source order and come with `footer.txt`. A part without rows holds
+    `notice.txt` instead.
     """
     run.save_with(REPORT, partial(_write_report, results, summary))
 
@@ -108,10 +144,12 @@ def _write_report(results: DataFrame, summary: DataFrame, folder: str) -> None:
             report.labelled(rows, sheet, *extras).write.csv(path("rows"), **CSV_DIALECT)
 
     write_text(spark, join_path(folder, report.DETAILS.folder, "footer.txt"), texts.footer)
-    anomalies, orphans = report.anomalies(results), report.with_advice(orphan_rows(results))
+    details = classified_rows(results).orderBy(*report.source_order())
+    anomalies = report.anomalies(results)
+    orphans = report.with_advice(orphan_rows(results)).orderBy("settlement_row")
     side_by_side(
         spark,
-        partial(write, report.DETAILS, None, classified_rows(results), report.highlight()),
+        partial(write, report.DETAILS, None, details, report.highlight()),
         partial(write, report.ANOMALIES, texts.anomaly_notice, anomalies, report.all_red()),
         partial(write, report.ORPHANS, texts.orphan_notice, orphans),
     )

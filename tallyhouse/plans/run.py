@@ -13,7 +13,7 @@ from tallyhouse.operators.summary import CLASS_COUNTS, summarize
 from tallyhouse.plans import publishing
 from tallyhouse.plans.publishing import NO_WEBHOOK, Webhook
 from tallyhouse.rules import DEFAULT_RULES, DEFAULT_THRESHOLD, Money, Rules
-from tallyhouse.sources.tables import read_books, read_ledger, read_lines
+from tallyhouse.sources.tables import TableFolder, read_books, read_ledger, read_lines
 from tallyhouse.storage.runs import Run
 
 RESULT_KEY = ("platform", "order_row", "settlement_row")
@@ -40,14 +40,13 @@ def reconcile_run(
     webhook: Webhook = NO_WEBHOOK,
     with_report: bool = False,
 ) -> DataFrame:
-    """Reconcile and publish results, anomalies, orphans, summary, narrative and alert.
+    """Reconcile and publish results, anomalies, orphans, summary, narrative, alert and loads.
 
     Returns the classified rows: one per order and ledger row of equal id, and one per unpaid
     order. Pass the `run_id` of a stopped run to complete it.
     """
-    results = read_results(spark, data_dir, Rules(threshold))
-    run = Run.start(spark, output_dir, run_id, threshold)
-    stored = publishing.publish_run(run, results, webhook, with_report)
+    run = Run.start(spark, output_dir, run_id, Rules(threshold))
+    stored = publishing.publish_run(run, TableFolder(spark, data_dir), webhook, with_report)
     return classified_rows(stored).select(*publishing.CLASSIFIED_COLUMNS)
 
 
@@ -63,7 +62,7 @@ def publish_report(
     With the `run_id` of an earlier run, the report is made from that run's stored results.
     """
     results = read_results(spark, data_dir, Rules(threshold))
-    run = Run.start(spark, output_dir, run_id, threshold)
+    run = Run.start(spark, output_dir, run_id, Rules(threshold))
     stored = publishing.save_results(run, results)
     publishing.save_report(run, stored, publishing.save_summary(run, stored))
     run.release(publishing.REPORT)

@@ -11,7 +11,6 @@ from tallyhouse.operators.matching import orphan_rows, reconcile
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.summary import CLASS_COUNTS, footers, most_urgent, narratives, summarize
 from tallyhouse.plans.publishing import RESULT_COLUMNS
-from tallyhouse.rules import DEFAULT_THRESHOLD
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_books, read_table
 from tallyhouse.storage.runs import Run
@@ -23,7 +22,7 @@ SHOP_ANOMALIES = "shop_anomalies"
 SHOP_ORPHANS = "shop_orphans"
 SHOP_SUMMARIES = "shop_summaries"
 SHOP_NARRATIVES = "shop_narratives"
-SHOP_NARRATIVE_FILES = "shop_narrative_files"
+SHOP_CONCLUSIONS = "shop_conclusions"
 SHOP_ALERTS = "shop_alerts"
 SHOP_DELIVERIES = "shop_deliveries"
 
@@ -49,7 +48,7 @@ def reconcile_shops(
     most of their pages and the number of files does not grow with the number of shops.
     """
     results = read_shop_results(spark, data_dir).select(*SHOP, *RESULT_COLUMNS)
-    run = Run.start(spark, output_dir, run_id, DEFAULT_THRESHOLD)
+    run = Run.start(spark, output_dir, run_id)
     stored = run.save(SHOP_RESULTS, results.sortWithinPartitions(*SHOP))
     summaries, _, _ = side_by_side(
         spark,
@@ -81,26 +80,19 @@ def report_footers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_narratives(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_id: str | None = None,
-    file_per_shop: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Publish each shop's plain-language report as UTF-8 text, keyed by run id and shop.
+    """Publish each shop's plain-language report as a UTF-8 text file under its run id and shop.
 
-    The texts are JSON lines, one per shop. `file_per_shop` also gives each its own text file in a
-    folder `shop_id=<number>`, which suits thousands of shops but not millions.
+    The part `shop_conclusions` holds all the texts once more as a table, with their conclusions.
     """
     texts = narratives(summarize_shops(read_shop_results(spark, data_dir)), SHOP)
-    run = Run.start(spark, output_dir, run_id, DEFAULT_THRESHOLD)
-    run.save_with(SHOP_NARRATIVES, texts.write.json)
-    stored = spark.read.json(run.path(SHOP_NARRATIVES), texts.schema)
-    if file_per_shop:
-        files = stored.select("shop_id", "narrative").write.partitionBy(*SHOP)
-        run.save_with(SHOP_NARRATIVE_FILES, files.text)
-        run.release(SHOP_NARRATIVE_FILES)
-    run.release(SHOP_NARRATIVES)
+    run = Run.start(spark, output_dir, run_id)
+    stored = run.save(SHOP_CONCLUSIONS, texts)
+    # Creating a file costs far more than its few bytes, so every core takes part.
+    by_shop = stored.repartition(spark.sparkContext.defaultParallelism, *SHOP).drop("conclusion")
+    run.save_with(SHOP_NARRATIVES, by_shop.write.partitionBy(*SHOP).text)
+    run.release(SHOP_CONCLUSIONS, SHOP_NARRATIVES)
     return stored
 
 
@@ -109,7 +101,7 @@ def shop_alerts(
 ) -> DataFrame:
     """Publish one routed alert event per shop, normal runs included. Sends nothing."""
     events = _shop_events(spark, data_dir)
-    run = Run.start(spark, output_dir, run_id, DEFAULT_THRESHOLD)
+    run = Run.start(spark, output_dir, run_id)
     stored = run.save(SHOP_ALERTS, events)
     run.release(SHOP_ALERTS)
     return stored
@@ -121,15 +113,17 @@ def deliver_shop_alerts(
     output_dir: str | None = None,
     run_id: str | None = None,
     transport: Transport = post_json,
+    addresses: DataFrame | None = None,
 ) -> DataFrame:
     """Post each shop's alert to its webhook and publish how that went.
 
     An unreachable or unwilling webhook never fails the run, and repeating a finished `run_id`
-    posts nothing again.
+    posts nothing again. `addresses` gives each shop's `webhook_url`, if not the table `shops`.
     """
     events = _shop_events(spark, data_dir)
-    addresses = read_table(spark, data_dir, "shops").select("shop_id", "webhook_url")
-    run = Run.start(spark, output_dir, run_id, DEFAULT_THRESHOLD)
+    addresses = read_table(spark, data_dir, "shops") if addresses is None else addresses
+    addresses = addresses.select("shop_id", "webhook_url")
+    run = Run.start(spark, output_dir, run_id)
     addressed = run.save(SHOP_ALERTS, events).join(addresses, "shop_id", "left")
     outcomes = deliver(addressed, transport).select(
         "shop_id",

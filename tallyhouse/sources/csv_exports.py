@@ -1,34 +1,37 @@
 """Reading a folder of CSV exports, one or more per feed.
 
-An export is a file, or a folder of part files with the same header, whose name fits the feed's
-`export_pattern`. A large file is read by many tasks unless a cell holds a line break; deliver such
-an export in parts.
+An export is a file, or a folder of part files, whose name fits the feed's `export_pattern`. Every
+file is bound by its own header. One with an unclosed quote, or with a record of more cells than its
+header, is refused by name, because any way of reading it would misplace money.
 """
 
-import posixpath
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import reduce
+from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import ends_inside_quotes
+from tallyhouse.functions import csv_text
 from tallyhouse.operators.skew import MAX_BROADCAST_BYTES
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.csv_records import read_records
 from tallyhouse.sources.feeds import (
     LEDGER,
     PLATFORMS,
     Feed,
     FeedError,
+    FeedFolder,
     bound_columns,
-    platform_feeds,
     standard_ledger,
     standard_lines,
 )
-from tallyhouse.storage.files import join_path, list_names, size_in_bytes
+from tallyhouse.storage.files import join_path, list_names
 
-# Doubled quotes, nothing trimmed. Serves reading and writing alike.
+# What Spark's CSV writer needs to write the dialect that is read here.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -37,114 +40,87 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-LARGE_FILE_BYTES = 64 * 1024 * 1024
-
 _ROW_NUMBERS = 2**63 - 1
-_ROWS_PER_TASK = 2**33
+
+
+@dataclass(frozen=True)
+class ExportFolder(FeedFolder):
+    """A folder of CSV exports."""
+
+    kind = "export"
+
+    def name_of(self, feed: Feed) -> str:
+        return feed.export_pattern
+
+    def paths(self, feed: Feed) -> list[str]:
+        names = list_names(self.spark, self.path)
+        return [join_path(self.path, n) for n in names if fnmatchcase(n, feed.export_pattern)]
+
+    def read(self, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+        reads = [partial(read_exports, self.spark, self.paths(feed), feed) for feed in feeds]
+        return dict(zip(feeds, side_by_side(self.spark, *reads), strict=True))
 
 
 def read_export_lines(
     spark: SparkSession, export_dir: str, platforms: Sequence[str] = PLATFORMS
 ) -> DataFrame:
     """The standard order lines of a folder."""
-    return standard_lines(platform_exports(spark, export_dir, platforms))
+    folder = ExportFolder(spark, export_dir)
+    return standard_lines(folder.read(folder.platforms(platforms)))
 
 
 def read_export_ledger(spark: SparkSession, export_dir: str) -> DataFrame:
     """The standard ledger rows of a folder."""
-    return standard_ledger(ledger_export(spark, export_dir))
-
-
-def platform_exports(
-    spark: SparkSession, export_dir: str, platforms: Sequence[str] = PLATFORMS
-) -> dict[Feed, DataFrame]:
-    """Each platform's exports as a table. One without any is skipped, but one must have some."""
-    found = {feed: _export_paths(spark, export_dir, feed) for feed in platform_feeds(platforms)}
-    if not any(found.values()):
-        patterns = ", ".join(feed.export_pattern for feed in found)
-        raise FeedError(f"no platform export in {export_dir}; looked for {patterns}")
-    return {feed: read_exports(spark, paths, feed) for feed, paths in found.items() if paths}
-
-
-def ledger_export(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The ledger's exports as a table."""
-    paths = _export_paths(spark, export_dir, LEDGER)
-    if not paths:
-        raise FeedError(f"no ledger export in {export_dir}; looked for {LEDGER.export_pattern}")
-    return read_exports(spark, paths, LEDGER)
+    folder = ExportFolder(spark, export_dir)
+    return standard_ledger(folder.read([folder.ledger()])[LEDGER])
 
 
 def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
-    """A feed's exports in the layout of its Parquet table, every cell as text.
-
-    `row_no` rises through the exports, their files and the files' records. It is taken at the
-    scan, because the first shuffle would lose that order. Exports name no shop, so it is shop 0.
-    """
-    tables, numbers_per_export = [], _ROW_NUMBERS // len(paths)
-    for place, path in enumerate(paths):
-        export = _open_export(spark, path)
-        records = _bind_headers(export, feed)
-        starts = _file_starts(export, place * numbers_per_export, numbers_per_export)
-        tables.append(
-            records.join(starts, "_file_name")
-            .withColumn("row_no", F.col("_start") + F.col("_position"))
-            .drop("_file_name", "_position", "_start")
-        )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
+    """A feed's exports in the layout of its Parquet table, every cell as text; empty ones are null.
 
-def _export_paths(spark: SparkSession, export_dir: str, feed: Feed) -> list[str]:
-    names = [n for n in list_names(spark, export_dir) if fnmatchcase(n, feed.export_pattern)]
-    return [join_path(export_dir, name) for name in names]
-
-
-def _open_export(spark: SparkSession, path: str) -> DataFrame:
-    """Spark binds all parts by the header of one, so have it fail on a part with another header.
-
-    It cannot check a header in which it had to rename a repeated or empty name.
+    `row_no` rises through the files, in the order of their paths, and through their records.
+    Exports name no shop, so it is shop 0. One row per file is collected, as for any file listing.
     """
-    options = {**CSV_DIALECT, "multiLine": not _is_worth_splitting(spark, path)}
-    export = spark.read.csv(path, **options)
-    if any(name.endswith(str(position)) for position, name in enumerate(export.columns)):
-        return export
-    return spark.read.csv(path, export.schema, enforceSchema=False, **options)
-
-
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the export has a large file, and every line is a whole record."""
-    if size_in_bytes(spark, path) <= LARGE_FILE_BYTES:
-        return False
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return lines.where(ends_inside_quotes(F.col("value"))).isEmpty()
-
-
-def _bind_headers(export: DataFrame, feed: Feed) -> DataFrame:
-    """Pick the feed's columns by exact header, the leftmost if a header is repeated."""
-    bound = {}
-    for position, name in enumerate(export.columns):
-        for field in feed.fields:
-            # Spark tells repeated headers apart by appending their position.
-            if name in (field.header, f"{field.header}{position}"):
-                bound.setdefault(field.column, F.col(f"`{name}`"))
-    # A task reads fewer records than a block has bytes, so this rises through a split file too.
-    position = F.col("_metadata.file_block_start") + F.pmod(
-        F.monotonically_increasing_id(), _ROWS_PER_TASK
+    records = read_records(spark, paths)
+    headers = records.groupBy("file").agg(
+        F.min("line_no").alias("line_no"),
+        F.transform(F.min_by("cells", "line_no"), csv_text.unquote).alias("names"),
+        F.max(F.size("cells")).alias("widest"),
     )
-    return export.select(
-        F.col("_metadata.file_name").alias("_file_name"),
-        position.alias("_position"),
-        F.lit(0).cast("bigint").alias("shop_id"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-        *[bound[column].alias(column) for column in bound_columns(feed, bound).values()],
+    headers = sorted(headers.collect(), key=lambda header: unquote(header.file).split("/"))
+    places = [_places(header, feed) for header in headers]
+    columns = bound_columns(feed, set().union(*places)).values()
+    layouts = pa.table(
+        {
+            "file": [header.file for header in headers],
+            "header_line": [header.line_no for header in headers],
+            "first_row": [n * (_ROW_NUMBERS // len(headers)) for n in range(len(headers))],
+            **{column: [place.get(column) for place in places] for column in columns},
+        }
+    )
+    files = spark.createDataFrame(layouts)
+    files = F.broadcast(files) if layouts.nbytes <= MAX_BROADCAST_BYTES else files
+    cells = {column: F.get("cells", F.col(column).cast("int")) for column in columns}
+    return (
+        records.join(files, "file")
+        .where("line_no > header_line")
+        .withColumns({column: csv_text.unquote(cell) for column, cell in cells.items()})
+        .select(
+            (F.col("first_row") + F.col("line_no")).alias("row_no"),
+            F.lit(0).cast("bigint").alias("shop_id"),
+            F.col("modified_at").alias("loaded_at"),
+            *[F.nullif(column, F.lit("")).alias(column) for column in columns],
+        )
     )
 
 
-def _file_starts(export: DataFrame, first_number: int, numbers: int) -> DataFrame:
-    """Share a range of row numbers out among the export's files, in the order of their names."""
-    names = sorted(posixpath.basename(file) for file in export.inputFiles())
-    starts = [first_number + place * (numbers // len(names)) for place in range(len(names))]
-    table = pa.table({"_file_name": names, "_start": starts})
-    files = export.sparkSession.createDataFrame(table)
-    return F.broadcast(files) if table.nbytes <= MAX_BROADCAST_BYTES else files
+def _places(header: Row, feed: Feed) -> dict[str, int]:
+    """Where a file has the feed's columns: by exact header, the leftmost if one is repeated."""
+    if header.widest > len(header.names):
+        raise FeedError(f"{unquote(header.file)} has a record with more cells than its header")
+    present = [field for field in feed.fields if field.header in header.names]
+    try:
+        bound_columns(feed, [field.column for field in present])
+    except FeedError as error:
+        raise FeedError(f"{error} in {unquote(header.file)}") from None
+    return {field.column: header.names.index(field.header) for field in present}

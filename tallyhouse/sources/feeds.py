@@ -3,12 +3,14 @@
 Supporting another sales platform takes one more `Feed` in `PLATFORM_FEEDS`.
 """
 
+import logging
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import read_day, read_field
@@ -30,6 +32,8 @@ ORIGIN_COLUMNS = ("row_no", "shop_id", "loaded_at")
 
 ORDER_CURRENCY = "USD"
 
+_log = logging.getLogger(__name__)
+
 
 class FeedError(ValueError):
     """The input cannot be reconciled: a feed or a required column is unknown or absent."""
@@ -51,6 +55,10 @@ class Feed:
     fields: tuple[Field, ...]
     required: tuple[str, ...] = REQUIRED_LINE_FIELDS
 
+    def lacking(self, columns: Collection[str]) -> list[Field]:
+        """The required fields that have no column."""
+        return [f for f in self.fields if f.name in self.required and f.column not in columns]
+
 
 # Each feed's columns, in the order of its export.
 SHOPIFY = Feed(
@@ -135,6 +143,47 @@ def platform_feeds(platforms: Sequence[str]) -> list[Feed]:
     return [feed for feed in PLATFORM_FEEDS if feed.name in platforms]
 
 
+@dataclass(frozen=True)
+class FeedFolder(ABC):
+    """Where a run finds its feeds."""
+
+    spark: SparkSession
+    path: str
+    kind: ClassVar[str]
+
+    @abstractmethod
+    def name_of(self, feed: Feed) -> str:
+        """The name under which the feed is looked for."""
+
+    @abstractmethod
+    def paths(self, feed: Feed) -> list[str]:
+        """The files or folders that hold the feed; none if it is absent."""
+
+    @abstractmethod
+    def read(self, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+        """Feeds that are present, with `ORIGIN_COLUMNS` and their cells as text."""
+
+    def platforms(self, names: Sequence[str] = PLATFORMS) -> list[Feed]:
+        """The platforms present. An absent one is skipped with a warning, but one must be there."""
+        present = []
+        for feed in (wanted := platform_feeds(names)):
+            if self.paths(feed):
+                present.append(feed)
+            else:
+                _log.warning("skipping %s: no %s in %s", feed.name, self.name_of(feed), self.path)
+        if not present:
+            looked_for = ", ".join(map(self.name_of, wanted))
+            raise FeedError(f"no platform {self.kind} in {self.path}; looked for {looked_for}")
+        return present
+
+    def ledger(self) -> Feed:
+        """The ledger, which must be there."""
+        if not self.paths(LEDGER):
+            name = self.name_of(LEDGER)
+            raise FeedError(f"no ledger {self.kind} in {self.path}; looked for {name}")
+        return LEDGER
+
+
 def platforms_with(field: str) -> list[str]:
     """The platforms whose export has the standard field."""
     return [feed.name for feed in PLATFORM_FEEDS if any(f.name == field for f in feed.fields)]
@@ -147,8 +196,7 @@ def platform_rank() -> Column:
 
 def bound_columns(feed: Feed, columns: Collection[str]) -> dict[str, str]:
     """The column of each standard field present. Refuses a feed that lacks a required one."""
-    lacking = [f for f in feed.fields if f.name in feed.required and f.column not in columns]
-    if lacking:
+    if lacking := feed.lacking(columns):
         names = ", ".join(f"{field.header!r} ({field.column})" for field in lacking)
         raise FeedError(f"the {feed.name} feed lacks the required column {names}")
     return {field.name: field.column for field in feed.fields if field.column in columns}

@@ -1,6 +1,7 @@
 """Reading a data folder in which every table is a Parquet file or folder, `<table>.parquet`."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,7 @@ from tallyhouse.sources.feeds import (
     LEDGER,
     PLATFORMS,
     Feed,
-    FeedError,
-    platform_feeds,
+    FeedFolder,
     standard_ledger,
     standard_lines,
 )
@@ -27,29 +27,30 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
-    """The feeds' tables as they are. Their files are listed side by side."""
-    if LEDGER in feeds and not exists(spark, table_path(data_dir, LEDGER.table)):
-        raise FeedError(f"no ledger in {data_dir}; looked for the table {LEDGER.table}")
-    tables = side_by_side(spark, *[partial(read_table, spark, data_dir, f.table) for f in feeds])
-    return dict(zip(feeds, tables, strict=True))
+@dataclass(frozen=True)
+class TableFolder(FeedFolder):
+    """A folder of Parquet tables."""
 
+    kind = "table"
 
-def present_feeds(
-    spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS
-) -> list[Feed]:
-    """The platforms that have a table. An absent one is skipped, but one must be there."""
-    feeds = [f for f in platform_feeds(platforms) if exists(spark, table_path(data_dir, f.table))]
-    if not feeds:
-        raise FeedError(f"no platform feed in {data_dir}; looked for {', '.join(platforms)}")
-    return feeds
+    def name_of(self, feed: Feed) -> str:
+        return f"{feed.table}.parquet"
+
+    def paths(self, feed: Feed) -> list[str]:
+        path = table_path(self.path, feed.table)
+        return [path] if exists(self.spark, path) else []
+
+    def read(self, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+        reads = [partial(read_table, self.spark, self.path, feed.table) for feed in feeds]
+        return dict(zip(feeds, side_by_side(self.spark, *reads), strict=True))
 
 
 def read_lines(
     spark: SparkSession, data_dir: str, platforms: Sequence[str] = PLATFORMS
 ) -> DataFrame:
     """The standard order lines of all platforms present."""
-    return standard_lines(read_feeds(spark, data_dir, present_feeds(spark, data_dir, platforms)))
+    folder = TableFolder(spark, data_dir)
+    return standard_lines(folder.read(folder.platforms(platforms)))
 
 
 def read_orders(spark: SparkSession, data_dir: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -59,13 +60,15 @@ def read_orders(spark: SparkSession, data_dir: str, scope: Sequence[str] = ()) -
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard ledger rows."""
-    return standard_ledger(read_feeds(spark, data_dir, [LEDGER])[LEDGER])
+    folder = TableFolder(spark, data_dir)
+    return standard_ledger(folder.read([folder.ledger()])[LEDGER])
 
 
 def read_books(
     spark: SparkSession, data_dir: str, scope: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a reconciliation: `read_orders` and `read_ledger`."""
-    tables = read_feeds(spark, data_dir, [*present_feeds(spark, data_dir), LEDGER])
+    folder = TableFolder(spark, data_dir)
+    tables = folder.read([*folder.platforms(), folder.ledger()])
     ledger = standard_ledger(tables.pop(LEDGER))
     return to_orders(standard_lines(tables), scope), ledger

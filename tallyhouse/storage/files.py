@@ -38,6 +38,21 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def claim_folder(spark: SparkSession, folder: str) -> bool:
+    """Create a folder. Of several jobs that try at once, exactly one is told that it succeeded.
+
+    Each renames a hidden folder that holds its own token. Only the first rename creates the target.
+    """
+    file_system, target = locate(spark, folder)
+    if file_system.exists(target):
+        return False
+    token = f"_claim-{uuid4().hex}"
+    attempt = join_path(posixpath.dirname(folder), f"_attempt-{uuid4().hex}")
+    make_folder(spark, join_path(attempt, token))
+    file_system.rename(locate(spark, attempt)[1], target)
+    return exists(spark, join_path(folder, token))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text to a new UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -1,7 +1,7 @@
 """An output folder that holds many runs, each under its run id.
 
     <output>/<part>/run_id=20260701_020000/    one folder per published part
-    <output>/_runs/20260701_020000/            the run's threshold and the parts it has released
+    <output>/_runs/20260701_020000/            the run's rules and the parts it has released
 
 Every part lands whole and once. Starting a run again under its id therefore writes only what is
 still lacking, and never touches another run. A job releases its parts together, as its last step,
@@ -9,15 +9,14 @@ and readers see released parts only.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import UTC, datetime, timedelta
-from decimal import Decimal
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.rules import Money, as_money
+from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.storage import files
 from tallyhouse.storage.workspace import output_folder
 
@@ -25,7 +24,6 @@ RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 
 _REGISTER = "_runs"
 _RELEASED = "released="
-_THRESHOLD = "threshold="
 
 
 @dataclass(frozen=True)
@@ -35,20 +33,27 @@ class Run:
     spark: SparkSession
     output_dir: str
     run_id: str
-    threshold: Decimal
+    rules: Rules
 
     @classmethod
     def start(
-        cls, spark: SparkSession, output_dir: str | None, run_id: str | None, threshold: Money
+        cls,
+        spark: SparkSession,
+        output_dir: str | None,
+        run_id: str | None,
+        rules: Rules = DEFAULT_RULES,
     ) -> Self:
-        """Begin a run, or take up an earlier attempt at `run_id` with the same threshold."""
+        """Begin a run, or take up an earlier attempt at `run_id` that had the very same rules."""
         output_dir = output_folder(spark, output_dir)
-        run_id = _checked(run_id) if run_id else _unused_id(spark, output_dir)
-        run = cls(spark, output_dir, run_id, as_money(threshold))
-        for earlier in _recorded(spark, output_dir, run_id, _THRESHOLD):
-            if Decimal(earlier) != run.threshold:
-                raise ValueError(f"run {run_id} was started with threshold {earlier}")
-        files.make_folder(spark, run._record(f"{_THRESHOLD}{run.threshold:.4f}"))
+        run_id = _checked(run_id) if run_id else _claim_id(spark, output_dir)
+        run = cls(spark, output_dir, run_id, rules)
+        earlier = _recorded_rules(spark, output_dir, run_id)
+        for name, value in earlier.items():
+            if getattr(Rules(**earlier), name) != getattr(rules, name):
+                raise ValueError(f"run {run_id} was started with {name} {value}")
+        for name, value in asdict(rules).items():
+            if name not in earlier:
+                files.make_folder(spark, run._record(f"{name}={value}"))
         return run
 
     def release(self, *parts: str) -> None:
@@ -80,9 +85,8 @@ class Run:
 def finished_runs(spark: SparkSession, output_dir: str, part: str) -> list[Run]:
     """The runs of an output folder that have released this part, oldest first."""
     runs = [
-        Run(spark, str(output_dir), run_id, Decimal(threshold))
+        Run(spark, str(output_dir), run_id, Rules(**_recorded_rules(spark, output_dir, run_id)))
         for run_id in files.list_names(spark, files.join_path(output_dir, _REGISTER))
-        for threshold in _recorded(spark, output_dir, run_id, _THRESHOLD)
     ]
     return [run for run in runs if run.has_released(part)]
 
@@ -106,16 +110,26 @@ def _recorded(spark: SparkSession, output_dir: str, run_id: str, prefix: str) ->
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def _recorded_rules(spark: SparkSession, output_dir: str, run_id: str) -> dict[str, str | bool]:
+    records = dict(name.partition("=")[::2] for name in _recorded(spark, output_dir, run_id, ""))
+    return {
+        rule.name: records[rule.name] == "True" if rule.type is bool else records[rule.name]
+        for rule in fields(Rules)
+        if rule.name in records
+    }
+
+
 def _checked(run_id: str) -> str:
     if datetime.strptime(run_id, RUN_ID_FORMAT).strftime(RUN_ID_FORMAT) != run_id:
         raise ValueError(f"run id {run_id!r} is not of the form YYYYMMDD_HHMMSS")
     return run_id
 
 
-def _unused_id(spark: SparkSession, output_dir: str) -> str:
-    """The current UTC time, moved on where another run began in the same second."""
-    taken = set(files.list_names(spark, files.join_path(output_dir, _REGISTER)))
+def _claim_id(spark: SparkSession, output_dir: str) -> str:
+    """The current UTC time, moved on where another run has claimed that second."""
     moment = datetime.now(UTC)
-    while moment.strftime(RUN_ID_FORMAT) in taken:
+    while True:
+        run_id = moment.strftime(RUN_ID_FORMAT)
+        if files.claim_folder(spark, files.join_path(output_dir, _REGISTER, run_id)):
+            return run_id
         moment += timedelta(seconds=1)
-    return moment.strftime(RUN_ID_FORMAT)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.changes import both_sides
 from tallyhouse.sources.feeds import LEDGER, standard_ledger, standard_lines
-from tallyhouse.sources.tables import present_feeds, read_table, table_path
+from tallyhouse.sources.tables import TableFolder, read_table, table_path
 from tallyhouse.storage.batches import BatchLog
 from tallyhouse.storage.files import join_path
 
@@ -26,7 +26,7 @@ def stream_table(
 
 
 def stream_lines(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    feeds = present_feeds(spark, data_dir)
+    feeds = TableFolder(spark, data_dir).platforms()
     return standard_lines(
         {feed: stream_table(spark, data_dir, feed.table, files_per_batch) for feed in feeds}
     )

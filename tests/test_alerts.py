@@ -40,12 +40,13 @@ def mailbox(tmp_path_factory):
     [
         ("feishu", '{"code": 0}', "ok"),
         ("feishu", '{"StatusCode": 0}', "ok"),
-        ("feishu", '{"errcode": 0}', '飞书返回错误: {"errcode": 0}'),
+        ("feishu", '{"errcode": 0}', 'refused by feishu: {"errcode": 0}'),
         ("dingtalk", '{"errcode": 0}', "ok"),
-        ("dingtalk", '{"errcode": 31}', '钉钉返回错误: {"errcode": 31}'),
-        ("feishu", HTTPError(URL, 503, "Busy", None, None), "HTTP错误: 503 Busy"),
-        ("feishu", URLError("refused"), "网络错误: refused"),
-        ("feishu", "<html>", "发送失败: Expecting value: line 1 column 1 (char 0)"),
+        ("dingtalk", '{"errcode": 31}', 'refused by dingtalk: {"errcode": 31}'),
+        ("feishu", HTTPError(URL, 503, "Busy", None, None), "the webhook answered 503 Busy"),
+        ("feishu", URLError("refused"), "no connection: refused"),
+        ("feishu", "<html>", "the reply is not JSON"),
+        ("feishu", "0", "refused by feishu: 0"),
     ],
 )
 def test_every_outcome_becomes_a_status(channel, outcome, status):
@@ -60,7 +61,7 @@ def test_every_outcome_becomes_a_status(channel, outcome, status):
 def test_a_silent_webhook_is_given_up_on_in_time():
     started = time.monotonic()
     status = alerts.send("feishu", URL, "{}", lambda *request: time.sleep(30), 0.1)
-    assert status == "发送失败: no reply within 0.1 seconds"
+    assert status == "not delivered: no reply within 0.1 seconds"
     assert time.monotonic() - started < 10
 
 
@@ -85,10 +86,12 @@ def test_shop_alerts_are_posted_once_and_failures_are_recorded(spark, odd_dir, t
         outcomes = deliver_shop_alerts(spark, odd_dir, tmp_path, RUN_ID, transport)
     statuses = dict(rows_of(outcomes.select("shop_id", "delivery_status")))
     assert statuses.pop(1) == "ok"
-    assert statuses.pop(2) == '钉钉返回错误: {"code": 0}'
-    assert statuses.pop(3) == "网络错误: no such host"
+    assert statuses.pop(2) == 'refused by dingtalk: {"code": 0}'
+    assert statuses.pop(3) == "no connection: no such host"
     assert set(statuses.values()) == {"未配置Webhook"}
     assert [timeout for _, _, timeout in posts()] == [10] * 3
+    formats = sorted(sorted(body) for _, body, _ in posts())
+    assert formats == [["content", "msg_type"], ["content", "msg_type"], ["msgtype", "text"]]
 
 
 def test_a_normal_run_posts_its_alert_too(spark, books, tmp_path, mailbox):

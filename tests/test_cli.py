@@ -19,6 +19,7 @@ def test_a_folder_of_exports_is_reconciled_and_listed(tallyhouse, tmp_path):
     code, printed = tallyhouse("run", tmp_path, tmp_path / "out", "--threshold", "5")
     assert code == 0
     assert "1笔数据缺失，涉及金额约19.0元" in printed and "matched_count      1" in printed
+    assert "shopify: loaded, 2 rows, 2 orders" in printed and "amazon: skipped" in printed
     assert (tmp_path / "out" / "report").is_dir()
     assert "本次共对账2笔订单" in tallyhouse("history", tmp_path / "out")[1]
 
@@ -32,6 +33,11 @@ def test_imported_exports_can_be_run_with_strict_ids(tallyhouse, tmp_path):
     assert "missing_count      1" in printed and "orphan_count       1" in printed
 
 
+def test_a_run_without_exports_says_so(tallyhouse, tmp_path):
+    code, printed = tallyhouse("run", tmp_path, tmp_path / "out")
+    assert code == 1 and "no platform export" in printed
+
+
 def test_any_job_runs_with_its_settings(spark, tallyhouse, books, tmp_path):
     data_dir, saved = books([line("A", "10")], [payment("B", "1")]), str(tmp_path / "aging")
     assert tallyhouse("job", "missing_aging", data_dir, "as_of=2026-03-20", "--save", saved)[0] == 0
@@ -42,7 +48,6 @@ def test_any_job_runs_with_its_settings(spark, tallyhouse, books, tmp_path):
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
-        (["run", "nowhere", "out"], "no platform export"),
         (["history", "nowhere"], "no finished run"),
         (["job", "reconcile", "nowhere"], "unknown job"),
         (["job", "missing_aging", "nowhere", "age=1"], "takes as_of"),

@@ -1,9 +1,12 @@
+import csv
+import io
+from random import Random
+
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.plans.csv_folder import import_exports, reconcile_exports
-from tallyhouse.sources import csv_exports
 from tallyhouse.sources.csv_exports import read_export_ledger, read_export_lines
+from tallyhouse.sources.csv_records import read_records
 from tallyhouse.sources.feeds import LEDGER, SHOPIFY, TIKTOK, FeedError
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sql_statements import expand
@@ -53,21 +56,49 @@ def test_every_cell_survives_export_and_import(spark, tmp_path):
         assert rows_of(imported.select(*cells)) == [tuple(c or None for c in r) for r in exported]
 
 
-@pytest.mark.parametrize(("sku", "is_split"), [('"a,""b"', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_only_where_that_is_safe(spark, tmp_path, monkeypatch, sku, is_split):
-    records = "".join(f"{number},{sku},5,1\n" for number in range(5_000))
-    (tmp_path / "shopify.csv").write_text("Order,SKU,Total,Transaction Fee\n" + records)
-    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 10_000)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
-    try:
-        lines = read_export_lines(spark, str(tmp_path))
-        rows = sorted(rows_of(lines.select("row_no", "order_id", F.spark_partition_id())))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    row_numbers, order_ids, tasks = zip(*rows)
-    assert list(order_ids) == [str(number) for number in range(5_000)]
-    assert len(set(row_numbers)) == 5_000
-    assert (len(set(tasks)) > 1) == is_split
+@pytest.fixture
+def small_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_a_file_with_line_breaks_in_cells_is_split_among_tasks(spark, tmp_path):
+    random = Random(8)
+    pieces = ["a", ",", '""', "\n", "\r\n", "\n\n", " ", '\n""', ',""']
+    quoted = ['"' + "".join(random.choices(pieces, k=6)) + '"' for _ in range(1_500)]
+    cells = [*quoted, *['5" disk', '"ab"c', "plain"] * 200, '"' + "no quote\n" * 2_000 + '"']
+    random.shuffle(cells)
+    records = [f"{cell},5,1,{n}" + random.choice(["\n", "\r\n"]) for n, cell in enumerate(cells)]
+    export = tmp_path / "shopify.csv"
+    export.write_bytes(("SKU,Total,Transaction Fee,Order\n" + "".join(records)).encode())
+    lines = read_export_lines(spark, str(tmp_path)).select("row_no", "sku", "order_id")
+    expected = [(row[0], row[3]) for row in csv.reader(io.StringIO("".join(records), newline=""))]
+    assert [row[1:] for row in sorted(rows_of(lines))] == expected
+    assert len(read_records(spark, [str(export)]).inputFiles()) > 1
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Order,Total,Transaction Fee\r\nA,1,0\nB,2,0\n", [("A", 1, 0), ("B", 2, 0)]),
+        ("Total,Transaction Fee,Order\n1,0,A\r\n2,0,B\r\n", [("A", 1, 0), ("B", 2, 0)]),
+        ("Order,Total,Transaction Fee\n  \nA,1,0", [("  ", 0, 0), ("A", 1, 0)]),
+        ('\r\nOrder,Total,Transaction Fee\r\n"A\r\nB",1,0\r\n', [("A\r\nB", 1, 0)]),
+    ],
+)
+def test_both_line_endings_end_a_record_and_survive_in_a_cell(spark, tmp_path, text, expected):
+    assert lines_of(spark, tmp_path, shopify=text) == expected
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"), [('"B,1,0', "never closed"), ("B,1,234.50,0", "more cells")]
+)
+def test_a_malformed_export_is_refused_by_name(spark, tmp_path, record, complaint):
+    text = f"Order,Total,Transaction Fee\nA,1,0\n{record}\nC,3,0\n"
+    with pytest.raises(FeedError, match=f"shopify_may.csv .*{complaint}"):
+        lines_of(spark, tmp_path, shopify_may=text)
 
 
 @pytest.mark.parametrize("first_header", ["Order", '"Order"'])
@@ -88,13 +119,13 @@ def test_several_exports_of_a_feed_follow_each_other_with_their_own_headers(spar
     assert lines == [("A", 1, 2), ("B", 4, 3)]
 
 
-def test_a_part_with_another_header_fails_rather_than_being_misread(spark, tmp_path):
-    parts = tmp_path / "shopify.csv"
-    parts.mkdir()
-    (parts / "1").write_text("Order,Total,Transaction Fee\nA,1,2\n")
-    (parts / "2").write_text("Order,Transaction Fee,Total\nB,2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        lines_of(spark, tmp_path)
+def test_parts_of_equal_name_are_read_once_each_and_by_their_own_headers(spark, tmp_path):
+    texts = ["Order,Total,Transaction Fee,\nA,1,2,\n", "Total,Transaction Fee,Order,\n3,4,B,\n"]
+    for day, text in enumerate(texts):
+        part = tmp_path / "shopify [1].csv" / f"d={day}" / "part-0.csv"
+        part.parent.mkdir(parents=True)
+        part.write_text(text)
+    assert lines_of(spark, tmp_path) == [("A", 1, 2), ("B", 3, 4)]
 
 
 @pytest.mark.parametrize("text", ["Order,Transaction Fee\nA,1\n", ""])

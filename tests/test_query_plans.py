@@ -39,3 +39,8 @@ def test_reconciling_is_one_hash_aggregate_and_one_salted_join_inside_the_jvm(pl
 
 def test_top_anomalies_are_cut_down_before_the_shuffle(plan_of):
     assert "row_number(), 20, Partial" in plan_of("top_anomalies")
+
+
+def test_loading_orders_aggregates_by_hash(plan_of, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.loading.save_output", lambda rows, *_: rows)
+    assert "HashAggregate" in (plan := plan_of("load_orders")) and "SortAggregate" not in plan

@@ -6,13 +6,15 @@ import re
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.audits.controls import published_counts
 from tallyhouse.plans import publishing, shops
-from tallyhouse.plans.history import published_history
+from tallyhouse.plans.history import load_log, published_history
 from tallyhouse.plans.loading import load_ledger, load_order_lines, load_orders
 from tallyhouse.plans.run import publish_report, reconcile_run, run_messages
+from tallyhouse.plans.sheets import report_sheets
 from tallyhouse.sources.feeds import FeedError
 from tallyhouse.sql_statements import expand
 from tallyhouse.storage.runs import Run, finished_runs, read_published
@@ -141,6 +143,7 @@ def test_report_has_three_labelled_parts(run):
         "订单号,平台,平台应收,平台手续费,预期净到账,支付到账,支付手续费,差异金额,差异归类,差异子标签,highlight"
     )
     assert "#1002-SHOP,shopify,54.00,1.35,52.65,53.70,0.30,-1.05,✅ 匹配,,green".split(",") in details
+    assert [row[0] for row in details[1:]] == [order["order_id"] for order in LINES[1:]]
     assert text_in(run.path(publishing.REPORT), "details/footer.txt") == FOOTER
     anomalies = sheet(run, "异常清单")
     assert [row[4] for row in anomalies] == ["差异金额", "127.53", "127.20", "41.31", "-13.90", "-2.50"]
@@ -150,6 +153,15 @@ def test_report_has_three_labelled_parts(run):
     assert orphan[:5] == ["TX5", "ORPHAN-ORDER", "74.60", "0.40", "USD"]
 
 
+def test_sheets_are_stored_in_reading_order(spark, week, tmp_path, like_a_cluster):
+    report_sheets(spark, week, tmp_path, run_id=FIRST)
+    files = sorted((tmp_path / f"sheets/run_id={FIRST}/details").glob("part-*"))
+    lines = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1 and [row["line_no"] for row in lines] == [*range(1, 9), 10]
+    assert [row["订单号"] for row in lines[1:-1]] == [order["order_id"] for order in LINES[1:]]
+    assert lines[-1]["line_text"] == FOOTER
+
+
 def test_empty_report_parts_hold_a_notice(spark, books, tmp_path):
     publish_report(spark, books([line("A", "10")], [payment("A", "10")]), tmp_path, run_id=FIRST)
     report = tmp_path / "report" / f"run_id={FIRST}"
@@ -203,9 +215,9 @@ def test_shop_runs_are_retrievable_by_run_and_shop(spark, odd_dir, tmp_path):
     assert counts == [figures.row_count + orphans, figures.anomaly_count, orphans]
 
 
-def test_narratives_can_go_to_a_text_file_per_shop(spark, week, tmp_path):
-    shops.shop_narratives(spark, week, tmp_path, FIRST, file_per_shop=True)
-    assert text_in(tmp_path, f"shop_narrative_files/run_id={FIRST}/shop_id=1") == NARRATIVE + "\n"
+def test_narratives_go_to_a_text_file_per_shop(spark, week, tmp_path):
+    shops.shop_narratives(spark, week, tmp_path, FIRST)
+    assert text_in(tmp_path, f"shop_narratives/run_id={FIRST}/shop_id=1") == NARRATIVE + "\n"
 
 
 def without(tmp_path, *absent):
@@ -213,9 +225,20 @@ def without(tmp_path, *absent):
     return write_tables(tmp_path / "input", {n: t for n, t in tables.items() if n not in absent})
 
 
-def test_an_absent_platform_is_skipped(spark, tmp_path):
-    rows = reconcile_run(spark, without(tmp_path, "amazon_lines"))
+def test_an_absent_platform_is_skipped_with_a_warning_and_a_record(spark, tmp_path, caplog):
+    rows = reconcile_run(spark, without(tmp_path, "amazon_lines"), tmp_path / "output")
     assert {row.platform for row in rows.collect()} == {"shopify", "tiktok"}
+    assert "skipping amazon" in caplog.text
+    skipped = load_log(spark, tmp_path / "output").where("status != 'loaded'")
+    assert rows_of(skipped.select("source", "status", "orphan_count")) == [("amazon", "skipped", 2)]
+
+
+def test_a_run_records_what_it_loaded(spark, run):
+    loads = load_log(spark, run.output_dir)
+    assert_same_rows(
+        loads.select("source", "row_count", "order_count", "run_order_count"),
+        [("shopify", 4, 3, 7), ("amazon", 2, 2, 7), ("tiktok", 2, 2, 7), ("ledger", 5, None, 7)],
+    )
 
 
 @pytest.mark.parametrize(
@@ -225,10 +248,19 @@ def test_an_absent_platform_is_skipped(spark, tmp_path):
         (["shopify_lines", "amazon_lines", "tiktok_lines"], "no platform"),
     ],
 )
-def test_a_run_without_ledger_or_feeds_publishes_nothing(spark, tmp_path, absent, complaint):
+def test_a_run_without_ledger_or_feeds_records_only_why(spark, tmp_path, absent, complaint):
     with pytest.raises(FeedError, match=complaint):
         reconcile_run(spark, without(tmp_path, *absent), tmp_path / "output")
-    assert not (tmp_path / "output").exists()
+    assert {part.name for part in (tmp_path / "output").iterdir()} == {"_runs", publishing.STOPS}
+    for row in load_log(spark, tmp_path / "output").collect():
+        assert row.run_status == "stopped" and complaint in row.stop_reason
+
+
+def test_a_run_that_lacked_its_ledger_is_done_once_that_arrives(spark, week, tmp_path):
+    with pytest.raises(FeedError):
+        reconcile_run(spark, without(tmp_path, "settlements"), tmp_path / "output", run_id=FIRST)
+    reconcile_run(spark, week, tmp_path / "output", run_id=FIRST)
+    assert rows_of(load_log(spark, tmp_path / "output").select("run_status")) == [("done",)] * 4
 
 
 def test_an_unknown_platform_is_refused_with_the_known_ones(spark, week):
