@@ -12,8 +12,8 @@ from tallyhouse.models import (
     receipts,
     survival,
 )
-from tallyhouse.plans import history, incremental, loading, run, shops, uploads
-from tallyhouse.recovery import links, lump_sums, misdirected
+from tallyhouse.plans import history, incremental, loading, run, sheets, shops, uploads
+from tallyhouse.recovery import links, lump_sums, misdirected, resolution
 from tallyhouse.sketches import differences as difference_sketches
 from tallyhouse.sketches import ledger as ledger_sketches
 from tallyhouse.sketches import orphan_screen
@@ -24,6 +24,7 @@ from tallyhouse.streaming import uploads as upload_streams
 _JOBS = (
     run.reconcile_run,
     run.publish_report,
+    sheets.report_sheets,
     run.orphan_settlements,
     run.anomaly_list,
     run.run_summary,
@@ -81,6 +82,7 @@ _JOBS = (
     links.orphan_assignment,
     misdirected.misposted_settlements,
     misdirected.combined_payments,
+    resolution.orphan_resolution,
     lump_sums.bulk_payment_split,
     order_streams.stream_orders,
     order_streams.stream_reconcile,

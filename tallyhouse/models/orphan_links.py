@@ -6,13 +6,15 @@ shop, and each outcome weighs as much as it is more common in true pairs than in
 - True pairs are the payments that were matched by id.
 - Chance pairs hold those same payments against unpaid orders of their shop.
 - Matched payments cannot show how ids get damaged, so the shares of orphans that are respelled,
-  mistyped, unlabelled or nobody's are estimated from the orphans by expectation maximisation.
+  mistyped, unlabelled or nobody's are estimated from the orphans by maximum likelihood.
 
+Candidates are all pairs with a similar id or any amount outcome but 'far', whatever their dates.
 An orphan's candidates compete with each other and with its belonging to no order at all.
 """
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from tallyhouse.recovery.candidates import ORDER_FIELDS, ORPHAN_FIELDS, OpenItem
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_books
-from tallyhouse.storage.workspace import materialize, save_output
+from tallyhouse.storage.workspace import Scratch, materialize, save_output
 
 OUTCOMES = {
     "id_fit": ("respelled", "mistyped", "unrelated"),
@@ -37,79 +39,124 @@ OUTCOMES = {
     "shop_fit": ("same", "other"),
 }
 DECOYS_PER_SHOP = 32
-EM_STEPS = 100
 
 # Per comparison, the share of each outcome.
 Shares = dict[str, dict[str, float]]
 
 _TYPED, _KNOWN = "ledger_order_id", "order_id"
 _PAIR = ("ledger_shop_id", _TYPED, *ORPHAN_FIELDS, "shop_id", _KNOWN, *ORDER_FIELDS)
+_LINK = ("settlement_row", "platform", "order_row", _TYPED, _KNOWN, *OUTCOMES)
+_MAX_NEWTON_STEPS = 50
 
 
 def orphan_link_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    decoys_per_shop: int = DECOYS_PER_SHOP,
 ) -> DataFrame:
     """Write the learned `link_weights` and return every candidate link with its probability."""
-    return score_links(*read_books(spark, data_dir), output_dir)
+    return score_links(*read_books(spark, data_dir), output_dir, decoys_per_shop)
 
 
-def score_links(orders: DataFrame, ledger: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """One row per orphan and unpaid order that resemble each other in id, or in amount and date.
+def score_links(
+    orders: DataFrame,
+    ledger: DataFrame,
+    output_dir: str | None = None,
+    decoys_per_shop: int = DECOYS_PER_SHOP,
+) -> DataFrame:
+    """One row per orphan and unpaid order that resemble each other in id or in amount.
+
+    Orders that only the amount speaks for, and that compare alike with an orphan, share one row: it
+    names the first and counts them in `equal_orders`, each of which has the row's `probability`. An
+    orphan's probabilities add up to at most 1; `is_best` marks its likeliest order.
 
-    An orphan's probabilities add up to at most 1; `is_best` marks its likeliest order.
+    decoys_per_shop: the size of the sample of each shop's unpaid orders from which chance pairs are
+    learned. Every matched payment is learned from, and every orphan and unpaid order is scored.
     """
     spark = orders.sparkSession
-    pairs = materialize(
-        match(orders, ledger).withColumn("ledger_order_id", F.col("order_id")).select(*_PAIR)
-    )
-    matched = pairs.dropna(subset=["order_id", "order_row", "settlement_row"])
-    items = candidates.open_items(pairs)
-    true, chance, links = side_by_side(
-        spark,
-        lambda: _outcome_shares(_compared(matched, F.lit("respelled"))),
-        lambda: _outcome_shares(_compared(_decoys(matched, items.unpaid), _id_fit())),
-        lambda: materialize(_candidates(items)),
-    )
-    weighed = _with_evidence(links, items.unpaid, true, chance)
-    true["id_fit"] = _id_fit_shares(weighed, items.orphans.count())
+    with Scratch() as scratch:
+        pairs = scratch.table(
+            match(orders, ledger).withColumn("ledger_order_id", F.col("order_id")).select(*_PAIR)
+        )
+        matched = pairs.dropna(subset=["order_id", "order_row", "settlement_row"])
+        items = candidates.open_items(pairs)
+        decoys = _decoys(matched, items.unpaid, decoys_per_shop)
+        true, chance, links = side_by_side(
+            spark,
+            lambda: _outcome_shares(_compared(matched, F.lit("respelled"))),
+            lambda: _outcome_shares(_compared(decoys, _id_fit())),
+            lambda: scratch.table(_by_id(items).unionByName(_by_amount(items))),
+        )
+        weighed = materialize(_with_evidence(links, items.unpaid, true, chance))
+        true["id_fit"] = _id_fit_shares(weighed, items.orphans.count(), scratch)
     save_output(_weight_table(spark, true, chance), output_dir, "link_weights")
     odds = weighed.withColumn("odds", F.col("evidence") * _share(true, "id_fit"))
+    nobodys = 1 - sum(true["id_fit"].values())
     rivals = odds.groupBy("settlement_row").agg(
-        (F.sum("odds") + (1 - sum(true["id_fit"].values()))).alias("all_odds"),
+        (F.sum(F.col("odds") * F.col("equal_orders")) + nobodys).alias("all_odds"),
         F.min(F.struct(-F.col("odds"), "platform", "order_row")).alias("best"),
     )
     is_best = F.struct("platform", "order_row") == F.struct("best.platform", "best.order_row")
     return skew_join(odds, rivals, ["settlement_row"], "inner", "order_row").select(
-        "settlement_row", "platform", "order_row", "ledger_order_id", "order_id", *OUTCOMES,
-        (F.col("odds") / F.col("all_odds")).alias("probability"), is_best.alias("is_best"),
+        *_LINK, "equal_orders", (F.col("odds") / F.col("all_odds")).alias("probability"),
+        is_best.alias("is_best"),
     )
 
 
-def _candidates(items: OpenItems) -> DataFrame:
-    """A respelled id is looked for in every shop, the weaker clues only in the orphan's own.
-
-    Each search keeps the pairs with its own kind of id, so none is listed twice.
-    """
+def _by_id(items: OpenItems) -> DataFrame:
+    """A respelled id is looked for in every shop, a mistyped one only in the orphan's own."""
     booked = items.orphans.select("*", F.col("shop_id").alias("ledger_shop_id"), _plain(_TYPED))
     unpaid = items.unpaid.select("*", _plain(_KNOWN))
-    own_shop, any_shop = OpenItems(booked, unpaid), OpenItems(booked.drop("shop_id"), unpaid)
     searches = {
-        "respelled": candidates.respelled_pairs(any_shop, within=()),
-        "mistyped": candidates.mistyped_pairs(own_shop),
-        "unrelated": candidates.amount_pairs(own_shop, DEFAULT_RULES.threshold),
+        "respelled": candidates.respelled_pairs(OpenItems(booked.drop("shop_id"), unpaid), ()),
+        "mistyped": candidates.mistyped_pairs(OpenItems(booked, unpaid)),
     }
     found = [
-        _compared(pairs.where(_id_fit() == kind).select(*_PAIR), F.lit(kind))
+        _compared(pairs.where(_id_fit() == kind), F.lit(kind)).select("shop_id", *_LINK)
         for kind, pairs in searches.items()
     ]
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found).withColumn("equal_orders", F.lit(1))
+
+
+def _by_amount(items: OpenItems) -> DataFrame:
+    """Equal orphans are compared once with equal orders; orders that compare alike are merged."""
+    payment = F.struct("shop_id", "settled_amount", "channel_fee", "trade_day")
+    orphans = items.orphans.withColumn("payment", payment)
+    payments = orphans.groupBy("payment").agg(F.min("settlement_row").alias("settlement_row"))
+    payments = payments.select("*", "payment.*")
+    first = F.min(F.struct("platform", "order_row", _KNOWN)).alias("first")
+    orders = items.unpaid.groupBy("shop_id", "expected_net", "order_day")
+    orders = orders.agg(first, F.count("*").alias("equal_orders")).select("*", "first.order_row")
+
+    paid, fee = F.col("payment.settled_amount"), F.col("payment.channel_fee")
+    tolerance, threshold = DEFAULT_RULES.fee_tolerance, DEFAULT_RULES.threshold
+    before_fee = payments.where(fee + tolerance > threshold).withColumn(
+        "settled_amount", F.explode(F.array(paid + fee, paid - fee))
+    )
+    less_large_fee = (
+        candidates.amount_pairs(OpenItems(before_fee, orders), tolerance, None)
+        .withColumn("settled_amount", paid)
+        .where(F.abs(candidates.difference()) > threshold)
+    )
+    pairs = candidates.amount_pairs(OpenItems(payments, orders), threshold, None)
+    pairs = pairs.unionByName(less_large_fee).withColumn("ledger_shop_id", F.col("shop_id"))
+    alike = _compared(pairs, F.lit("unrelated")).groupBy("payment", *OUTCOMES)
+    alike = alike.agg(F.min("first").alias("first"), F.sum("equal_orders").alias("equal_orders"))
+    return (
+        skew_join(orphans, alike, ["payment"], "inner", "settlement_row")
+        .select("*", "first.*")
+        .select("*", _plain(_TYPED), _plain(_KNOWN))
+        .where(_id_fit() == "unrelated")
+        .select("shop_id", *_LINK, "equal_orders")
+    )
 
 
-def _decoys(matched: DataFrame, unpaid: DataFrame) -> DataFrame:
+def _decoys(matched: DataFrame, unpaid: DataFrame, per_shop: int) -> DataFrame:
     """Each matched payment against one unpaid order of its shop, drawn by hash."""
 
     def lot(row: str) -> Column:
-        return F.pmod(F.xxhash64(row), DECOYS_PER_SHOP).alias("lot")
+        return F.pmod(F.xxhash64(row), per_shop).alias("lot")
 
     drawn = F.min_by(F.struct("order_id", *ORDER_FIELDS), F.xxhash64("platform", "order_row"))
     decoys = unpaid.groupBy("shop_id", lot("order_row")).agg(drawn.alias("drawn"))
@@ -179,26 +226,31 @@ def _with_evidence(links: DataFrame, unpaid: DataFrame, true: Shares, chance: Sh
     return sized.withColumn("evidence", evidence)
 
 
-def _id_fit_shares(links: DataFrame, orphan_count: int) -> dict[str, float]:
+def _id_fit_shares(links: DataFrame, orphan_count: int, scratch: Scratch) -> dict[str, float]:
     """The shares of orphans that belong to an order with each kind of id; the rest is nobody's.
 
-    Orphans are counted by the powers of four of their evidence, held within 4^-8 to 4^16, so at
-    most 25^3 rows are collected.
+    The log-likelihood is concave in the shares, so Newton's method finds its peak in a few steps,
+    each of which is one exact aggregate over all orphans. Every kind starts with one orphan.
     """
     kinds = OUTCOMES["id_fit"]
-
-    def magnitude(kind: str) -> Column:
-        evidence = or_zero(F.sum(F.when(F.col("id_fit") == kind, F.col("evidence"))))
-        return F.round(F.log(4.0, F.least(F.greatest(evidence, F.lit(4.0**-8)), F.lit(4.0**16))))
-
-    per_orphan = links.groupBy("settlement_row").agg(*[magnitude(k).alias(k) for k in kinds])
-    table = np.array(per_orphan.groupBy(*kinds).count().collect()).reshape(-1, len(kinds) + 1)
-    evidence, orphans = 4.0 ** table[:, :-1], table[:, -1]
-    shares = np.full(len(kinds), 1 / (len(kinds) + 1))
-    for _ in range(EM_STEPS):
-        odds = evidence * shares
-        belonging = orphans @ (odds / (odds.sum(axis=1, keepdims=True) + 1 - shares.sum()))
-        shares = (belonging + 1) / (orphan_count + len(kinds) + 1)
+    weight = F.col("evidence") * F.col("equal_orders")
+    gains = [(or_zero(F.sum(F.when(F.col("id_fit") == k, weight))) - 1).alias(k) for k in kinds]
+    orphans = scratch.table(links.groupBy("settlement_row").agg(*gains))
+    nobodys = orphan_count - orphans.count() + 1
+    moments = [*map(F.sum, kinds), *(F.expr(f"sum({a} * {b})") for a, b in product(kinds, kinds))]
+    shares = np.full(len(kinds), 1 / (2 * len(kinds)))
+    for _ in range(_MAX_NEWTON_STEPS):
+        likelihood = 1 + sum(F.col(kind) * share for kind, share in zip(kinds, shares.tolist()))
+        slopes = orphans.select(*[(F.col(kind) / likelihood).alias(kind) for kind in kinds])
+        sums = np.array([total or 0.0 for total in slopes.agg(*moments).first()])
+        rest = 1 - shares.sum()
+        gradient = sums[: len(kinds)] + 1 / shares - nobodys / rest
+        curvature = sums[len(kinds) :].reshape(len(kinds), -1) + np.diag(shares**-2)
+        step = np.linalg.solve(curvature + nobodys / rest**2, gradient)
+        # No share, nobody's included, loses more than four fifths in one step.
+        shares += step / max(1, *(-step / shares / 0.8), step.sum() / rest / 0.8)
+        if gradient @ step < 1e-6:
+            break
     return dict(zip(kinds, shares.tolist(), strict=True))
 
 

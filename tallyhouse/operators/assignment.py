@@ -1,18 +1,24 @@
 """One-to-one assignment: go down a ranking of pairs and keep each whose two sides are still free.
 
-A scope with few pairs is walked down directly. A crowded one is first thinned out in passes, each
-of which keeps pairs that the walk is certain to keep and drops those that they rule out:
+Pairs are never listed. Rows with the same partners form a class, and a link between two classes
+stands for all their pairs, which rank by the link's tier, then by left row, then by right row. A
+class therefore hands out its rows in order, and the work is linear in rows and links.
 
-- Pairs that rank first on both of their sides, which usually settles most of a scope per pass.
-- When that stalls, as on a long chain of displacements, the walk over the head of the ranking.
+A scope that fits a task is walked down directly. A crowded one is first thinned out in passes, each
+of which keeps pairs that the walk is certain to keep:
+
+- Those of links that rank first for both their classes, which usually settles much of a scope.
+- When that stalls, as on a long chain of displacements, the walk over the best tiers.
 
 See Blelloch, Fineman and Shun, "Greedy sequential maximal independent set and matching are
 parallel on average" (2012).
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+import heapq
+from collections import defaultdict, deque
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,86 +27,132 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordered import running_sums
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import ship_code_with_tasks
-from tallyhouse.storage.workspace import materialize
+from tallyhouse.storage.workspace import Scratch, materialize
 
-PAIRS_PER_WALK = 500_000
+LOAD_PER_WALK = 1_000_000
 
-# A pass that leaves more than this share of the crowded pairs has stalled.
+# A pass that leaves more than this share of the crowded scopes' load has stalled.
 _STALLED_SHARE = 0.75
+_SIDES = ("left", "right")
+_PAIRS = pa.schema(dict.fromkeys(("left_row", "right_part", "right_row"), pa.int64()))
 
 
-@dataclass(frozen=True)
-class Assignment:
-    """The columns of a table of candidate pairs.
+def assign(rows: DataFrame, links: DataFrame, load_per_walk: int = LOAD_PER_WALK) -> DataFrame:
+    """The pairs kept, as `left_row`, `right_part` and `right_row`.
 
-    scope: a column that no pair crosses, such as the shop.
-    left, right: the columns that name each side.
-    ranking: the columns to sort by, best first; they include `left` and `right`.
-    pairs_per_walk: the most pairs of one scope that a single task may get.
+    rows: `scope`, `class_id`, `part`, `row`. Class ids are unique over scopes and sides. Left rows
+        are ordered by `row` and have part 0; right rows by `part`, from 1, and then `row`.
+    links: `scope`, `tier`, and the class ids `left` and `right`. All columns are integers.
+    load_per_walk: the most rows and links of one scope that a task may get, though it gets at least
+        one whole tier.
     """
-
-    scope: str
-    left: Sequence[str]
-    right: Sequence[str]
-    ranking: Sequence[str]
-    pairs_per_walk: int = PAIRS_PER_WALK
-
-    def assign(self, pairs: DataFrame) -> DataFrame:
-        """The pairs kept, with all their columns."""
-        ship_code_with_tasks()
-        columns = pairs.columns
-        remaining = materialize(pairs.withColumn("_pair", F.xxhash64(*self.left, *self.right)))
-        kept, crowd_before = [], float("inf")
+    kept, crowd_before = [], float("inf")
+    with Scratch() as scratch:
+        rows, links = scratch.table(rows), scratch.table(links)
         while True:
-            sizes = remaining.groupBy(self.scope).count()
-            crowded = sizes.where(F.col("count") > self.pairs_per_walk)
+            loads = rows.select("scope").union(links.select("scope")).groupBy("scope").count()
+            crowded = loads.where(F.col("count") > load_per_walk)
             crowd = crowded.agg(F.sum("count")).first()[0]
             if not crowd:
-                break
-            contested = lookup_join(remaining, crowded, [self.scope], "left_semi", "_pair")
+                return materialize(reduce(DataFrame.union, kept, _walk(rows, links)))
+            contested = lookup_join(links, crowded, ["scope"], "left_semi", "left")
+            sized = scratch.table(_with_classes(contested, rows))
             stalled = crowd > _STALLED_SHARE * crowd_before
-            certain = materialize(self._head(contested) if stalled else self._mutual(contested))
-            kept.append(certain)
-            remaining = materialize(self._still_free(remaining, certain))
+            certain = _head(rows, sized, load_per_walk) if stalled else _mutual(rows, sized)
+            kept.append(scratch.table(certain))
+            superseded = rows, links, sized
+            rows, links = _still_free(rows, links, kept[-1], scratch)
+            scratch.release(*superseded)
             crowd_before = float("inf") if stalled else crowd
-        kept.append(self._walk(remaining))
-        return reduce(DataFrame.union, [part.select(*columns) for part in kept])
-
-    def _mutual(self, pairs: DataFrame) -> DataFrame:
-        others = [name for name in pairs.columns if name not in self.ranking]
-        best = F.min(F.struct(*self.ranking, *others)).alias("best")
-        of_left, of_right = (
-            pairs.groupBy(*side).agg(best).select("best.*") for side in (self.left, self.right)
+
+
+def _with_classes(links: DataFrame, rows: DataFrame) -> DataFrame:
+    """The links whose classes both have rows, with each side's `size` and `first` row."""
+    classes = rows.groupBy("class_id").agg(F.count("*"), F.min(F.struct("part", "row")))
+    for side, other in zip(_SIDES, reversed(_SIDES), strict=True):
+        of_side = classes.toDF(side, f"{side}_size", f"{side}_first")
+        links = lookup_join(links, of_side, [side], "inner", other)
+    return links
+
+
+def _mutual(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """A link that is first for both classes pairs their first rows; without a tie, all it can."""
+    best = []
+    for side in _SIDES:
+        first = F.min(F.struct("left_first", "right_first", *_SIDES, "left_size", "right_size"))
+        tiers = links.groupBy(side, "tier").agg(first.alias("link"), F.count("*").alias("tied"))
+        top = tiers.groupBy(side).agg(F.min(F.struct("tier", "link", "tied")).alias("top"))
+        best.append(top.select("top.link.*", "top.tied"))
+    quota = F.when(F.max("tied") > 1, 1).otherwise(F.min(F.least("left_size", "right_size")))
+    votes = DataFrame.union(*best).groupBy(*_SIDES)
+    certain = votes.agg(F.count("*").alias("n"), quota.alias("quota")).where("n = 2")
+    ends = certain.select("left", "quota", F.explode(F.array(*_SIDES)).alias("class_id"))
+    waiting = lookup_join(rows, ends, ["class_id"], "inner", "row")
+    placed = running_sums(waiting, ["class_id"], ["part", "row"], {"place": F.lit(1)})
+    served = placed.where("place <= quota")
+    is_left = F.col("class_id") == F.col("left")
+    return (
+        served.groupBy("left", "place")
+        .agg(
+            F.max(F.when(is_left, F.col("row"))).alias("left_row"),
+            F.max(F.when(~is_left, F.col("part"))).alias("right_part"),
+            F.max(F.when(~is_left, F.col("row"))).alias("right_row"),
         )
-        return of_left.join(of_right, [*self.left, *self.right], "left_semi")
-
-    def _head(self, pairs: DataFrame) -> DataFrame:
-        placed = running_sums(pairs, [self.scope], self.ranking, {"_place": F.lit(1)})
-        return self._walk(placed.where(F.col("_place") <= self.pairs_per_walk).drop("_place"))
-
-    def _still_free(self, pairs: DataFrame, kept: DataFrame) -> DataFrame:
-        for side in (self.left, self.right):
-            pairs = lookup_join(pairs, kept.select(*side), side, "left_anti", "_pair")
-        return pairs
-
-    def _walk(self, pairs: DataFrame) -> DataFrame:
-        ranked = pairs.repartition(self.scope).sortWithinPartitions(self.scope, *self.ranking)
-        walk = partial(_keep_free_pairs, self.scope, self.left, self.right)
-        return ranked.mapInArrow(walk, pairs.schema)
-
-
-def _keep_free_pairs(
-    scope: str, left: Sequence[str], right: Sequence[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    current_scope, lefts_taken, rights_taken = None, set(), set()
-    for batch in batches:
-        lefts, rights = (zip(*[batch[name].to_pylist() for name in side]) for side in (left, right))
-        keep = []
-        for pair_scope, one, other in zip(batch[scope].to_pylist(), lefts, rights):
-            if pair_scope != current_scope:
-                current_scope, lefts_taken, rights_taken = pair_scope, set(), set()
-            keep.append(one not in lefts_taken and other not in rights_taken)
-            if keep[-1]:
-                lefts_taken.add(one)
-                rights_taken.add(other)
-        yield batch.filter(pa.array(keep, pa.bool_()))
+        .select(*_PAIRS.names)
+    )
+
+
+def _head(rows: DataFrame, links: DataFrame, load_per_walk: int) -> DataFrame:
+    loads = links.groupBy("scope", "tier").agg(F.expr("sum(1 + left_size + right_size) AS load"))
+    tiers = running_sums(loads, ["scope"], ["tier"], {"reached": F.col("load")})
+    tiers = tiers.where(F.col("reached") <= F.greatest("load", F.lit(load_per_walk)))
+    best = lookup_join(links, tiers, ["scope", "tier"], "left_semi", "left")
+    return _walk(_linked(rows, best), best)
+
+
+def _linked(rows: DataFrame, links: DataFrame) -> DataFrame:
+    classes = links.select(F.explode(F.array(*_SIDES)).alias("class_id")).distinct()
+    return lookup_join(rows, classes, ["class_id"], "left_semi", "row")
+
+
+def _still_free(
+    rows: DataFrame, links: DataFrame, kept: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    taken = kept.select(F.lit(0), "left_row").union(kept.drop("left_row")).toDF("part", "row")
+    free = scratch.table(rows.join(taken, ["part", "row"], "left_anti"))
+    links = scratch.table(_with_classes(links, free).select(*links.columns))
+    rows = scratch.table(_linked(free, links))
+    scratch.release(free)
+    return rows, links
+
+
+def _walk(rows: DataFrame, links: DataFrame) -> DataFrame:
+    ship_code_with_tasks()
+    return (
+        rows.groupBy("scope")
+        .cogroup(links.selectExpr("scope AS of", "tier", *_SIDES).groupBy("of"))
+        .applyInArrow(_walk_scope, ", ".join(f"{name} bigint" for name in _PAIRS.names))
+    )
+
+
+def _walk_scope(rows: pa.Table, links: pa.Table) -> pa.Table:
+    def in_order(table: pa.Table, *names: str) -> zip:
+        table = table.sort_by([(name, "ascending") for name in names])
+        return zip(*(table[name].to_numpy().tolist() for name in names), strict=True)
+
+    free, kept = defaultdict(deque), []
+    for part, row, class_id in in_order(rows, "part", "row", "class_id"):
+        free[class_id].append((part, row))
+    for _, tier in groupby(in_order(links, "tier", *_SIDES), itemgetter(0)):
+        partners = defaultdict(list)
+        for _, left, right in tier:
+            if free[left] and free[right]:
+                partners[left].append(free[right])
+        turns = sorted((free[left][0], left) for left in partners)
+        while turns:
+            _, left = heapq.heappop(turns)
+            if offer := min(filter(None, partners[left]), key=itemgetter(0), default=None):
+                kept.append((free[left].popleft()[1], *offer.popleft()))
+                if free[left]:
+                    heapq.heappush(turns, (free[left][0], left))
+    return pa.table(list(zip(*kept)), schema=_PAIRS) if kept else _PAIRS.empty_table()

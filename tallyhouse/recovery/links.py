@@ -1,14 +1,10 @@
 """Jobs that link orphans to unpaid orders by fixed rules."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.assignment import Assignment
-from tallyhouse.operators.ordered import running_sums
-from tallyhouse.operators.skew import hot_keys, skew_join
+from tallyhouse.operators.assignment import assign
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.recovery import candidates
 from tallyhouse.recovery.candidates import (
     MAX_LAG_DAYS,
@@ -19,22 +15,12 @@ from tallyhouse.recovery.candidates import (
 )
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, as_money
 from tallyhouse.sources.feeds import platform_rank
-from tallyhouse.storage.workspace import materialize
 
 LINK = ("settlement_row", "platform", "order_row")
 
-BEST_FIT_FIRST = Assignment(
-    scope="shop_id",
-    left=("settlement_row",),
-    right=("platform_rank", "order_row"),
-    ranking=("gap", "lag_days", "settlement_row", "platform_rank", "order_row"),
-)
-
-# Per side: what makes two rows copies as far as assigning goes, and the order they are served in.
-_COPIES = {
-    "orphans": (("shop_id", "settled_amount", "trade_day"), "settlement_row"),
-    "unpaid": (("shop_id", "expected_net", "order_day", "platform"), "order_row"),
-}
+# What makes two orphans, or two orders, equal as far as assigning goes.
+_EQUAL_ORPHANS = ("shop_id", "settled_amount", "trade_day")
+_EQUAL_ORDERS = ("shop_id", "expected_net", "order_day")
 
 
 def orphan_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,39 +70,27 @@ def orphan_assignment(
     max_lag_days: int = MAX_LAG_DAYS,
 ) -> DataFrame:
     """Assign orphans to unpaid orders one to one: closest amount first, then shortest wait."""
-    pair_up = partial(
-        candidates.amount_pairs, tolerance=as_money(tolerance), max_lag_days=max_lag_days
-    )
     items = read_open_items(spark, data_dir)
-    for side in _COPIES:
-        items = _without_surplus_copies(items, side, pair_up)
-    pairs = pair_up(items).select(
-        *LINK,
-        "order_id",
-        "shop_id",
-        difference().alias("difference"),
-        lag_days().alias("lag_days"),
-        F.abs(difference()).alias("gap"),
-        platform_rank().alias("platform_rank"),
+    orphans = items.orphans.withColumn("left", F.xxhash64(F.lit(0), *_EQUAL_ORPHANS))
+    unpaid = items.unpaid.withColumns(
+        {"right": F.xxhash64(F.lit(1), *_EQUAL_ORDERS), "part": platform_rank()}
+    )
+    classes = OpenItems(
+        orphans.groupBy("left", *_EQUAL_ORPHANS).agg(F.min(LINK[0]).alias(LINK[0])),
+        unpaid.groupBy("right", *_EQUAL_ORDERS).agg(F.min("order_row").alias("order_row")),
+    )
+    tier = (F.abs(difference()) * 10_000).cast("bigint") * (max_lag_days + 1) + lag_days()
+    links = candidates.amount_pairs(classes, as_money(tolerance), max_lag_days).select(
+        F.col("shop_id").alias("scope"), tier.alias("tier"), "left", "right"
+    )
+    rows = orphans.select("shop_id", "left", F.lit(0), "settlement_row").union(
+        unpaid.select("shop_id", "right", "part", "order_row")
+    )
+    return (
+        assign(rows.toDF("scope", "class_id", "part", "row"), links)
+        .toDF("settlement_row", "part", "order_row")
+        .join(orphans.drop("shop_id"), "settlement_row")
+        .join(unpaid, ["part", "order_row"])
+        .withColumns({"difference": difference(), "lag_days": lag_days()})
+        .select(*LINK, "order_id", "shop_id", "difference", "lag_days")
     )
-    return BEST_FIT_FIRST.assign(pairs).drop("gap", "platform_rank")
-
-
-def _without_surplus_copies(
-    items: OpenItems, side: str, pair_up: Callable[[OpenItems], DataFrame]
-) -> OpenItems:
-    """Spare the pairing those copies of a row that cannot be assigned, which changes no result.
-
-    Copies have the same n partners and are served in order, so only the first n can get one.
-    """
-    alike, row_id = _COPIES[side]
-    rows = getattr(items, side)
-    crowds = hot_keys(rows, alike, row_id).select(*alike)
-    if crowds.isEmpty():
-        return items
-    one_of_each = items._replace(**{side: crowds.withColumn(row_id, F.xxhash64(*alike))})
-    partners = pair_up(one_of_each).groupBy(*alike).agg(F.count("*").alias("partners"))
-    copies = rows.join(F.broadcast(partners), list(alike))
-    served = running_sums(copies, alike, [row_id], {"place": F.lit(1)}).where("place <= partners")
-    others = rows.join(F.broadcast(crowds), list(alike), "left_anti")
-    return items._replace(**{side: materialize(others.unionByName(served.select(*rows.columns)))})

@@ -1,154 +1,221 @@
 """Explaining a lump sum that names no order as a set of its shop's unpaid orders.
 
-All lump sums of one shop and day draw on the same orders, so they are searched together. The
-search sees each distinct amount only as often as one set can use it. Its size is therefore bounded
-by the range of prices in cents, however many orders and payments the shop has.
+A payout usually covers orders that follow each other, on one platform or in the whole shop. Orders
+are therefore numbered by date in one lane per platform and one for the shop, with running sums, and
+a run of any length and age is an equi-join of its two ends. Only for a payment without a run are
+other sets tried. Each payment goes back through its orders on its own, first through the latest
+few and, if that decides nothing, through all; so a busy shop is spread over as many tasks as any.
 """
 
-import operator
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import groupby, islice
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import to_cents
-from tallyhouse.operators.skew import skew_join
+from tallyhouse.functions.money import or_zero, to_cents
+from tallyhouse.operators.ordered import running_sums
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.recovery.candidates import OpenItems, read_open_items
 from tallyhouse.recovery.misdirected import ID_SEPARATOR
+from tallyhouse.recovery.resolution import BY_ID, resolve
 from tallyhouse.session import ship_code_with_tasks
-from tallyhouse.storage.workspace import materialize
+from tallyhouse.sources.feeds import PLATFORMS, platform_rank
+from tallyhouse.storage.workspace import Scratch, materialize
 
-MAX_ORDERS = 5
-LOOK_BACK_DAYS = 21
+SPLIT, SINGLE_ORDER, CONTESTED = "split", "single_order", "contested"
+AMBIGUOUS, NO_SET, TOO_LARGE, UNDATED = "ambiguous", "no_set", "too_large", "undated"
 
-_MAX_TABLE_BITS = 2**22 - 3
-_FOUND = """
-    shop_id bigint, trade_day date, cents bigint, order_count int, is_unique boolean,
-    platform string, order_row bigint, order_id string, expected_net decimal(20,4), order_day date
-"""
+MAX_CHANCE = 0.002
+MAX_SEARCHED_CENTS = 2**28
+
+_FIRST_REACH = 64
+_NEARBY_CENTS = 1024
+_WHOLE_SHOP = 0
+_BLOCK_PLACES = 4096
+_LANE = ["shop_id", "lane"]
+_PLACE = [*_LANE, "place"]
+_FINDING = ["settlement_row", *_PLACE, "status", "is_run", "age"]
 
 
 def bulk_payment_split(
-    spark: SparkSession,
-    data_dir: str,
-    max_orders: int = MAX_ORDERS,
-    look_back_days: int = LOOK_BACK_DAYS,
+    spark: SparkSession, data_dir: str, max_chance: float = MAX_CHANCE
 ) -> DataFrame:
     """The unpaid orders that make up each lump-sum orphan; see `split_lump_sums`."""
-    return split_lump_sums(read_open_items(spark, data_dir), max_orders, look_back_days)
+    _, unlinked = resolve(read_open_items(spark, data_dir), BY_ID)
+    return split_lump_sums(unlinked, max_chance)
 
 
-def split_lump_sums(
-    items: OpenItems, max_orders: int = MAX_ORDERS, look_back_days: int = LOOK_BACK_DAYS
-) -> DataFrame:
-    """One row per orphan and order of the smallest set that adds up to the orphan, to the cent.
+def split_lump_sums(items: OpenItems, max_chance: float = MAX_CHANCE) -> DataFrame:
+    """Every positive orphan that lists no ids with its `status`, and if split, a row per order.
 
-    A set holds 2 to `max_orders` orders of the orphan's shop, placed up to `look_back_days` before
-    it. Orphans that list their orders, or equal a single one, are not lump sums. In a busy shop
-    sums coincide by chance, so a split is a lead to check, and a weak one unless it `is_unique`:
-    no other set adds up. Two splits may claim the same order.
+    A set is any number of the shop's orders, dated up to the payment, that add up to the cent.
+
+    split         by the latest run of consecutive orders that fits, or else the latest other set
+    single_order  as split, but by one order, so this is no lump sum
+    contested     one of its orders goes to a payment with a better claim; none is used twice
+    ambiguous     sets exist, but so they do for more than `max_chance` of the amounts nearby
+    no_set        no set exists
+    too_large     no run fits, and other sets are not searched beyond `MAX_SEARCHED_CENTS`
+    undated       the payment has no trade day
     """
-    day = ["shop_id", "trade_day"]
     lists_ids = F.coalesce(F.col("ledger_order_id").contains(ID_SEPARATOR), F.lit(False))
-    lump_sums = (
-        items.orphans.where(~lists_ids)
-        .withColumn("cents", _cents("settled_amount"))
-        .where("cents > 0 AND trade_day IS NOT NULL")
-    )
-    payable_days = F.sequence("order_day", F.date_add("order_day", look_back_days))
-    equals = Window.partitionBy(*day, "cents").orderBy("order_day", "platform", "order_row")
-    offers = (
-        items.unpaid.withColumn("cents", _cents("expected_net"))
-        .where("cents > 0")
-        .withColumn("trade_day", F.explode(payable_days))
-    )
-    offers = (
-        skew_join(offers, lump_sums.select(*day).distinct(), day, "left_semi", "order_row")
-        .withColumn("copy_no", F.row_number().over(equals))
-        # One more than a set can hold, so that a choice between equal orders shows as ambiguous.
-        .where(F.col("copy_no") <= max_orders + 1)
-    )
-    ship_code_with_tasks()
-    found = materialize(
-        offers.unionByName(lump_sums.select(*day, "cents").distinct(), allowMissingColumns=True)
-        .fillna({"order_row": 0, "copy_no": 0})
-        .repartition(*day)
-        .sortWithinPartitions(*day, F.desc("cents"), "copy_no")
-        .mapInPandas(partial(_explain_days, max_orders), _FOUND)
+    with Scratch() as scratch:
+        lump_sums = scratch.table(items.orphans.where(~lists_ids & (_cents("settled_amount") > 0)))
+        lanes = scratch.table(_lanes(lump_sums, items.unpaid))
+        orders, payments = lanes.where("order_row IS NOT NULL"), lanes.where("order_row IS NULL")
+        orders = orders.drop("settlement_row")
+        payments = payments.select("settlement_row", *_LANE, F.col("place").alias("latest"), "due")
+        first = scratch.table(_search(payments, orders, _FIRST_REACH, max_chance, scratch))
+        in_doubt = payments.where(F.col("latest") > _FIRST_REACH)
+        in_doubt = in_doubt.join(first, "settlement_row", "left_anti")
+        findings = first.union(scratch.table(_search(in_doubt, orders, None, max_chance, scratch)))
+        outcomes = _settle_claims(findings, orders, scratch)
+        unexplained = F.when(F.col("trade_day").isNull(), UNDATED).otherwise(NO_SET)
+        return materialize(
+            lump_sums.join(outcomes, "settlement_row", "left").select(
+                "settlement_row", "shop_id", "trade_day", "settled_amount",
+                F.coalesce("status", unexplained).alias("status"), "order_count", "is_run",
+                "platform", "order_row", "order_id", "order_day", "expected_net",
+            )
+        )
+
+
+def latest_set(amounts: Sequence[int], target: int, max_chance: float) -> tuple[str, list[int]]:
+    """The status of a search among `amounts`, latest first, and the positions of the set found.
+
+    The set is one that reaches back least. The bits of a number mark the sums that can be made.
+    """
+    zero = -sum(amount for amount in amounts if amount < 0)
+    if sum(amounts) + zero < target:
+        return NO_SET, []
+    if target + 2 * zero > MAX_SEARCHED_CENTS:
+        return TOO_LARGE, []
+    useful = (1 << target + 2 * zero + _NEARBY_CENTS) - 1
+
+    def first_reached(wanted: int) -> tuple[int | None, int]:
+        sums = 1 << zero
+        for position, amount in enumerate(amounts):
+            sums |= (sums << amount) & useful if amount > 0 else sums >> -amount
+            if sums >> zero + wanted & 1:
+                return position, sums
+        return None, sums
+
+    position, sums = first_reached(target)
+    if position is None:
+        return NO_SET, []
+    nearby = (sums >> max(zero + target - _NEARBY_CENTS, 0)) & (1 << 2 * _NEARBY_CENTS) - 1
+    if nearby.bit_count() - 1 > max_chance * 2 * _NEARBY_CENTS:
+        return AMBIGUOUS, []
+    positions = [position]
+    while target := target - amounts[positions[-1]]:
+        positions.append(first_reached(target)[0])
+    return SPLIT, positions
+
+
+def _cents(amount: str) -> Column:
+    return (to_cents(amount) * 100).cast("bigint")
+
+
+def _lanes(lump_sums: DataFrame, unpaid: DataFrame) -> DataFrame:
+    """Orders with their `place` and the sum `reached` there, and payments with the place before."""
+    orders = unpaid.withColumns({"cents": _cents("expected_net"), "day": F.col("order_day")})
+    orders = orders.withColumn("lane", F.explode(F.array(F.lit(_WHOLE_SHOP), platform_rank())))
+    payments = lump_sums.select(
+        "settlement_row",
+        "shop_id",
+        F.col("trade_day").alias("day"),
+        _cents("settled_amount").alias("due"),
+        F.explode(F.sequence(F.lit(_WHOLE_SHOP), F.lit(len(PLATFORMS)))).alias("lane"),
     )
-    return skew_join(lump_sums, found, [*day, "cents"], "inner", "settlement_row").select(
-        "settlement_row", "shop_id", "trade_day", "settled_amount", "order_count", "is_unique",
-        "platform", "order_row", "order_id", "order_day", "expected_net",
+    return running_sums(
+        orders.where("cents != 0").unionByName(payments, True).where("day IS NOT NULL"),
+        _LANE,
+        ["day", "settlement_row", "platform", "order_row"],
+        {
+            "place": F.col("order_row").isNotNull().cast("int"),
+            "reached": or_zero("cents").cast("decimal(20,0)"),
+        },
     )
 
 
-class SubsetSums:
-    """Finds the sets of positive amounts, given in falling order, that add up to a target.
+def _places(first: Column, last: Column, rows: DataFrame) -> DataFrame:
+    """A row for each `place` from `first` to `last`, made in blocks so that no array is long."""
+    blocks = F.sequence(first, last, F.lit(_BLOCK_PLACES))
+    within = F.sequence("place", F.least(F.col("place") + _BLOCK_PLACES - 1, last))
+    rows = rows.where(first <= last).withColumn("place", F.explode(blocks))
+    return rows.withColumn("place", F.explode(within))
 
-    For every set size, a bit table tells which sums can be reached at all, so the search only
-    enters branches that lead somewhere. Sums beyond the table wrap around, which can cost a
-    fruitless branch but never a set.
-    """
 
-    def __init__(self, amounts: Sequence[int], max_size: int, largest_target: int) -> None:
-        self.amounts, self.max_size = amounts, max_size
-        largest_sum = min(largest_target, sum(amounts[:max_size]))
-        self.bits = min(largest_sum + 1, _MAX_TABLE_BITS)
-        steps = {amount % self.bits for amount in amounts if amount <= largest_sum}
-        reachable = [1]
-        for _ in range(max_size):
-            sums = reduce(operator.or_, (reachable[-1] << step for step in steps), 0)
-            if largest_sum >= self.bits:
-                sums |= sums >> self.bits
-            reachable.append(sums & ((1 << self.bits) - 1))
-        self.tables = [sums.to_bytes(self.bits // 8 + 1, "little") for sums in reachable]
-
-    def adding_up_to(self, target: int) -> Iterator[tuple[int, ...]]:
-        """The positions of each such set's amounts, smallest sets first."""
-        for size in range(1, self.max_size + 1):
-            yield from self._search(target, size, 0)
-
-    def _search(self, target: int, size: int, start: int) -> Iterator[tuple[int, ...]]:
-        byte, bit = divmod(target % self.bits, 8)
-        if not self.tables[size][byte] >> bit & 1:
-            return
-        if size == 0:
-            if target == 0:
-                yield ()
-            return
-        first_that_fits = bisect_left(self.amounts, -target, start, key=operator.neg)
-        for position in range(first_that_fits, len(self.amounts)):
-            amount = self.amounts[position]
-            if amount * size < target:
-                break
-            for rest in self._search(target - amount, size - 1, position + 1):
-                yield position, *rest
+def _search(
+    payments: DataFrame, orders: DataFrame, reach: int | None, max_chance: float, scratch: Scratch
+) -> DataFrame:
+    """What each payment's latest `reach` orders decide: a row per order of its set, or a status."""
+    latest, place = F.col("latest"), F.col("place")
+    earliest = F.lit(1) if reach is None else F.greatest(latest - reach + 1, F.lit(1))
+    sums = orders.select(*_PLACE, "cents", "reached")
+    asked = _places(earliest, latest, payments)
+    in_reach = lookup_join(asked, sums, _PLACE, "inner", "settlement_row")
+    starts = sums.selectExpr("shop_id", "lane", "place AS start", "reached - cents AS before")
+    ends = in_reach.withColumn("before", F.col("reached") - F.col("due"))
+    run = F.expr("struct(latest - place AS age, place - start AS span, lane, place AS end)")
+    runs = scratch.table(
+        ends.join(starts, ["shop_id", "lane", "before"])
+        .where("start <= place")
+        .groupBy("settlement_row", "shop_id")
+        .agg(F.min(run).alias("run"))
+        .select("*", "run.*", F.lit(SPLIT).alias("status"), F.lit(True).alias("is_run"))
+    )
+    rest = in_reach.where(F.col("lane") == _WHOLE_SHOP).join(runs, "settlement_row", "left_anti")
+    members = _places(F.col("end") - F.col("span"), F.col("end"), runs)
+    return members.select(*_FINDING).union(_other_sets(rest, max_chance).select(*_FINDING))
+
 
+def _other_sets(in_reach: DataFrame, max_chance: float) -> DataFrame:
+    """A search sees an amount only as often as it fits into the payment, which bounds its input."""
+    ship_code_with_tasks()
 
-def _cents(amount: str) -> Column:
-    return (to_cents(amount) * 100).cast("bigint")
+    @F.pandas_udf("status string, positions array<int>")
+    def search(amounts: pd.Series, targets: pd.Series) -> pd.DataFrame:
+        found = [latest_set(a.tolist(), int(t), max_chance) for a, t in zip(amounts, targets)]
+        return pd.DataFrame(found, columns=["status", "positions"])
+
+    cents = F.col("cents")
+    refund = F.least(cents, F.lit(0)).cast("decimal(20,0)")
+    refunds = F.sum(refund).over(Window.partitionBy("settlement_row"))
+    equals = Window.partitionBy("settlement_row", cents).orderBy(F.desc("place"))
+    copy_no = F.row_number().over(equals)
+    offers = F.sort_array(F.collect_list(F.struct("place", cents)), asc=False)
+    return (
+        in_reach.withColumn("fits", copy_no.cast("decimal(10,0)") * cents <= F.col("due") - refunds)
+        .where("fits")
+        .groupBy("settlement_row", "shop_id", "lane", "latest", "due")
+        .agg(offers.alias("offers"))
+        .withColumn("found", search.asNondeterministic()("offers.cents", "due"))
+        .where(F.col("found.status") != NO_SET)
+        .withColumn("places", F.transform("found.positions", lambda at: F.col("offers.place")[at]))
+        .withColumn("age", F.col("latest") - F.array_min("places"))
+        .withColumn("place", F.explode_outer("places"))
+        .select("*", "found.status", F.lit(False).alias("is_run"))
+    )
 
 
-def _explain_days(max_orders: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come sorted by shop, day and falling amount; those with `copy_no` 0 are lump sums."""
-    rows = (row for frame in frames for row in frame.itertuples(index=False))
-    for day, group in groupby(rows, lambda row: (row.shop_id, row.trade_day)):
-        orders, targets = [], []
-        for row in group:
-            (orders if row.copy_no else targets).append(row)
-        sums = SubsetSums([order.cents for order in orders], max_orders, targets[0].cents)
-        found = []
-        for target in targets:
-            sets = list(islice(sums.adding_up_to(target.cents), 2))
-            if sets and len(sets[0]) > 1:
-                verdict = (*day, target.cents, len(sets[0]), len(sets) == 1)
-                found += [
-                    (*verdict, o.platform, o.order_row, o.order_id, o.expected_net, o.order_day)
-                    for o in map(orders.__getitem__, sets[0])
-                ]
-        if found:
-            yield pd.DataFrame(found)
+def _settle_claims(findings: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
+    """An order goes to a run before other sets, then to the nearer set, then to the first row."""
+    size = F.count("place").over(Window.partitionBy("settlement_row"))
+    sized = findings.withColumn("order_count", size)
+    claims = lookup_join(sized.where("order_count > 1"), orders, _PLACE, "inner", "settlement_row")
+    claims = scratch.table(claims)
+    best = F.min(F.struct(~F.col("is_run"), "age", "settlement_row", "order_count")).alias("best")
+    winners = (
+        claims.groupBy("platform", "order_row")
+        .agg(best)
+        .groupBy("best.settlement_row", "best.order_count")
+        .count()
+        .where("count = order_count")
+    )
+    n_orders = F.col("order_count")
+    verdict = F.when(n_orders == 1, SINGLE_ORDER).when(n_orders > 1, CONTESTED)
+    others = sized.select("settlement_row", F.nvl(verdict, "status").alias("status")).distinct()
+    splits = claims.drop("shop_id").join(winners, "settlement_row", "left_semi")
+    return splits.unionByName(others.join(winners, "settlement_row", "left_anti"), True)

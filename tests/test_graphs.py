@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.operators.assignment import Assignment
+from tallyhouse.operators.assignment import assign
 from tallyhouse.operators.components import connected_components
 from tests.support.brute_force import greedy
 from tests.support.compare import assert_same_rows
@@ -36,9 +36,26 @@ def all_tied():
     return [(0, 0, a, b) for a in range(20) for b in range(15)]
 
 
-@pytest.mark.parametrize("crowded_scope", [random_pairs, chain_of_displacements, all_tied])
-def test_assignment_of_a_crowded_scope_equals_the_sequential_walk(spark, crowded_scope):
-    pairs = crowded_scope() + [(1, 0, 900, 900), (1, 1, 900, 901), (1, 2, 901, 901)]
-    table = spark.createDataFrame(pairs, "scope int, cost int, a int, b int")
-    assignment = Assignment("scope", ["a"], ["b"], ["cost", "a", "b"], pairs_per_walk=120)
-    assert_same_rows(assignment.assign(table), greedy(sorted(pairs), itemgetter(2), itemgetter(3)))
+@pytest.mark.parametrize(
+    ("crowded_scope", "largest_class", "load_per_walk"),
+    [(random_pairs, 9, 700), (chain_of_displacements, 1, 360), (all_tied, 3, 120)],
+)
+def test_assignment_of_a_crowded_scope_equals_the_sequential_walk(
+    spark, crowded_scope, largest_class, load_per_walk
+):
+    random = Random(3)
+    links = crowded_scope() + [(1, 0, 900, 900), (1, 1, 900, 901), (1, 2, 901, 901)]
+    links = [(scope, tier, left, -1 - right) for scope, tier, left, right in links]
+    classes = sorted({(link[0], class_id) for link in links for class_id in link[2:]})
+    members = [one for one in classes for _ in range(random.randint(1, largest_class))]
+    random.shuffle(members)
+    rows = [(*one, (one[1] < 0) * random.randint(1, 2), n) for n, one in enumerate(members)]
+    of_class = {one: [row[2:] for row in rows if row[1] == one] for _, one in classes}
+    pairs = [(tier, a, b) for _, tier, x, y in links for a in of_class[x] for b in of_class[y]]
+    kept = assign(
+        spark.createDataFrame(rows, "scope long, class_id long, part long, row long"),
+        spark.createDataFrame(links, "scope long, tier long, left long, right long"),
+        load_per_walk,
+    )
+    walked = greedy(sorted(pairs), itemgetter(1), itemgetter(2))
+    assert_same_rows(kept, [(left[1], *right) for _, left, right in walked])

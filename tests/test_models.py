@@ -122,11 +122,31 @@ def test_links_are_recovered_for_payments_whose_id_was_hidden(spark, books, tmp_
     assert weights.true_share > 100 * weights.chance_share
 
 
+def test_a_large_fee_a_long_wait_and_a_crowd_are_all_scored(spark, books):
+    lines, ledger = steady_trade(1_000)
+    for row in ledger[:100]:
+        row["order_id"] = "TRANSFER"
+    lines += [line("BIG", "900", shop_id=50), line("SLOW", "77", shop_id=51)]
+    ledger += [payment("TRANSFER", "891", "9", shop_id=50)]
+    ledger += [payment("TRANSFER", "77", shop_id=51, trade_date="2026-03-21")]
+    lines += [line(f"SAME-{n}", "19.99", shop_id=52) for n in range(5_000)]
+    ledger += [payment("TRANSFER", "19.99", shop_id=52)] * 5_000
+    links = orphan_link_model(spark, books(lines, ledger)).where("settlement_row > 1000")
+    assert_same_rows(
+        links.groupBy("order_id", "amount_fit", "date_fit", "equal_orders", "is_best").count(),
+        [
+            ("BIG", "less_fee", "0-3", 1, True, 1),
+            ("SLOW", "exact", "15-30", 1, True, 1),
+            ("SAME-0", "exact", "0-3", 5_000, True, 5_000),
+        ],
+    )
+
+
 def test_link_probabilities_of_an_orphan_add_up_to_one_at_most(spark, odd_dir):
     chances, best = Counter(), Counter()
     for link in orphan_link_model(spark, odd_dir).collect():
         assert link.probability >= 0
-        chances[link.settlement_row] += link.probability
+        chances[link.settlement_row] += link.probability * link.equal_orders
         best[link.settlement_row] += link.is_best
     assert max(chances.values()) <= 1 + 1e-9 and set(best.values()) == {1}
 

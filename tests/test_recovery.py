@@ -1,10 +1,12 @@
 from collections import defaultdict
 from itertools import combinations
 from operator import itemgetter
+from pathlib import Path
 from random import Random
 
 from tallyhouse.recovery.links import orphan_assignment, orphan_typo_matches
-from tallyhouse.recovery.lump_sums import SubsetSums, bulk_payment_split
+from tallyhouse.recovery.lump_sums import bulk_payment_split, latest_set
+from tallyhouse.recovery.resolution import orphan_resolution
 from tallyhouse.sql_statements import expand
 from tests.support.brute_force import greedy
 from tests.support.compare import assert_same_rows, query, rows_of
@@ -16,12 +18,13 @@ SELECT settlement_row, platform, order_row, order_id, shop_id, difference, lag_d
 FROM orphan_amount_candidates JOIN unpaid USING (platform, order_row, shop_id)
 ORDER BY abs(difference), lag_days, settlement_row, platform_rank, order_row
 """
-ORDERS_WITHIN_REACH = """-- uses: orphans, unpaid
-SELECT settlement_row, settled_amount, list({'row': order_row, 'net': expected_net})
-FROM orphans JOIN unpaid USING (shop_id)
-WHERE trade_day - order_day BETWEEN 0 AND 21
+EARLIER_ORDERS = """-- uses: orphans, unpaid
+SELECT settlement_row, settled_amount, list(expected_net) FILTER (order_day <= trade_day)
+FROM orphans LEFT JOIN unpaid USING (shop_id)
+WHERE round_even(settled_amount, 2) > 0
 GROUP BY ALL
 """
+BULK_PAYOUTS = "-- uses: orphans\nSELECT settlement_row FROM orphans WHERE order_id = 'BULK PAYOUT'"
 
 
 def assert_assigned_greedily(spark, data_dir):
@@ -42,6 +45,38 @@ def test_assignment_is_unchanged_by_thousands_of_copies_on_either_side(spark, bo
     assert_assigned_greedily(spark, books(lines, ledger))
 
 
+def test_assignment_interleaves_crowds_that_tie(spark, books):
+    random = Random(9)
+    platforms = random.choices(["shopify", "amazon", "tiktok"], k=400)
+    lines = [line(f"#{n}", random.choice(["19", "21"]), platform=platforms[n]) for n in range(400)]
+    ledger = [payment("?", random.choice(["18", "20", "22"])) for _ in range(420)]
+    assert_assigned_greedily(spark, books(lines, ledger))
+
+
+def test_a_fixed_price_shop_is_assigned_without_listing_its_pairs(spark, books):
+    lines = [line(f"#{n}", "19.99") for n in range(100_000)]
+    kept = orphan_assignment(spark, books(lines, [payment("?", "19.99")] * 100_000))
+    assert rows_of(kept.selectExpr("count(*)", "count_if(settlement_row = order_row)")) == [
+        (100_000, 100_000)
+    ]
+
+
+def test_stronger_evidence_goes_first_and_rivals_stay_open(spark, books, tmp_path):
+    totals = {"A": "100", "B": "200", "#C-1": "300", "DELTA": "400", "E": "300", "F": "600"}
+    paid = [("A; B", "300"), ("c1", "1"), ("DELTO", "400"), ("who", "301"), *[("f ", "600")] * 2]
+    data_dir = books([line(*order) for order in totals.items()], [payment(*row) for row in paid])
+    orphan_resolution(spark, data_dir, tmp_path)
+    links, payments, orders = (
+        spark.read.parquet(f"{tmp_path}/{t}") for t in ("links", "open_payments", "open_orders")
+    )
+    assert_same_rows(
+        links.select("settlement_row", "order_row", "resolution"),
+        [(1, 1, "listed"), (1, 2, "listed"), (2, 3, "respelled"), (3, 4, "typo"), (4, 5, "amount")],
+    )
+    assert_same_rows(payments.select("shop_id", "settlement_row"), [(1, 5), (1, 6)])
+    assert_same_rows(orders.select("shop_id", "order_id"), [(1, "F")])
+
+
 def test_typos_are_found_anywhere_in_a_long_id(spark, books):
     known = "".join(Random(4).choices("ab😀", k=300_000))
     one_away = [known[:-1] + "x", known[1:], known[:1_500] + "x" + known[1_500:]]
@@ -51,34 +86,50 @@ def test_typos_are_found_anywhere_in_a_long_id(spark, books):
     assert_same_rows(links, [(1, 1), (2, 1), (3, 1), (6, 2)])
 
 
-def test_subset_sums_finds_exactly_the_sets_that_add_up():
+def test_the_set_search_finds_a_set_exactly_if_there_is_one():
     random = Random(5)
-    for scale in (1, 1, 1, 10**13):
-        amounts = sorted((random.randrange(1, 30) * scale for _ in range(10)), reverse=True)
-        sums = SubsetSums(amounts, 4, 90 * scale)
-        sets = [s for size in range(1, 5) for s in combinations(range(10), size)]
-        for target in range(scale, 91 * scale, scale):
-            expected = [s for s in sets if sum(amounts[at] for at in s) == target]
-            assert list(sums.adding_up_to(target)) == expected
-
-
-def test_lump_sums_are_explained_by_unpaid_orders_of_their_shop_and_time(spark, books):
-    lines = [line("A", "10.01"), line("B", "20.02"), line("C", "40.04")]
-    lines += [line("PAID", "500"), line("ELSEWHERE", "600", shop_id=2), line("REFUND", "-10.01")]
-    lines += [line("OLD", "700", created_at="2026-01-01"), line(None, "800", created_at=None)]
-    lines += [line(f"TWIN-{number}", "1000") for number in range(20)]
-    amounts = ["70.07", "510.01", "610.01", "710.01", "810.01", "2000", "20.02", "-30.03", "n/a"]
-    ledger = [payment("BULK", amount) for amount in amounts]
-    ledger += [payment("PAID", "500"), payment("A;B", "30.03")]
-    ledger += [payment("UNDATED", "30.03", trade_date="")]
-    split = bulk_payment_split(spark, books(lines, ledger))
+    for _ in range(30):
+        amounts = [random.choice([-1, 1, 1, 1]) * random.randrange(1, 40) for _ in range(8)]
+        sets = [s for size in range(1, 9) for s in combinations(range(8), size)]
+        for target in range(1, 130):
+            fitting = [s for s in sets if sum(amounts[at] for at in s) == target]
+            status, positions = latest_set(amounts, target, max_chance=1)
+            assert status == ("split" if fitting else "no_set")
+            if fitting:
+                assert tuple(sorted(positions)) in fitting
+                assert max(positions) == min(map(max, fitting))
+
+
+def test_lump_sums_of_any_size_and_age_are_explained_and_all_get_a_status(spark, books):
+    def orders(shop_id, *totals, day="2026-03-01"):
+        return [
+            line(f"{shop_id}/{day}/{n}", str(total), shop_id=shop_id, created_at=day)
+            for n, total in enumerate(totals)
+        ]
+
+    cases = [
+        (orders(1, 10, 20, 40, 80, 160, 320), "630", "split", 6),
+        (orders(2, *range(101, 151)), "6275", "split", 50),
+        (orders(3, 700, day="2026-01-20") + orders(3, 33, 10.01), "710.01", "split", 2),
+        (orders(4, 50, -10.01, 30), "69.99", "split", 3),
+        (orders(5, 3, 4, day="2026-01-02") + orders(5, *[900] * 200), "7", "split", 2),
+        (orders(6, 10, 20), "20", "single_order", 1),
+        (orders(7, 10, 20) + orders(7, 1, day="2026-04-01"), "31", "no_set", 1),
+        (orders(8, *[2**n / 100 for n in range(12)]), "13.65", "ambiguous", 1),
+        (orders(9, 10, 20), "30", "split", 2),
+    ]
+    ledger = [payment("BULK", case[1], shop_id=n) for n, case in enumerate(cases, 1)]
+    ledger += [payment("BULK", "30", shop_id=9), payment("BULK", "30", shop_id=9, trade_date="")]
+    ledger += [payment("X;Y", "30", shop_id=9), payment("BULK", "-30", shop_id=9)]
+    split = bulk_payment_split(spark, books([row for case in cases for row in case[0]], ledger))
+    expected = [(n, *case[2:]) for n, case in enumerate(cases, 1)]
     assert_same_rows(
-        split.select("settlement_row", "order_id", "order_count", "is_unique"),
-        [(1, name, 3, True) for name in "ABC"] + [(6, f"TWIN-{n}", 2, False) for n in range(2)],
+        split.groupBy("settlement_row", "status").count(),
+        [*expected, (10, "contested", 1), (11, "undated", 1)],
     )
 
 
-def test_splits_agree_with_trying_every_set(spark, books):
+def test_splits_agree_with_trying_every_set_and_use_no_order_twice(spark, books):
     random = Random(7)
 
     def amount(most):
@@ -87,21 +138,29 @@ def test_splits_agree_with_trying_every_set(spark, books):
     def day():
         return f"2026-{random.randrange(2, 5):02}-{random.randrange(1, 32):02}"
 
-    lines = [line(f"#{n}", amount(90), shop_id=n % 6, created_at=day()) for n in range(200)]
-    ledger = [payment(None, amount(250), shop_id=n % 7, trade_date=day()) for n in range(200)]
+    lines = [line(f"#{n}", amount(90), shop_id=n % 16, created_at=day()) for n in range(200)]
+    ledger = [payment(None, amount(250), shop_id=n % 17, trade_date=day()) for n in range(200)]
     data_dir = books(lines, ledger)
-    found = defaultdict(set)
-    for row in bulk_payment_split(spark, data_dir).collect():
-        found[row.settlement_row, row.order_count, row.is_unique].add(row.order_row)
-    assert {is_unique for _, _, is_unique in found} == {True, False}
-    for settlement_row, paid, orders in rows_of(query(data_dir, expand(ORDERS_WITHIN_REACH))):
-        nets = {order["row"]: round(order["net"], 2) for order in orders}
-        sets = [
-            set(rows)
-            for size in range(1, 6)
-            for rows in combinations([row for row in nets if nets[row] > 0], size)
-            if sum(map(nets.get, rows)) == round(paid, 2)
-        ]
-        if sets and len(sets[0]) > 1:
-            assert found.pop((settlement_row, len(sets[0]), len(sets) == 1)) in sets
+    rows, found = bulk_payment_split(spark, data_dir).collect(), defaultdict(list)
+    for row in rows:
+        found[row.settlement_row].append(row)
+    used = [row.order_row for row in rows if row.status == "split"]
+    assert used and len(used) == len(set(used))
+    for settlement_row, paid, nets in rows_of(query(data_dir, expand(EARLIER_ORDERS))):
+        sums, own = {0}, found.pop(settlement_row)
+        for net in nets or []:
+            sums |= {total + round(net, 2) for total in sums}
+        if own[0].status != "too_large":
+            assert (own[0].status in ("no_set", "undated")) == (round(paid, 2) not in sums)
+        if own[0].status == "split":
+            assert sum(round(row.expected_net, 2) for row in own) == round(paid, 2)
     assert not found
+
+
+def test_splits_single_out_the_payments_that_are_marked_as_bulk(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    split = bulk_payment_split(spark, data_dir).where("status = 'split'").select("settlement_row")
+    found, marked = set(rows_of(split)), set(rows_of(query(data_dir, expand(BULK_PAYOUTS))))
+    # Nearly a quarter of the marked payments are not the sum of any run of their shop's orders.
+    assert len(found & marked) >= 0.7 * len(marked)
+    assert len(found & marked) >= 0.9 * len(found)
