@@ -1,10 +1,14 @@
 """Taking in a batch, and narrowing what is stored to the keys that it touches."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.batches import BatchLog
+from tallyhouse.storage.workspace import Scratch
 
 
 def both_sides(lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -13,27 +17,32 @@ def both_sides(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return lines.unionByName(payments, allowMissingColumns=True)
 
 
-def touched_rows(stored: DataFrame, batch: DataFrame, key: str, row_id: Column) -> DataFrame:
-    """The stored rows whose `key`, null included, occurs in the batch.
+def touched_rows(
+    log: BatchLog, batch: DataFrame, row_id: str, before: int | None = None
+) -> DataFrame:
+    """The log's rows whose look-up key, null included, occurs in the batch.
 
-    Keys are compared by hash, which keeps them small enough to broadcast for most batches, so the
-    stored table is scanned but not shuffled. A collision only has one more key worked out again,
-    to the same result. `row_id` tells the stored rows of a key apart.
+    Only the buckets of those keys are read. Keys are compared by hash, which keeps them small
+    enough to broadcast for most batches. A collision only has one more key worked out again, to
+    the same result. `row_id` tells the stored rows of a key apart.
     """
-    hashed = F.xxhash64(key).alias("_key_hash")
-    rows = stored.select("*", hashed, row_id.alias("_row_id"))
-    kept = lookup_join(rows, batch.select(hashed), ["_key_hash"], "left_semi", "_row_id")
-    return kept.drop("_key_hash", "_row_id")
+    hashed = F.xxhash64(log.lookup_key).alias("_key_hash")
+    rows = log.read_buckets(batch, before).select("*", hashed)
+    kept = lookup_join(rows, batch.select(hashed), ["_key_hash"], "left_semi", row_id)
+    return kept.drop("_key_hash")
 
 
-def log_and_recall(log: BatchLog, batch: int, rows: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Append a batch to a log and return all that the log knows about the batch's keys.
+@contextmanager
+def log_and_recall(log: BatchLog, batch: int, rows: DataFrame, row_id: str) -> Iterator[DataFrame]:
+    """Append a batch to a log, and provide all that the log knows about the batch's keys.
 
-    `is_new` marks the batch's own rows. A batch that was logged before a stop is read back rather
-    than logged again, so what is derived from it comes out the same.
+    The earlier rows are looked up once and kept until the block ends. `is_new` marks the batch's
+    own rows. A batch that was logged before a stop is read back rather than logged again, so what
+    is derived from it comes out the same.
     """
-    arrived = log.write(batch, rows).withColumn("is_new", F.lit(True))
-    if log.is_empty(before=batch):
-        return arrived
-    earlier = touched_rows(log.read(before=batch), arrived, key, F.col(row_id))
-    return arrived.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    known = log.write(batch, rows).withColumn("is_new", F.lit(True))
+    with Scratch() as scratch:
+        if not log.is_empty(before=batch):
+            earlier = scratch.table(touched_rows(log, known, row_id, before=batch))
+            known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        yield known

@@ -1,10 +1,8 @@
 """Tables that are kept current batch by batch, redoing only what a batch touches."""
 
-from collections.abc import Iterator
-from datetime import UTC, datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of, utc_day
@@ -22,42 +20,35 @@ from tallyhouse.storage.workspace import output_folder
 def backfill_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the months that `reconciliation` lacks into it; see `ReconciliationTable`."""
+    """Merge the rows that `reconciliation` has not seen into it; see `ReconciliationTable`."""
     folder = output_folder(spark, output_dir)
     table = ReconciliationTable(spark, join_path(folder, "reconciliation"))
-    for batch in monthly_batches(read_lines(spark, data_dir), read_ledger(spark, data_dir)):
-        table.merge(*batch)
+    lines, ledger = read_lines(spark, data_dir), read_ledger(spark, data_dir)
+    seen = table.received.read().selectExpr("platform", "row_no", "row_no AS settlement_row")
+    lines = lines.join(seen, ["platform", "row_no"], "left_anti")
+    ledger = ledger.join(seen.where("platform IS NULL"), "settlement_row", "left_anti")
+    for batch in _due_batches(table.received):
+        table.merge(batch, lines, ledger)
     return table.read()
 
 
 def backfill_current_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the months that `current_ledger` lacks into it; see `CurrentLedger`."""
+    """Upsert the rows that `current_ledger` has not seen into it; see `CurrentLedger`."""
     folder = output_folder(spark, output_dir)
     table = CurrentLedger(spark, join_path(folder, "current_ledger"))
-    for batch in monthly_batches(read_ledger(spark, data_dir)):
-        table.upsert(*batch)
+    seen = table.received.read().union(table.quarantine.read()).select("settlement_row")
+    ledger = read_ledger(spark, data_dir).join(seen, "settlement_row", "left_anti")
+    for batch in _due_batches(table.received, table.quarantine):
+        table.upsert(batch, ledger)
     return table.read()
 
 
-def load_month() -> Column:
-    return month_of(utc_day("loaded_at"))
-
-
-def monthly_batches(*tables: DataFrame) -> Iterator[tuple[int, *tuple[DataFrame, ...]]]:
-    """Cut tables into one batch per UTC month of `loaded_at`, oldest first, for a backfill.
-
-    Yields the batch number, YYYYMM, followed by each table's rows of that month. A month is taken
-    in once, so it must be complete.
-    """
-    months = reduce(DataFrame.union, [table.select(load_month()) for table in tables]).distinct()
-    for (month,) in sorted(months.collect()):
-        start = datetime(month.year, month.month, 1, tzinfo=UTC)
-        end = (start + timedelta(days=31)).replace(day=1)
-        # Plain bounds on the column reach the scan and let it skip the other months' files.
-        in_month = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
-        yield month.year * 100 + month.month, *[table.where(in_month) for table in tables]
+def _due_batches(*logs: BatchLog) -> list[int]:
+    """The last delivery, which a stop may have left half merged, and then a new one."""
+    begun = [batch for log in logs if (batch := log.last_batch()) is not None]
+    return [max(begun), max(begun) + 1] if begun else [0]
 
 
 class ReconciliationTable:
@@ -84,16 +75,16 @@ class ReconciliationTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.received = BatchLog(spark, join_path(path, "received"), self._RECEIVED)
+        self.received = BatchLog(spark, join_path(path, "received"), self._RECEIVED, "order_id")
         self.current = KeyedTable(spark, join_path(path, "current"), self.SCHEMA, self.KEY)
 
     def merge(self, batch: int, lines: DataFrame, ledger: DataFrame) -> None:
         """Merge in standard lines and ledger rows. Rows delivered before change nothing."""
         if self.current.has(batch):
             return
-        rows = both_sides(lines, ledger).withColumn("month", load_month())
-        known = log_and_recall(self.received, batch, rows, "order_id", "row_no")
-        self.current.merge(batch, self._outdated(known), self._renewed(known))
+        rows = both_sides(lines, ledger).withColumn("month", month_of(utc_day("loaded_at")))
+        with log_and_recall(self.received, batch, rows, "row_no") as known:
+            self.current.merge(batch, self._outdated(known), self._renewed(known))
 
     def read(self) -> DataFrame:
         """The current rows. `changed_month` is when the later of a row's two sides was loaded."""
@@ -143,7 +134,7 @@ class CurrentLedger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         folder = partial(join_path, path)
         self.spark = spark
-        self.received = BatchLog(spark, folder("received"), self._ROW)
+        self.received = BatchLog(spark, folder("received"), self._ROW, "transaction_id")
         self.quarantine = KeyedTable(spark, folder("quarantine"), self._ROW, ["settlement_row"])
         self.current = KeyedTable(spark, folder("current"), self.SCHEMA, ["transaction_id"])
 
@@ -162,11 +153,11 @@ class CurrentLedger:
         return self.current.read()
 
     def _renew(self, batch: int, rows: DataFrame) -> None:
-        versions = log_and_recall(self.received, batch, rows, "transaction_id", "settlement_row")
         winning = [name for name in self.received.columns if name != "transaction_id"]
-        transactions = versions.groupBy("transaction_id").agg(
-            *[F.max_by(name, "settlement_row").alias(name) for name in winning],
-            F.count_distinct("settlement_row").alias("version_count"),
-            F.min_by("settled_amount", "settlement_row").alias("first_amount"),
-        )
-        self.current.write(batch, transactions)
+        with log_and_recall(self.received, batch, rows, "settlement_row") as versions:
+            transactions = versions.groupBy("transaction_id").agg(
+                *[F.max_by(name, "settlement_row").alias(name) for name in winning],
+                F.count_distinct("settlement_row").alias("version_count"),
+                F.min_by("settled_amount", "settlement_row").alias("first_amount"),
+            )
+            self.current.write(batch, transactions)

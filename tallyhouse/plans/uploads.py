@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.matching import reconcile
 from tallyhouse.operators.orders import to_orders
-from tallyhouse.operators.skew import skew_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.summary import class_counts, missing_amount, orphan_count
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import uploads
@@ -124,8 +124,8 @@ def upload_status() -> Column:
 
 def reconcile_judged(judged: DataFrame) -> DataFrame:
     """The results of the uploads whose run can be done. Reads `judged` often: pass it stored."""
-    done = judged.groupBy(*UPLOAD).agg(upload_status()).where(F.col("status") == DONE)
-    files = skew_join(judged, done.select(*UPLOAD), UPLOAD, "left_semi", "file_id")
+    stopped = judged.groupBy(*UPLOAD).agg(upload_status()).where(F.col("status") != DONE)
+    files = lookup_join(judged, stopped.select(*UPLOAD), UPLOAD, "left_anti", "file_id")
     fields = ["order_id", *_ORDER_FIELDS, *_PAYMENT_FIELDS]
     records = materialize(uploads.read_records(files, fields))
     place = ["upload_id", "file_id", "order_id"]

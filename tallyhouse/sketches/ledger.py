@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_of
 from tallyhouse.sketches.merging import merge_group
 from tallyhouse.sources.tables import read_ledger
-from tallyhouse.storage.workspace import save_output
+from tallyhouse.storage.workspace import materialize, save_output
 
 # 2^14 HyperLogLog registers: 8 KB per sketch and a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -67,15 +67,17 @@ def frequent_ids(ledger: DataFrame, share: float) -> DataFrame:
     """
     tracked, listed = round(64 / share), round(8 / share)
     top = F.expr(f"approx_top_k(order_id, {listed}, {tracked})")
-    return (
+    groups = materialize(
         ledger.where("order_id IS NOT NULL")
         .select("order_id", merge_group())
         .groupBy("merge_group")
         .agg(top.alias("top"), F.count("*").alias("rows"))
-        .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("rows"))
-        .select(F.inline("top").alias("order_id", "estimate"), "rows")
+    )
+    return (
+        groups.select(F.inline("top").alias("order_id", "estimate"))
         .groupBy("order_id")
-        .agg(F.sum("estimate").alias("row_estimate"), F.max("rows").alias("ledger_count"))
+        .agg(F.sum("estimate").alias("row_estimate"))
+        .withColumn("ledger_count", groups.agg(F.sum("rows")).scalar())
         .where(F.col("row_estimate") >= F.col("ledger_count") * (0.75 * share))
     )
 

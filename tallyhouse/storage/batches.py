@@ -1,92 +1,155 @@
 """Parquet tables that grow in numbered batches, for incremental and streaming jobs.
 
-    <table>/batch=7/               what batch 7 added or changed
-    <table>/_snapshots/batch=7/    now and then: everything up to batch 7
+    <table>/batch=7/                                what batch 7 added or changed
+    <table>/_snapshots/batches=0-7x64/bucket=12/    batches 0 to 7 again, in 64 buckets by key
 
-A batch lands whole and once, so delivering it again, or resuming after a stop, is harmless. Reads
-start from the latest snapshot; the folders that it replaces are left for an operator to clear.
+A batch lands whole and once, so delivering it again, or resuming after a stop, is harmless. Loose
+batches are merged into a snapshot, along with the snapshots before them that are not much larger.
+A table thus consists of few snapshots, each row is rewritten a logarithmic number of times, and a
+look-up reads only the buckets of its keys. Replaced folders are left for an operator to clear.
 """
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage.files import join_path, list_names, write_table_once
+from tallyhouse.storage import files
+from tallyhouse.storage.files import join_path, list_names
 
-BATCHES_PER_SNAPSHOT = 200
+BATCHES_PER_SNAPSHOT = 32
+BUCKET_BYTES = 4 * 1024 * 1024
+MAX_BUCKETS = 2**16
 
 _BATCH = "_batch"
 _DELETED = "_deleted"
-_FOLDER_PREFIX = "batch="
+
+
+class _Span(NamedTuple):
+    """The batches in one folder. A loose batch has no buckets."""
+
+    first: int
+    last: int
+    buckets: int
+    path: str
 
 
 class BatchLog:
-    """A table to which every batch appends rows."""
+    """A table to which every batch appends rows. With a `lookup_key`, it is bucketed by that."""
 
     _bookkeeping = {_BATCH: "bigint"}
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        lookup_key: str | None = None,
+    ) -> None:
+        self.spark, self.path, self.lookup_key = spark, path, lookup_key
         self._snapshots = join_path(path, "_snapshots")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = self.schema.fieldNames()
 
     def last_batch(self) -> int | None:
-        return max(self._numbers(self.path) + self._numbers(self._snapshots), default=None)
+        return max((span.last for span in self._spans(None)), default=None)
 
     def is_empty(self, before: int | None = None) -> bool:
-        return not self._folders(before)
+        return not self._spans(before)
 
     def has(self, batch: int) -> bool:
         """Whether the batch has landed. Batches must be numbered in rising order."""
-        last = self.last_batch()
-        if last is None or batch > last:
+        spans = self._spans(None)
+        if not spans or batch > spans[-1].last:
             return False
-        compacted_up_to = max(self._numbers(self._snapshots), default=-1)
-        if batch <= compacted_up_to or batch in self._numbers(self.path):
+        if any(span.first <= batch <= span.last for span in spans):
             return True
-        raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {last}")
+        raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {spans[-1].last}")
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless it has landed before, and return them as stored."""
-        stored = self._store(self.path, batch, rows)
-        if len(self._folders(None)) > BATCHES_PER_SNAPSHOT:
-            self._store(self._snapshots, self.last_batch(), self.read())
-        return stored
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The whole table, or the table as it stood before the given batch."""
-        return self._stored_rows(before).select(*self.columns)
-
-    def _store(self, parent: str, batch: int, rows: DataFrame) -> DataFrame:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         stamped = rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))
-        stored = write_table_once(
-            stamped.selectExpr(*typed, *self._bookkeeping), _folder(parent, batch)
+        stored = files.write_table_once(
+            stamped.selectExpr(*typed, *self._bookkeeping), join_path(self.path, f"batch={batch}")
         )
+        if sum(not span.buckets for span in self._spans(None)) > BATCHES_PER_SNAPSHOT:
+            self._take_snapshot(None)
         return stored.drop(_BATCH)
 
-    def _folders(self, before: int | None) -> list[str]:
-        start = max(self._numbers(self._snapshots, before), default=-1)
-        batches = [_folder(self.path, n) for n in self._numbers(self.path, before) if n > start]
-        return [_folder(self._snapshots, start), *batches] if start >= 0 else batches
-
-    def _stored_rows(self, before: int | None) -> DataFrame:
-        folders = self._folders(before)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The whole table, or the table as it stood before the given batch."""
+        return self._merged(self._spans(before)).select(*self.columns)
+
+    def read_from(self, first: int) -> DataFrame:
+        """The rows that the given batch and all later ones have written."""
+        paths = [span.path for span in self._spans(None) if span.last >= first]
+        return self._scan(paths).where(F.col(_BATCH) >= first).select(*self.columns)
+
+    def read_buckets(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """All rows with a `lookup_key` of `keys`, among the others that share their files."""
+        if self._bytes([s for s in self._spans(before) if not s.buckets]) > 4 * BUCKET_BYTES:
+            self._take_snapshot(before)
+        spans = self._spans(before)
+        paths = [span.path for span in spans if span.buckets <= 1]
+        if len(paths) < len(spans):
+            finest = self._bucket(max(span.buckets for span in spans))
+            touched = [bucket for (bucket,) in keys.select(finest).distinct().collect()]
+            for span in (span for span in spans if span.buckets > 1):
+                names = {f"bucket={bucket % span.buckets}" for bucket in touched}
+                names &= set(list_names(self.spark, span.path))
+                paths += [join_path(span.path, name) for name in sorted(names)]
+        return self._scan(paths).select(*self.columns)
+
+    def _merged(self, spans: Sequence[_Span]) -> DataFrame:
+        return self._scan([span.path for span in spans])
+
+    def _take_snapshot(self, before: int | None) -> None:
+        spans = self._spans(before)
+        merged = [spans.pop()]
+        while spans and not spans[-1].buckets:
+            merged.insert(0, spans.pop())
+        while spans and self._bytes(spans[-1:]) <= 2 * self._bytes(merged):
+            merged.insert(0, spans.pop())
+        rows, buckets = self._merged(merged).withColumn("bucket", F.lit(0)), 1
+        if self.lookup_key:
+            buckets = min(1 << (self._bytes(merged) // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+            rows = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        path = join_path(self._snapshots, f"batches={merged[0].first}-{merged[-1].last}x{buckets}")
+        files.write_once(self.spark, path, rows.write.partitionBy("bucket").parquet)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.lookup_key), F.lit(buckets))
+
+    def _bytes(self, spans: Sequence[_Span]) -> int:
+        return sum(files.size_in_bytes(self.spark, span.path) for span in spans)
+
+    def _spans(self, before: int | None) -> list[_Span]:
+        """The fewest folders that hold each batch before the given one, oldest first."""
+        found, spans = [], []
+        for name in list_names(self.spark, self.path):
+            if match := re.fullmatch(r"batch=(\d+)", name):
+                found.append(_Span(int(match[1]), int(match[1]), 0, join_path(self.path, name)))
+        for name in list_names(self.spark, self._snapshots):
+            if match := re.fullmatch(r"batches=(\d+)-(\d+)x(\d+)", name):
+                found.append(_Span(*map(int, match.groups()), join_path(self._snapshots, name)))
+        for span in sorted(found, key=lambda span: (span.first, -span.last, -span.buckets)):
+            is_due = before is None or span.last < before
+            if is_due and (not spans or span.first > spans[-1].last):
+                spans.append(span)
+        return spans
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema))
         for name, kind in self._bookkeeping.items():
             schema.add(name, StructType.fromDDL(kind))
-        if not folders:
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _numbers(self, parent: str, before: int | None = None) -> list[int]:
-        names = [name for name in list_names(self.spark, parent) if name.startswith(_FOLDER_PREFIX)]
-        numbers = [int(name.removeprefix(_FOLDER_PREFIX)) for name in names]
-        return [number for number in numbers if before is None or number < before]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable(BatchLog):
@@ -109,21 +172,21 @@ class KeyedTable(BatchLog):
         removed = deletes.select(*self.keys, F.lit(True).alias(_DELETED))
         self.write(batch, written.unionByName(removed, allowMissingColumns=True))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before the given batch."""
-        versions = self._stored_rows(before)
-        if len(self._folders(before)) > 1:
-            # A key gets about one version per batch at most, so no window is large.
-            history = Window.partitionBy(*self.keys).orderBy(_BATCH, F.desc(_DELETED))
-            is_latest = F.lead(_BATCH).over(history).isNull()
-            versions = versions.withColumn("_is_latest", is_latest).where("_is_latest")
-        return versions.where(~F.col(_DELETED)).select(*self.columns)
-
-    def _store(self, parent: str, batch: int, rows: DataFrame) -> DataFrame:
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
         if _DELETED not in rows.columns:
             rows = rows.withColumn(_DELETED, F.lit(False))
-        return super()._store(parent, batch, rows)
-
+        return super().write(batch, rows)
 
-def _folder(parent: str, batch: int) -> str:
-    return join_path(parent, f"{_FOLDER_PREFIX}{batch}")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before the given batch."""
+        return self._merged(self._spans(before)).where(~F.col(_DELETED)).select(*self.columns)
+
+    def _merged(self, spans: Sequence[_Span]) -> DataFrame:
+        """The latest version of each key, which may be its deletion."""
+        versions = super()._merged(spans)
+        if len(spans) <= 1:
+            return versions
+        # A key gets about one version per folder at most, so no window is large.
+        history = Window.partitionBy(*self.keys).orderBy(_BATCH, F.desc(_DELETED))
+        is_latest = F.lead(_BATCH).over(history).isNull()
+        return versions.withColumn("_is_latest", is_latest).where("_is_latest").drop("_is_latest")

@@ -12,7 +12,7 @@ from tallyhouse.operators.orders import to_orders
 from tallyhouse.rules import DEFAULT_THRESHOLD, Money, Rules
 from tallyhouse.storage.batches import BatchLog, KeyedTable
 from tallyhouse.storage.files import join_path
-from tallyhouse.storage.workspace import output_folder
+from tallyhouse.storage.workspace import Scratch, output_folder
 from tallyhouse.streaming.streams import (
     catch_up,
     each_batch,
@@ -68,12 +68,12 @@ def stream_reconcile(
     reconciles the ids that it touches.
     """
     folder = output_folder(spark, output_dir)
-    facts = BatchLog(spark, join_path(folder, "order_facts"), _ORDER_FACTS)
+    facts = BatchLog(spark, join_path(folder, "order_facts"), _ORDER_FACTS, "order_id")
     states = KeyedTable(spark, join_path(folder, "order_states"), ORDER_STATES, _ORDER)
 
     def update_states(batch: int, rows: DataFrame) -> None:
-        known = log_and_recall(facts, batch, _condensed(rows), "order_id", "row_no")
-        states.write(batch, _order_states(known, Rules(threshold)))
+        with log_and_recall(facts, batch, _condensed(rows), "row_no") as known:
+            states.write(batch, _order_states(known, Rules(threshold)))
 
     arrivals = stream_both_sides(spark, data_dir, files_per_batch).select(
         *[name for name in facts.columns if name != "copies"]
@@ -91,25 +91,22 @@ def stream_overdue_orders(
     """Append one alert to `overdue_orders` per order that sees no payment within fourteen days.
 
     Time is told by the ledger: a deadline has passed once a ledger row was loaded after it. An
-    alert is never withdrawn, so files must arrive in the order of their `loaded_at`.
+    alert is never withdrawn, so batches only log what they see, and deadlines are judged once all
+    files now present are read. How those are cut and ordered therefore changes nothing.
     """
     folder = output_folder(spark, output_dir)
-    sightings = BatchLog(spark, join_path(folder, "order_sightings"), _SIGHTINGS)
-    alerts = BatchLog(spark, join_path(folder, "overdue_orders"), OVERDUE_ORDERS)
-
-    def raise_alerts(batch: int, rows: DataFrame) -> None:
-        arrived = sightings.write(
-            batch,
-            rows.groupBy(*_ORDER).agg(
-                F.min("loaded_at").alias("first_loaded_at"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            ),
-        )
-        overdue = _overdue(sightings.read(before=batch), arrived)
-        alerts.write(batch, overdue.join(alerts.read(before=batch), _ORDER, "left_anti"))
+    sightings = BatchLog(spark, join_path(folder, "order_sightings"), _SIGHTINGS, "order_id")
+    alerts = BatchLog(spark, join_path(folder, "overdue_orders"), OVERDUE_ORDERS, "order_id")
+    waiting = BatchLog(spark, join_path(folder, "waiting_orders"), _SIGHTINGS)
+
+    def log_sightings(batch: int, rows: DataFrame) -> None:
+        times = {name: F.col("loaded_at") for name in ("first_loaded_at", "last_loaded_at")}
+        sightings.write(batch, _first_and_last(rows.withColumns(times), *_ORDER))
 
     arrivals = stream_both_sides(spark, data_dir, files_per_batch).select(*_ORDER, "loaded_at")
-    catch_up(folder, overdue_orders=each_batch(arrivals, raise_alerts))
+    catch_up(folder, overdue_orders=each_batch(arrivals, log_sightings))
+    if sightings.last_batch() != waiting.last_batch():
+        _raise_alerts(sightings, waiting, alerts)
     return alerts.read()
 
 
@@ -137,28 +134,37 @@ def _order_states(facts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _overdue(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The orders without a timely payment, among those that are new or were still in time.
+def _first_and_last(sightings: DataFrame, *keys: str) -> DataFrame:
+    return sightings.groupBy(*keys).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+
+
+def _raise_alerts(sightings: BatchLog, waiting: BatchLog, alerts: BatchLog) -> None:
+    """Judge the orders that were still in time at the last judging, and those sighted since.
 
-    `then` and `now` are the ledger's time before and after this batch.
+    Each judging leaves a batch of `waiting`: the unpaid orders whose deadline has yet to pass, and
+    the ledger's time as a sighting without platform. It is written last, so a stop loses nothing.
     """
-    is_order, deadline = F.col("platform").isNotNull(), hours_after("first_loaded_at", WAIT_HOURS)
-    known = earlier.union(arrived)
-    then, now = (
-        rows.where(~is_order).agg(F.max("last_loaded_at")).scalar() for rows in (earlier, known)
-    )
-    open_before = earlier.where(F.coalesce(deadline >= then, F.lit(True)))
-    due = open_before.union(arrived).where(is_order & (deadline < now))
-    firsts = (
-        touched_rows(known, due, "order_id", F.col("first_loaded_at"))
-        .groupBy(*_ORDER)
-        .agg(F.min("first_loaded_at").alias("first_loaded_at"))
-    )
-    paid = firsts.where(~is_order).select("order_id", F.col("first_loaded_at").alias("paid_at"))
-    return (
-        firsts.where(is_order & F.col("order_id").isNotNull())
-        .withColumn("deadline", deadline)
-        .where(F.col("deadline") < now)
-        .join(paid, "order_id", "left")
-        .where("paid_at IS NULL OR paid_at > deadline")
-    )
+    batch, judged = sightings.last_batch(), waiting.last_batch()
+    judged = -1 if judged is None else judged
+    recent = waiting.read_from(judged).union(sightings.read_from(judged + 1))
+    is_order = F.col("platform").isNotNull()
+    with Scratch() as scratch:
+        clock = scratch.table(_first_and_last(recent.where(~is_order)))
+        named = recent.where(is_order & F.col("order_id").isNotNull())
+        known = touched_rows(sightings, named, "first_loaded_at")
+        firsts = scratch.table(_first_and_last(known, *_ORDER))
+        paid = firsts.where(~is_order).selectExpr("order_id", "first_loaded_at AS paid_at")
+        unpaid = scratch.table(
+            firsts.where(is_order & F.col("order_id").isNotNull())
+            .withColumn("deadline", hours_after("first_loaded_at", WAIT_HOURS))
+            .join(paid, "order_id", "left")
+            .where("paid_at IS NULL OR paid_at > deadline")
+            .withColumn("is_overdue", F.col("deadline") < clock.select("last_loaded_at").scalar())
+        )
+        overdue = unpaid.where("is_overdue")
+        raised = touched_rows(alerts, overdue, "first_loaded_at", before=batch)
+        alerts.write(batch, overdue.join(raised, _ORDER, "left_anti"))
+        waiting.write(batch, unpaid.where("is_overdue IS NOT TRUE").unionByName(clock, True))

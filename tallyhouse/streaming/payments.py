@@ -11,7 +11,7 @@ from tallyhouse.rules import DEFAULT_THRESHOLD, Money, Rules
 from tallyhouse.sources.feeds import LEDGER
 from tallyhouse.sources.tables import read_orders
 from tallyhouse.storage.batches import BatchLog, KeyedTable
-from tallyhouse.storage.files import join_path, write_table_once
+from tallyhouse.storage.files import join_path
 from tallyhouse.storage.workspace import output_folder
 from tallyhouse.streaming.streams import (
     catch_up,
@@ -28,6 +28,11 @@ CLASSED_PAYMENTS = """
     settled_amount decimal(18,4), difference decimal(20,4), class_code string, subtag string
 """
 
+_KNOWN_ORDERS = """
+    platform string, order_row bigint, order_id string, platform_fee decimal(18,4),
+    expected_net decimal(20,4)
+"""
+
 
 def stream_classify_settlements(
     spark: SparkSession,
@@ -42,18 +47,14 @@ def stream_classify_settlements(
     on when it comes.
     """
     folder = output_folder(spark, output_dir)
-    orders = write_table_once(
-        read_orders(spark, data_dir).select(
-            "platform", "order_row", "order_id", "platform_fee", "expected_net"
-        ),
-        join_path(folder, "known_orders"),
-    )
+    orders = BatchLog(spark, join_path(folder, "known_orders"), _KNOWN_ORDERS, "order_id")
+    orders.write(0, read_orders(spark, data_dir))
     classed = BatchLog(spark, join_path(folder, "classed_payments"), CLASSED_PAYMENTS)
 
     def classify_batch(batch: int, payments: DataFrame) -> None:
         payments.persist()
         try:
-            named = touched_rows(orders, payments, "order_id", F.col("order_row"))
+            named = touched_rows(orders, payments, "order_row")
             results = reconcile(named, payments, Rules(threshold))
             classed.write(batch, results.where("has_settlement"))
         finally:

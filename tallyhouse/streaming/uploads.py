@@ -31,11 +31,12 @@ def stream_upload_runs(
     folder = output_folder(spark, output_dir)
     arrivals = stream_table(spark, data_dir, "upload_files", files_per_batch)
     judged = for_loading(judge_files(arrivals, read_table(spark, data_dir, "column_maps")))
-    files = BatchLog(spark, join_path(folder, "judged_files"), judged.schema)
+    files = BatchLog(spark, join_path(folder, "judged_files"), judged.schema, "upload_id")
     states = KeyedTable(spark, join_path(folder, "upload_states"), UPLOAD_STATES, UPLOAD)
 
     def renew_folders(batch: int, rows: DataFrame) -> None:
-        states.write(batch, _states(log_and_recall(files, batch, rows, "upload_id", "file_id")))
+        with log_and_recall(files, batch, rows, "file_id") as known:
+            states.write(batch, _states(known))
 
     catch_up(folder, upload_states=each_batch(judged, renew_folders))
     return states.read()

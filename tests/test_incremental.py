@@ -1,10 +1,17 @@
 import pytest
 
-from tallyhouse.plans.incremental import CurrentLedger, ReconciliationTable
+from tallyhouse.plans.incremental import (
+    CurrentLedger,
+    ReconciliationTable,
+    backfill_current_ledger,
+    backfill_reconciliation,
+)
 from tallyhouse.sources.tables import read_ledger, read_lines
+from tallyhouse.sql_statements import statement
 from tallyhouse.storage.batches import KeyedTable
-from tests.support.compare import assert_same_rows
-from tests.support.tables import line, payment
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.odd_tables import odd_tables
+from tests.support.tables import FEEDS, add_files, line, payment
 
 
 def die(*arguments):
@@ -82,3 +89,22 @@ def test_upserts_survive_overlapping_batches_and_a_stop(spark, books, tmp_path,
         [("T", 30, "A", 30, 2, 10), ("U", 40, None, 0, 1, 0)],
     )
     assert_same_rows(ledger.quarantine.read().select("settlement_row"), [(5,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (backfill_reconciliation, "reconciliation_table"),
+        (backfill_current_ledger, "current_ledger"),
+    ],
+)
+def test_a_rerun_takes_in_the_rest_of_each_month(spark, odd_dir, tmp_path, monkeypatch, job, table):
+    def deliver(third):
+        rows = {feed.table: odd_tables()[feed.table][third::3] for feed in FEEDS}
+        return job(spark, add_files(tmp_path / "inbox", rows), tmp_path / "output")
+
+    deliver(0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "write", die)
+        deliver(1)
+    assert_matches_sql(deliver(2), odd_dir, statement(table))

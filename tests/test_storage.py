@@ -2,10 +2,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.operators.changes import log_and_recall, touched_rows
+from tallyhouse.rules import Rules
+from tallyhouse.session import side_by_side
 from tallyhouse.storage import batches
 from tallyhouse.storage.batches import BatchLog, KeyedTable
+from tallyhouse.storage.files import exists
 from tallyhouse.storage.runs import Run
-from tallyhouse.storage.workspace import materialize, save_output, shared_folder
+from tallyhouse.storage.workspace import Scratch, materialize, save_output, shared_folder
 from tests.support.compare import assert_same_rows
 
 SCHEMA = "key string, value int"
@@ -16,8 +20,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_tables_go_when_released_and_nothing_else_does(spark):
+    lasting = materialize(spark.range(3))
+    with Scratch() as scratch:
+        early, late = scratch.table(lasting), scratch.table(lasting)
+        scratch.release(early, lasting)
+        assert not exists(spark, early.inputFiles()[0]) and late.count() == 3
+    assert not exists(spark, late.inputFiles()[0]) and lasting.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -29,21 +43,30 @@ def test_an_output_table_is_never_overwritten(spark, tmp_path):
     assert stored.count() == 3
 
 
-def test_runs_started_in_the_same_second_get_their_own_ids(spark, tmp_path):
-    assert len({Run.start(spark, tmp_path, None, 2).run_id for _ in range(3)}) == 3
+def test_runs_started_at_once_get_their_own_ids(spark, tmp_path):
+    runs = side_by_side(spark, *[lambda: Run.start(spark, tmp_path, None)] * 8)
+    assert len({run.run_id for run in runs}) == 8
 
 
-def test_a_run_is_not_taken_up_with_another_threshold(spark, tmp_path):
-    run = Run.start(spark, tmp_path, None, "2.00")
-    assert Run.start(spark, tmp_path, run.run_id, 2.0) == run
-    with pytest.raises(ValueError, match="threshold 2"):
-        Run.start(spark, tmp_path, run.run_id, "5.00")
+@pytest.mark.parametrize(
+    ("changed", "complaint"),
+    [
+        (Rules("5.00"), "threshold 2"),
+        (Rules(null_ids_match=False), "null_ids_match True"),
+        (Rules(fee_tolerance="0.05"), "fee_tolerance 0.01"),
+    ],
+)
+def test_a_run_is_not_taken_up_with_other_rules(spark, tmp_path, changed, complaint):
+    run = Run.start(spark, tmp_path, None, Rules("2.00"))
+    assert Run.start(spark, tmp_path, run.run_id, Rules(2.0)) == run
+    with pytest.raises(ValueError, match=complaint):
+        Run.start(spark, tmp_path, run.run_id, changed)
 
 
 @pytest.mark.parametrize("run_id", ["../elsewhere", "2026071_020000", "20260231_020000"])
 def test_a_run_id_must_be_a_time_stamp(spark, tmp_path, run_id):
     with pytest.raises(ValueError):
-        Run.start(spark, tmp_path, run_id, 2)
+        Run.start(spark, tmp_path, run_id)
 
 
 def test_a_log_takes_each_batch_once_and_in_order(spark, tmp_path):
@@ -69,3 +92,16 @@ def test_a_keyed_table_updates_deletes_and_compacts(spark, tmp_path, monkeypatch
     assert_same_rows(table.read(), [("a", 3), ("b", 1), (None, None)])
     assert not any("batch=0" in file for file in table.read().inputFiles())
     assert_same_rows(table.read(before=1), [("a", 1), ("b", 1), (None, 1)])
+
+
+def test_a_small_batch_reads_only_its_buckets_and_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BUCKET_BYTES", 8_000)
+    log = BatchLog(spark, str(tmp_path), SCHEMA, "key")
+    log.write(0, spark.range(20_000).selectExpr("nullif(id, 9) AS key", "id AS value"))
+    arrived = spark.createDataFrame([("7", -1), (None, -2)], SCHEMA)
+    with log_and_recall(log, 1, arrived, "value") as known:
+        assert_same_rows(known.drop("key"), [(7, False), (9, False), (-1, True), (-2, True)])
+        assert not any("_snapshots" in file or "batch=0" in file for file in known.inputFiles())
+    assert len(list(tmp_path.glob("_snapshots/*/bucket=*"))) >= 16
+    files = touched_rows(log, arrived, "value", before=1).inputFiles()
+    assert 1 <= len(files) <= 2 and all("bucket=" in file for file in files)

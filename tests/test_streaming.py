@@ -80,7 +80,31 @@ def test_batches_and_restarts_change_no_result(replay, odd_dir, tmp_path, job, t
     if job is payments.stream_classify_settlements:
         add_files(tmp_path / "inbox", {name: odd_tables()[name] for name in streamed[:-1]})
         streamed = streamed[-1:]
-    assert_matches_sql(replay(job, table, streamed, split), odd_dir, statement(table))
+    per_batch = "order_sightings" if job is orders.stream_overdue_orders else table
+    assert_matches_sql(replay(job, per_batch, streamed, split), odd_dir, statement(table))
+
+
+def test_overdue_orders_do_not_depend_on_how_unordered_files_are_batched(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    tables, inbox, output = odd_tables(), tmp_path / "inbox", tmp_path / "output"
+    for part in range(3):
+        for feed in FEEDS:
+            chosen = pa.array([share == part for share in at_random(tables[feed.table])])
+            add_files(inbox, {feed.table: tables[feed.table].filter(chosen)})
+    write = BatchLog.write
+
+    def die_after_the_alerts(table, batch, rows):
+        if table.path.endswith("waiting_orders"):
+            raise ConnectionError("lost")
+        return write(table, batch, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(BatchLog, "write", die_after_the_alerts)
+        orders.stream_overdue_orders(spark, inbox, output, files_per_batch=1)
+    alerts = orders.stream_overdue_orders(spark, inbox, output, files_per_batch=1)
+    assert len(list((output / "order_sightings").glob("batch=*"))) == 3
+    assert_matches_sql(alerts, odd_dir, statement("overdue_orders"))
 
 
 def test_daily_receipts_count_every_row_once_or_set_it_aside(spark, replay, odd_dir, tmp_path):
