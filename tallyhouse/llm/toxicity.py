@@ -65,7 +65,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_markers: int = 2000) ->
 
     Null labels teach nothing, and an id that is labelled both ways is toxic. Of texts with one
     label that share their lowest shingle, as copies do, only one counts, so that a much-copied text
-    does not pass its words off as markers. Without any example every score is 0.5.
+    does not pass its words off as markers. `max_markers` bounds the size of the model, which every
+    task gets. Without any example every score is 0.5.
     """
     ship_code_with_tasks()
     verdicts = labels.select(F.col("doc_id").cast("bigint"), "toxic").dropna().groupBy("doc_id")
@@ -137,7 +138,10 @@ def _bigrams(texts: pa.Array, markers: pa.Array) -> tuple[np.ndarray, np.ndarray
 
 
 def _select_markers(examples: DataFrame, max_markers: int) -> pa.Array:
-    """A word counts once per document, so that one ranting text is not enough evidence."""
+    """The best-attested markers, such that none begins another and their evidence stays pooled.
+
+    A word counts once per document, so that one ranting text is not enough evidence.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (b[part] for b in batches for part in slices(b["text"], 2 * _SLICE_BYTES)):
@@ -167,9 +171,13 @@ def _select_markers(examples: DataFrame, max_markers: int) -> pa.Array:
             .agg(*sums)
             .where(toxic / n_toxic >= _MIN_LIFT * ordinary / n_ordinary)
             .where(evidence >= _MIN_EVIDENCE)
-            .orderBy(evidence.desc(), "marker")
+            .orderBy(evidence.desc(), F.desc("marker"))
         )
-        return pa.array([row.marker for row in chosen.take(max_markers)], pa.string())
+        markers = []
+        for (marker,) in chosen.select("marker").take(max_markers):
+            if not any(marker.startswith(kept) or kept.startswith(marker) for kept in markers):
+                markers.append(marker)
+        return pa.array(markers, pa.string())
 
 
 def _count_bigrams(examples: DataFrame, markers: pa.Array) -> np.ndarray:
