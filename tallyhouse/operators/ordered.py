@@ -1,21 +1,25 @@
 """Window calculations over groups that are too large for one task.
 
-A plain window sorts each group in a single task. Here the rows are first cut into ranges of even
-size, the slices, so that a large group covers many of them. The window runs within each slice,
-and a small table carries over what a group gathered in its other slices. Only a slice's first and
-last group can reach beyond it, so that table has at most two rows per slice and is broadcast.
+A plain window sorts each group in a single task, which is how groups of modest size are handled.
+The rows of the large ones are first cut into ranges of even size, the slices. The window runs
+per slice, and a small table carries over what a group gathered in its other slices. Only a slice's
+first and last group can reach beyond it, so that table has two rows per slice at most and is
+broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.skew import MAX_HOT_KEYS
 from tallyhouse.storage.workspace import materialize
 
 Ordering = Sequence[Column | str]
 
+ROWS_PER_WINDOW = 20_000
+
 _SLICE, _OPENS_SLICE = "_slice", "_opens_slice"
 
 
@@ -26,33 +30,38 @@ def running_sums(
 
     `order` must tell all rows of a group apart.
     """
-    sliced = _slice(rows, keys, order)
-    carried = {name: f"_carried_{name}" for name in sums}
-    parts = _split_groups(sliced, keys, {carried[name]: F.sum(sums[name]) for name in sums})
-    carry = parts.withColumns({c: F.sum(c).over(_earlier_slices()) for c in carried.values()})
-    so_far = _within_slice(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        _attach(sliced, carry, keys)
-        .withColumns({n: F.sum(sums[n]).over(so_far) + or_zero(carried[n]) for n in sums})
-        .drop(_SLICE, _OPENS_SLICE, *carried.values())
-    )
+
+    def over(group: WindowSpec) -> dict[str, Column]:
+        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: F.sum(value).over(so_far) for name, value in sums.items()}
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        sliced, local = _slice(large, keys, order), over(_within_slice(keys))
+        carried = {name: f"_carried_{name}" for name in sums}
+        parts = _split_groups(sliced, keys, {carried[name]: F.sum(sums[name]) for name in sums})
+        carry = parts.withColumns({c: F.sum(c).over(_earlier_slices()) for c in carried.values()})
+        totals = {name: local[name] + or_zero(carried[name]) for name in sums}
+        return _attach(sliced, carry, keys).withColumns(totals)
+
+    return _by_group_size(rows, keys, over, in_slices)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
 ) -> DataFrame:
     """Add `previous`: a struct of `order` and `columns` from the group's preceding row, or null."""
-    sliced = _slice(rows, keys, order)
     values = F.struct(*order, *columns)
-    carry = _split_groups(sliced, keys, {"_last": F.max(values)}).withColumn(
-        "_last", F.max("_last").over(_earlier_slices())
-    )
-    preceding = F.lag(values).over(_within_slice(keys).orderBy(*order))
-    return (
-        _attach(sliced, carry, keys)
-        .withColumn("previous", F.coalesce(preceding, "_last"))
-        .drop(_SLICE, _OPENS_SLICE, "_last")
-    )
+
+    def over(group: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag(values).over(group.orderBy(*order))}
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        sliced, local = _slice(large, keys, order), over(_within_slice(keys))["previous"]
+        carry = _split_groups(sliced, keys, {"_last": F.max(values)})
+        carry = carry.withColumn("_last", F.max("_last").over(_earlier_slices()))
+        return _attach(sliced, carry, keys).withColumn("previous", F.coalesce(local, "_last"))
+
+    return _by_group_size(rows, keys, over, in_slices)
 
 
 def rank_descending(
@@ -62,15 +71,20 @@ def rank_descending(
 
     `row_key` tells tied rows apart, so that a long run of ties is spread over slices too.
     """
-    sliced = _slice(rows.withColumn("_value", value), keys, [F.desc("_value"), *row_key])
-    ranked = sliced
-    for group, count in ((keys, "_earlier"), ([*keys, "_value"], "_earlier_ties")):
-        carry = _split_groups(sliced, group, {count: F.count("*")})
-        carry = carry.withColumn(count, F.sum(count).over(_earlier_slices()))
-        ranked = _attach(ranked, carry, group)
-    local_rank = F.rank().over(_within_slice(keys).orderBy(F.desc("_value")))
-    rank = local_rank + or_zero("_earlier") - or_zero("_earlier_ties")
-    return ranked.select(*rows.columns, rank.alias(name))
+
+    def over(group: WindowSpec) -> dict[str, Column]:
+        return {name: F.rank().over(group.orderBy(F.desc("_value"))).cast("bigint")}
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        ranked = sliced = _slice(large, keys, [F.desc("_value"), *row_key])
+        for group, count in ((keys, "_earlier"), ([*keys, "_value"], "_earlier_ties")):
+            carry = _split_groups(sliced, group, {count: F.count("*")})
+            carry = carry.withColumn(count, F.sum(count).over(_earlier_slices()))
+            ranked = _attach(ranked, carry, group)
+        local = over(_within_slice(keys))[name]
+        return ranked.withColumn(name, local + or_zero("_earlier") - or_zero("_earlier_ties"))
+
+    return _by_group_size(rows.withColumn("_value", value), keys, over, in_slices).drop("_value")
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -92,6 +106,27 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
 
 
+def _by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    over: Callable[[WindowSpec], dict[str, Column]],
+    in_slices: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Groups above `ROWS_PER_WINDOW` are sliced, and all groups if there are very many of those."""
+    whole = over(Window.partitionBy(*keys))
+    columns = list(dict.fromkeys([*rows.columns, *whole]))
+    if not keys:
+        return in_slices(rows).select(*columns)
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group).count().where(F.col("count") > ROWS_PER_WINDOW)
+    large = [size[0] for size in sizes.take(MAX_HOT_KEYS + 1)]
+    if not large:
+        return rows.withColumns(whole)
+    is_large = group.isin(large) if len(large) <= MAX_HOT_KEYS else F.lit(True)
+    sliced = in_slices(rows.where(is_large)).select(*columns)
+    return rows.where(~is_large).withColumns(whole).union(sliced)
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
     """Range bounds are drawn anew on every evaluation, so the slices are fixed by writing them."""
     slice_start = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)

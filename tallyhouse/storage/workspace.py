@@ -2,7 +2,10 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from typing import Self
 from uuid import uuid4
 
@@ -13,6 +16,7 @@ from tallyhouse.storage.files import join_path, locate, write_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,14 +63,9 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`. The shuffle files behind the table are freed once it is written."""
-        spark = rows.sparkSession
-        path = output_folder(spark)
-        before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-        try:
+        path = output_folder(rows.sparkSession)
+        with _freeing_shuffles(rows.sparkSession):
             self._tables[path] = write_table(rows, path)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
         return self._tables[path]
 
     def release(self, *tables: DataFrame) -> None:
@@ -78,6 +77,20 @@ class Scratch:
                 del self._tables[path]
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of writers side by side, only the one that turned the setting on turns it off again."""
+    with _settings_lock:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _settings_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
 @cache
 def _folder_of_this_process() -> str:
     return tempfile.mkdtemp(prefix="tallyhouse-")

@@ -12,8 +12,12 @@ pytestmark = [
 
 
 @pytest.fixture
-def rows(spark):
-    """A group with half the rows, a large null group, small groups, and one dominant value."""
+def rows(spark, monkeypatch):
+    """A group with half the rows, a large null group, small groups, and one dominant value.
+
+    Some of the small groups are just large enough to be sliced too.
+    """
+    monkeypatch.setattr(ordered, "ROWS_PER_WINDOW", 9)
     return spark.range(3_000).selectExpr(
         "id",
         "CASE WHEN id % 2 = 0 THEN 50 WHEN id % 3 = 0 THEN NULL ELSE id % 101 END AS key",
