@@ -4,7 +4,8 @@ Its points have coordinates that are all whole or all halves, and an even sum. S
 Sloane, "Fast Quantizing and Decoding Algorithms for Lattice Quantizers and Codes" (1982).
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -17,6 +18,12 @@ def _shortest_vectors() -> np.ndarray:
 
 NEIGHBOURS = _shortest_vectors()
 
+# The variance per coordinate of a point spread evenly over a cell of the lattice.
+_CELL_VARIANCE = 929 / 12960
+# A unit of the lattice is this many times the distance of two vectors that just link.
+_SPACING_PER_DISTANCE = 8
+_BLOCK_CHOICES = range(4, 9)
+
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The lattice point nearest to each row."""
@@ -27,16 +34,12 @@ def nearest_points(points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeHash:
-    """Each of `tables` projects a unit vector at random into `blocks` copies of the lattice.
-
-    More `blocks` or a smaller `spacing` leave fewer chance candidates, as a larger corpus needs;
-    more `tables` or `probes` restore the recall. Nothing is fitted to the data.
-    """
+    """Each of `tables` projects a unit vector at random into `blocks` copies of the lattice."""
 
-    tables: int = 12
-    blocks: int = 4
+    tables: int
+    blocks: int
+    spacing: float
     probes: int = 8
-    spacing: float = 3.0
     seed: int = 8
 
     def cells(self, units: np.ndarray) -> np.ndarray:
@@ -57,6 +60,26 @@ class LatticeHash:
         return cells
 
 
+def lattice_hash(min_cosine: float, n_vectors: int, recall: float = 0.99) -> LatticeHash:
+    """A hash under which vectors that just link meet with the chance `recall`.
+
+    Blocks are added as the corpus grows, until a vector meets about one unrelated vector per table.
+    The number of tables then follows from a trial on random pairs; nothing is fitted to the data.
+    """
+    spacing = _SPACING_PER_DISTANCE * max(math.sqrt(2 - 2 * min_cosine), 1e-3)
+    by_chance = (4 * math.pi * (spacing**-2 + _CELL_VARIANCE)) ** -4
+    for blocks in _BLOCK_CHOICES:
+        trial = LatticeHash(8, blocks, spacing)
+        if n_vectors * (1 + trial.probes) * by_chance**blocks <= 1:
+            break
+    planes = np.linalg.qr(np.random.default_rng(0).standard_normal((500, 32, 2))).Q
+    turned = planes @ (min_cosine, math.sqrt(1 - min_cosine**2))
+    ones, others = trial.cells(planes[..., 0]), trial.cells(turned)
+    met = ((ones == others[..., :1]) | (others == ones[..., :1])).any(axis=2)
+    missed = 1 - (met.sum() + 1) / (met.size + 2)
+    return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(missed)))
+
+
 def _nearest_even(points: np.ndarray) -> np.ndarray:
     """Round, and if the sum is odd, round the least certain coordinate the other way."""
     rounded = np.rint(points)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import ArrowColumn, flat_lists, list_column, numbers
 from tallyhouse.llm.corpus import is_finite_vector, one_row_per_id
-from tallyhouse.llm.e8_lattice import LatticeHash
+from tallyhouse.llm.e8_lattice import LatticeHash, lattice_hash
 from tallyhouse.llm.links import FINDINGS, Findings, grid_shape, link_classes, tiled
 from tallyhouse.llm.tallies import apply_to_groups
 from tallyhouse.operators.skew import lookup_join
@@ -28,16 +28,19 @@ _VECTORS_AT_ONCE = 512
 def embedding_classes(
     embeddings: DataFrame,
     min_cosine: float = 0.93,
-    hashing: LatticeHash = LatticeHash(),
+    recall: float = 0.99,
     tile_vectors: int = 768,
 ) -> DataFrame:
     """Per vector (`vec_id`, `embedding`, `label`): `n_links`, `component_id` and `kept`.
 
     Vectors of one label and length link if they meet in a cell and their cosine, in double
-    precision, is at least `min_cosine`. Equal vectors always meet. `component_id` is the smallest
-    id that links lead to, and that vector is kept. A row links with nothing if its id, label or
-    vector is null, or if the vector is empty, zero or has a null or non-finite component; without
-    an id its component is null and it is kept. Rows that repeat an id are one, the greatest vector.
+    precision, is at least `min_cosine`. At that cosine they meet with the chance `recall`, which
+    rises from there; equal vectors always meet. `component_id` is the smallest id that links lead
+    to, and that vector is kept.
+
+    A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
+    has a null or non-finite component; without an id its component is null and it is kept. Rows
+    that repeat an id are one, the greatest vector. `tile_vectors` steers only the work.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", "label")
     vector = F.col("embedding")
@@ -46,6 +49,7 @@ def embedding_classes(
     halves = (F.xxhash64(F.lit(seed), "label", vector) for seed in (1, 2))
     rows = one_row_per_id(rows, "vec_id", "embedding")
     rows = rows.withColumn("fingerprint", F.when(usable, F.struct(*halves)))
+    hashing = lattice_hash(min_cosine, embeddings.count(), recall)
     with Scratch() as scratch:
         originals = (
             rows.where(usable)

@@ -3,8 +3,8 @@
 Tokens are the words of a text, with A-Z lowered, and one end token. The most frequent tokens are
 the symbols of a `LogBilinear` model. All others share the symbol *rare*, whose probability is
 divided among them by their discounted counts; what the discount frees goes to the unknown token.
-Counts cover the whole corpus and stay distributed. Training takes rounds: every task learns from
-its share of the round's documents, and the weights are averaged. Each document is used once.
+Counts cover the whole corpus and stay distributed. Training takes phases: every task learns from
+its share of the phase's documents, and the weights are averaged. Each document is used once.
 """
 
 import math
@@ -65,7 +65,7 @@ class Vocabulary:
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, n_symbols: int = 4096, rounds: int = 3
+    docs: DataFrame, held_out: Column, n_symbols: int = 4096, phases: int = 3
 ) -> DataFrame:
     """Learn from the rows where `held_out` is false, and score every row.
 
@@ -89,9 +89,9 @@ def score_documents(
         totals = scratch.table(shards.totals(_count_tokens, min_count=1))
         vocabulary = _vocabulary(totals, n_symbols - 1)
         model = LogBilinear(vocabulary.symbol_counts)
-        for number in range(rounds):
-            due = F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number
-            _train_round(model, vocabulary, rows.where(due & ~F.col("held_out")).select("text"))
+        for number in range(phases):
+            due = F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == number
+            _train_phase(model, vocabulary, rows.where(due & ~F.col("held_out")).select("text"))
         scores = shards.apply(
             totals,
             lambda shard, records: _score_shard(model, vocabulary, shard, records),
@@ -143,7 +143,7 @@ def _vocabulary(totals: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(top[:, 0], top[:, 1], n_tokens or 0, n_distinct)
 
 
-def _train_round(model: LogBilinear, vocabulary: Vocabulary, texts: DataFrame) -> None:
+def _train_phase(model: LogBilinear, vocabulary: Vocabulary, texts: DataFrame) -> None:
     """Set the model's weights to the mean of what the tasks learn, weighted by their tokens."""
     axes = [f"w{axis}" for axis in range(model.weights.shape[1])]
 

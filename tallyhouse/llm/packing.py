@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import slices, whole
+from tallyhouse.llm.corpus import one_row_per_id, texts_of
 from tallyhouse.llm.hashing import word_hashes
 from tallyhouse.llm.tallies import apply_to_groups
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.session import ship_code_with_tasks
 from tallyhouse.storage.workspace import materialize
 
@@ -93,6 +95,22 @@ def pack(
     return apply_to_groups(dealt, ["shard"], pack_shard, _PLACEMENTS)
 
 
+def with_piece_texts(placements: DataFrame, docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Add to the packed pieces of `measure_documents` their `text`; null for one without an id.
+
+    Of rows that repeat an id, the greatest text serves for all.
+    """
+    up_to_capacity = F.lit(rf"\G\s*+((?:\s*+\S++){{1,{capacity}}}+)")
+    texts = F.array_append(F.regexp_extract_all("text", up_to_capacity, 1), "")
+    pieces = (
+        one_row_per_id(texts_of(docs), "doc_id", "text")
+        .select("doc_id", F.posexplode(texts).alias("number", "text"))
+        .select("doc_id", (F.col("number") * capacity).alias("token_start"), "text")
+    )
+    joined = skew_join(placements, pieces, ["doc_id", "token_start"], "left", "bin_id")
+    return joined.select(*placements.columns, "text")
+
+
 def _codes(column: pa.ChunkedArray) -> list[int | None]:
     return whole(column).dictionary_encode().indices.to_pylist()
 

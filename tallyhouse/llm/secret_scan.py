@@ -122,7 +122,7 @@ def redact_secrets(
         ends = F.concat(spans["start"], F.array(F.length(text)))
         gaps = F.zip_with(starts, ends, lambda a, b: F.substring(wide, 4 * a + 1, 4 * (b - a)))
         kept = F.filter(gaps, lambda gap, i: (F.length(gap) > 0) | i.isin(0, F.size(spans)))
-        mark = F.lit("﻿".encode("utf-32-be"))
+        mark = F.lit("\ufeff".encode("utf-32-be"))
         return F.transform(kept, lambda gap: F.decode(F.concat(mark, gap), "UTF-32"))
 
     reached = _running(spans["end"], F.greatest)

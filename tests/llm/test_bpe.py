@@ -42,7 +42,7 @@ def test_the_automaton_accepts_the_tokenization_of_the_merges_and_no_other(seed)
 
 def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark):
     random, path = Random(6), tokenizer_file("word_bpe_49k.json")
-    bits = [*"aeIT's1 \n\x1c\x85\xa0 ΣİßÀ×÷ÿ½漢😀́‍<|>", "'ll", "'RE", "</w>"]
+    bits = [*"aeIT's1 \n\x1c\x85\xa0\u2003ΣİßÀ×÷ÿ½漢😀\u0301\u200d<|>", "'ll", "'RE", "</w>"]
     bits += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "the", "가"]
     texts = ["".join(random.choices(bits, k=25)) for _ in range(500)] + ODD_TEXTS
     texts += ["".join(chr(random.randrange(0x21, top)) for _ in range(40)) for top in (0x100, 0xD000)]

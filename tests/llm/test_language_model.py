@@ -46,5 +46,5 @@ def test_counts_are_exact_and_held_out_text_beats_its_own_words_shuffled(spark):
 
 
 def test_without_training_rows_every_score_is_zero(spark):
-    scores = score_documents(documents(spark, [(1, "two words")]), F.lit(True), rounds=1)
+    scores = score_documents(documents(spark, [(1, "two words")]), F.lit(True), phases=1)
     assert_same_rows(scores, [(1, True, 3, 0, 0, 0.0, 0.0)])

@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.llm.packing import measure_documents, pack
+from tallyhouse.llm.packing import measure_documents, pack, with_piece_texts
 from tests.llm.samples import documents
 from tests.support.compare import assert_same_rows
 
@@ -69,3 +69,12 @@ def test_documents_are_measured_in_words_and_copies_form_a_cluster(spark):
     assert [item.n_tokens for item in items] == [3, 3, 3, 1, 1, 300_001]
     assert items[0].cluster_id == items[1].cluster_id != items[2].cluster_id
     assert items[3].cluster_id is items[4].cluster_id is None
+
+
+def test_each_piece_gets_its_own_words(spark):
+    docs = documents(spark, [(1, " a  b\nc d e f ", "s"), (2, "g h", "s"), (3, None, "s")], "source")
+    pieces = with_piece_texts(pack(measure_documents(docs), capacity=3), docs, capacity=3)
+    assert_same_rows(
+        pieces.select("doc_id", "n_tokens", "text"),
+        [(1, 3, "a  b\nc"), (1, 3, "d e f"), (1, 1, ""), (2, 3, "g h"), (3, 1, "")],
+    )

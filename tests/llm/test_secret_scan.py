@@ -75,8 +75,8 @@ def test_overlapping_spans_are_masked_as_one_and_clean_texts_are_left_alone(spar
     cases = [
         (f"😀 token={HEX} é", "😀 <SECRET> é"),
         (f"{ACCESS_KEY}{HEX[10:]}", "<SECRET>"),
-        (f"﻿a {key} b ghp_{'x' * 36}", "﻿a <SECRET> b <SECRET>"),
-        (f"{HEX}﻿{HEX}", "<SECRET>﻿<SECRET>"),
+        (f"\ufeffa {key} b ghp_{'x' * 36}", "\ufeffa <SECRET> b <SECRET>"),
+        (f"{HEX}\ufeff{HEX}", "<SECRET>\ufeff<SECRET>"),
         *[(text, text) for text in (*ODD_TEXTS, "the secret is out")],
     ]
     masked = redact_secrets(documents(spark, [(n, case[0]) for n, case in enumerate(cases)]))
