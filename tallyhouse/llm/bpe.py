@@ -25,8 +25,8 @@ from tallyhouse.session import ship_code_with_tasks
 
 # In the automaton, a word's last letter is a letter of its own, this far up in a private plane.
 _WORD_END = 0xF0000
-_CACHED_WORDS = 400_000
-_SLICE_BYTES = 8 << 20
+_CACHED_WORDS = 300_000
+_SLICE_BYTES = 4 << 20
 
 # The supported way from text to words: lower case, white space dropped, bytes as letters.
 _NORMALIZERS = [
@@ -64,7 +64,23 @@ class BytePairCodec:
             config | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         )
         by_id = {number: token for token, number in (model["vocab"] | self._special_ids).items()}
-        self.labels = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
+        self._labels = pa.array([by_id.get(number) for number in range(max(by_id) + 2)])
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The labels of the arcs that packed ids name, with a space between them.
+
+        Labels are as the vocabulary writes them, word-end marks included. Ids that it lacks are
+        skipped, and null decodes to the empty text.
+        """
+        is_label, texts = numbers(self._labels.is_valid()), [pa.array([], pa.string())]
+        for part in slices(token_ids):
+            data, offsets = flat_bytes(token_ids[part].fill_null(b""))
+            ids = data.view("<u4")
+            known = np.flatnonzero(is_label.take(ids, mode="clip"))
+            emitted = self._labels.take(ids[known])
+            per_text = list_column(emitted, np.searchsorted(known, offsets // 4))
+            texts.append(pc.binary_join(per_text, " "))
+        return pa.concat_arrays(texts)
 
     def chunk_encoder(self) -> Callable[[str], bytes]:
         """A function from text without ASCII white space to its packed ids."""
@@ -95,12 +111,12 @@ class BytePairCodec:
         return encode
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode_documents(docs: DataFrame, codec: BytePairCodec, decoded: bool = False) -> DataFrame:
     """`doc_id`, `n_tokens` and `token_ids` for every row, repeated or without an id as it may be.
 
     The ids are packed as little-endian unsigned 32-bit integers, as training loaders map them into
     memory. A null, empty or blank text has none. Special tokens are not added, but are recognised
-    where a text spells them.
+    where a text spells them. With `decoded`, the same pass does the work of `decode_documents`.
     """
     ship_code_with_tasks()
 
@@ -112,33 +128,18 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
             packed = pa.array(map(encode_chunk, distinct.dictionary.to_pylist()), pa.binary())
             per_text = pa.ListArray.from_arrays(chunks.offsets, packed.take(distinct.indices))
             token_ids = pc.binary_join(per_text, pa.scalar(b""))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids})
+            round_trip = {"decoded": codec.decode(token_ids)} if decoded else {}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids, **round_trip})
 
-    encoded = texts_of(docs).mapInArrow(encode, "doc_id bigint, token_ids binary")
-    return encoded.selectExpr("doc_id", "length(token_ids) div 4 AS n_tokens", "token_ids")
+    schema = "doc_id bigint, token_ids binary" + (", decoded string" if decoded else "")
+    encoded = texts_of(docs).mapInArrow(encode, schema)
+    return encoded.selectExpr("doc_id", "length(token_ids) div 4 AS n_tokens", *encoded.columns[1:])
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add `decoded`: the labels of the arcs that `token_ids` name, with a space between them.
-
-    Labels are as the vocabulary writes them, word-end marks included. Ids that it lacks are
-    skipped, and null ids decode to the empty text.
-    """
+    """Add `decoded`, the text of each row's `token_ids`; see `BytePairCodec.decode`."""
     ship_code_with_tasks()
-    labels = codec.labels
-    is_label = np.append(numbers(labels.is_valid()), False)
-
-    @F.arrow_udf("string")
-    def decode(token_ids: pa.Array) -> pa.Array:
-        texts = []
-        for part in slices(token_ids):
-            data, offsets = flat_bytes(token_ids[part].fill_null(b""))
-            ids = data.view("<u4")
-            known = np.flatnonzero(is_label.take(ids, mode="clip"))
-            emitted = list_column(labels.take(ids[known]), np.searchsorted(known, offsets // 4))
-            texts.append(pc.binary_join(emitted, " "))
-        return pa.concat_arrays(texts)
-
+    decode = F.arrow_udf(lambda token_ids: codec.decode(token_ids), "string")
     return encoded.withColumn("decoded", decode("token_ids"))
 
 

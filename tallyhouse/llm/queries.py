@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from tallyhouse.llm.bpe import BytePairCodec, encode_documents
 from tallyhouse.llm.corpus import in_fold
 from tallyhouse.llm.embedding_dedup import embedding_classes
 from tallyhouse.llm.jaccard_join import jaccard_classes
@@ -70,8 +70,7 @@ def document_tokens(
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     codec = BytePairCodec(os.path.join(folder, "word_bpe_49k.json"))
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), codec)
-    return decode_documents(encoded, codec).select(
+    return encode_documents(read_table(spark, data_dir, "documents"), codec, decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
