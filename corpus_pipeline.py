@@ -12,7 +12,8 @@ from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.suffix_dedup import trim_repeats
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.workspace import Scratch, materialize
+from tallyhouse.storage.files import exists, join_path, write_table_once
+from tallyhouse.storage.workspace import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +60,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's `documents`, storing each result for the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch() as scratch:
-        for _, stage in STAGES[:-1]:
-            earlier, docs = docs, scratch.table(stage(spark, docs, sf_dir))
-            scratch.release(earlier)
-        return materialize(STAGES[-1][1](spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the folder's `documents` and return the last one's result.
+
+    Each stage's result is stored under its name in `output_dir`, whole or not at all, and is read
+    back for the next. Run again with the same folder, it goes on after the last stage stored.
+    """
+    folder, docs = output_folder(spark, output_dir), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        path = join_path(folder, name)
+        if not exists(spark, path):
+            write_table_once(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
+    return docs
