@@ -14,7 +14,6 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.workspace import materialize
 from tests.llm import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import write_tables
@@ -28,7 +27,10 @@ QUERIES = [
 
 @pytest.fixture(scope="module")
 def sample(sample_dir):
-    return lambda name, *columns: rows_of(pq.read_table(f"{sample_dir}/{name}.parquet").select(columns))
+    def read(name, *columns):
+        return rows_of(pq.read_table(f"{sample_dir}/{name}.parquet").select(columns))
+
+    return read
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,8 @@ def remainder(doc_id, folds):
 
 
 def test_held_out_languages_are_right(results, sample):
-    languages, found = dict(sample("documents", "doc_id", "lang")), results[queries.document_languages]
+    languages = dict(sample("documents", "doc_id", "lang"))
+    found = results[queries.document_languages]
     assert_same_rows([row[:2] for row in found], [(n, remainder(n, 5) == 0) for n in languages])
     assert np.mean([row[2] == languages[row[0]] for row in found if row[1]]) > 0.97
 
@@ -123,11 +126,11 @@ def test_sequences_are_nearly_full(results, texts):
     assert sum(piece[4] for piece in pieces) == n_tokens > 0.9 * 2048 * len({p[0] for p in pieces})
 
 
-def test_each_stage_of_the_pipeline_takes_effect_on_its_own_input(spark, sample_dir, texts):
-    docs = read_table(spark, sample_dir, "documents")
-    columns, outputs = docs.dtypes, []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sample_dir))
+def test_each_stage_of_the_pipeline_takes_effect_on_its_input(spark, sample_dir, texts, tmp_path):
+    pieces = corpus_pipeline.run(spark, sample_dir, tmp_path)
+    columns, outputs = read_table(spark, sample_dir, "documents").dtypes, []
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        docs = spark.read.parquet(str(tmp_path / name))
         assert docs.dtypes == columns and docs.where("n_chars != length(text)").isEmpty()
         outputs.append(dict(rows_of(docs.select("doc_id", "text"))))
     civil, distinct, trimmed, masked = outputs
@@ -140,9 +143,10 @@ def test_each_stage_of_the_pipeline_takes_effect_on_its_own_input(spark, sample_
     assert leaking and leaking == {n for n, text in masked.items() if text != trimmed[n]}
     assert not any(map(brute_force.generic_secrets, masked.values()))
     assert_same_rows(
-        corpus_pipeline.run(spark, sample_dir).groupBy("doc_id").sum("n_tokens"),
+        pieces.groupBy("doc_id").sum("n_tokens"),
         [(doc_id, len(brute_force.words(text)) + 1) for doc_id, text in masked.items()],
     )
+    assert corpus_pipeline.run(spark, sample_dir, tmp_path).inputFiles() == pieces.inputFiles()
 
 
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
