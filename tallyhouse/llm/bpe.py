@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import flat_bytes, list_column, numbers, slices
+from tallyhouse.llm.arrays import flat_bytes, list_column, numbers, slices, text_slices
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.token_automaton import TokenAutomaton
 from tallyhouse.session import ship_code_with_tasks
@@ -122,7 +122,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, decoded: bool = Fals
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_chunk = codec.chunk_encoder()
-        for rows in (b[part] for b in batches for part in slices(b["text"], _SLICE_BYTES)):
+        for rows in text_slices(batches, _SLICE_BYTES):
             chunks = pc.ascii_split_whitespace(rows["text"])
             distinct = chunks.values.dictionary_encode()
             packed = pa.array(map(encode_chunk, distinct.dictionary.to_pylist()), pa.binary())

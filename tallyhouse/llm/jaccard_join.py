@@ -28,7 +28,7 @@ from tallyhouse.llm.arrays import (
     row_numbers,
     row_sums,
     run_starts,
-    slices,
+    text_slices,
 )
 from tallyhouse.llm.corpus import one_row_per_id, texts_of, with_notes
 from tallyhouse.llm.hashing import shingle_sets
@@ -111,7 +111,7 @@ def _sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in text_slices(batches):
             shingles, offsets = shingle_sets(rows["text"], width)
             each_set = map(shingles.__getitem__, map(slice, offsets[:-1], offsets[1:]))
             kept = np.flatnonzero(shingles <= highest)

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import numbers, slices
+from tallyhouse.llm.arrays import numbers, text_slices
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.plain_text import bare_words
 from tallyhouse.session import ship_code_with_tasks
@@ -77,7 +77,7 @@ def identify_languages(
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = [_encoder(content) for content in dictionaries.values()]
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in text_slices(batches):
             known = numbers(pc.match_substring_regex(rows["text"], r"\pL")) & bool(encoders)
             best = np.full(len(rows), len(encoders))
             score, margin = np.zeros((2, len(rows)))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.arrays import ArrowColumn, numbers, offsets_of, row_sums, slices
+from tallyhouse.llm.arrays import ArrowColumn, numbers, offsets_of, row_sums, slices, text_slices
 from tallyhouse.llm.hashing import word_hashes
 from tallyhouse.llm.log_bilinear import LogBilinear
 from tallyhouse.llm.tallies import Shards, look_up, tally, unpack
@@ -148,10 +148,8 @@ def _train_phase(model: LogBilinear, vocabulary: Vocabulary, texts: DataFrame) -
     axes = [f"w{axis}" for axis in range(model.weights.shape[1])]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch["text"][part] for batch in batches for part in slices(batch["text"]))
-        weights, n_tokens = model.trained(
-            _examples(vocabulary, model.context, *_tokens(part)) for part in parts
-        )
+        tokens = (_tokens(rows["text"]) for rows in text_slices(batches))
+        weights, n_tokens = model.trained(_examples(vocabulary, model.context, *t) for t in tokens)
         if n_tokens:
             columns = [np.arange(len(weights)), np.full(len(weights), n_tokens), *weights.T]
             yield pa.record_batch(columns, ["row", "n", *axes])

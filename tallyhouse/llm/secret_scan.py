@@ -5,6 +5,7 @@ documents can match which rule, and only there is the pattern run. A rule withou
 trigrams is run on every document.
 """
 
+import codecs
 import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -122,7 +123,8 @@ def redact_secrets(
         ends = F.concat(spans["start"], F.array(F.length(text)))
         gaps = F.zip_with(starts, ends, lambda a, b: F.substring(wide, 4 * a + 1, 4 * (b - a)))
         kept = F.filter(gaps, lambda gap, i: (F.length(gap) > 0) | i.isin(0, F.size(spans)))
-        mark = F.lit("\ufeff".encode("utf-32-be"))
+        # Decoding drops a leading byte order mark, which must not be one of the text's own.
+        mark = F.lit(codecs.BOM_UTF32_BE)
         return F.transform(kept, lambda gap: F.decode(F.concat(mark, gap), "UTF-32"))
 
     reached = _running(spans["end"], F.greatest)

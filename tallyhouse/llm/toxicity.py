@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import numbers, row_numbers, run_starts, slices
+from tallyhouse.llm.arrays import numbers, row_numbers, run_starts, slices, text_slices
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.hashing import shingle_sets
 from tallyhouse.llm.plain_text import bare_words
@@ -144,7 +144,7 @@ def _select_markers(examples: DataFrame, max_markers: int) -> pa.Array:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (b[part] for b in batches for part in slices(b["text"], 2 * _SLICE_BYTES)):
+        for rows in text_slices(batches, 2 * _SLICE_BYTES):
             words, word_numbers, offsets = _words(rows["text"])
             uses = np.sort((row_numbers(offsets) << 32) | word_numbers)
             uses = uses[run_starts(uses)]
@@ -185,7 +185,7 @@ def _count_bigrams(examples: DataFrame, markers: pa.Array) -> np.ndarray:
     side = len(markers) + _FIRST_MARKER
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (b[part] for b in batches for part in slices(b["text"], _SLICE_BYTES)):
+        for rows in text_slices(batches, _SLICE_BYTES):
             bigrams, offsets = _bigrams(rows["text"], markers)
             cells = bigrams + side**2 * np.repeat(numbers(rows["toxic"]), np.diff(offsets))
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])

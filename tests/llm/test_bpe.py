@@ -45,8 +45,9 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark):
     bits = [*"aeIT's1 \n\x1c\x85\xa0\u2003ΣİßÀ×÷ÿ½漢😀\u0301\u200d<|>", "'ll", "'RE", "</w>"]
     bits += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "the", "가"]
     texts = ["".join(random.choices(bits, k=25)) for _ in range(500)] + ODD_TEXTS
-    texts += ["".join(chr(random.randrange(0x21, top)) for _ in range(40)) for top in (0x100, 0xD000)]
-    texts += [" ".join(map(chr, range(0x3000))), prose(random, 50_000, "bb"), "a" * 50_001, "!" * 999]
+    texts += ["".join(chr(random.randrange(33, top)) for _ in range(40)) for top in (256, 0xD000)]
+    texts += [" ".join(map(chr, range(0x3000))), prose(random, 50_000, "bb")]
+    texts += ["a" * 50_001, "!" * 999]
     rows = [*enumerate(texts), (0, texts[0]), (None, "It's 42")]
     library, codec = Tokenizer.from_file(path), BytePairCodec(path)
     expected = []

@@ -40,9 +40,7 @@ def test_crowds_copies_and_odd_vectors_equal_the_comparison_of_all_pairs(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [3.0, 4.0], [-1.0]]
     vectors += [(vector, 0) for vector in odd * 2] + [([6.0, 8.0], 0), ([3.0, 4.0, 0.0], 0)]
     rows = [(n, *vector) for n, vector in enumerate(vectors)]
-    expected = brute_force.cosine_classes(rows, 0.93)
+    classes = brute_force.cosine_classes(rows, 0.93)
+    expected = [(n, links, root, n == root) for n, (root, links) in classes.items()]
     table = embeddings(spark, [*rows, rows[5], (None, centre.tolist(), 0)])
-    assert_same_rows(
-        embedding_classes(table, tile_vectors=25),
-        [(n, links, root, n == root) for n, (root, links) in expected.items()] + [(None, 0, None, True)],
-    )
+    assert_same_rows(embedding_classes(table, tile_vectors=25), [*expected, (None, 0, None, True)])

@@ -1,3 +1,4 @@
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -24,15 +25,16 @@ def drifting_sets(random, n_clusters, cluster_size):
 
 
 def similar_pairs(sets, percent):
-    pairs = ((a, b) for b in range(len(sets)) for a in range(b))
-    return [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    pairs = combinations(enumerate(sets), 2)
+    return [(m, n) for (m, a), (n, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (1, 50)])
 def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, percent):
     random = Random(5)
     passage, long_text = prose(random, 150), prose(random, 60_000, "bb")
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(random, long_text, 20), "ha " * 99, "HA " * 9]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(random, long_text, 20)]
+    texts += ["ha " * 99, "HA " * 9]
     for size in (5, 12, 40, 90, 200):
         original = prose(random, size)
         texts += [edited(random, original, random.randrange(4)) for _ in range(25)]

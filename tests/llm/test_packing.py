@@ -72,7 +72,8 @@ def test_documents_are_measured_in_words_and_copies_form_a_cluster(spark):
 
 
 def test_each_piece_gets_its_own_words(spark):
-    docs = documents(spark, [(1, " a  b\nc d e f ", "s"), (2, "g h", "s"), (3, None, "s")], "source")
+    rows = [(1, " a  b\nc d e f ", "s"), (2, "g h", "s"), (3, None, "s")]
+    docs = documents(spark, rows, "source")
     pieces = with_piece_texts(pack(measure_documents(docs), capacity=3), docs, capacity=3)
     assert_same_rows(
         pieces.select("doc_id", "n_tokens", "text"),

@@ -29,7 +29,8 @@ def accepts(query, text):
 
 @pytest.mark.parametrize(
     "pattern",
-    ["ab+cab", "(abc|cb)a?bc", "(?i)a[bc]{2}a", "ab(c*|a)bca", "a.ca|bbb", r"\bab(?=c)c", "a[^b]ca"],
+    ["ab+cab", "(abc|cb)a?bc", "(?i)a[bc]{2}a", "ab(c*|a)bca", "a.ca|bbb"]
+    + [r"\bab(?=c)c", "a[^b]ca"],
 )
 def test_a_query_never_refuses_a_text_that_matches(pattern):
     random, query = Random(3), trigram_query(pattern)
@@ -62,7 +63,8 @@ def test_spans_equal_a_plain_scan_of_every_text(spark):
 def test_only_the_candidates_of_a_stored_index_are_verified_and_without_python(spark, capsys):
     docs = documents(spark, [(1, "PIN-1234"), (2, "pin in-law"), (3, "pine"), (4, "PIN-9999")])
     index, rule = trigram_index(docs.where("doc_id < 4")), SecretRule("pin", r"PIN-\d{4}")
-    assert_same_rows(candidates(index, [trigram_query(rule.pattern)]).select("doc_id"), [(1,), (2,)])
+    listed = candidates(index, [trigram_query(rule.pattern)])
+    assert_same_rows(listed.select("doc_id"), [(1,), (2,)])
     found = find_secrets(docs, [rule], index)
     assert_same_rows(found.where("size(spans) > 0").select("doc_id"), [(1,)])
     index.explain()

@@ -29,7 +29,12 @@ def test_short_strings_are_sorted(text):
 
 @pytest.mark.parametrize(
     "text",
-    [b"a" * 900, b"ab" * 400 + b"a" * 99, prose(Random(1), 150).encode() * 3, Random(2).randbytes(5_000)],
+    [
+        b"a" * 900,
+        b"ab" * 400 + b"a" * 99,
+        prose(Random(1), 150).encode() * 3,
+        Random(2).randbytes(5_000),
+    ],
     ids=["run", "period", "copies", "noise"],
 )
 def test_long_strings_are_sorted(text):
