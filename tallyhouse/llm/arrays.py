@@ -81,10 +81,3 @@ def slices(column: ArrowColumn, slice_bytes: int = SLICE_BYTES) -> Iterator[slic
     starts = offsets_of(numbers(pc.binary_length(column).fill_null(0)))[:-1]
     firsts = np.flatnonzero(run_starts(starts // slice_bytes)).tolist()
     return map(slice, firsts, [*firsts[1:], len(column)])
-
-
-def text_slices(
-    batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """A task's rows in `slices` of their `text`."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], slice_bytes))

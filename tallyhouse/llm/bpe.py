@@ -15,18 +15,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import flat_bytes, list_column, numbers, slices, text_slices
+from tallyhouse.llm.arrays import flat_bytes, list_column, numbers, slices
 from tallyhouse.llm.corpus import texts_of
+from tallyhouse.llm.tasks import BATCH_BYTES, batch_function, map_texts
 from tallyhouse.llm.token_automaton import TokenAutomaton
-from tallyhouse.session import ship_code_with_tasks
 
 # In the automaton, a word's last letter is a letter of its own, this far up in a private plane.
 _WORD_END = 0xF0000
 _CACHED_WORDS = 300_000
-_SLICE_BYTES = 4 << 20
 
 # The supported way from text to words: lower case, white space dropped, bytes as letters.
 _NORMALIZERS = [
@@ -118,11 +116,10 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, decoded: bool = Fals
     memory. A null, empty or blank text has none. Special tokens are not added, but are recognised
     where a text spells them. With `decoded`, the same pass does the work of `decode_documents`.
     """
-    ship_code_with_tasks()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_chunk = codec.chunk_encoder()
-        for rows in text_slices(batches, _SLICE_BYTES):
+        for rows in batches:
             chunks = pc.ascii_split_whitespace(rows["text"])
             distinct = chunks.values.dictionary_encode()
             packed = pa.array(map(encode_chunk, distinct.dictionary.to_pylist()), pa.binary())
@@ -132,15 +129,13 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, decoded: bool = Fals
             yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids, **round_trip})
 
     schema = "doc_id bigint, token_ids binary" + (", decoded string" if decoded else "")
-    encoded = texts_of(docs).mapInArrow(encode, schema)
+    encoded = map_texts(texts_of(docs), encode, schema, BATCH_BYTES)
     return encoded.selectExpr("doc_id", "length(token_ids) div 4 AS n_tokens", *encoded.columns[1:])
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add `decoded`, the text of each row's `token_ids`; see `BytePairCodec.decode`."""
-    ship_code_with_tasks()
-    decode = F.arrow_udf(lambda token_ids: codec.decode(token_ids), "string")
-    return encoded.withColumn("decoded", decode("token_ids"))
+    return encoded.withColumn("decoded", batch_function(codec.decode, "string")("token_ids"))
 
 
 def _ended(word: str) -> str:

@@ -17,9 +17,8 @@ from tallyhouse.llm.arrays import ArrowColumn, flat_lists, list_column, numbers
 from tallyhouse.llm.corpus import is_finite_vector, one_row_per_id
 from tallyhouse.llm.e8_lattice import LatticeHash, lattice_hash
 from tallyhouse.llm.links import FINDINGS, Findings, grid_shape, link_classes, tiled
-from tallyhouse.llm.tallies import apply_to_groups
+from tallyhouse.llm.tasks import apply_to_groups, batch_function
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.session import ship_code_with_tasks
 from tallyhouse.storage.workspace import Scratch, materialize
 
 _VECTORS_AT_ONCE = 512
@@ -82,10 +81,8 @@ def embedding_classes(
 
 
 def _with_cells(originals: DataFrame, hashing: LatticeHash) -> DataFrame:
-    ship_code_with_tasks()
     width = hashing.tables * (1 + hashing.probes)
 
-    @F.arrow_udf("array<bigint>")
     def cells_of(vectors: pa.Array) -> pa.Array:
         cells = np.empty((len(vectors), width), np.int64)
         lengths = numbers(vectors.value_lengths())
@@ -97,7 +94,7 @@ def _with_cells(originals: DataFrame, hashing: LatticeHash) -> DataFrame:
                 cells[rows] = hashing.cells(units).reshape(len(rows), width)
         return list_column(cells.ravel(), width * np.arange(len(vectors) + 1))
 
-    return originals.withColumn("cells", cells_of("embedding"))
+    return originals.withColumn("cells", batch_function(cells_of, "array<bigint>")("embedding"))
 
 
 def _entries(originals: DataFrame, hashing: LatticeHash) -> DataFrame:

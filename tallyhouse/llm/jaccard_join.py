@@ -28,22 +28,21 @@ from tallyhouse.llm.arrays import (
     row_numbers,
     row_sums,
     run_starts,
-    text_slices,
 )
 from tallyhouse.llm.corpus import one_row_per_id, texts_of, with_notes
 from tallyhouse.llm.hashing import shingle_sets
 from tallyhouse.llm.links import link_classes
 from tallyhouse.llm.tallies import Shards, look_up, tally
+from tallyhouse.llm.tasks import map_texts
 from tallyhouse.llm.voronoi import join_regions
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.session import ship_code_with_tasks
 from tallyhouse.storage.workspace import Scratch, materialize
 
 TASK_SHINGLES = 1_500_000
 
 # The screened share of the hash range, as a multiple of the share that a partner may lack.
 _SCREEN_MARGIN = 1.6
-_SHARD_SHINGLES = 1_000_000
+_SHARD_SHINGLES = 700_000
 
 
 def jaccard_classes(
@@ -107,11 +106,10 @@ def drop_near_duplicates(
 
 def _sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     """Replace `text` by its set's size and fingerprint, and its elements in the lowest `share`."""
-    ship_code_with_tasks()
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in batches:
             shingles, offsets = shingle_sets(rows["text"], width)
             each_set = map(shingles.__getitem__, map(slice, offsets[:-1], offsets[1:]))
             kept = np.flatnonzero(shingles <= highest)
@@ -125,7 +123,7 @@ def _sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
 
     carried = "".join(f"{name} {kind}, " for name, kind in texts.drop("text").dtypes)
     added = "n_shingles bigint, fingerprint binary, elements array<bigint>"
-    return texts.mapInArrow(shingle, carried + added)
+    return map_texts(texts, shingle, carried + added)
 
 
 def _tally_shingles(sets: pa.Table) -> np.ndarray:

@@ -14,10 +14,10 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import numbers, text_slices
+from tallyhouse.llm.arrays import numbers
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.plain_text import bare_words
-from tallyhouse.session import ship_code_with_tasks
+from tallyhouse.llm.tasks import map_texts
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -72,12 +72,11 @@ def identify_languages(
     rejected   the margin is under `min_margin`, or the language is undetermined
     language   `lang_pred`, or `UNDETERMINED` where that is rejected
     """
-    ship_code_with_tasks()
     names = np.array([*dictionaries, UNDETERMINED], object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = [_encoder(content) for content in dictionaries.values()]
-        for rows in text_slices(batches):
+        for rows in batches:
             known = numbers(pc.match_substring_regex(rows["text"], r"\pL")) & bool(encoders)
             best = np.full(len(rows), len(encoders))
             score, margin = np.zeros((2, len(rows)))
@@ -99,7 +98,7 @@ def identify_languages(
             )
 
     language = F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("lang_pred"))
-    return texts_of(docs).mapInArrow(predict, _PREDICTIONS).withColumn("language", language)
+    return map_texts(texts_of(docs), predict, _PREDICTIONS).withColumn("language", language)
 
 
 def _encodable(texts: pa.Array) -> list[bytes]:

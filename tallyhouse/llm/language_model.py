@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.arrays import ArrowColumn, numbers, offsets_of, row_sums, slices, text_slices
+from tallyhouse.llm.arrays import ArrowColumn, numbers, offsets_of, row_sums, slices
 from tallyhouse.llm.hashing import word_hashes
 from tallyhouse.llm.log_bilinear import LogBilinear
 from tallyhouse.llm.tallies import Shards, look_up, tally, unpack
+from tallyhouse.llm.tasks import map_texts
 from tallyhouse.storage.workspace import Scratch, materialize
 
 _END = 0
@@ -148,14 +149,14 @@ def _train_phase(model: LogBilinear, vocabulary: Vocabulary, texts: DataFrame) -
     axes = [f"w{axis}" for axis in range(model.weights.shape[1])]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = (_tokens(rows["text"]) for rows in text_slices(batches))
+        tokens = (_tokens(rows["text"]) for rows in batches)
         weights, n_tokens = model.trained(_examples(vocabulary, model.context, *t) for t in tokens)
         if n_tokens:
             columns = [np.arange(len(weights)), np.full(len(weights), n_tokens), *weights.T]
             yield pa.record_batch(columns, ["row", "n", *axes])
 
     components = ", ".join(f"{axis} float" for axis in axes)
-    learned = texts.mapInArrow(learn, f"row bigint, n bigint, {components}")
+    learned = map_texts(texts, learn, f"row bigint, n bigint, {components}")
     means = [F.sum(F.col(axis).cast("double") * F.col("n")) / F.sum("n") for axis in axes]
     for row, *values in learned.groupBy("row").agg(*means).collect():
         model.weights[row] = values

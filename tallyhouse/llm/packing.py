@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import slices, whole
 from tallyhouse.llm.corpus import one_row_per_id, texts_of
 from tallyhouse.llm.hashing import word_hashes
-from tallyhouse.llm.tallies import apply_to_groups
+from tallyhouse.llm.tasks import apply_to_groups, batch_function
 from tallyhouse.operators.skew import skew_join
-from tallyhouse.session import ship_code_with_tasks
 from tallyhouse.storage.workspace import materialize
 
 _MEASURES = ["n_tokens", "cluster_id"]
@@ -37,9 +36,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
     Texts with the same words in the same order form a cluster; those without words are in none.
     """
-    ship_code_with_tasks()
 
-    @F.arrow_udf("n_tokens bigint, cluster_id bigint")
     def measure(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts):
@@ -50,7 +47,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
             parts.append(pa.StructArray.from_arrays([n_words + 1, clusters], _MEASURES))
         return pa.concat_arrays(parts)
 
-    measured = docs.select("doc_id", "source", measure("text").alias("measures"))
+    measures = batch_function(measure, "n_tokens bigint, cluster_id bigint")("text")
+    measured = docs.select("doc_id", "source", measures.alias("measures"))
     return measured.select("doc_id", "source", "measures.*")
 
 

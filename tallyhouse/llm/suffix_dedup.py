@@ -27,10 +27,11 @@ from tallyhouse.llm.corpus import let, one_row_per_id, texts_of, with_new_text,
 from tallyhouse.llm.hashing import BYTE_MASKS, GOLDEN, hash_spans, octets
 from tallyhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallyhouse.llm.tallies import Shards, apply_to_groups, look_up, tally
+from tallyhouse.llm.tasks import apply_to_groups
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.workspace import Scratch, materialize
 
-SHARD_BYTES = 1_500_000
+SHARD_BYTES = 1_000_000
 
 _BLOCK_BYTES = 1 << 16
 _ANCHORS_PER_SHARD = 500_000

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_column, flat_bytes, numbers, run_starts
-from tallyhouse.session import ship_code_with_tasks
+from tallyhouse.llm.tasks import apply_to_cogroups, apply_to_groups
 
 # `holder` is the smallest of the numbers that the caller gives to the places where the key occurs.
 RECORD = np.dtype([("key", "<i8"), ("holder", "<i8"), ("count", "<i8")])
@@ -41,7 +41,6 @@ class Shards:
     """Rows dealt by a hash of `deal_by` into shards of about `shard_load` each."""
 
     def __init__(self, rows: DataFrame, deal_by: list[str], load: Column, shard_load: int) -> None:
-        ship_code_with_tasks()
         total = rows.agg(F.sum(load)).first()[0] or 0
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self.count = max(math.ceil(total / shard_load), cores)
@@ -73,21 +72,14 @@ class Shards:
         self, totals: DataFrame, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
         """Call `finish` with the rows of each shard and the corpus-wide records of its keys."""
-        return (
-            self.rows.groupBy("shard")
-            .cogroup(totals.groupBy("receiver"))
-            .applyInArrow(lambda rows, parcels: finish(rows, unpack(parcels, "sender")[0]), schema)
+        return apply_to_cogroups(
+            self.rows.groupBy("shard"),
+            totals.groupBy("receiver"),
+            lambda rows, parcels: finish(rows, unpack(parcels, "sender")[0]),
+            schema,
         )
 
 
-def apply_to_groups(
-    rows: DataFrame, keys: list[str], work: Callable[[tuple, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Call `work` with the key and the rows of each group. The caller bounds the groups' size."""
-    ship_code_with_tasks()
-    return rows.groupBy(*keys).applyInArrow(lambda key, group: work(key, group), schema)
-
-
 def unpack(parcels: pa.Table | pa.RecordBatch, party: str) -> tuple[np.ndarray, np.ndarray]:
     """The records in rows of `Shards.totals`, and for each its 'sender' or its 'receiver'."""
     data, offsets = flat_bytes(parcels["records"])

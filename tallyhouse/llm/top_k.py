@@ -6,6 +6,7 @@ scores of the waves before it, which prunes its trees and keeps its output near
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import flat_lists, numbers
 from tallyhouse.llm.ball_tree import NO_SCORE, Ball, Search
 from tallyhouse.llm.corpus import is_finite_vector, one_row_per_id
-from tallyhouse.session import ship_code_with_tasks
+from tallyhouse.llm.tasks import apply_to_cogroups
 from tallyhouse.storage.workspace import Scratch, materialize
 
 _WAVE_GROWTH = 8
@@ -52,7 +53,6 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_code_with_tasks()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     with Scratch() as scratch:
         queries = scratch.table(queries.select(F.col("vec_id").alias("query_id"), "vector"))
@@ -71,11 +71,8 @@ def top_k(
             searched = vectors.where(F.col("shard").between(done, last)).withColumn(
                 "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
             )
-            found = (
-                asked.groupBy("shard", "block")
-                .cogroup(searched.groupBy("shard", "block"))
-                .applyInArrow(lambda block, shard: _search_shard(k, block, shard), _MATCHES)
-            )
+            sides = (side.groupBy("shard", "block") for side in (asked, searched))
+            found = apply_to_cogroups(*sides, partial(_search_shard, k), _MATCHES)
             earlier, merged = best, best.drop("rank").union(found).withColumn("rank", rank)
             best = scratch.table(merged.where(F.col("rank") <= k))
             scratch.release(earlier)

@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import numbers, row_numbers, run_starts, slices, text_slices
+from tallyhouse.llm.arrays import numbers, row_numbers, run_starts, slices
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.hashing import shingle_sets
 from tallyhouse.llm.plain_text import bare_words
+from tallyhouse.llm.tasks import BATCH_BYTES, batch_function, map_texts
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.session import ship_code_with_tasks
 from tallyhouse.storage.workspace import Scratch
 
 _OTHER, _BOUNDARY, _FIRST_MARKER = 0, 1, 2
@@ -30,7 +30,6 @@ _MARKER_LENGTHS = (4, 5, 6, 7, 8, 32)
 # A marker is this many times as frequent in toxic text, with at least this G statistic.
 _MIN_LIFT, _MIN_EVIDENCE = 6.0, 20.0
 _DISCOUNT = 0.75
-_SLICE_BYTES = 4 << 20
 _QUOTES_AND_DASHES = "«»‹›‘’‚“”„¡¿…–—"
 
 
@@ -49,7 +48,7 @@ class ToxicityModel:
     def margin(self, texts: pa.Array) -> pa.Array:
         """The difference of the two log-likelihoods per token. A null text counts as empty."""
         margins = np.empty(len(texts))
-        for part in slices(texts, _SLICE_BYTES):
+        for part in slices(texts, BATCH_BYTES):
             bigrams, offsets = _bigrams(texts[part], self.markers)
             sums = np.add.reduceat(self.log_ratios.take(bigrams), offsets[:-1], dtype=np.float64)
             margins[part] = sums / np.diff(offsets)
@@ -68,7 +67,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_markers: int = 2000) ->
     does not pass its words off as markers. `max_markers` bounds the size of the model, which every
     task gets. Without any example every score is 0.5.
     """
-    ship_code_with_tasks()
     verdicts = labels.select(F.col("doc_id").cast("bigint"), "toxic").dropna().groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
     in_family = Window.partitionBy("toxic", "family").orderBy(F.xxhash64("text"))
@@ -101,8 +99,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def _of_text(measure: Callable[[pa.Array], pa.Array], kind: str = "double") -> Column:
-    ship_code_with_tasks()
-    return F.arrow_udf(lambda texts: measure(texts), kind)("text")
+    return batch_function(measure, kind)("text")
 
 
 def _lowest_shingles(texts: pa.Array) -> pa.Array:
@@ -144,7 +141,7 @@ def _select_markers(examples: DataFrame, max_markers: int) -> pa.Array:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, 2 * _SLICE_BYTES):
+        for rows in batches:
             words, word_numbers, offsets = _words(rows["text"])
             uses = np.sort((row_numbers(offsets) << 32) | word_numbers)
             uses = uses[run_starts(uses)]
@@ -154,7 +151,7 @@ def _select_markers(examples: DataFrame, max_markers: int) -> pa.Array:
             yield pa.record_batch({"word": cut, "ordinary": ordinary, "toxic": toxic})
 
     sums = [F.sum(name).alias(name) for name in ("ordinary", "toxic")]
-    counted = examples.mapInArrow(count, "word string, ordinary bigint, toxic bigint")
+    counted = map_texts(examples, count, "word string, ordinary bigint, toxic bigint", BATCH_BYTES)
     with Scratch() as scratch:
         words = scratch.table(counted.groupBy("word").agg(*sums))
         n_ordinary, n_toxic = words.agg(*sums).first()
@@ -185,12 +182,13 @@ def _count_bigrams(examples: DataFrame, markers: pa.Array) -> np.ndarray:
     side = len(markers) + _FIRST_MARKER
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _SLICE_BYTES):
+        for rows in batches:
             bigrams, offsets = _bigrams(rows["text"], markers)
             cells = bigrams + side**2 * np.repeat(numbers(rows["toxic"]), np.diff(offsets))
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
 
-    totals = examples.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
+    counted = map_texts(examples, count, "cell bigint, n bigint", BATCH_BYTES)
+    totals = counted.groupBy("cell").sum("n").toArrow()
     counts = np.zeros(2 * side**2)
     counts[numbers(totals[0])] = numbers(totals[1])
     return counts.reshape(2, side, side)

@@ -27,7 +27,7 @@ from tallyhouse.llm.arrays import (
     run_starts,
 )
 from tallyhouse.llm.links import FINDINGS, Findings, grid_shape, tiled
-from tallyhouse.llm.tallies import apply_to_groups
+from tallyhouse.llm.tasks import apply_to_cogroups, apply_to_groups
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.workspace import Scratch
 
@@ -107,11 +107,9 @@ def _with_distances(members: DataFrame, radius: float) -> DataFrame:
 
     dealt = members.select(*_MEMBER_COLUMNS, F.pmod(F.xxhash64("id"), parts).alias("part"))
     fields = ", ".join(f"{name} {kind}" for name, kind in dealt.drop("part").dtypes)
-    return (
-        dealt.groupBy("region", "part")
-        .cogroup(candidates.toDF("of", "for_part", "place", "elements").groupBy("of", "for_part"))
-        .applyInArrow(measure, f"{fields}, distances array<double>")
-    )
+    samples = candidates.toDF("of", "for_part", "place", "elements").groupBy("of", "for_part")
+    schema = f"{fields}, distances array<double>"
+    return apply_to_cogroups(dealt.groupBy("region", "part"), samples, measure, schema)
 
 
 def _cut(placed: DataFrame, radius: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
