@@ -9,8 +9,9 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import or_zero, total_of
 from tallyhouse.operators.matching import classified_rows, reconcile, with_payments
 from tallyhouse.operators.orders import to_orders, with_id_key
-from tallyhouse.operators.skew import hot_keys, skew_join
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.tables import read_ledger, read_lines, read_orders
+from tallyhouse.storage.workspace import materialize
 
 
 def sku_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,15 +21,18 @@ def sku_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     totals, or equally if there is none.
     """
     order = ["platform", "order_id"]
-    lines = with_id_key(read_lines(spark, data_dir))
-    weight = F.sum(F.greatest("item_total", F.lit(0))).cast("double")
-    products = lines.groupBy(*order, "sku").agg(
-        F.min("row_no").alias("row_no"),
-        F.count("*").alias("lines"),
-        F.sum("item_total").alias("item_total"),
-        weight.alias("weight"),
+    products = materialize(
+        with_id_key(read_lines(spark, data_dir))
+        .groupBy(*order, "sku")
+        .agg(
+            *[F.min_by(name, "row_no").alias(name) for name in ("row_no", "total", "platform_fee")],
+            F.count("*").alias("lines"),
+            F.sum("item_total").alias("item_total"),
+            F.sum(F.greatest("item_total", F.lit(0))).cast("double").alias("weight"),
+        )
     )
-    orders = to_orders(lines, extras=[F.count("*").alias("all_lines"), weight.alias("all_weight")])
+    sums = [F.sum(name).alias(f"all_{name}") for name in ("lines", "weight")]
+    orders = to_orders(products, extras=sums)
     states = (
         with_id_key(classified_rows(reconcile(orders, read_ledger(spark, data_dir))))
         .groupBy(*order, "expected_net", "all_lines", "all_weight")
@@ -37,7 +41,7 @@ def sku_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     share = F.coalesce(F.try_divide("weight", "all_weight"), F.col("lines") / F.col("all_lines"))
     unpaid = F.when(is_class(MISSING), F.abs("expected_net") * share)
     return (
-        skew_join(products, states, order, "inner", "row_no", hot_keys(lines, order, "row_no"))
+        skew_join(products, states, order, "inner", "row_no")
         .groupBy("sku")
         .agg(
             F.sum("lines").alias("line_count"),
