@@ -41,24 +41,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
 
 
 def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    row_id: str,
-    hot: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, row_id: str
 ) -> DataFrame:
     """Equi-join where `left` may have hot keys and `right` has few rows per key.
 
     how: 'inner', 'left', 'left_semi', 'left_anti' or 'full'.
     row_id: a non-null column of `left` that tells the rows of a key apart.
-    hot: `hot_keys` of a table that is cheaper to read than `left`. Not for a full join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "full"):
         raise ValueError(f"unsupported join type {how!r}")
-    if how == "full" and hot is not None:
-        raise ValueError("a full join must find the hot keys in its own left side")
-    hot = hot_keys(left, keys, row_id) if hot is None else hot
+    hot = hot_keys(left, keys, row_id)
     joined = _deal(left, hot, keys, row_id, "_salt").join(
         _repeat(right, hot, keys, "_salt"), [*keys, "_salt"], how
     )

@@ -59,7 +59,7 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _composed(in_order: WindowSpec) -> dict[str, Column]:
     """The two flags of the stretch from the window's first row to the current one.
 
-    A row whose flags agree settles the state, and one that only `opens` turns it round.
+    A row whose flags agree settles the state, and one that only `opens` reverses it.
     """
     opens, stays = F.col("opens"), F.col("stays")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
