@@ -205,7 +205,8 @@ def _cut_out(pieces: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table
     data, offsets = flat_bytes(pieces["data"])
     piece = np.searchsorted(offsets, starts, "right") - 1
     shift = numbers(pieces["start"])[piece] - offsets[piece]
-    stretches = [data[start:end].data for start, end in zip(starts, ends, strict=True)]
+    # Arrow never lets go of a memoryview that it converts, and each would pin the whole shard.
+    stretches = [data[start:end].tobytes() for start, end in zip(starts, ends, strict=True)]
     return pa.table(
         {
             "doc_id": numbers(pieces["doc_id"])[piece],
