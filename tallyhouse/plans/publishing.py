@@ -82,10 +82,10 @@ def publish_run(
         return run.read(RESULTS)
     tables = {}
     try:
-        tables |= folder.read(folder.platforms(platforms))
-        orders = to_orders(standard_lines(tables))
-        tables |= folder.read([folder.ledger()])
-        results = reconcile(orders, standard_ledger(tables[LEDGER]), run.rules)
+        feeds = folder.platforms(platforms)
+        tables = folder.read([*feeds, LEDGER] if folder.paths(LEDGER) else feeds)
+        orders = to_orders(standard_lines({feed: tables[feed] for feed in feeds}))
+        results = reconcile(orders, standard_ledger(tables[folder.ledger()]), run.rules)
     except FeedError as refusal:
         run.save(STOPS, load_record(folder, tables, str(refusal)))
         run.release(STOPS)
