@@ -19,6 +19,7 @@ _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 _CELL_AFTER_COMMA = rf",({_CELL})"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
 _QUOTED_START = rf'\A"({_INSIDE_QUOTES})"'
+_ALL_PLAINLY_QUOTED = r'\A"[^"]*+"(?:,"[^"]*+")*+\z'
 
 
 def split_records(content: Column) -> Column:
@@ -37,10 +38,17 @@ def unquote(cell: Column) -> Column:
     """The value of a cell. Text after the closing quote is kept as it stands."""
     inside = F.replace(F.regexp_extract(cell, _QUOTED_START, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(cell, _QUOTED_START, "")
-    between = F.substring(cell, 2, F.length(cell) - 2)
-    is_simple = cell.endswith('"') & (cell != '"') & ~between.contains('"')
-    quoted = F.when(is_simple, between).otherwise(F.concat(inside, after))
-    return F.when(cell.startswith('"'), quoted).otherwise(cell)
+    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
+
+
+def cell_values(record: Column) -> Column:
+    """The values of a record's cells. The two usual shapes of a record need only be split."""
+    inner = F.substring(record, 2, F.length(record) - 2)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_ALL_PLAINLY_QUOTED), F.split(inner, '","'))
+        .otherwise(F.transform(split_cells(record), unquote))
+    )
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -26,6 +26,14 @@ SHOP_CONCLUSIONS = "shop_conclusions"
 SHOP_ALERTS = "shop_alerts"
 SHOP_DELIVERIES = "shop_deliveries"
 
+# For a file per shop: tasks move their own files into the unreleased folder, and on a local disk
+# no checksum file is written beside each.
+_SMALL_FILES = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_shop_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop's results. A shop without a threshold of its own gets the default."""
@@ -91,7 +99,7 @@ def shop_narratives(
     stored = run.save(SHOP_CONCLUSIONS, texts)
     # Creating a file costs far more than its few bytes, so every core takes part.
     by_shop = stored.repartition(spark.sparkContext.defaultParallelism, *SHOP).drop("conclusion")
-    run.save_with(SHOP_NARRATIVES, by_shop.write.partitionBy(*SHOP).text)
+    run.save_with(SHOP_NARRATIVES, by_shop.write.options(**_SMALL_FILES).partitionBy(*SHOP).text)
     run.release(SHOP_CONCLUSIONS, SHOP_NARRATIVES)
     return stored
 

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import csv_text
 from tallyhouse.operators.skew import MAX_BROADCAST_BYTES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_records import read_records
@@ -84,7 +83,7 @@ def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataF
     records = read_records(spark, paths)
     headers = records.groupBy("file").agg(
         F.min("line_no").alias("line_no"),
-        F.transform(F.min_by("cells", "line_no"), csv_text.unquote).alias("names"),
+        F.min_by("cells", "line_no").alias("names"),
         F.max(F.size("cells")).alias("widest"),
     )
     headers = sorted(headers.collect(), key=lambda header: unquote(header.file).split("/"))
@@ -104,12 +103,11 @@ def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataF
     return (
         records.join(files, "file")
         .where("line_no > header_line")
-        .withColumns({column: csv_text.unquote(cell) for column, cell in cells.items()})
         .select(
             (F.col("first_row") + F.col("line_no")).alias("row_no"),
             F.lit(0).cast("bigint").alias("shop_id"),
             F.col("modified_at").alias("loaded_at"),
-            *[F.nullif(column, F.lit("")).alias(column) for column in columns],
+            *[F.nullif(cell, F.lit("")).alias(column) for column, cell in cells.items()],
         )
     )
 

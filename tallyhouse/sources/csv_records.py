@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import ends_inside_quotes, split_cells
+from tallyhouse.functions.csv_text import cell_values, ends_inside_quotes
 from tallyhouse.operators.ordered import running_sums
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.feeds import FeedError
@@ -26,19 +26,19 @@ _LINES_PER_TASK = 2**33
 
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`file`, `line_no`, `modified_at` and the still quoted `cells` of every record, headers too.
+    """`file`, `line_no`, `modified_at` and the unquoted `cells` of every record, headers too.
 
     `line_no` rises through a file, with gaps. A file that leaves a quote open is refused.
     """
     with Scratch() as scratch:
         lines = scratch.table(_read_lines(spark, paths))
-        records = lines.drop("block", "opens", "stays")
+        records = lines.drop("block", "opens")
         if not lines.where("opens").isEmpty():
             records = _rejoin(records, scratch.table(_broken_records(lines, scratch)))
         text = F.col("text")
         bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
         records = records.withColumn("text", bare).where(text != "")
-        return materialize(records.withColumn("cells", split_cells(text)).drop("text"))
+        return materialize(records.withColumn("cells", cell_values(text)).drop("text"))
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -52,7 +52,6 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         text.alias("text"),
         block.alias("block"),
         ends_inside_quotes(text).alias("opens"),
-        (~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))).alias("stays"),
     )
 
 
@@ -75,7 +74,9 @@ def _broken_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines that are only part of a record, with that `record`'s number in its file."""
     in_block = Window.partitionBy("file", "block").orderBy("line_no")
     in_file = Window.partitionBy("file").orderBy("block")
-    traced = lines.drop("text", "modified_at").withColumns(_composed(in_block))
+    stays = ~F.col("text").contains('"') | ends_inside_quotes(F.concat(F.lit('"'), "text"))
+    flags = lines.select(*_LINE, "block", "opens", stays.alias("stays"))
+    traced = scratch.table(flags.withColumns(_composed(in_block)))
     blocks = scratch.table(
         traced.groupBy("file", "block")
         .agg(*[F.max_by(flag, "line_no").alias(flag) for flag in ("opens", "stays")])

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import read_field
-from tallyhouse.functions.csv_text import has_unclosed_quote, split_cells, split_records, unquote
+from tallyhouse.functions.csv_text import (
+    cell_values,
+    has_unclosed_quote,
+    split_cells,
+    split_records,
+)
 from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.sources.feeds import (
     LEDGER,
@@ -67,7 +72,7 @@ def judge_files(files: DataFrame, column_maps: DataFrame) -> DataFrame:
     return (
         files.join(registry, "feed", "left")
         .withColumn("records", split_records(F.col("content")))
-        .withColumn("headers", F.transform(split_cells(F.get(records, 0)), unquote))
+        .withColumn("headers", cell_values(F.get(records, 0)))
         .withColumn("fields", F.transform(headers, lambda h: F.try_element_at("header_fields", h)))
         # Filters are not pushed past a generator, so one on the verdict does not parse again.
         .withColumn("verdict", F.explode(F.array(verdict)))
@@ -118,12 +123,10 @@ def read_records(judged: DataFrame, fields: Sequence[str]) -> DataFrame:
         .where("record_no > 0")
         .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SHARE))
     )
-    record = F.col("record")
-    cells = F.when(record.contains('"'), F.transform(split_cells(record), unquote))
     texts = [f"nullif(get(cells, columns[{n}] - 1), '') AS {f}" for n, f in enumerate(fields)]
     values = [F.when(F.col("columns")[n] > 0, read_field(f)).alias(f) for n, f in enumerate(fields)]
     return (
-        records.withColumn("cells", cells.otherwise(F.split(record, ",")))
+        records.withColumn("cells", cell_values(F.col("record")))
         .selectExpr(*place, "columns", *texts)
         .select(*place, *values)
     )

@@ -84,6 +84,7 @@ def test_a_file_with_line_breaks_in_cells_is_split_among_tasks(spark, tmp_path):
     [
         ("Order,Total,Transaction Fee\r\nA,1,0\nB,2,0\n", [("A", 1, 0), ("B", 2, 0)]),
         ("Total,Transaction Fee,Order\n1,0,A\r\n2,0,B\r\n", [("A", 1, 0), ("B", 2, 0)]),
+        ('"Order","Total","Transaction Fee"\n",","1",""\n', [(",", 1, 0)]),
         ("Order,Total,Transaction Fee\n  \nA,1,0", [("  ", 0, 0), ("A", 1, 0)]),
         ('\r\nOrder,Total,Transaction Fee\r\n"A\r\nB",1,0\r\n', [("A\r\nB", 1, 0)]),
     ],
