@@ -4,9 +4,11 @@ import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
+from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -14,7 +16,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.workspace import materialize
 from tests.llm import brute_force
+from tests.llm.samples import documents, prose
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import write_tables
 
@@ -149,6 +153,19 @@ def test_each_stage_of_the_pipeline_takes_effect_on_its_input(spark, sample_dir,
     assert corpus_pipeline.run(spark, sample_dir, tmp_path).inputFiles() == pieces.inputFiles()
 
 
+def test_the_stages_carry_odd_rows_and_clashing_columns_through(spark, tmp_path):
+    labels = pa.table({"doc_id": [1, None, 2], "toxic": [0, 1, None]})
+    data_dir, text = write_tables(tmp_path, {"labels": labels}), prose(Random(1), 3_000)
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, None), (3, None, None), (4, "", "a")]
+    docs = documents(spark, [*rows, (None, "no id", None)], "source")
+    columns = docs.dtypes
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == columns
+        docs = materialize(stage(spark, docs, data_dir))
+    pieces = [(1, 2048), (1, 953), (3, 1), (4, 1), (None, 3)]
+    assert_same_rows(docs.select("doc_id", "n_tokens"), pieces)
+
+
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     names = ("documents", "embeddings", "labels")
     empty = {name: pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table() for name in names}
