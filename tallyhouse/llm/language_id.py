@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import numbers
@@ -34,8 +34,8 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each `lang`, the most frequent language first.
 
-    It joins `excerpt_chars` characters from the middle of each of `sample_rows` distinct texts,
-    which are picked by their hash. Rows without `lang` or without a letter teach nothing. More than
+    It joins `excerpt_chars` characters from the middle of up to `sample_rows` distinct texts, which
+    are picked by their hash. Rows without `lang` or without a letter teach nothing. More than
     `MAX_LANGUAGES` languages are refused, which bounds what is collected and sent to every task.
     """
     usable = labelled.select("lang", "text").where(
@@ -46,12 +46,11 @@ def fit_dictionaries(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     middle = F.greatest(F.floor((F.length("text") - excerpt_chars) / 2), F.lit(0)).cast("int")
-    by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
     sample = (
         usable.select("lang", F.substring("text", middle + 1, excerpt_chars).alias("excerpt"))
-        .distinct()
-        .withColumn("place", F.row_number().over(by_chance))
-        .where(F.col("place") <= sample_rows)
+        .withColumn("lot", F.xxhash64("excerpt"))
+        .groupBy("lang", F.pmod("lot", F.lit(sample_rows)).alias("place"))
+        .agg(F.min_by("excerpt", "lot").alias("excerpt"))
     )
     excerpts = {language: [] for language in languages}
     for row in sorted(sample.collect(), key=lambda row: row.place):
