@@ -30,6 +30,7 @@ _RARE = 0
 _DISCOUNT = 0.75
 _BASE_SMOOTHING = 0.1
 _SHARD_BYTES = 16 << 20
+_ROWS_PER_ID = 8
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -84,9 +85,8 @@ def score_documents(
         F.coalesce(held_out, F.lit(True)).alias("held_out"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    load = F.octet_length("text").cast("bigint") + 32
-    shards = Shards(rows, ["doc_id", "text"], load, _SHARD_BYTES)
     with Scratch() as scratch:
+        shards = _even_shards(rows, scratch)
         totals = scratch.table(shards.totals(_count_tokens, min_count=1))
         vocabulary = _vocabulary(totals, n_symbols - 1)
         model = LogBilinear(vocabulary.symbol_counts)
@@ -101,6 +101,18 @@ def score_documents(
         return materialize(scores)
 
 
+def _even_shards(rows: DataFrame, scratch: Scratch) -> Shards:
+    """Rows are dealt by id, or by a number of their own where many have one id or none.
+
+    The numbers are stored first, so that a retried task deals its rows as before.
+    """
+    load = F.octet_length("text").cast("bigint") + 32
+    if rows.groupBy("doc_id").count().where(F.col("count") > _ROWS_PER_ID).isEmpty():
+        return Shards(rows, ["doc_id"], load, _SHARD_BYTES)
+    numbered = scratch.table(rows.withColumn("number", F.monotonically_increasing_id()))
+    return Shards(numbered, ["number"], load, _SHARD_BYTES)
+
+
 def _tokens(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and offsets of each text's tokens."""
     keys, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]

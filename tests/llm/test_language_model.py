@@ -3,8 +3,10 @@ from random import Random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import language_model
 from tallyhouse.llm.language_model import Vocabulary, score_documents
 from tallyhouse.llm.log_bilinear import LogBilinear
+from tallyhouse.storage.workspace import Scratch
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows
@@ -45,6 +47,21 @@ def test_counts_are_exact_and_held_out_text_beats_its_own_words_shuffled(spark):
     assert by_id[0].score > 0.6 * by_id[0].base_score > by_id[1].score
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards_and_counts_every_time(spark):
+    rows = [*[(7, "again and again")] * 2_000, *[(None, "no id")] * 2_000, (8, "and once")]
+    docs = documents(spark, rows)
+    with Scratch() as scratch:
+        shards = language_model._even_shards(docs.select("doc_id", "text"), scratch)
+        sizes = [size for _, size in shards.rows.groupBy("shard").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 2 * len(rows) / shards.count
+    scores = score_documents(docs, F.col("doc_id") == 8, phases=1).collect()
+    expected = brute_force.unigram_scores([(n != 7, text) for n, text in rows])
+    assert_same_rows(
+        [(row.doc_id, *row[2:6]) for row in scores],
+        [(row[0], *figures) for row, figures in zip(rows, expected)],
+    )
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     scores = score_documents(documents(spark, [(1, "two words")]), F.lit(True), phases=1)
     assert_same_rows(scores, [(1, True, 3, 0, 0, 0.0, 0.0)])
