@@ -19,6 +19,7 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.recovery.candidates import OpenItems, read_open_items
 from tallyhouse.recovery.misdirected import ID_SEPARATOR
 from tallyhouse.recovery.resolution import BY_ID, resolve
+from tallyhouse.recovery.subset_sums import Sums, TooManySums, no_sums
 from tallyhouse.session import ship_code_with_tasks
 from tallyhouse.sources.feeds import PLATFORMS, platform_rank
 from tallyhouse.storage.workspace import Scratch, materialize
@@ -27,7 +28,7 @@ SPLIT, SINGLE_ORDER, CONTESTED = "split", "single_order", "contested"
 AMBIGUOUS, NO_SET, TOO_LARGE, UNDATED = "ambiguous", "no_set", "too_large", "undated"
 
 MAX_CHANCE = 0.002
-MAX_SEARCHED_CENTS = 2**28
+SEARCH_BYTES = 32 << 20
 
 _FIRST_REACH = 64
 _NEARBY_CENTS = 1024
@@ -56,7 +57,8 @@ def split_lump_sums(items: OpenItems, max_chance: float = MAX_CHANCE) -> DataFra
     contested     one of its orders goes to a payment with a better claim; none is used twice
     ambiguous     sets exist, but so they do for more than `max_chance` of the amounts nearby
     no_set        no set exists
-    too_large     no run fits, and other sets are not searched beyond `MAX_SEARCHED_CENTS`
+    too_large     no run fits, and the sums of other sets do not fit `SEARCH_BYTES`: they span over
+                  2.6 million dollars, and over four million of them differ
     undated       the payment has no trade day
     """
     lists_ids = F.coalesce(F.col("ledger_order_id").contains(ID_SEPARATOR), F.lit(False))
@@ -81,35 +83,37 @@ def split_lump_sums(items: OpenItems, max_chance: float = MAX_CHANCE) -> DataFra
         )
 
 
-def latest_set(amounts: Sequence[int], target: int, max_chance: float) -> tuple[str, list[int]]:
+def latest_set(
+    amounts: Sequence[int], target: int, max_chance: float, search_bytes: int = SEARCH_BYTES
+) -> tuple[str, list[int]]:
     """The status of a search among `amounts`, latest first, and the positions of the set found.
 
-    The set is one that reaches back least. The bits of a number mark the sums that can be made.
+    The set is one that reaches back least. How sums are held changes the work, not the answer.
     """
-    zero = -sum(amount for amount in amounts if amount < 0)
-    if sum(amounts) + zero < target:
+    lowest = sum(amount for amount in amounts if amount < 0)
+    if sum(amounts) - lowest < target:
         return NO_SET, []
-    if target + 2 * zero > MAX_SEARCHED_CENTS:
-        return TOO_LARGE, []
-    useful = (1 << target + 2 * zero + _NEARBY_CENTS) - 1
 
-    def first_reached(wanted: int) -> tuple[int | None, int]:
-        sums = 1 << zero
+    def first_reached(wanted: int) -> tuple[int | None, Sums]:
+        sums = no_sums(lowest, target - lowest + _NEARBY_CENTS, search_bytes)
         for position, amount in enumerate(amounts):
-            sums |= (sums << amount) & useful if amount > 0 else sums >> -amount
-            if sums >> zero + wanted & 1:
+            sums.add(amount)
+            if sums.count(wanted, 1):
                 return position, sums
         return None, sums
 
-    position, sums = first_reached(target)
+    try:
+        position, sums = first_reached(target)
+    except TooManySums:
+        return TOO_LARGE, []
     if position is None:
         return NO_SET, []
-    nearby = (sums >> max(zero + target - _NEARBY_CENTS, 0)) & (1 << 2 * _NEARBY_CENTS) - 1
-    if nearby.bit_count() - 1 > max_chance * 2 * _NEARBY_CENTS:
+    nearby = sums.count(max(target - _NEARBY_CENTS, lowest), 2 * _NEARBY_CENTS)
+    if nearby - 1 > max_chance * 2 * _NEARBY_CENTS:
         return AMBIGUOUS, []
-    positions = [position]
-    while target := target - amounts[positions[-1]]:
-        positions.append(first_reached(target)[0])
+    positions, rest = [position], target
+    while rest := rest - amounts[positions[-1]]:
+        positions.append(first_reached(rest)[0])
     return SPLIT, positions
 
 

@@ -3,6 +3,7 @@ from itertools import combinations
 from operator import itemgetter
 from pathlib import Path
 from random import Random
+from random import Random
 
 from tallyhouse.recovery.links import orphan_assignment, orphan_typo_matches
 from tallyhouse.recovery.lump_sums import bulk_payment_split, latest_set
@@ -157,6 +158,30 @@ def test_splits_agree_with_trying_every_set_and_use_no_order_twice(spark, books)
     assert not found
 
 
+def test_a_lump_sum_of_many_millions_is_split_into_orders_that_are_no_run(spark, books):
+    totals = ["7000000.01", "1234.56", "9000000.02", "77.77", "5000000.04"]
+    lines = [line(f"#{n}", total, created_at="2026-03-01") for n, total in enumerate(totals)]
+    ledger = [payment("BULK", "21000000.07"), payment("BULK", "20000000")]
+    assert_same_rows(
+        bulk_payment_split(spark, books(lines, ledger)).select("status", "order_id"),
+        [("split", "#0"), ("split", "#2"), ("split", "#4"), ("no_set", None)],
+    )
+
+
+def test_listed_and_marked_sums_give_the_same_answers():
+    random = Random(3)
+    for _ in range(300):
+        amounts = [random.choice([-1, 1, 1, 1]) * random.randint(1, 60_000) for _ in range(8)]
+        target = max(sum(random.sample(amounts, 4)) + random.randrange(2), 20_000)
+        assert latest_set(amounts, target, 0.002, 2_048) == latest_set(amounts, target, 0.002)
+
+
+def test_a_search_that_outgrows_its_memory_says_so():
+    amounts = [10**9 + 2**n for n in range(12)]
+    assert latest_set(amounts, sum(amounts), 1, 2_048) == ("too_large", [])
+    assert latest_set(amounts, sum(amounts), 1) == ("split", [*range(11, -1, -1)])
+
+
 def test_splits_single_out_the_payments_that_are_marked_as_bulk(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
     split = bulk_payment_split(spark, data_dir).where("status = 'split'").select("settlement_row")
