@@ -1,7 +1,9 @@
 """Byte-pair encoding and decoding of a corpus with a `TokenAutomaton`.
 
-The automaton is compiled once from a tokenizer file and travels with the tasks. The file's own
-normaliser and pre-tokenizer cut a text into words; each distinct word then walks the automaton.
+The automaton is compiled once from a tokenizer file and travels with the tasks. A batch of texts is
+cut at white space into chunks, and each distinct chunk into words. The words of short Latin chunks
+walk the automaton's tables together. Any other chunk is cut by the file's own normaliser and
+pre-tokenizer, and its words walk the same automaton one by one.
 """
 
 import json
@@ -17,10 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import flat_bytes, list_column, numbers, slices
+from tallyhouse.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    list_column,
+    numbers,
+    run_starts,
+    slices,
+)
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.tasks import BATCH_BYTES, batch_function, map_texts
-from tallyhouse.llm.token_automaton import TokenAutomaton
+from tallyhouse.llm.token_automaton import NO_ARC, TokenAutomaton, TransitionTables
 
 # In the automaton, a word's last letter is a letter of its own, this far up in a private plane.
 _WORD_END = 0xF0000
@@ -33,9 +42,8 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# The same for printable ASCII and Latin-1 letters, where all versions of Unicode agree.
-_LATIN_TEXT = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
-_LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^a-zß-ÿ0-9]+")
+# Latin-1 letters and printable ASCII but the apostrophe: here bytes alone tell where words end.
+_LATIN_CHUNK = r"^[!-&(-~À-ÖØ-öø-ÿ]{1,48}$"
 
 
 class BytePairCodec:
@@ -58,6 +66,8 @@ class BytePairCodec:
             [token for token in self._ids if len(token) == 1],
             [(spelled(left), spelled(right)) for left, right in pairs],
         )
+        self._tables = TransitionTables(self._automaton)
+        self._arc_ids = np.array([self._ids[label] for label in self._tables.labels], "<u4")
         self._splitter = json.dumps(
             config | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         )
@@ -80,7 +90,36 @@ class BytePairCodec:
             texts.append(pc.binary_join(per_text, " "))
         return pa.concat_arrays(texts)
 
-    def chunk_encoder(self) -> Callable[[str], bytes]:
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts, none of them null, to their packed ids. Make one for each task."""
+        encode_chunk = self._chunk_encoder()
+
+        def encode(texts: pa.Array) -> pa.Array:
+            lists = pc.ascii_split_whitespace(texts)
+            distinct = lists.values.dictionary_encode()
+            chunks = distinct.dictionary
+            latin = numbers(pc.match_substring_regex(chunks, _LATIN_CHUNK))
+            for special in self._special_ids:
+                latin = latin & ~numbers(pc.match_substring(chunks, special))
+            others = pa.array(map(encode_chunk, chunks.filter(~latin).to_pylist()), pa.binary())
+            packed = pa.concat_arrays([others, self._encode_latin(chunks.filter(latin))])
+            places = np.where(latin, len(others) + np.cumsum(latin), np.cumsum(~latin)) - 1
+            in_order = packed.take(places[numbers(distinct.indices)])
+            return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, in_order), pa.scalar(b""))
+
+        return encode
+
+    def _encode_latin(self, chunks: pa.Array) -> pa.Array:
+        """Packed ids of chunks whose words are runs of letters, runs of marks and single digits."""
+        data, offsets = flat_bytes(pc.utf8_lower(chunks))
+        is_letter, is_digit = (data >= 0x80) | (data - ord("a") < 26), data - ord("0") < 10
+        opens = np.append(run_starts(is_letter) | run_starts(is_digit) | is_digit, True)
+        opens[offsets] = True
+        arcs = self._tables.paths(data + _WORD_END * opens[1:], np.flatnonzero(opens))
+        ends = np.flatnonzero(arcs != NO_ARC)
+        return binary_column(self._arc_ids[arcs[ends]], np.searchsorted(ends, offsets))
+
+    def _chunk_encoder(self) -> Callable[[str], bytes]:
         """A function from text without ASCII white space to its packed ids."""
         splitter = Tokenizer.from_str(self._splitter)
         specials = sorted(self._special_ids, key=len, reverse=True)
@@ -92,9 +131,6 @@ class BytePairCodec:
             return array("I", map(id_of, path(_ended(word)))).tobytes()
 
         def encode_plain(text: str) -> bytes:
-            if _LATIN_TEXT.fullmatch(text):
-                words = _LATIN_WORD.findall(text.lower())
-                return b"".join([walk(word.encode().decode("latin-1")) for word in words])
             words = splitter.pre_tokenizer.pre_tokenize_str(splitter.normalizer.normalize_str(text))
             return b"".join([walk(word.translate(bytes_of)) for word, _ in words])
 
@@ -118,13 +154,9 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, decoded: bool = Fals
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_chunk = codec.chunk_encoder()
+        encode_texts = codec.encoder()
         for rows in batches:
-            chunks = pc.ascii_split_whitespace(rows["text"])
-            distinct = chunks.values.dictionary_encode()
-            packed = pa.array(map(encode_chunk, distinct.dictionary.to_pylist()), pa.binary())
-            per_text = pa.ListArray.from_arrays(chunks.offsets, packed.take(distinct.indices))
-            token_ids = pc.binary_join(per_text, pa.scalar(b""))
+            token_ids = encode_texts(rows["text"])
             round_trip = {"decoded": codec.decode(token_ids)} if decoded else {}
             yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids, **round_trip})
 

@@ -15,11 +15,17 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+
 START = 0
+NO_ARC = -1
 
 
 class TokenAutomaton:
-    """Tokens are any strings. Each merge must make a new token out of two that exist by then."""
+    """Tokens are any strings. Each merge must make a new token out of two that exist by then.
+
+    `arcs` has each label's column and target, and `rows` the columns that each state lacks.
+    """
 
     def __init__(self, letters: Iterable[str], merges: Sequence[tuple[str, str]]) -> None:
         targets = dict.fromkeys(letters, START)
@@ -38,8 +44,8 @@ class TokenAutomaton:
             users[middle] -= 1
             if not users[middle]:
                 del rows[middle]
-        self._rows = rows
-        self._arcs = {token: (columns[token], target) for token, target in targets.items()}
+        self.rows = rows
+        self.arcs = {token: (columns[token], target) for token, target in targets.items()}
         self._longest = defaultdict(int)
         for token in targets:
             self._longest[token[:3]] = max(self._longest[token[:3]], len(token))
@@ -47,14 +53,14 @@ class TokenAutomaton:
     def accepts(self, tokens: Iterable[str]) -> bool:
         state = START
         for token in tokens:
-            if token not in self._arcs or _lacks(self._rows[state], self._arcs[token][0]):
+            if token not in self.arcs or _lacks(self.rows[state], self.arcs[token][0]):
                 return False
-            state = self._arcs[token][1]
+            state = self.arcs[token][1]
         return True
 
     def path(self, word: str) -> list[str]:
         """The labels of the one path that spells `word`. Longer arcs are tried first."""
-        arcs, rows, longest, length = self._arcs, self._rows, self._longest, len(word)
+        arcs, rows, longest, length = self.arcs, self.rows, self._longest, len(word)
         labels, states = [], [START]
         position, end = 0, min(length, longest.get(word[:3], 2))
         while position < length:
@@ -76,6 +82,62 @@ class TokenAutomaton:
         return labels
 
 
+class TransitionTables:
+    """An automaton as flat arrays, which many short words walk in step. Arcs index `labels`."""
+
+    def __init__(self, automaton: TokenAutomaton) -> None:
+        self.labels = list(automaton.arcs)
+        self._columns, self._targets = np.array(list(automaton.arcs.values())).T.copy()
+        self._lengths = np.array([len(label) for label in self.labels])
+        rows = sorted(automaton.rows.items())
+        self._edges = np.concatenate([state << 32 | np.array(row, np.int64) for state, row in rows])
+        # A trie of the labels; each node knows the longest label on the way to it.
+        arc_of = {label: arc for arc, label in enumerate(self.labels)}
+        beginnings = {label[:end] for label in self.labels for end in range(1, len(label) + 1)}
+        nodes, steps, longest = {"": 0}, [-1], [NO_ARC]
+        for letters in sorted(sorted(beginnings), key=len):
+            parent, nodes[letters] = nodes[letters[:-1]], len(nodes)
+            steps.append(parent << 32 | ord(letters[-1]))
+            longest.append(arc_of.get(letters, longest[parent]))
+        self._steps, self._longest = np.array(steps), np.array(longest)
+        self._shorter = self._longest[[nodes[label[:-1]] for label in self.labels]]
+
+    def paths(self, letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For non-empty words as code points: the arc that ends at each letter, or `NO_ARC`."""
+        taken = np.full(len(letters), NO_ARC)
+        start, end, position = offsets[:-1], offsets[1:], offsets[:-1].copy()
+        arc = self._first_arcs(letters, position, end)
+        while len(position):
+            while len(stuck := np.flatnonzero(arc == NO_ARC)):
+                if (position[stuck] == start[stuck]).any():
+                    raise ValueError("the vocabulary lacks a letter of a word")
+                undone = taken[position[stuck] - 1]
+                taken[position[stuck] - 1] = NO_ARC
+                position[stuck] -= self._lengths[undone]
+                arc[stuck] = self._shorter[undone]
+            state = np.where(position == start, START, self._targets[taken[position - 1]])
+            cells = state << 32 | self._columns[arc]
+            moved = np.flatnonzero(np.searchsorted(self._edges, cells, "right") % 2 == 0)
+            position[moved] += self._lengths[arc[moved]]
+            taken[position[moved] - 1] = arc[moved]
+            arc = self._shorter[arc]
+            arc[moved] = self._first_arcs(letters, position[moved], end[moved])
+            going = np.flatnonzero(position < end)
+            start, end, position, arc = start[going], end[going], position[going], arc[going]
+        return taken
+
+    def _first_arcs(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The arcs to try first: those with the longest label that each stretch begins with."""
+        nodes, going, depth = np.zeros(len(starts), np.int64), np.arange(len(starts)), 0
+        while len(going := going[starts[going] + depth < ends[going]]):
+            steps = nodes[going] << 32 | letters[starts[going] + depth]
+            reached = np.searchsorted(self._steps, steps)
+            exists = self._steps.take(reached, mode="clip") == steps
+            going, depth = going[exists], depth + 1
+            nodes[going] = reached[exists]
+        return self._longest[nodes]
+
+
 def _check_order(known: set[str], merges: Sequence[tuple[str, str]]) -> None:
     for left, right in merges:
         if left not in known or right not in known or left + right in known:

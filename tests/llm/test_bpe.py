@@ -3,11 +3,12 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.bpe import BytePairCodec, decode_documents, encode_documents
-from tallyhouse.llm.token_automaton import TokenAutomaton
+from tallyhouse.llm.token_automaton import NO_ARC, TokenAutomaton, TransitionTables
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows
 
@@ -34,8 +35,12 @@ def test_the_automaton_accepts_the_tokenization_of_the_merges_and_no_other(seed)
             merges.append((left, right))
             tokens.append(left + right)
     automaton = TokenAutomaton("ab", merges)
-    for word in map("".join, product("ab", repeat=9)):
-        assert automaton.path(word) == merged_in_turn(word, merges)
+    words = ["".join(letters) for length in (1, 9, 2) for letters in product("ab", repeat=length)]
+    expected = [merged_in_turn(word, merges) for word in words]
+    assert [automaton.path(word) for word in words] == expected
+    tables = TransitionTables(automaton)
+    arcs = tables.paths(np.array([*map(ord, "".join(words))]), np.cumsum([0, *map(len, words)]))
+    assert [tables.labels[arc] for arc in arcs[arcs != NO_ARC]] == sum(expected, [])
     for labels in product(tokens, repeat=3):
         assert automaton.accepts(labels) == (merged_in_turn("".join(labels), merges) == [*labels])
 
@@ -59,6 +64,17 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark):
     assert_same_rows(decode_documents(encoded, codec), expected)
 
 
+def test_batches_with_only_latin_chunks_or_with_none_are_encoded_alike():
+    random, path = Random(4), tokenizer_file("word_bpe_49k.json")
+    library, encode = Tokenizer.from_file(path), BytePairCodec(path).encoder()
+    letters = [chr(code) for code in (*range(32, 127), *range(0xC0, 0x100))]
+    mixed = ["".join(random.choices(letters, k=random.randint(1, 60))) for _ in range(2_000)]
+    for texts in (mixed, ["Plain", "Über2go!?"], ["漢 it's"], [""]):
+        expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+        packed = encode(pa.array(texts)).to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == expected
+
+
 def test_other_kinds_of_tokenizer_and_disordered_merges_are_refused():
     with pytest.raises(ValueError, match="word ends"):
         BytePairCodec(tokenizer_file("byte_bpe_50k.json"))
