@@ -2,12 +2,13 @@
 
 A payout usually covers orders that follow each other, on one platform or in the whole shop. Orders
 are therefore numbered by date in one lane per platform and one for the shop, with running sums, and
-a run of any length and age is an equi-join of its two ends. Only for a payment without a run are
-other sets tried. Each payment goes back through its orders on its own, first through the latest
-few and, if that decides nothing, through all; so a busy shop is spread over as many tasks as any.
+a run of any length and age is an equi-join of its two ends. Only for a payment without a run among
+all its earlier orders are other sets tried. In both searches each payment goes back through its
+orders on its own, first through the latest few and, if that finds nothing, through all; so a busy
+shop is spread over as many tasks as any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -68,11 +69,12 @@ def split_lump_sums(items: OpenItems, max_chance: float = MAX_CHANCE) -> DataFra
         orders, payments = lanes.where("order_row IS NOT NULL"), lanes.where("order_row IS NULL")
         orders = orders.drop("settlement_row")
         payments = payments.select("settlement_row", *_LANE, F.col("place").alias("latest"), "due")
-        first = scratch.table(_search(payments, orders, _FIRST_REACH, max_chance, scratch))
-        in_doubt = payments.where(F.col("latest") > _FIRST_REACH)
-        in_doubt = in_doubt.join(first, "settlement_row", "left_anti")
-        findings = first.union(scratch.table(_search(in_doubt, orders, None, max_chance, scratch)))
-        outcomes = _settle_claims(findings, orders, scratch)
+        sums = orders.select(*_PLACE, "cents", "reached")
+        runs = _search(payments, sums, lambda in_reach: _runs(in_reach, sums), scratch)
+        rest = payments.where(F.col("lane") == _WHOLE_SHOP)
+        rest = rest.join(runs, "settlement_row", "left_anti")
+        others = _search(rest, sums, lambda in_reach: _other_sets(in_reach, max_chance), scratch)
+        outcomes = _settle_claims(runs.union(others), orders, scratch)
         unexplained = F.when(F.col("trade_day").isNull(), UNDATED).otherwise(NO_SET)
         return materialize(
             lump_sums.join(outcomes, "settlement_row", "left").select(
@@ -152,27 +154,37 @@ def _places(first: Column, last: Column, rows: DataFrame) -> DataFrame:
 
 
 def _search(
-    payments: DataFrame, orders: DataFrame, reach: int | None, max_chance: float, scratch: Scratch
+    payments: DataFrame, sums: DataFrame, find: Callable[[DataFrame], DataFrame], scratch: Scratch
 ) -> DataFrame:
-    """What each payment's latest `reach` orders decide: a row per order of its set, or a status."""
-    latest, place = F.col("latest"), F.col("place")
-    earliest = F.lit(1) if reach is None else F.greatest(latest - reach + 1, F.lit(1))
-    sums = orders.select(*_PLACE, "cents", "reached")
-    asked = _places(earliest, latest, payments)
-    in_reach = lookup_join(asked, sums, _PLACE, "inner", "settlement_row")
+    """What `find` makes of each payment's earlier orders: a row per order of its set, or a status.
+
+    `find` prefers later orders, so older ones cannot better what it finds among the latest few.
+    """
+    latest = F.col("latest")
+
+    def back_to(earliest: Column, asking: DataFrame) -> DataFrame:
+        asked = _places(earliest, latest, asking)
+        in_reach = lookup_join(asked, sums, _PLACE, "inner", "settlement_row")
+        return scratch.table(find(in_reach).select(*_FINDING))
+
+    first = back_to(F.greatest(latest - _FIRST_REACH + 1, F.lit(1)), payments)
+    in_doubt = payments.where(latest > _FIRST_REACH).join(first, "settlement_row", "left_anti")
+    return first.union(back_to(F.lit(1), in_doubt))
+
+
+def _runs(in_reach: DataFrame, sums: DataFrame) -> DataFrame:
+    """The orders of each payment's latest run that ends in reach, wherever it starts."""
     starts = sums.selectExpr("shop_id", "lane", "place AS start", "reached - cents AS before")
     ends = in_reach.withColumn("before", F.col("reached") - F.col("due"))
     run = F.expr("struct(latest - place AS age, place - start AS span, lane, place AS end)")
-    runs = scratch.table(
+    runs = (
         ends.join(starts, ["shop_id", "lane", "before"])
         .where("start <= place")
         .groupBy("settlement_row", "shop_id")
         .agg(F.min(run).alias("run"))
         .select("*", "run.*", F.lit(SPLIT).alias("status"), F.lit(True).alias("is_run"))
     )
-    rest = in_reach.where(F.col("lane") == _WHOLE_SHOP).join(runs, "settlement_row", "left_anti")
-    members = _places(F.col("end") - F.col("span"), F.col("end"), runs)
-    return members.select(*_FINDING).union(_other_sets(rest, max_chance).select(*_FINDING))
+    return _places(F.col("end") - F.col("span"), F.col("end"), runs)
 
 
 def _other_sets(in_reach: DataFrame, max_chance: float) -> DataFrame:

@@ -130,6 +130,22 @@ def test_lump_sums_of_any_size_and_age_are_explained_and_all_get_a_status(spark,
     )
 
 
+def test_a_run_behind_many_smaller_orders_goes_before_their_chance_sets(spark, books):
+    random = Random(2)
+    ordinary = [str(random.randrange(1_000, 9_000) / 100) for _ in range(200)]
+    one_chance_set = [*["500"] * 197, "400", "450", "200.06"]
+    lines = []
+    for shop_id, newer in enumerate([ordinary, one_chance_set], 1):
+        for n, total in enumerate(["100.01", "200.02", "300.03", *newer]):
+            day = "2026-01-02" if n < 3 else "2026-03-01"
+            lines.append(line(f"{shop_id}/{n}", total, shop_id=shop_id, created_at=day))
+    ledger = [payment("BULK", "600.06", shop_id=shop_id) for shop_id in (1, 2)]
+    assert_same_rows(
+        bulk_payment_split(spark, books(lines, ledger)).select("status", "is_run", "order_id"),
+        [("split", True, f"{shop_id}/{n}") for shop_id in (1, 2) for n in range(3)],
+    )
+
+
 def test_splits_agree_with_trying_every_set_and_use_no_order_twice(spark, books):
     random = Random(7)
 
