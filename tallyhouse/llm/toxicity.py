@@ -13,12 +13,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import numbers, row_numbers, run_starts, slices
 from tallyhouse.llm.corpus import texts_of
-from tallyhouse.llm.hashing import shingle_sets
+from tallyhouse.llm.jaccard_join import jaccard_classes
 from tallyhouse.llm.plain_text import bare_words
 from tallyhouse.llm.tasks import BATCH_BYTES, batch_function, map_texts
 from tallyhouse.operators.skew import lookup_join
@@ -63,21 +63,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_markers: int = 2000) ->
     """Learn from all documents that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
     Null labels teach nothing, and an id that is labelled both ways is toxic. Of texts with one
-    label that share their lowest shingle, as copies do, only one counts, so that a much-copied text
+    label in one of the `jaccard_classes` of near copies only one counts, so that a much-copied text
     does not pass its words off as markers. `max_markers` bounds the size of the model, which every
     task gets. Without any example every score is 0.5.
     """
     verdicts = labels.select(F.col("doc_id").cast("bigint"), "toxic").dropna().groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-    in_family = Window.partitionBy("toxic", "family").orderBy(F.xxhash64("text"))
+    labelled = lookup_join(texts_of(docs), verdicts, ["doc_id"], "inner", "doc_id")
     with Scratch() as scratch:
-        examples = scratch.table(
-            lookup_join(texts_of(docs), verdicts, ["doc_id"], "inner", "doc_id")
-            .withColumn("family", _of_text(_lowest_shingles, "bigint"))
-            .withColumn("place", F.row_number().over(in_family))
-            .where("place = 1")
-            .select("toxic", "text")
-        )
+        examples = _without_copies(labelled, scratch)
         markers = _select_markers(examples, max_markers)
         counts = _count_bigrams(examples, markers)
         shared = counts.sum(axis=0)
@@ -102,12 +96,18 @@ def _of_text(measure: Callable[[pa.Array], pa.Array], kind: str = "double") -> C
     return batch_function(measure, kind)("text")
 
 
-def _lowest_shingles(texts: pa.Array) -> pa.Array:
-    lowest = np.zeros(len(texts), np.int64)
-    for part in slices(texts):
-        shingles, offsets = shingle_sets(texts[part], 3)
-        lowest[part] = np.where(np.diff(offsets), np.append(shingles, 0)[offsets[:-1]], 0)
-    return pa.array(lowest)
+def _without_copies(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+    """`toxic` and `text` of one row per label and class of near copies, whatever their ids."""
+    keyed = labelled.select(F.xxhash64("toxic", "text").alias("doc_id"), "toxic", "text")
+    texts = scratch.table(keyed.dropDuplicates(["doc_id"]))
+    firsts = scratch.table(
+        jaccard_classes(texts)
+        .join(texts.drop("text"), "doc_id")
+        .groupBy("toxic", "component_id")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id")
+    )
+    return lookup_join(texts, firsts, ["doc_id"], "left_semi", "doc_id").drop("doc_id")
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

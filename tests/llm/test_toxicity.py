@@ -3,10 +3,11 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 
 from tallyhouse.llm import toxicity
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.samples import CLASHING, ODD_TEXTS, SYLLABLES, documents, prose
+from tests.llm.samples import CLASHING, ODD_TEXTS, SYLLABLES, documents, edited, prose
 from tests.support.compare import assert_same_rows
 
 LABELS = "doc_id long, toxic int"
@@ -20,6 +21,12 @@ def made_up_text(random, is_toxic):
     return " ".join(words)
 
 
+def fitted(spark, clean, toxic, **settings):
+    texts = [*enumerate(clean + toxic)]
+    labels = spark.createDataFrame([(n, int(n >= len(clean))) for n, _ in texts], LABELS)
+    return fit_toxicity(documents(spark, texts), labels, **settings)
+
+
 def test_discounted_counts_and_their_backoff_make_a_distribution():
     counts = np.array([[3.0, 1, 0], [0, 0, 0], [0, 0, 9]])
     chances = toxicity._discounted(counts, np.array([0.5, 0.3, 0.2]))
@@ -49,6 +56,15 @@ def test_unseen_texts_are_told_apart_despite_wrong_labels_and_a_much_copied_text
     assert_same_rows(kept, [(0, text, *extras) for text in clean])
 
 
+def test_texts_that_share_a_passage_all_count_and_near_copies_once(spark):
+    random = Random(4)
+    passage = prose(random, 100)
+    toxic = [f"{passage} {prose(random, 100)}" for _ in range(60)]
+    toxic += [toxic[1], *(edited(random, toxic[0], 1) for _ in range(40))]
+    # With n examples, all of them toxic, every text scores (n + 1) / (n + 2).
+    assert np.allclose(fitted(spark, [], toxic).score(pa.array(["any text"])), 61 / 62)
+
+
 def test_without_labels_every_text_is_undecided(spark):
     docs = documents(spark, [(1, "any text"), (2, None)])
     model = fit_toxicity(docs, spark.createDataFrame([], LABELS))
