@@ -2,9 +2,11 @@
 
 Abuse is a few words in a hundred, and chance differences in all the other words would drown it. So
 words are first mapped to symbols. A word or word beginning that is clearly more frequent in toxic
-text is a *marker* and a symbol of its own. All other words are one symbol, within which both models
-spell alike. Each model discounts its own bigram counts and backs off to the counts of both classes,
-and these to continuation counts, so a rare expression is judged mostly by what the classes share.
+text is a *marker*. The best markers are symbols of their own, and the rest share one. All other
+words are one symbol, within which each model has its own chances for a few *grades*: these pool
+the counts of words that lean to toxic text but are too rare to be markers. Each model discounts its
+own bigram counts and backs off to the counts of both classes, and these to continuation counts, so
+a rare expression is judged mostly by what the classes share.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import numbers, row_numbers, run_starts, slices
+from tallyhouse.llm.arrays import flat_bytes, numbers, row_numbers, run_starts, slices
 from tallyhouse.llm.corpus import texts_of
+from tallyhouse.llm.hashing import hash_spans
 from tallyhouse.llm.jaccard_join import jaccard_classes
 from tallyhouse.llm.plain_text import bare_words
 from tallyhouse.llm.tasks import BATCH_BYTES, batch_function, map_texts
@@ -25,32 +28,60 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.workspace import Scratch
 
 _OTHER, _BOUNDARY, _FIRST_MARKER = 0, 1, 2
+_UNLABELLED = 2
 # A marker is so many characters from the start of a word and the space after it.
 _MARKER_LENGTHS = (4, 5, 6, 7, 8, 32)
 # A marker is this many times as frequent in toxic text, with at least this G statistic.
 _MIN_LIFT, _MIN_EVIDENCE = 6.0, 20.0
+# Grade 0 is for words that do not lean. Each grade starts with so many uses that favour no class.
+_N_GRADES, _PRIOR_USES = 4, 20
 _DISCOUNT = 0.75
 _QUOTES_AND_DASHES = "«»‹›‘’‚“”„¡¿…–—"
 
 
+@dataclass(frozen=True)
+class Alphabet:
+    """The symbols of words. Of the `markers`, best first, those after the first `n_own` share one.
+
+    `rare_words` are sorted hashes. Each has three `grades`: for an ordinary example, a
+    toxic example and an unlabelled text. An example is graded by the counts of the other examples;
+    otherwise every word that a toxic one has to itself would pass for proof.
+    """
+
+    markers: pa.Array
+    n_own: int
+    rare_words: np.ndarray
+    grades: np.ndarray
+
+    def __len__(self) -> int:
+        return _FIRST_MARKER + min(len(self.markers), self.n_own + 1)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """`log_ratios` holds ln P(toxic model) - ln P(ordinary model) for each bigram of symbols.
 
+    `grade_ratios` holds the same for each grade of a word that is no marker, and last a 0.
     `margins` and `scores` are the corners of the rising curve from a text's margin to its score.
     """
 
-    markers: pa.Array
+    alphabet: Alphabet
     log_ratios: np.ndarray
+    grade_ratios: np.ndarray
     margins: tuple[float, ...] = (0.0,)
     scores: tuple[float, ...] = (0.5,)
 
-    def margin(self, texts: pa.Array) -> pa.Array:
-        """The difference of the two log-likelihoods per token. A null text counts as empty."""
+    def margin(self, texts: pa.Array, labels: pa.Array | None = None) -> pa.Array:
+        """The difference of the two log-likelihoods per token. A null text counts as empty.
+
+        `labels` is only for the examples that the model has learned from; see `Alphabet`.
+        """
         margins = np.empty(len(texts))
         for part in slices(texts, BATCH_BYTES):
-            bigrams, offsets = _bigrams(texts[part], self.markers)
-            sums = np.add.reduceat(self.log_ratios.take(bigrams), offsets[:-1], dtype=np.float64)
+            own = None if labels is None else labels[part]
+            bigrams, grades, offsets = _encode(texts[part], self.alphabet, own)
+            ratios = self.log_ratios.take(bigrams) + self.grade_ratios.take(grades)
+            sums = np.add.reduceat(ratios, offsets[:-1], dtype=np.float64)
             margins[part] = sums / np.diff(offsets)
         return pa.array(margins)
 
@@ -64,21 +95,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_markers: int = 2000) ->
 
     Null labels teach nothing, and an id that is labelled both ways is toxic. Of texts with one
     label in one of the `jaccard_classes` of near copies only one counts, so that a much-copied text
-    does not pass its words off as markers. `max_markers` bounds the size of the model, which every
-    task gets. Without any example every score is 0.5.
+    does not pass its words off as markers. `max_markers` bounds the table of bigrams: further
+    markers share a symbol. Every task gets the model, with all words that lean to toxic text.
+    Without any example every score is 0.5.
     """
     verdicts = labels.select(F.col("doc_id").cast("bigint"), "toxic").dropna().groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
     labelled = lookup_join(texts_of(docs), verdicts, ["doc_id"], "inner", "doc_id")
     with Scratch() as scratch:
         examples = _without_copies(labelled, scratch)
-        markers = _select_markers(examples, max_markers)
-        counts = _count_bigrams(examples, markers)
+        alphabet = _learn_alphabet(examples, max_markers)
+        counts, grade_counts = _count_uses(examples, alphabet)
         shared = counts.sum(axis=0)
         continuations = np.count_nonzero(shared, axis=0) + 1
         backoff = _discounted(shared, continuations / continuations.sum())
         ordinary, toxic = (np.log(_discounted(own, backoff)) for own in counts)
-        return _calibrated(ToxicityModel(markers, (toxic - ordinary).astype(np.float32)), examples)
+        log_ratios = (toxic - ordinary).astype(np.float32)
+        model = ToxicityModel(alphabet, log_ratios, _grade_ratios(grade_counts))
+        return _calibrated(model, examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -119,23 +153,45 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ended, numbers(words.indices), numbers(lists.offsets)
 
 
-def _bigrams(texts: pa.Array, markers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's bigrams of symbols, from boundary to boundary, as places in a square table."""
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(pc.utf8_slice_codeunits(words, 0, max(_MARKER_LENGTHS)))
+    return hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
+def _encode(
+    texts: pa.Array, alphabet: Alphabet, labels: pa.Array | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's bigrams of symbols, from boundary to boundary, as places in a square table.
+
+    Also the grade of each one's second word, `_N_GRADES` for a marker or boundary; and offsets.
+    """
     words, word_numbers, offsets = _words(texts)
     symbol_of = np.full(len(words), _OTHER, np.int32)
-    shortest = min(_MARKER_LENGTHS)
+    grade_of = np.zeros((len(words), _UNLABELLED + 1), np.int8)
+    if len(alphabet.rare_words):
+        hashes = _hashes(words)
+        places = np.searchsorted(alphabet.rare_words[:-1], hashes)
+        known = alphabet.rare_words[places] == hashes
+        grade_of[known] = alphabet.grades[places[known]]
+    markers, shortest = alphabet.markers, min(_MARKER_LENGTHS)
     beginnings = (pc.utf8_slice_codeunits(strings, 0, shortest) for strings in (words, markers))
     possible = np.flatnonzero(numbers(pc.is_in(*beginnings)))
     for length in _MARKER_LENGTHS:
         found = pc.index_in(pc.utf8_slice_codeunits(words.take(possible), 0, length), markers)
-        symbol_of[possible[numbers(found.is_valid())]] = numbers(found.drop_null()) + _FIRST_MARKER
+        ranks = np.minimum(numbers(found.drop_null()), alphabet.n_own)
+        symbol_of[possible[numbers(found.is_valid())]] = ranks + _FIRST_MARKER
+    seen_as = _UNLABELLED
+    if labels is not None:
+        seen_as = np.repeat(numbers(labels).astype(np.int8), np.diff(offsets))
     symbols = np.insert(symbol_of[word_numbers], offsets[1:], _BOUNDARY)
-    bigrams = np.roll(symbols, 1) * (len(markers) + _FIRST_MARKER) + symbols
-    return bigrams, offsets + np.arange(len(offsets))
+    grades = np.insert(grade_of[word_numbers, seen_as], offsets[1:], 0)
+    grades[symbols != _OTHER] = _N_GRADES
+    bigrams = np.roll(symbols, 1) * len(alphabet) + symbols
+    return bigrams, grades, offsets + np.arange(len(offsets))
 
 
-def _select_markers(examples: DataFrame, max_markers: int) -> pa.Array:
-    """The best-attested markers, such that none begins another and their evidence stays pooled.
+def _learn_alphabet(examples: DataFrame, max_markers: int) -> Alphabet:
+    """All markers, and the grades of all words that lean to toxic text.
 
     A word counts once per document, so that one ranting text is not enough evidence.
     """
@@ -156,42 +212,75 @@ def _select_markers(examples: DataFrame, max_markers: int) -> pa.Array:
         words = scratch.table(counted.groupBy("word").agg(*sums))
         n_ordinary, n_toxic = words.agg(*sums).first()
         if not n_ordinary or not n_toxic:
-            return pa.array([], pa.string())
+            return Alphabet(pa.array([], pa.string()), max_markers, np.empty(0), np.empty(0))
+
+        def evidence(ordinary: Column, toxic: Column) -> Column:
+            rate = (ordinary + toxic) / (n_ordinary + n_toxic)
+            statistic = 2 * toxic * F.ln(F.try_divide(toxic / n_toxic, rate))
+            against = 2 * ordinary * F.ln(F.try_divide(ordinary / n_ordinary, rate))
+            leans = (toxic > 0) & (toxic / n_toxic >= _MIN_LIFT * ordinary / n_ordinary)
+            return F.when(leans, statistic + F.coalesce(against, F.lit(0.0))).otherwise(0.0)
+
         ordinary, toxic = F.col("ordinary"), F.col("toxic")
-        rate = (ordinary + toxic) / (n_ordinary + n_toxic)
-        evidence = 2 * toxic * F.ln(toxic / n_toxic / rate)
-        evidence += F.coalesce(2 * ordinary * F.ln(ordinary / n_ordinary / rate), F.lit(0.0))
         beginnings = F.array(*(F.substring("word", 1, length) for length in _MARKER_LENGTHS))
-        chosen = (
+        candidates = (
             words.withColumn("marker", F.explode(F.array_distinct(beginnings)))
             .groupBy("marker")
             .agg(*sums)
-            .where(toxic / n_toxic >= _MIN_LIFT * ordinary / n_ordinary)
-            .where(evidence >= _MIN_EVIDENCE)
-            .orderBy(evidence.desc(), F.desc("marker"))
+            .select("marker", evidence(ordinary, toxic).alias("evidence"))
+            .where(F.col("evidence") >= _MIN_EVIDENCE)
+            .toArrow()
+            .sort_by([("evidence", "descending"), ("marker", "descending")])
         )
-        markers = []
-        for (marker,) in chosen.select("marker").take(max_markers):
-            if not any(marker.startswith(kept) or kept.startswith(marker) for kept in markers):
-                markers.append(marker)
-        return pa.array(markers, pa.string())
-
-
-def _count_bigrams(examples: DataFrame, markers: pa.Array) -> np.ndarray:
-    """Counts by class, first symbol and second symbol."""
-    side = len(markers) + _FIRST_MARKER
+        views = {
+            "in_ordinary": evidence(F.greatest(ordinary - 1, F.lit(0)), toxic),
+            "in_toxic": evidence(ordinary, toxic - 1),
+            "in_unlabelled": evidence(ordinary, toxic),
+        }
+        rare = words.withColumns(views).where("in_ordinary > 0").select("word", *views).toArrow()
+    hashes, order = np.unique(_hashes(rare["word"]), return_index=True)
+    strength = np.column_stack([numbers(rare[view]) for view in views])[order] / _MIN_EVIDENCE
+    grades = np.ceil(np.clip(strength, 0, 1) * (_N_GRADES - 1)).astype(np.int8)
+    return Alphabet(_prefix_free(candidates["marker"].to_pylist()), max_markers, hashes, grades)
+
+
+def _prefix_free(candidates: list[str]) -> pa.Array:
+    """The earliest candidates such that none begins another, so their evidence stays pooled."""
+    markers, begun = {}, set()
+    for marker in candidates:
+        beginnings = {marker[:length] for length in _MARKER_LENGTHS}
+        if marker not in begun and markers.keys().isdisjoint(beginnings):
+            markers[marker] = None
+            begun |= beginnings
+    return pa.array([*markers], pa.string())
+
+
+def _count_uses(examples: DataFrame, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
+    """Counts by class, first symbol and second symbol; and by class and grade."""
+    side = len(alphabet)
+    per_class = side**2 + _N_GRADES + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            bigrams, offsets = _bigrams(rows["text"], markers)
-            cells = bigrams + side**2 * np.repeat(numbers(rows["toxic"]), np.diff(offsets))
-            yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
+            bigrams, grades, offsets = _encode(rows["text"], alphabet, rows["toxic"])
+            starts = per_class * np.repeat(numbers(rows["toxic"]), np.diff(offsets))
+            for cells in (starts + bigrams, starts + side**2 + grades):
+                yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
 
     counted = map_texts(examples, count, "cell bigint, n bigint", BATCH_BYTES)
     totals = counted.groupBy("cell").sum("n").toArrow()
-    counts = np.zeros(2 * side**2)
-    counts[numbers(totals[0])] = numbers(totals[1])
-    return counts.reshape(2, side, side)
+    counts = np.zeros((2, per_class))
+    counts.put(numbers(totals[0]), numbers(totals[1]))
+    return counts[:, : side**2].reshape(2, side, side), counts[:, side**2 : -1]
+
+
+def _grade_ratios(counts: np.ndarray) -> np.ndarray:
+    """The prior uses are shared as all words are, so a grade that was never met says nothing."""
+    totals = counts.sum(axis=1, keepdims=True)
+    if not totals.all():
+        return np.zeros(_N_GRADES + 1, np.float32)
+    ordinary, toxic = np.log(counts / totals + _PRIOR_USES / totals.sum())
+    return np.append(toxic - ordinary, 0).astype(np.float32)
 
 
 def _discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
@@ -203,9 +292,15 @@ def _discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the curve by isotonic regression. Margins are bounded, so rounded ones are few."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            margins = model.margin(rows["text"], rows["toxic"])
+            yield pa.record_batch({"margin": margins, "toxic": rows["toxic"]})
+
     bins = (
-        examples.select(F.round(_of_text(model.margin), 3).alias("margin"), "toxic")
-        .groupBy("margin")
+        map_texts(examples, measure, "margin double, toxic boolean", BATCH_BYTES)
+        .groupBy(F.round("margin", 3).alias("margin"))
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary"))
         .collect()
     )

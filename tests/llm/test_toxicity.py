@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tallyhouse.llm import toxicity
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -65,6 +66,20 @@ def test_texts_that_share_a_passage_all_count_and_near_copies_once(spark):
     assert np.allclose(fitted(spark, [], toxic).score(pa.array(["any text"])), 61 / 62)
 
 
+@pytest.mark.parametrize("n_insults, uses", [(12, 12), (48, 3)], ids=["past the bound", "rare"])
+def test_every_insult_of_a_large_vocabulary_is_evidence(spark, n_insults, uses):
+    random = Random(6)
+    insults = ["".join(random.choices("bdfgjqvwxz", k=9)) for _ in range(n_insults)]
+
+    def text(insult=""):
+        return f" {insult} ".join(prose(random, 15) for _ in range(4))
+
+    clean = [text() for _ in range(1_000)]
+    model = fitted(spark, clean, [text(insult) for insult in insults * uses], max_markers=6)
+    assert np.min(model.score(pa.array([text(insult) for insult in insults]))) >= 0.7
+    assert np.max(model.score(pa.array([text() for _ in range(100)]))) < 0.7
+
+
 def test_without_labels_every_text_is_undecided(spark):
     docs = documents(spark, [(1, "any text"), (2, None)])
     model = fit_toxicity(docs, spark.createDataFrame([], LABELS))
