@@ -14,14 +14,15 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import slices, whole
 from tallyhouse.llm.corpus import one_row_per_id, texts_of
 from tallyhouse.llm.hashing import word_hashes
+from tallyhouse.llm.jaccard_join import jaccard_classes
 from tallyhouse.llm.tasks import apply_to_groups, batch_function
-from tallyhouse.operators.skew import skew_join
+from tallyhouse.operators.skew import lookup_join, skew_join
 from tallyhouse.storage.workspace import materialize
 
 _MEASURES = ["n_tokens", "cluster_id"]
@@ -36,20 +37,24 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
     Texts with the same words in the same order form a cluster; those without words are in none.
     """
+    measured = docs.select("doc_id", "source", _measures().alias("measures"))
+    return measured.select("doc_id", "source", "measures.*")
 
-    def measure(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(texts):
-            words, offsets = word_hashes(texts[part])
-            n_words = np.diff(offsets)
-            digests = b"".join(map(xxhash.xxh3_64_digest, np.split(words, offsets[1:-1])))
-            clusters = pa.array(np.frombuffer(digests, np.int64), mask=n_words == 0)
-            parts.append(pa.StructArray.from_arrays([n_words + 1, clusters], _MEASURES))
-        return pa.concat_arrays(parts)
 
-    measures = batch_function(measure, "n_tokens bigint, cluster_id bigint")("text")
-    measured = docs.select("doc_id", "source", measures.alias("measures"))
-    return measured.select("doc_id", "source", "measures.*")
+def measure_with_near_copies(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
+    """As `measure_documents`, but each of the `jaccard_classes` is a cluster.
+
+    Every row is classed by its own text, also one that repeats an id or has none.
+    """
+    key = F.xxhash64("doc_id", "text")
+    classes = jaccard_classes(docs.select(key.alias("doc_id"), "text"), shingle_words, min_percent)
+    clusters = classes.where("n_shingles > 0")
+    clusters = clusters.selectExpr("doc_id AS key", "component_id AS cluster_id")
+    n_tokens = _measures()["n_tokens"].alias("n_tokens")
+    items = docs.select("doc_id", "source", n_tokens, key.alias("key"))
+    return lookup_join(items, clusters, ["key"], "left", "key").drop("key")
 
 
 def pack(
@@ -109,6 +114,20 @@ def with_piece_texts(placements: DataFrame, docs: DataFrame, capacity: int = 204
     return joined.select(*placements.columns, "text")
 
 
+def _measures() -> Column:
+    def measure(texts: pa.Array) -> pa.Array:
+        parts = []
+        for part in slices(texts):
+            words, offsets = word_hashes(texts[part])
+            n_words = np.diff(offsets)
+            digests = b"".join(map(xxhash.xxh3_64_digest, np.split(words, offsets[1:-1])))
+            clusters = pa.array(np.frombuffer(digests, np.int64), mask=n_words == 0)
+            parts.append(pa.StructArray.from_arrays([n_words + 1, clusters], _MEASURES))
+        return pa.concat_arrays(parts)
+
+    return batch_function(measure, "n_tokens bigint, cluster_id bigint")("text")
+
+
 def _codes(column: pa.ChunkedArray) -> list[int | None]:
     return whole(column).dictionary_encode().indices.to_pylist()
 

@@ -11,7 +11,7 @@ from tallyhouse.llm.embedding_dedup import embedding_classes
 from tallyhouse.llm.jaccard_join import jaccard_classes
 from tallyhouse.llm.language_id import fit_dictionaries, identify_languages
 from tallyhouse.llm.language_model import score_documents
-from tallyhouse.llm.packing import measure_documents, pack
+from tallyhouse.llm.packing import measure_with_near_copies, pack
 from tallyhouse.llm.secret_scan import GENERIC_RULES, find_secrets
 from tallyhouse.llm.suffix_dedup import remove_repeats
 from tallyhouse.llm.top_k import quantize, top_k
@@ -95,8 +95,12 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in training sequences of 2,048 tokens."""
-    return pack(measure_documents(read_table(spark, data_dir, "documents")), capacity=2048)
+    """Where each piece of every document lies in training sequences of 2,048 tokens.
+
+    Documents that are linked by sharing 80% of their 5-word shingles never share a sequence.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return pack(measure_with_near_copies(docs, shingle_words=5, min_percent=80), capacity=2048)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

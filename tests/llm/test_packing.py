@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.packing import measure_documents, pack, with_piece_texts
-from tests.llm.samples import documents
+from tallyhouse.llm.queries import packed_sequences
+from tests.llm.samples import documents, edited, prose
 from tests.support.compare import assert_same_rows
+from tests.support.tables import write_tables
 
 ITEMS = "doc_id long, n_tokens long, source string, cluster_id long"
 
@@ -71,6 +74,19 @@ def test_documents_are_measured_in_words_and_copies_form_a_cluster(spark):
     assert items[3].cluster_id is items[4].cluster_id is None
 
 
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    # The texts and their typos are made up for the test.
+    random = Random(3)
+    text = prose(random, 200)
+    texts = [*(edited(random, text, 1) for _ in range(4)), prose(random, 200), None]
+    docs = pa.table({"doc_id": [1, 2, None, 3, 3, 4], "text": texts, "source": [*"abcdef"]})
+    placed = packed_sequences(spark, write_tables(tmp_path, {"documents": docs}))
+    *copies, unrelated, empty = sorted(placed.collect(), key=lambda piece: piece.source)
+    assert len({piece.bin_id for piece in copies}) == len(copies) == 4
+    assert len({piece.cluster_id for piece in copies}) == 1
+    assert unrelated.cluster_id not in (None, copies[0].cluster_id) and empty.cluster_id is None
+
+
 def test_each_piece_gets_its_own_words(spark):
     rows = [(1, " a  b\nc d e f ", "s"), (2, "g h", "s"), (3, None, "s")]
     docs = documents(spark, rows, "source")
