@@ -89,8 +89,8 @@ def orphan_assignment(
     return (
         assign(rows.toDF("scope", "class_id", "part", "row"), links)
         .toDF("settlement_row", "part", "order_row")
-        .join(orphans.drop("shop_id"), "settlement_row")
-        .join(unpaid, ["part", "order_row"])
+        .join(orphans.drop("shop_id").hint("merge"), "settlement_row")
+        .join(unpaid.hint("merge"), ["part", "order_row"])
         .withColumns({"difference": difference(), "lag_days": lag_days()})
         .select(*LINK, "order_id", "shop_id", "difference", "lag_days")
     )
