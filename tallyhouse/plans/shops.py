@@ -1,5 +1,7 @@
 """One run per shop, all in the same job: own lines, own ledger rows, own threshold."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyhouse.plans.publishing import RESULT_COLUMNS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_books, read_table
 from tallyhouse.storage.runs import Run
+from tallyhouse.storage.text_files import write_text_per_key
 
 SHOP = ("shop_id",)
 
@@ -26,14 +29,6 @@ SHOP_CONCLUSIONS = "shop_conclusions"
 SHOP_ALERTS = "shop_alerts"
 SHOP_DELIVERIES = "shop_deliveries"
 
-# For a file per shop: tasks move their own files into the unreleased folder, and on a local disk
-# no checksum file is written beside each.
-_SMALL_FILES = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def read_shop_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop's results. A shop without a threshold of its own gets the default."""
@@ -97,9 +92,7 @@ def shop_narratives(
     texts = narratives(summarize_shops(read_shop_results(spark, data_dir)), SHOP)
     run = Run.start(spark, output_dir, run_id)
     stored = run.save(SHOP_CONCLUSIONS, texts)
-    # Creating a file costs far more than its few bytes, so every core takes part.
-    by_shop = stored.repartition(spark.sparkContext.defaultParallelism, *SHOP).drop("conclusion")
-    run.save_with(SHOP_NARRATIVES, by_shop.write.options(**_SMALL_FILES).partitionBy(*SHOP).text)
+    run.save_with(SHOP_NARRATIVES, partial(write_text_per_key, stored, "shop_id", "narrative"))
     run.release(SHOP_CONCLUSIONS, SHOP_NARRATIVES)
     return stored
 
