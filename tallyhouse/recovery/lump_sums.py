@@ -2,13 +2,14 @@
 
 A payout usually covers orders that follow each other, on one platform or in the whole shop. Orders
 are therefore numbered by date in one lane per platform and one for the shop, with running sums, and
-a run of any length and age is an equi-join of its two ends. Only for a payment without a run among
-all its earlier orders are other sets tried. In both searches each payment goes back through its
-orders on its own, first through the latest few and, if that finds nothing, through all; so a busy
-shop is spread over as many tasks as any.
+a run of any length and age is a match of the sums at its two ends. Only for a payment without a run
+among all its earlier orders are other sets tried. In both searches each payment is first joined
+with its latest few orders. If that finds nothing, it goes back through all in `order_tiles`,
+which spreads a busy shop over tasks without listing its pairs of payment and order.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from tallyhouse.operators.ordered import running_sums
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.recovery.candidates import OpenItems, read_open_items
 from tallyhouse.recovery.misdirected import ID_SEPARATOR
+from tallyhouse.recovery.order_tiles import LANE, runs_in_tiles, sets_in_tiles
 from tallyhouse.recovery.resolution import BY_ID, resolve
 from tallyhouse.recovery.subset_sums import Sums, TooManySums, no_sums
 from tallyhouse.session import ship_code_with_tasks
@@ -35,8 +37,7 @@ _FIRST_REACH = 64
 _NEARBY_CENTS = 1024
 _WHOLE_SHOP = 0
 _BLOCK_PLACES = 4096
-_LANE = ["shop_id", "lane"]
-_PLACE = [*_LANE, "place"]
+_PLACE = [*LANE, "place"]
 _FINDING = ["settlement_row", *_PLACE, "status", "is_run", "age"]
 
 
@@ -67,13 +68,26 @@ def split_lump_sums(items: OpenItems, max_chance: float = MAX_CHANCE) -> DataFra
         lump_sums = scratch.table(items.orphans.where(~lists_ids & (_cents("settled_amount") > 0)))
         lanes = scratch.table(_lanes(lump_sums, items.unpaid))
         orders, payments = lanes.where("order_row IS NOT NULL"), lanes.where("order_row IS NULL")
-        orders = orders.drop("settlement_row")
-        payments = payments.select("settlement_row", *_LANE, F.col("place").alias("latest"), "due")
+        orders = orders.drop("settlement_row", "refunds")
+        latest = F.col("place").alias("latest")
+        payments = payments.select("settlement_row", *LANE, latest, "due", "refunds")
         sums = orders.select(*_PLACE, "cents", "reached")
-        runs = _search(payments, sums, lambda in_reach: _runs(in_reach, sums), scratch)
+        runs = _search(
+            payments,
+            sums,
+            lambda in_reach: _latest_run(_runs(in_reach, sums)),
+            lambda in_doubt: _latest_run(runs_in_tiles(in_doubt, sums)),
+            scratch,
+        )
         rest = payments.where(F.col("lane") == _WHOLE_SHOP)
-        rest = rest.join(runs, "settlement_row", "left_anti")
-        others = _search(rest, sums, lambda in_reach: _other_sets(in_reach, max_chance), scratch)
+        search = partial(latest_set, max_chance=max_chance)
+        others = _search(
+            rest.join(runs, "settlement_row", "left_anti"),
+            sums,
+            lambda in_reach: _set_members(_other_sets(in_reach, max_chance)),
+            lambda in_doubt: _set_members(sets_in_tiles(in_doubt, sums, search)),
+            scratch,
+        )
         outcomes = _settle_claims(runs.union(others), orders, scratch)
         unexplained = F.when(F.col("trade_day").isNull(), UNDATED).otherwise(NO_SET)
         return materialize(
@@ -136,11 +150,12 @@ def _lanes(lump_sums: DataFrame, unpaid: DataFrame) -> DataFrame:
     )
     return running_sums(
         orders.where("cents != 0").unionByName(payments, True).where("day IS NOT NULL"),
-        _LANE,
+        LANE,
         ["day", "settlement_row", "platform", "order_row"],
         {
             "place": F.col("order_row").isNotNull().cast("int"),
             "reached": or_zero("cents").cast("decimal(20,0)"),
+            "refunds": F.least("cents", F.lit(0)).cast("decimal(20,0)"),
         },
     )
 
@@ -154,33 +169,41 @@ def _places(first: Column, last: Column, rows: DataFrame) -> DataFrame:
 
 
 def _search(
-    payments: DataFrame, sums: DataFrame, find: Callable[[DataFrame], DataFrame], scratch: Scratch
+    payments: DataFrame,
+    sums: DataFrame,
+    among_latest: Callable[[DataFrame], DataFrame],
+    among_all: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
 ) -> DataFrame:
-    """What `find` makes of each payment's earlier orders: a row per order of its set, or a status.
+    """What is found among each payment's earlier orders: a row per order of its set, or a status.
 
-    `find` prefers later orders, so older ones cannot better what it finds among the latest few.
+    `among_latest` gets payments joined with their latest few orders, and `among_all` the payments
+    that this leaves in doubt. Both prefer later orders, so older ones cannot better a first find.
     """
     latest = F.col("latest")
-
-    def back_to(earliest: Column, asking: DataFrame) -> DataFrame:
-        asked = _places(earliest, latest, asking)
-        in_reach = lookup_join(asked, sums, _PLACE, "inner", "settlement_row")
-        return scratch.table(find(in_reach).select(*_FINDING))
-
-    first = back_to(F.greatest(latest - _FIRST_REACH + 1, F.lit(1)), payments)
+    earliest = F.greatest(latest - _FIRST_REACH + 1, F.lit(1))
+    asked = _places(earliest, latest, payments.drop("refunds"))
+    in_reach = lookup_join(asked, sums, _PLACE, "inner", "settlement_row")
+    first = scratch.table(among_latest(in_reach).select(*_FINDING))
     in_doubt = payments.where(latest > _FIRST_REACH).join(first, "settlement_row", "left_anti")
-    return first.union(back_to(F.lit(1), in_doubt))
+    in_doubt = scratch.table(in_doubt)
+    if in_doubt.isEmpty():
+        return first
+    return first.union(scratch.table(among_all(in_doubt).select(*_FINDING)))
 
 
 def _runs(in_reach: DataFrame, sums: DataFrame) -> DataFrame:
-    """The orders of each payment's latest run that ends in reach, wherever it starts."""
+    """Each payment's runs that end at a `place` in reach, wherever they `start`."""
     starts = sums.selectExpr("shop_id", "lane", "place AS start", "reached - cents AS before")
     ends = in_reach.withColumn("before", F.col("reached") - F.col("due"))
+    return ends.join(starts.hint("merge"), [*LANE, "before"]).where("start <= place")
+
+
+def _latest_run(runs: DataFrame) -> DataFrame:
+    """The orders of each payment's latest run."""
     run = F.expr("struct(latest - place AS age, place - start AS span, lane, place AS end)")
     runs = (
-        ends.join(starts, ["shop_id", "lane", "before"])
-        .where("start <= place")
-        .groupBy("settlement_row", "shop_id")
+        runs.groupBy("settlement_row", "shop_id")
         .agg(F.min(run).alias("run"))
         .select("*", "run.*", F.lit(SPLIT).alias("status"), F.lit(True).alias("is_run"))
     )
@@ -208,11 +231,17 @@ def _other_sets(in_reach: DataFrame, max_chance: float) -> DataFrame:
         .groupBy("settlement_row", "shop_id", "lane", "latest", "due")
         .agg(offers.alias("offers"))
         .withColumn("found", search.asNondeterministic()("offers.cents", "due"))
-        .where(F.col("found.status") != NO_SET)
         .withColumn("places", F.transform("found.positions", lambda at: F.col("offers.place")[at]))
+        .select("*", "found.status")
+    )
+
+
+def _set_members(searched: DataFrame) -> DataFrame:
+    return (
+        searched.where(F.col("status") != NO_SET)
         .withColumn("age", F.col("latest") - F.array_min("places"))
         .withColumn("place", F.explode_outer("places"))
-        .select("*", "found.status", F.lit(False).alias("is_run"))
+        .withColumn("is_run", F.lit(False))
     )
 
 
