@@ -52,8 +52,12 @@ def cell_values(record: Column) -> Column:
 
 
 def ends_inside_quotes(text: Column) -> Column:
-    """Whether a text that starts like a record leaves a quoted cell open."""
-    return text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES)
+    """Whether a text that starts like a record leaves a quoted cell open.
+
+    A final quote that neither starts a cell nor doubles another spares the text the pattern.
+    """
+    closed = text.endswith('"') & ~text.endswith('""') & ~text.endswith(',"') & (text != '"')
+    return ~closed & text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES)
 
 
 def has_unclosed_quote(records: Column) -> Column:

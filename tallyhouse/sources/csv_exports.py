@@ -12,12 +12,12 @@ from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import MAX_BROADCAST_BYTES
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.csv_records import read_records
+from tallyhouse.sources.csv_records import cell_at, read_records
 from tallyhouse.sources.feeds import (
     LEDGER,
     PLATFORMS,
@@ -81,12 +81,7 @@ def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataF
     Exports name no shop, so it is shop 0. One row per file is collected, as for any file listing.
     """
     records = read_records(spark, paths)
-    headers = records.groupBy("file").agg(
-        F.min("line_no").alias("line_no"),
-        F.min_by("cells", "line_no").alias("names"),
-        F.max(F.size("cells")).alias("widest"),
-    )
-    headers = sorted(headers.collect(), key=lambda header: unquote(header.file).split("/"))
+    headers = sorted(_headers(records), key=lambda header: unquote(header.file).split("/"))
     places = [_places(header, feed) for header in headers]
     columns = bound_columns(feed, set().union(*places)).values()
     layouts = pa.table(
@@ -99,7 +94,7 @@ def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataF
     )
     files = spark.createDataFrame(layouts)
     files = F.broadcast(files) if layouts.nbytes <= MAX_BROADCAST_BYTES else files
-    cells = {column: F.get("cells", F.col(column).cast("int")) for column in columns}
+    cells = {column: _cell(column, places) for column in columns}
     return (
         records.join(files, "file")
         .where("line_no > header_line")
@@ -112,6 +107,22 @@ def read_exports(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataF
     )
 
 
+def _headers(records: DataFrame) -> list[Row]:
+    """Per `file`: the `line_no` and `names` of its first record, and the `widest` width."""
+    files = records.groupBy("file").agg(F.min("line_no"), F.max("width")).toArrow()
+    firsts = records.sparkSession.createDataFrame(files).toDF("file", "line_no", "widest")
+    # As literals, the line numbers let the scan skip the pages that hold no header.
+    near = records.where(F.col("line_no").isin(files[1].unique().to_pylist()))
+    headers = near.join(firsts, ["file", "line_no"])
+    return headers.select(*firsts.columns, F.col("cells").alias("names")).collect()
+
+
+def _cell(column: str, places: Sequence[dict[str, int]]) -> Column:
+    """A record's cell at the place that its file's layout gives in `column`."""
+    used = sorted({place[column] for place in places if column in place})
+    return F.coalesce(*[F.when(F.col(column) == at, cell_at(at)) for at in used])
+
+
 def _places(header: Row, feed: Feed) -> dict[str, int]:
     """Where a file has the feed's columns: by exact header, the leftmost if one is repeated."""
     if header.widest > len(header.names):

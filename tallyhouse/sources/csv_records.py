@@ -6,6 +6,10 @@ same bytes differently. So files are read as lines here, and parsed by `function
 Whether a line break ends a record depends on all quotes before it. But what a stretch of lines does
 is told by two flags: whether it ends inside quotes when entered outside (`opens`) and when entered
 inside (`stays`). These compose, first over the lines of a block and then over a file's blocks.
+
+Most lines are plain: they quote no cell or every cell, and hold no further quote. These are split
+as they are read and stored once, a column per cell, so that a job reads only the cells it uses.
+Only the other lines, and the records that span lines, are parsed and stored in a second step.
 """
 
 import re
@@ -17,41 +21,95 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import cell_values, ends_inside_quotes
 from tallyhouse.operators.ordered import running_sums
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import fits_broadcast, lookup_join
 from tallyhouse.sources.feeds import FeedError
 from tallyhouse.storage.workspace import Scratch, materialize
 
 _LINE = ["file", "line_no"]
+_BLOCK = ["file", "block"]
+_ORIGIN = [*_LINE, "modified_at"]
 _LINES_PER_TASK = 2**33
+_LINES_PER_STRETCH = 128
+
+# A record's first cells have a column each, and any further ones share the array `more_cells`.
+_CELL_COLUMNS = [f"cell_{place}" for place in range(12)]
 
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """`file`, `line_no`, `modified_at` and the unquoted `cells` of every record, headers too.
 
-    `line_no` rises through a file, with gaps. A file that leaves a quote open is refused.
+    `width` is the number of cells, and `cell_at` reads one without the others. `line_no` rises
+    through a file, with gaps. A file that leaves a quote open is refused.
     """
+    lines = materialize(_read_lines(spark, paths))
+    plain, others = lines.where("text IS NULL"), lines.where("text IS NOT NULL")
     with Scratch() as scratch:
-        lines = scratch.table(_read_lines(spark, paths))
-        records = lines.drop("block", "opens")
         if not lines.where("opens").isEmpty():
-            records = _rejoin(records, scratch.table(_broken_records(lines, scratch)))
-        text = F.col("text")
-        bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        records = records.withColumn("text", bare).where(text != "")
-        return materialize(records.withColumn("cells", cell_values(text)).drop("text"))
+            parts = materialize(_broken_records(lines, scratch))
+            plain, others = _without(plain, parts), _rejoin(lines, parts, scratch)
+        others = others.withColumn("text", _bare(F.col("text"))).where("text != ''")
+        others = others.withColumn("cells", cell_values(F.col("text")))
+        others = materialize(others.select(*_ORIGIN, *_in_columns(F.col("cells"))))
+    return plain.select(*others.columns).union(others).withColumn("cells", _all_cells())
+
+
+def cell_at(place: int) -> Column:
+    """The cell of `read_records` at this place, from 0; null where the record is shorter."""
+    beyond = place - len(_CELL_COLUMNS)
+    return F.col(_CELL_COLUMNS[place]) if beyond < 0 else F.get("more_cells", beyond)
+
+
+def _in_columns(cells: Column) -> list[Column]:
+    width, n_columns = F.array_size(cells), len(_CELL_COLUMNS)
+    return [
+        width.alias("width"),
+        *[F.get(cells, place).alias(name) for place, name in enumerate(_CELL_COLUMNS)],
+        F.when(width > n_columns, F.slice(cells, n_columns + 1, width)).alias("more_cells"),
+    ]
+
+
+def _all_cells() -> Column:
+    padded = F.concat(F.array(*_CELL_COLUMNS), F.coalesce("more_cells", F.array()))
+    return F.slice(padded, 1, F.col("width"))
+
+
+def _bare(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line with its flags, and its `text` or, if it is plain, what it takes to restore it."""
     literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
     text, block = F.col("value"), F.col("_metadata.file_block_start")
-    return spark.read.text(literal, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(literal, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         # A task reads fewer lines than a block has bytes, so this rises through a split file too.
         (block + F.monotonically_increasing_id() % _LINES_PER_TASK).alias("line_no"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        text.alias("text"),
         block.alias("block"),
-        ends_inside_quotes(text).alias("opens"),
+        text,
+        _bare(text).alias("bare"),
+    )
+    bare, parted, cells = F.col("bare"), F.col("parted"), F.col("cells")
+    quoted = bare.startswith('"') & bare.endswith('"') & (bare != '"')
+    # No line holds a line feed, so one can stand between its cells.
+    inner = F.replace(F.substring(bare, 2, F.length(bare) - 2), F.lit('","'), F.lit("\n"))
+    if_plain = F.when(~parted.contains('"'), F.split(parted, "\n")).when(
+        ~bare.contains('"') & (bare != ""), F.split(bare, ",")
+    )
+    return (
+        lines.withColumn("parted", F.when(quoted, inner))
+        .withColumn("cells", if_plain)
+        .select(
+            *_ORIGIN,
+            "block",
+            (cells.isNull() & ends_inside_quotes(bare)).alias("opens"),
+            (~bare.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), bare))).alias("stays"),
+            F.when(cells.isNull(), text).alias("text"),
+            quoted.alias("is_quoted"),
+            text.endswith("\r").alias("has_return"),
+            *_in_columns(cells),
+        )
     )
 
 
@@ -70,13 +128,28 @@ def _composed(in_order: WindowSpec) -> dict[str, Column]:
     }
 
 
+def _near_open_quotes(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines' flags, less the stretches that are surely entered outside quotes and open none."""
+    stretch = [*_BLOCK, "stretch"]
+    flags = lines.select(*_LINE, "block", "opens", "stays")
+    flags = flags.withColumn("stretch", F.expr(f"line_no DIV {_LINES_PER_STRETCH}"))
+    may_end_inside = F.when(F.bool_or("opens"), True).when(~F.bool_and("stays"), False)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("stretch")
+    before = F.last("in_doubt", True).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    in_doubt = (
+        flags.groupBy(*stretch)
+        .agg(may_end_inside.alias("in_doubt"))
+        .withColumn("entered_in_doubt", F.coalesce(before, F.lit(True)))
+        .where("in_doubt OR entered_in_doubt")
+    )
+    return lookup_join(flags, scratch.table(in_doubt.select(*stretch)), stretch, "inner", "line_no")
+
+
 def _broken_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines that are only part of a record, with that `record`'s number in its file."""
     in_block = Window.partitionBy("file", "block").orderBy("line_no")
     in_file = Window.partitionBy("file").orderBy("block")
-    stays = ~F.col("text").contains('"') | ends_inside_quotes(F.concat(F.lit('"'), "text"))
-    flags = lines.select(*_LINE, "block", "opens", stays.alias("stays"))
-    traced = scratch.table(flags.withColumns(_composed(in_block)))
+    traced = scratch.table(_near_open_quotes(lines, scratch).withColumns(_composed(in_block)))
     blocks = scratch.table(
         traced.groupBy("file", "block")
         .agg(*[F.max_by(flag, "line_no").alias(flag) for flag in ("opens", "stays")])
@@ -102,8 +175,21 @@ def _broken_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     return numbered.drop("begins")
 
 
-def _rejoin(lines: DataFrame, parts: DataFrame) -> DataFrame:
+def _without(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """A few parts are left out on every reading. Many take a shuffle, so that is done only once."""
+    if fits_broadcast(parts):
+        return lines.join(F.broadcast(parts), _LINE, "left_anti")
+    return materialize(lines.join(parts.hint("merge"), _LINE, "left_anti"))
+
+
+def _rejoin(lines: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `text` of every record that is not one plain line."""
+    quote, ending = F.when(F.col("is_quoted"), '"'), F.when(F.col("has_return"), "\r")
+    cells = F.nvl2(quote, F.array_join(_all_cells(), '","'), F.array_join(_all_cells(), ","))
+    text = F.coalesce("text", F.concat_ws("", quote, cells, quote, ending))
     marked = lookup_join(lines, parts, _LINE, "left", "line_no")
+    marked = marked.where("text IS NOT NULL OR record IS NOT NULL")
+    marked = scratch.table(marked.select(*_ORIGIN, "record", text.alias("text")))
     texts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     joined = marked.where("record IS NOT NULL").groupBy("file", "modified_at", "record")
     joined = joined.agg(F.min("line_no").alias("line_no"), F.array_join(texts, "\n").alias("text"))

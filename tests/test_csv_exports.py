@@ -1,5 +1,6 @@
 import csv
 import io
+import re
 from random import Random
 
 import pytest
@@ -10,6 +11,7 @@ from tallyhouse.sources.csv_records import read_records
 from tallyhouse.sources.feeds import LEDGER, SHOPIFY, TIKTOK, FeedError
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sql_statements import expand
+from tallyhouse.storage import workspace
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import FEEDS, write_export
@@ -79,6 +81,46 @@ def test_a_file_with_line_breaks_in_cells_is_split_among_tasks(spark, tmp_path):
     assert len(read_records(spark, [str(export)]).inputFiles()) > 1
 
 
+def test_plain_records_are_stored_once_and_read_by_column(spark, tmp_path, monkeypatch, capsys):
+    stored, write_table = [], workspace.write_table
+
+    def counting(rows, path):
+        table = write_table(rows, path)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(workspace, "write_table", counting)
+    ids = ["two\nlines" if n == 7_000 else f"#{n}" for n in range(20_000)]
+    records = "".join(f'"{order_id}","5","1"\n' for order_id in ids)
+    (tmp_path / "shopify.csv").write_text("Order,Total,Transaction Fee\n" + records)
+    lines = read_export_lines(spark, str(tmp_path)).select("order_id")
+    assert_same_rows(lines, zip(ids))
+    assert sum(stored) < 1.1 * len(ids)
+    lines.explain("formatted")
+    assert set(re.findall(r"(\w*cell\w*):", capsys.readouterr().out)) == {"cell_0"}
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("broadcast_bytes", [10**7, 0])
+def test_wide_records_and_plain_lines_inside_a_cell_stay_whole(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("tallyhouse.operators.skew.MAX_BROADCAST_BYTES", broadcast_bytes)
+    wide = [str(n) for n in range(30)]
+    odd = ['"a\nb,c\r\n\n""\r\n",","\n"', '"x\n' + ",".join(wide) + '\ny"']
+    odd += ['"' + "z\n" * 700 + '"']
+    odd += [",".join(wide), '"' + '","'.join(wide) + '"', '"a,b",' + ",".join(wide), '"\n",""']
+    text = "".join('"a","b"\n' * 300 + "c,d\r\n" * 300 + record + "\n" for record in odd)
+    (export := tmp_path / "export.csv").write_bytes(text.encode())
+    records = sorted(rows_of(read_records(spark, [str(export)]).select("line_no", "cells")))
+    assert [cells for _, cells in records] == list(csv.reader(io.StringIO(text, newline="")))
+
+
+def test_columns_far_to_the_right_are_bound(spark, tmp_path):
+    text = "x," * 11 + "Order,Total,Transaction Fee\n" + "," * 11 + "A,1,2\n" + "," * 11 + "B,3\n"
+    assert lines_of(spark, tmp_path, shopify=text) == [("A", 1, 2), ("B", 3, 0)]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
